@@ -1,0 +1,49 @@
+"""Typed access to schemaless JSON, on top of Spark's variant type."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# JSON type names by the first letters of Spark's name for a variant's type. The rest are numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
+
+
+def evaluated_once(value: Column) -> Column:
+    """Select ``value`` so that later filters test the result instead of recomputing it.
+
+    Catalyst copies a column's expression into each filter that it pushes down, which would parse
+    a document once per condition. It does not push filters through a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def json_object(text: Column) -> Column:
+    """Parse a JSON object; null for broken JSON, arrays and scalars."""
+    return F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(text))
+
+
+def value_at(document: Column, path: str) -> Column:
+    """The JSON value at ``path``; null where the path leads nowhere."""
+    return F.try_variant_get(document, path, "variant")
+
+
+def typed_at(document: Column, path: str, sql_type: str) -> Column:
+    """The ``string``, ``bigint`` or ``boolean`` at ``path``; null if the value is another kind.
+
+    A plain cast would accept ``"12"`` as a number and ``1`` as true.
+    """
+    value = value_at(document, path)
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+
+
+def json_type(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
+    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+
+
+def nested_json(text: Column) -> Column:
+    """JSON text as a value that writers nest instead of quoting. Other text is kept as a string."""
+    return F.coalesce(F.try_parse_json(text), text.cast("variant"))
