@@ -1,14 +1,33 @@
-"""Typed access to schemaless JSON, on top of Spark's variant type."""
+"""JSON documents: a strict validity test, and typed access through Spark's variant type."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's JSON reader accepts these two extensions of the format unless told not to.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A key that no document contains.
+_END_KEY = f"end_{uuid.uuid4().hex}"
+
 # JSON type names by the first letters of Spark's name for a variant's type. The rest are numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing but white space around it.
+
+    Spark's parsers ignore whatever follows a complete value, which would silently lose the second
+    of two events on one line. So the text is parsed inside an array, where a marker must follow it.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_END_KEY}": true}}]'))
+    elements = F.from_json(wrapped, f"array<struct<{_END_KEY}: boolean>>", _STRICT)
+    return elements.eqNullSafe(F.expr("array(struct(boolean(null)), struct(true))"))
+
+
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` so that later filters test the result instead of recomputing it.
 
@@ -18,13 +37,8 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def json_object(text: Column) -> Column:
-    """Parse a JSON object; null for broken JSON, arrays and scalars."""
-    return F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(text))
-
-
 def value_at(document: Column, path: str) -> Column:
-    """The JSON value at ``path``; null where the path leads nowhere."""
+    """The JSON value at ``path`` of a variant; null where the path leads nowhere."""
     return F.try_variant_get(document, path, "variant")
 
 
@@ -38,12 +52,7 @@ def typed_at(document: Column, path: str, sql_type: str) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
+    """A variant's type: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
     names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
     spark_type = F.substring(F.schema_of_variant(value), 1, 3)
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
-
-
-def nested_json(text: Column) -> Column:
-    """JSON text as a value that writers nest instead of quoting. Other text is kept as a string."""
-    return F.coalesce(F.try_parse_json(text), text.cast("variant"))

@@ -86,11 +86,14 @@ class ActorRules(Protocol):
     """A rule list that is ready to be applied to a batch or a streaming frame."""
 
     def classify(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
-        """Add or replace ``rule_id``, ``actor_type`` and ``is_ai_agent`` for a column of logins.
+        """Add or replace ``is_ai_agent`` and ``actor_type`` for a column of logins.
 
-        A login that is null or matches no rule gets null, ``Human`` and false.
+        A login that is null or matches no rule gets false and ``Human``.
         """
 
+    def explain(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
+        """Like :meth:`classify`, and add the ``rule_id`` that decided, null if none did."""
+
 
 class RuleList:
     """A short rule list, compiled to CASE expressions so that classifying needs no join."""
@@ -102,13 +105,14 @@ class RuleList:
         """See :meth:`ActorRules.classify`."""
         name = F.col(login)
         return frame.withColumns(
-            {
-                "rule_id": self._first_match(name, "rule_id", None).cast("bigint"),
-                "is_ai_agent": self.is_ai_agent(name),
-                "actor_type": self.actor_type(name),
-            }
+            {"is_ai_agent": self.is_ai_agent(name), "actor_type": self.actor_type(name)}
         )
 
+    def explain(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
+        """See :meth:`ActorRules.explain`."""
+        rule_id = self._first_match(F.col(login), "rule_id", None).cast("bigint")
+        return self.classify(frame, login).withColumn("rule_id", rule_id)
+
     def is_ai_agent(self, login: Column) -> Column:
         """Whether the deciding rule marks the login as an AI coding agent; never null."""
         return self._first_match(login, "is_ai", False)
@@ -154,6 +158,10 @@ class RuleTable:
 
     def classify(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
         """See :meth:`ActorRules.classify`."""
+        return self.explain(frame, login).drop("rule_id")
+
+    def explain(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
+        """See :meth:`ActorRules.explain`."""
         rule_type = self._winners.schema["candidate"].dataType
         frame = frame.withColumn("winner", F.lit(None).cast(rule_type))
         for kind, length in self._shapes:
@@ -172,9 +180,9 @@ class RuleTable:
             )
         return frame.withColumns(
             {
-                "rule_id": F.col("winner.rule_id"),
                 "is_ai_agent": F.coalesce("winner.is_ai", F.lit(False)),
                 "actor_type": F.coalesce("winner.actor_type", F.lit(HUMAN)),
+                "rule_id": F.col("winner.rule_id"),
             }
         ).drop("winner")
 

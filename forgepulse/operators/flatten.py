@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions import names, variants
+from forgepulse.functions import names
 from forgepulse.functions.calendar import parse_date, parse_instant
+from forgepulse.functions.documents import evaluated_once, is_json_object, value_at
 from forgepulse.functions.numbers import total
 from forgepulse.operators.ordering import number_within
 from forgepulse.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
@@ -18,16 +19,24 @@ MALFORMED = "malformed"
 MISSING_VALUE, BAD_TIMESTAMP, BAD_DATE = BAD_REASONS = ("missing_value", "bad_timestamp", "bad_date")
 OFF_DATE = "off_date"
 
+# The fields read from a line. Read as text, a number gives its digits and an object its JSON.
+RAW_EVENT = """
+    id string, type string, actor struct<login: string>, repo struct<name: string>,
+    payload string, public string, created_at string"""
+
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """Add ``event``, the line's JSON object, which is null for a malformed line."""
-    event = variants.json_object(F.col("line_text"))
-    return lines.withColumn("event", variants.evaluated_once(event))
+    """Add ``event``, the fields of the line's JSON object, which is null for a malformed line."""
+    text = F.col("line_text")
+    event = F.when(is_json_object(text), F.from_json(text, RAW_EVENT))
+    return lines.withColumn("event", evaluated_once(event))
 
 
-def well_formed(lines: DataFrame) -> DataFrame:
-    """Keep the lines that are JSON objects."""
-    return lines.where(variants.json_object(F.col("line_text")).isNotNull())
+def _payload_json() -> Column:
+    """The payload as JSON. Should it be a bare string, a second parse restores its quotes."""
+    text = F.col("line_text")
+    exact = F.nullif(F.to_json(value_at(F.try_parse_json(text), "$.payload")), F.lit("null"))
+    return F.coalesce(F.when(text.rlike(r'"payload"\s*:\s*"'), exact), "event.payload", F.lit("{}"))
 
 
 def flatten_events(parsed: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -38,25 +47,20 @@ def flatten_events(parsed: DataFrame, loaded_at: datetime) -> DataFrame:
     """
     if loaded_at.utcoffset() is None:
         raise ValueError("The load stamp needs a time zone.")
-    event = F.col("event")
-    paths = {
-        "event_id": "$.id",
-        "event_type": "$.type",
-        "actor_login": "$.actor.login",
-        "repo_name": "$.repo.name",
-        "created_at": "$.created_at",
-    }
-    texts = {
-        column: F.coalesce(F.try_variant_get(event, path, "string"), F.lit(""))
-        for column, path in paths.items()
+    fields = {
+        "event_id": "id",
+        "event_type": "type",
+        "actor_login": "actor.login",
+        "repo_name": "repo.name",
+        "created_at": "created_at",
     }
-    payload = F.nullif(F.to_json(variants.value_at(event, "$.payload")), F.lit("null"))
+    texts = {column: F.coalesce(f"event.{field}", F.lit("")) for column, field in fields.items()}
     return parsed.withColumns(texts).withColumns(
         {
             "repo_owner": names.repo_owner(F.col("repo_name")),
             "event_date": F.substring_index("created_at", "T", 1),
-            "payload": F.coalesce(payload, F.lit("{}")),
-            "public": F.coalesce(F.try_variant_get(event, "$.public", "boolean"), F.lit(False)),
+            "payload": _payload_json(),
+            "public": F.col("event.public").try_cast("boolean").eqNullSafe(True),
             "loaded_at": F.lit(loaded_at.isoformat()),
         }
     )
@@ -121,7 +125,7 @@ def screen_records(records: DataFrame) -> DataFrame:
 
 def cap_per_file(lines: DataFrame, cap: int = 50_000) -> DataFrame:
     """``line_id``, ``file_name`` and ``record_no`` of each file's first ``cap`` JSON objects."""
-    records = well_formed(lines).select("line_id", "file_name")
+    records = lines.where(is_json_object(F.col("line_text"))).select("line_id", "file_name")
     kept = number_within(records, "file_name", ["line_id"]).where(F.col("row_no") <= cap)
     return kept.select("line_id", "file_name", F.col("row_no").alias("record_no"))
 
@@ -144,7 +148,7 @@ def with_total_row(per_file: DataFrame) -> DataFrame:
 
 def ingest_counts(lines: DataFrame) -> DataFrame:
     """Lines, JSON objects and malformed lines per file and in total."""
-    is_object = variants.json_object(F.col("line_text")).isNotNull()
+    is_object = is_json_object(F.col("line_text"))
     per_file = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"), F.sum(is_object.cast("int")).alias("parsed_records")
     )

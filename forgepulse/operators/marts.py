@@ -174,20 +174,26 @@ def repo_health(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _agent_events(staged: DataFrame) -> DataFrame:
+    """The AI events, each with its own contribution to the measures of :func:`agent_activity`."""
+    return ai_only(staged).selectExpr(
+        "event_date AS stats_date",
+        "actor_type",
+        "actor_login",
+        "repo_name",
+        "1 AS events",
+        "event_hour AS summed_hours",
+        *[f"int(event_type <=> '{value}') AS {name}" for name, value in AGENT_COUNTS.items()],
+    )
+
+
 def agent_activity(staged: DataFrame) -> DataFrame:
     """AI events per date, agent account and repository.
 
     All measures add up, so rows from separate batches can be summarized together.
     """
-    return (
-        ai_only(staged)
-        .groupBy(F.col("event_date").alias("stats_date"), "actor_type", "actor_login", "repo_name")
-        .agg(
-            F.count("*").alias("events"),
-            *_count_each("event_type", AGENT_COUNTS),
-            F.sum("event_hour").alias("summed_hours"),
-        )
-    )
+    sums = [F.sum(name).alias(name) for name in ("events", "summed_hours", *AGENT_COUNTS)]
+    return _agent_events(staged).groupBy("stats_date", "actor_type", "actor_login", "repo_name").agg(*sums)
 
 
 def summarize_agents(activity: DataFrame) -> DataFrame:
@@ -206,7 +212,7 @@ def summarize_agents(activity: DataFrame) -> DataFrame:
 
 def ai_agent_stats(staged: DataFrame) -> DataFrame:
     """The AI agent mart: volume, reach and event mix per date and AI actor type."""
-    return summarize_agents(agent_activity(staged))
+    return summarize_agents(_agent_events(staged))
 
 
 def ai_ratio_timeline(staged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.functions.variants import evaluated_once, json_object, json_type, typed_at
+from forgepulse.functions.documents import evaluated_once, json_type, typed_at
 from forgepulse.operators.actors import ActorRules
 from forgepulse.operators.ordering import exact_median
 from forgepulse.operators.staging import identified
@@ -18,12 +18,12 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 def with_document(events: DataFrame, event_type: str) -> DataFrame:
     """The identified events of one type, with their payload parsed into ``document``."""
     of_type = identified(events).where(F.col("event_type") == event_type)
-    return of_type.withColumn("document", evaluated_once(json_object(F.col("payload"))))
+    return of_type.withColumn("document", evaluated_once(F.try_parse_json("payload")))
 
 
 def payload_key_profile(events: DataFrame) -> DataFrame:
     """Which top-level keys, of which JSON types, each event type carries, how often and when."""
-    members = json_object(F.col("payload")).try_cast("map<string, variant>")
+    members = F.try_parse_json("payload").try_cast("map<string, variant>")
     entries = identified(events).select(
         "event_type", "event_date", F.posexplode_outer(members).alias("position", "payload_key", "value")
     )

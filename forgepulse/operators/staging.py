@@ -50,7 +50,7 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 def stage_events(events: DataFrame, rules: ActorRules) -> DataFrame:
     """:func:`clean_events` plus the actor's class: ``is_ai_agent`` and ``actor_type``."""
-    return rules.classify(clean_events(events)).drop("rule_id")
+    return rules.classify(clean_events(events))
 
 
 def ai_only(staged: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ EVENTS = TableSpec(
 
 TRANSFORMED = TableSpec(
     "transformed",
-    f"file_name string, {ndjson.stored_schema(schemas.FLAT_RECORDS)}",
+    f"file_name string, {ndjson.nested_schema(schemas.FLAT_RECORDS)}",
     partition_by=("file_name",),
     layout=Layout.AS_IS,
     file_format="json",

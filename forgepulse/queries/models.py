@@ -36,8 +36,10 @@ LOGINS_SQL = "SELECT DISTINCT actor_login AS login FROM fact_events"
 
 ACTOR_CLASSES_SQL = FIRST_MATCH_SQL.format(logins=LOGINS_SQL, rules="actor_rules")
 
+# Unicode keeps the dot of a capital dotted I when lowering it; DuckDB's lower() alone would not.
 CLEANED_EVENTS_SQL = f"""
-SELECT event_id, event_type, actor_login, lower(actor_login) AS actor_login_lower,
+SELECT event_id, event_type, actor_login,
+       lower(replace(actor_login, 'İ', 'i' || chr(775))) AS actor_login_lower,
        repo_name, repo_owner, segments[1] AS repo_owner_parsed, segments[2] AS repo_name_parsed,
        created_at, event_date, event_date - dayofweek(event_date)::INT AS event_week,
        date_trunc('month', event_date)::DATE AS event_month,

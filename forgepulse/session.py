@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has the min/max statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and loops run the same plans again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 SINGLE_MACHINE_SETTINGS = {
@@ -30,7 +32,10 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # On small inputs, building and compiling a plan takes longer than running it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
 }
 

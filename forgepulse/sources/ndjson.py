@@ -1,4 +1,8 @@
-"""Flat events as gzip JSON lines, with the payload as a nested value rather than quoted text."""
+"""Flat events as gzip JSON lines.
+
+A payload that is a JSON object or array is nested in its line. Any other payload text is written
+as a string and comes back unchanged, so a damaged payload never costs its row.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.functions.variants import nested_json
 
 JSON_OPTIONS = {
     "compression": "gzip",
@@ -16,20 +19,21 @@ JSON_OPTIONS = {
 }
 
 
-def stored_schema(schema: str) -> str:
-    """The column list under which JSON lines with a nested payload are written and read."""
+def nested_schema(schema: str) -> str:
+    """A column list as it is after :func:`nest_payload`."""
     return schema.replace("payload string", "payload variant")
 
 
 def nest_payload(records: DataFrame) -> DataFrame:
-    """Prepare records for writing: payload text becomes a JSON value."""
-    return records.withColumn("payload", nested_json(F.col("payload")))
+    """Turn payload text into a variant, which the JSON writer nests instead of quoting."""
+    text = F.col("payload")
+    nested = F.when(text.rlike(r"\A\s*[{\[]"), F.try_parse_json(text))
+    return records.withColumn("payload", F.coalesce(nested, text.cast("variant")))
 
 
-def unnest_payload(stored: DataFrame) -> DataFrame:
-    """Undo :func:`nest_payload`. A JSON null stands for a missing payload."""
-    payload = F.col("payload")
-    return stored.withColumn("payload", F.when(~F.is_variant_null(payload), F.to_json(payload)))
+def unnest_payload(records: DataFrame) -> DataFrame:
+    """Undo :func:`nest_payload`."""
+    return records.withColumn("payload", F.col("payload").cast("string"))
 
 
 def export_ndjson(events: DataFrame, folder: str) -> None:
@@ -38,6 +42,5 @@ def export_ndjson(events: DataFrame, folder: str) -> None:
 
 
 def read_ndjson(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back under the fact table's schema."""
-    reader = spark.read.schema(stored_schema(schemas.EVENTS)).option("mode", "FAILFAST")
-    return unnest_payload(reader.json(folder))
+    """Read an export back under the fact table's schema. A line that does not fit is an error."""
+    return spark.read.json(folder, schema=schemas.EVENTS, mode="FAILFAST")

@@ -106,7 +106,8 @@ def open_source(location: str) -> Folder | WebFolder:
 
 def _copy_first(source: Folder | WebFolder, names: Sequence[str], raw: Folder, target: str) -> str:
     for name in names:
-        with suppress(FileNotFoundError), source.open(name) as original, raw.create(target) as copy:
+        # The source closes first, so a download that ended early fails before the copy is kept.
+        with suppress(FileNotFoundError), raw.create(target) as copy, source.open(name) as original:
             shutil.copyfileobj(original, copy)
             return LANDED
     return MISSING

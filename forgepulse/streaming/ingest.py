@@ -12,6 +12,7 @@ from forgepulse.operators import dedupe, flatten
 from forgepulse.plans import tables
 from forgepulse.schemas import EVENT_KEY
 from forgepulse.session import cached, run_together
+from forgepulse.sources.archive import file_slice
 from forgepulse.sources.warehouse import TableSpec, Warehouse
 from forgepulse.streaming.jobs import StreamJob
 
@@ -31,12 +32,14 @@ def ingest_archive(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     """Store each usable line once, under its own date, and quarantine the others.
 
     A stream never sees a whole date, so there is no bad-record limit and no off-date rejection.
+    A batch may be a single gzip file, so its lines are shared out before they are parsed.
     """
     events, quarantine = warehouse.table(STREAMED_EVENTS), warehouse.table(STREAMED_QUARANTINE)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("line_id", F.monotonically_increasing_id())
-        screened = flatten.screen_lines(numbered, datetime.now(timezone.utc))
+        spread = numbered.repartition(*file_slice("line_id"))
+        screened = flatten.screen_lines(spread, datetime.now(timezone.utc))
         with cached(screened.withColumn("batch_id", F.lit(batch_id))) as rows:
             run_together(
                 warehouse.spark,

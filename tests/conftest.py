@@ -6,6 +6,8 @@ import pytest
 
 from forgepulse.session import build_session
 from forgepulse.sources.warehouse import Warehouse
+from tests.building import write_snapshot
+from tests.messy_snapshot import write_messy_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,24 @@ def snapshots():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_snapshot(tmp_path_factory):
+    return write_messy_snapshot(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "messy"])
+def snapshot(request):
+    """Runs a test on a realistic snapshot and on one that is dense with awkward rows."""
+    if request.param == "messy":
+        return request.getfixturevalue("messy_snapshot")
+    return str(request.getfixturevalue("snapshots") / request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
