@@ -18,7 +18,7 @@ def forecast_ai_share(timeline: DataFrame, first: date, last: date, days_ahead:
     the fit is not unique: if a kind of day is absent, or each has just one date.
     """
     day, actual = F.col("event_date"), F.col("actual_percentage")
-    actuals = timeline.select(day, (100 * F.col("ai_events") / F.col("total_events")).alias("actual_percentage"))
+    actuals = timeline.selectExpr("event_date", "100 * ai_events / total_events AS actual_percentage")
     is_fitted = actual.isNotNull() & (day <= last)
     x = F.datediff(day, F.lit(first))
     same_kind, all_days = Window.partitionBy(is_weekend(F.dayofweek(day))), Window.partitionBy()

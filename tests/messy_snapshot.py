@@ -62,7 +62,8 @@ def _payload(rng, kind):
             "pull_request": {"merged": rng.choice([True, False, "true", 1, None])},
         },
     }
-    return json.dumps(documents.get(kind, {"body": 'say "hi"\n\\ é😀', "n": [1]}), indent=rng.choice([None, 1]))
+    other = {"body": 'say "hi"\n\\ é😀', "n": [1]}
+    return json.dumps(documents.get(kind, other), indent=rng.choice([None, 1]))
 
 
 def _fact_events(rng):

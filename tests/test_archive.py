@@ -71,7 +71,7 @@ def web_source(monkeypatch, *answers):
         ([500, 500, (b"wh", 3), (b"whole", 0)], "failed", []),
     ],
 )
-def test_a_copy_is_tried_three_times_and_leaves_no_partial_file(monkeypatch, tmp_path, answers, status, stored):
+def test_a_copy_gets_three_tries_and_leaves_no_partial_file(monkeypatch, tmp_path, answers, status, stored):
     source, raw = web_source(monkeypatch, *answers), transfer.Folder(str(tmp_path))
     outcome, error = transfer.land_file(source, ["01.gz", "1.gz"], raw, "01.gz", wait_seconds=0)
     assert (outcome, error is not None) == (status, status == "failed")
@@ -93,8 +93,8 @@ def test_written_files_hold_their_lines_in_order(spark, tmp_path):
 
     archive.write_archive(lines, str(tmp_path), listing_of(spark, files))
 
-    found = {path.name: gzip.decompress(path.read_bytes()).decode().splitlines() for path in tmp_path.iterdir()}
-    assert found == files
+    unpacked = {path.name: gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir()}
+    assert {name: data.decode().splitlines() for name, data in unpacked.items()} == files
     read_back = records(archive.read_archive(spark, str(tmp_path), [DAY]).orderBy("line_id"))
     for name, texts in files.items():
         assert [row["line_text"] for row in read_back if row["file_name"] == name] == texts
@@ -119,7 +119,9 @@ def test_an_oversized_file_is_shared_among_tasks(spark, tmp_path, monkeypatch):
     assert max(sizes) < 200_000 / 3
 
 
-@pytest.mark.parametrize(("missing", "flags"), [(12, (False, False)), (13, (True, False)), (24, (True, True))])
+@pytest.mark.parametrize(
+    ("missing", "flags"), [(12, (False, False)), (13, (True, False)), (24, (True, True))]
+)
 def test_coverage_warns_above_twelve_missing_hours(spark, missing, flags):
     names = [f"{DAY}-{hour}.json.gz" for hour in range(missing, 24)] * 2
     strays = [f"{DAY}-24.json.gz", f"{DAY}-003.json.gz", f"{DAY}-03.json", "notes.txt"]

@@ -10,7 +10,12 @@ from forgepulse.operators.actors import standard_rules
 from forgepulse.operators.staging import stage_events
 from forgepulse.plans.estimates import update_rolling_reach
 from forgepulse.queries import estimates
-from forgepulse.queries.models import AI_RATIO_TIMELINE_SQL, DAILY_STATS_SQL, REPO_HEALTH_SQL, STAGE_EVENTS_SQL
+from forgepulse.queries.models import (
+    AI_RATIO_TIMELINE_SQL,
+    DAILY_STATS_SQL,
+    REPO_HEALTH_SQL,
+    STAGE_EVENTS_SQL,
+)
 from tests.building import event, events_frame, records, tuples
 from tests.comparing import run_sql
 
@@ -68,7 +73,8 @@ def test_reach_of_a_new_day_comes_from_stored_summaries(spark, warehouse):
 
 
 def test_activity_quantiles(spark, snapshot):
-    sql = f"SELECT snapshot_date, list_sort(list(total_events)) AS volumes FROM ({REPO_HEALTH_SQL}) GROUP BY 1"
+    sql = f"""SELECT snapshot_date, list_sort(list(total_events)) AS volumes
+              FROM ({REPO_HEALTH_SQL}) GROUP BY 1"""
     result = estimates.approx_repo_activity_quantiles(spark, snapshot)
     for found, exact in paired(result, sql, snapshot, "snapshot_date"):
         volumes, n = exact["volumes"], len(exact["volumes"])

@@ -106,7 +106,9 @@ def test_influence_matches_plain_pagerank(spark, snapshot):
     assert tuples(network.repo_influence_rank(spark, snapshot)) == expected
 
 
-@pytest.mark.parametrize("query", [network.repo_communities, network.repo_influence_rank, network.fork_lineage])
+@pytest.mark.parametrize(
+    "query", [network.repo_communities, network.repo_influence_rank, network.fork_lineage]
+)
 def test_a_network_without_edges_is_empty(spark, empty_snapshot, query):
     assert query(spark, empty_snapshot).isEmpty()
 

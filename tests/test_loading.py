@@ -79,8 +79,10 @@ def test_a_trial_run_loads_only_the_first_records_of_each_file(warehouse, events
 
 
 def test_a_partial_write_is_noticed_and_redone_on_resuming(warehouse, tmp_path, monkeypatch):
-    dates = (FIFTH, SIXTH, EIGHTH)
-    files = {f"{date}-1.json.gz": [line(f"{date.day}{n}", f"{date}T01:00:00Z") for n in "ab"] for date in dates}
+    files = {
+        f"{date}-1.json.gz": [line(f"{date.day}{n}", f"{date}T01:00:00Z") for n in "ab"]
+        for date in (FIFTH, SIXTH, EIGHTH)
+    }
     raw, events = write_files(tmp_path / "raw", files), warehouse.table(tables.EVENTS)
     arguments = ("january", raw, FIFTH, EIGHTH, replace(OPTIONS, dates_per_step=1))
     write = events.replace_partitions
@@ -148,7 +150,8 @@ def test_upsert_takes_the_last_line_to_its_own_date(warehouse, events, tmp_path)
     raw, untouched = write_files(tmp_path / "raw", files), files_of(tmp_path, FIFTH)
     for _ in range(2):
         maintenance.upsert_events(warehouse, raw, options=OPTIONS)
-        assert tuples(events.read([SIXTH]), "event_id", "event_type") == [("new", "PushEvent"), ("old6", "last")]
+        merged = tuples(events.read([SIXTH]), "event_id", "event_type")
+        assert merged == [("new", "PushEvent"), ("old6", "last")]
         assert tuples(warehouse.table(tables.QUARANTINE).read(), "line_text") == [("{cut",)]
     assert files_of(tmp_path, FIFTH) == untouched
 

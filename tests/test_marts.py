@@ -112,8 +112,9 @@ def test_timeline_counts_other_bots_as_human_and_has_no_column_for_some_agents(s
 
 
 def test_agent_stats_of_a_small_day(small_day):
-    columns = ("total_events", "unique_agents", "repos_touched", "avg_activity_hour", "push_ratio", "pr_ratio")
-    assert tuples(marts.ai_agent_stats(small_day), "actor_type", *columns) == [
+    counts = ("total_events", "unique_agents", "repos_touched")
+    means = ("avg_activity_hour", "push_ratio", "pr_ratio")
+    assert tuples(marts.ai_agent_stats(small_day), "actor_type", *counts, *means) == [
         ("Copilot", 2, 2, 2, 13.5, 0.5, 0.5),
         ("Gemini", 1, 1, 1, 17.0, 1.0, 0.0),
     ]

@@ -87,7 +87,8 @@ def test_null_fails_only_the_not_null_check(spark):
 
 def test_the_duplicate_preview_is_limited_to_one_date(spark):
     copies = [event(n, when=when) for n in range(120) for when in (MONDAY, TUESDAY)] * 2
-    preview = preview_duplicates(events_frame(spark, [*copies, event(99, when=MONDAY)]), day(MONDAY)).collect()
+    events = events_frame(spark, [*copies, event(99, when=MONDAY)])
+    preview = preview_duplicates(events, day(MONDAY)).collect()
     assert len(preview) == 100
     assert tuple(preview[0]) == (day(MONDAY), "99", 3)
 
@@ -102,8 +103,7 @@ def test_a_dashboard_refresh_replaces_its_tiles(spark, warehouse):
 
 def test_event_type_control_does_not_rescore_health(spark, warehouse):
     defined = models.define_models(events_frame(spark, EVENTS), RULES)
-    tiles = dashboards.refresh_activity_dashboard(
-        warehouse, defined["stage_events"], defined["repo_health"], event_types=["WatchEvent"], owners=["acme"]
-    )
+    inputs = warehouse, defined["stage_events"], defined["repo_health"]
+    tiles = dashboards.refresh_activity_dashboard(*inputs, event_types=["WatchEvent"], owners=["acme"])
     assert tuples(tiles["event_type_distribution"]) == [("WatchEvent", 1)]
     assert tuples(tiles["top_repos"]) == [("acme/app", 1, 3, 0, 2, 0, 1)]

@@ -15,7 +15,14 @@ def test_query_matches_its_sql(spark, snapshot, query):
 
 @pytest.mark.parametrize(
     "name",
-    ["ai_scorecards", "ai_ratio_gauge", "weekday_vs_weekend", "ingest_counts", "hour_coverage", "build_models"],
+    [
+        "ai_scorecards",
+        "ai_ratio_gauge",
+        "weekday_vs_weekend",
+        "ingest_counts",
+        "hour_coverage",
+        "build_models",
+    ],
 )
 def test_summary_keeps_its_rows_without_any_input(spark, empty_snapshot, name):
     result = STATED[name](spark, empty_snapshot).toArrow()
