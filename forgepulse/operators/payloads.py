@@ -63,19 +63,20 @@ def pull_requests(events: DataFrame) -> DataFrame:
         .groupBy(*key, "action", "created_at")
         .agg(F.min("actor_login").alias("actor_login"), F.max("merged").alias("merged"))
     )
-    openings = (
+    openings = cut_lineage(
         moments.where("action = 'opened'")
         .groupBy(key)
         .agg(F.min(F.struct("created_at", "actor_login")).alias("first"))
         .select(*key, "first.actor_login", F.col("first.created_at").alias("opened_at"))
     )
-    closes = moments.where("action = 'closed'").select(*key, "created_at", "merged")
-    closed_at = F.when(F.col("created_at") >= F.col("opened_at"), F.col("created_at"))
-    return (
-        openings.join(closes, key, "left")
-        .groupBy(*key, "actor_login", "opened_at")
-        .agg(F.min(closed_at).alias("closed_at"), F.min_by("merged", closed_at).alias("merged"))
+    closes = (
+        moments.where("action = 'closed'")
+        .join(openings.select(*key, "opened_at"), key)
+        .where("created_at >= opened_at")
+        .groupBy(key)
+        .agg(F.min("created_at").alias("closed_at"), F.min_by("merged", "created_at").alias("merged"))
     )
+    return openings.join(closes, key, "left")
 
 
 def pull_request_outcomes(events: DataFrame, rules: ActorRules) -> DataFrame:

@@ -12,8 +12,8 @@ from forgepulse.functions import names
 from forgepulse.operators import audits, dedupe, flatten
 from forgepulse.plans import tables
 from forgepulse.plans.loading import LoadOptions, lines_to_load, stored_rows
-from forgepulse.schemas import EVENT_COLUMNS, EVENT_KEY
-from forgepulse.session import cached, small_frame
+from forgepulse.schemas import EVENT_KEY
+from forgepulse.session import cached, cut_lineage, small_frame
 from forgepulse.sources.warehouse import Warehouse
 
 RETENTION_DAYS = 90
@@ -67,8 +67,8 @@ def dedupe_events(warehouse: Warehouse) -> list[date]:
 def _with_source_ids(lines: DataFrame, numbered_lines: DataFrame) -> DataFrame:
     """Give lines read from files the ``line_id`` that their last copy has in ``numbered_lines``."""
     digest = F.unhex(F.sha2("line_text", 256))
-    source_ids = numbered_lines.groupBy("file_name", digest.alias("digest")).agg(
-        F.max("line_id").alias("line_id")
+    source_ids = cut_lineage(
+        numbered_lines.groupBy("file_name", digest.alias("digest")).agg(F.max("line_id").alias("line_id"))
     )
     return (
         lines.drop("line_id")
@@ -101,6 +101,5 @@ def upsert_events(
     usable, quarantine = flatten.is_usable(), warehouse.table(tables.QUARANTINE)
     with cached(flatten.screen_lines(lines, options.loaded_at)) as screened:
         quarantine.replace_partitions(screened.where(~usable), quarantine.partitions_of(screened))
-        winners = dedupe.best_copy(screened.where(usable), precedence).select(EVENT_COLUMNS)
-        with cached(winners):
-            warehouse.table(tables.EVENTS).upsert(winners, EVENT_KEY)
+        winners = dedupe.best_copy(screened.where(usable), precedence)
+        warehouse.table(tables.EVENTS).upsert(winners, EVENT_KEY)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.schemas import column_names
+from forgepulse.session import cut_lineage
 
 
 class Layout(Enum):
@@ -121,11 +122,13 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows of their keys, rewriting only their partitions.
 
-        A key must determine its partition. ``rows`` is read more than once, so cache it.
+        A key must determine its partition. ``rows`` is computed once and stored, which also lets
+        adaptive execution split the join where the table holds very many copies of one key.
         """
+        rows = cut_lineage(rows.selectExpr(*self.spec.columns))
         if touched := self.partitions_of(rows):
             kept = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-            self.replace_partitions(kept.unionByName(rows.selectExpr(*self.spec.columns)))
+            self.replace_partitions(kept.unionByName(rows))
 
     def drop_partitions(self, partitions: Iterable[object]) -> None:
         """Drop partitions with their rows. Naming one that does not exist is no error."""

@@ -60,11 +60,7 @@ def _window_month() -> Column:
 
 def _upsert_job(totals: DataFrame, table: Table, key: Sequence[str]) -> StreamJob:
     """Store the running totals that each batch changed. They are absolute, so a replay is harmless."""
-
-    def apply_batch(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(cut_lineage(changed), key)
-
-    return StreamJob(totals, apply_batch, table)
+    return StreamJob(totals, lambda changed, _batch_id: table.upsert(changed, key), table)
 
 
 def hourly_ai_share(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
