@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a scheduler or an operator to call.
 
-The exit status is 1 if a date could not be loaded or a data assertion failed.
+The exit status is 1 if a date could not be loaded or a check failed.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators import actors, audits, controls
+from forgepulse.operators import actors, audits, controls, rule_reviews
 from forgepulse.operators.staging import clean_events, stage_events
-from forgepulse.plans import backfill, dashboards, ingest, maintenance, models, tables
+from forgepulse.plans import backfill, dashboards, ingest, maintenance, models, reports, snapshots, tables
 from forgepulse.plans.loading import LOADED, LoadOptions
 from forgepulse.queries.listing import all_queries
 from forgepulse.session import build_session
 from forgepulse.sources.archive import list_archive
+from forgepulse.sources.ndjson import export_ndjson
 from forgepulse.sources.warehouse import Warehouse
 from forgepulse.streaming import ai_activity, sessions
 from forgepulse.streaming import ingest as streaming_ingest
@@ -36,6 +37,11 @@ STAGED_STREAMS = {
     "first-ai-touch": ai_activity.first_ai_touch,
 }
 
+EVENT_TABLES = {
+    spec.name: spec
+    for spec in (tables.EVENTS, streaming_ingest.STREAMED_EVENTS, streaming_ingest.UNIQUE_EVENTS)
+}
+
 # How each parameter of a command is read from the command line. It is required if it has no default.
 OPTIONS = {
     "source": {"help": "folder or web address that offers the hourly files"},
@@ -46,6 +52,7 @@ OPTIONS = {
     "last": {"type": date.fromisoformat, "help": "last date, included"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the dates to work on"},
     "retention_days": {"type": int, "help": "how many days a date is kept"},
+    "table": {"choices": list(EVENT_TABLES), "help": "the table of events to work on"},
     "resume_as": {"help": "a name under which a repeated run skips the dates already settled"},
     "actor_types": {"nargs": "+", "help": "show only these actor types"},
     "repos": {"nargs": "+", "help": "show only these repositories"},
@@ -59,10 +66,13 @@ OPTIONS = {
     "folder": {"help": "folder to watch: hourly files for ingest, else Parquet files of fact rows"},
     "checkpoint": {"help": "shared folder for the stream's progress"},
     "files_per_batch": {"type": int, "help": "take at most so many new files at a time"},
+    "max_lateness": {"help": "let windowed counts forget what is older than this, e.g. '90 days'"},
     "interval": {"help": "keep running and look for input this often, e.g. '5 minutes'"},
+    "names": {"choices": list(reports.REPORTS), "nargs": "+", "metavar": "NAME", "help": "of: %(choices)s"},
+    "draft_rules": {"help": "Parquet table of proposed actor rules"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data_dir": {"help": "snapshot folder"},
-    "output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "output": {"help": "new folder to write the result to"},
 }
 
 
@@ -93,10 +103,11 @@ class Commands:
     def _events(self) -> DataFrame:
         return self._warehouse.table(tables.EVENTS).read()
 
+    def _read_rules(self, path: str) -> actors.ActorRules:
+        return actors.load_rules(self._spark.read.parquet(path))
+
     def _rules(self) -> actors.ActorRules:
-        if self._rules_path is None:
-            return actors.standard_rules()
-        return actors.load_rules(self._spark.read.parquet(self._rules_path))
+        return self._read_rules(self._rules_path) if self._rules_path else actors.standard_rules()
 
     def ingest(self, execution_date: date, source: str, raw: str) -> bool:
         """Land and load the day before the execution date."""
@@ -107,6 +118,14 @@ class Commands:
         hours = ingest.land_archive(self._warehouse, source, raw, first, last)
         _show(hours.groupBy("file_date", "status").count().orderBy("file_date", "status"))
 
+    def inventory(self, raw: str, first: date, last: date) -> bool:
+        """Check that the raw folder has files for each date."""
+        inventory = self._warehouse.publish_report(
+            "file_inventory", ingest.take_inventory(self._spark, raw, first, last)
+        )
+        _show(inventory.orderBy("file_date"))
+        return inventory.where("NOT valid").isEmpty()
+
     def transform(self, raw: str, dates: Sequence[date] | None = None) -> None:
         """Flatten hourly files into transformed files."""
         _show(ingest.transform_archive(self._warehouse, raw, dates, self._options).orderBy("file_name"))
@@ -145,9 +164,12 @@ class Commands:
         """Drop dates from the fact table."""
         _show(maintenance.delete_dates(self._warehouse, dates).where("requested"))
 
-    def expire(self, as_of: date, retention_days: int = maintenance.RETENTION_DAYS) -> None:
+    def expire(
+        self, as_of: date, retention_days: int = maintenance.RETENTION_DAYS, table: str = tables.EVENTS.name
+    ) -> None:
         """Drop the dates that are past their retention."""
-        _show(maintenance.expire_old_dates(self._warehouse, as_of, retention_days).where("expired"))
+        dates = maintenance.expire_old_dates(self._warehouse, as_of, retention_days, EVENT_TABLES[table])
+        _show(dates.where("expired"))
 
     def build_models(self) -> bool:
         """Rebuild all marts and test them."""
@@ -195,6 +217,21 @@ class Commands:
         events = controls.within_dates(self._events(), "event_date", first, last)
         _show(audits.surplus_per_day(events).orderBy("event_date"))
 
+    def reconcile(self, raw: str, first: date, last: date) -> bool:
+        """Check that the fact table holds the same events as the raw folder."""
+        compared = ingest.reconcile(self._warehouse, raw, first, last)
+        _show(compared.orderBy("event_date"))
+        return compared.where("NOT in_sync").isEmpty()
+
+    def review_rules(self, draft_rules: str, first: date, last: date | None = None) -> None:
+        """Show what a proposed rule list would reclassify."""
+        events = controls.within_dates(self._events(), "event_date", first, last)
+        _show(rule_reviews.rule_change_impact(events, self._rules(), self._read_rules(draft_rules)))
+
+    def export(self, first: date, last: date, output: str) -> None:
+        """Write the events of a date range as gzip JSON lines."""
+        export_ndjson(controls.lookup_events(self._events(), first, last), output)
+
     def lookup(
         self,
         first: date,
@@ -207,32 +244,53 @@ class Commands:
         keys = {"repo_name": repo_name, "actor_login": actor_login, "event_type": event_type}
         _show(controls.lookup_events(self._events(), first, last, **keys).drop("payload"))
 
+    def report(self, names: Sequence[str], first: date, last: date) -> None:
+        """Store audits or analyses of a date range, each as a table of its name."""
+        period = reports.Period(self._warehouse, self._rules(), first, last)
+        for name in names:
+            _show(reports.publish_report(period, name))
+
     def stream(
         self,
         job: str,
         folder: str,
         checkpoint: str,
         files_per_batch: int | None = None,
+        max_lateness: str | None = None,
         interval: str | None = None,
     ) -> None:
         """Run a streaming job until it has caught up or, with an interval, until it is stopped."""
-        source = (line_stream if job == "ingest" else event_stream)(self._spark, folder, files_per_batch)
+        events = partial(event_stream, self._spark, folder, files_per_batch, max_lateness)
         match job:
             case "ingest":
-                stream = streaming_ingest.ingest_archive(self._warehouse, source)
+                lines = line_stream(self._spark, folder, files_per_batch)
+                stream = streaming_ingest.ingest_archive(self._warehouse, lines)
             case "dedupe":
-                stream = streaming_ingest.dedupe_events(self._warehouse, source)
+                stream = streaming_ingest.dedupe_events(self._warehouse, events())
             case "sessions":
-                stream = sessions.actor_sessions(self._warehouse, source, self._rules())
+                stream = sessions.actor_sessions(self._warehouse, events(), self._rules())
             case _:
-                stream = STAGED_STREAMS[job](self._warehouse, stage_events(source, self._rules()))
+                stream = STAGED_STREAMS[job](self._warehouse, stage_events(events(), self._rules()))
         if interval is None:
             stream.catch_up(checkpoint)
         else:
             stream.start(checkpoint, interval).awaitTermination()
 
+    def publish_streamed(self, dates: Sequence[date]) -> bool:
+        """Replace dates in the fact table with what the ingest stream has stored for them."""
+        published = streaming_ingest.publish_dates(self._warehouse, dates)
+        print("Published dates:", *published)
+        return set(published) == set(dates)
+
+    def snapshot(
+        self, raw: str, first: date, last: date, data_dir: str, draft_rules: str | None = None
+    ) -> None:
+        """Extract a date range into a new snapshot folder."""
+        draft = self._read_rules(draft_rules) if draft_rules else None
+        snapshots.take_snapshot(self._warehouse, raw, first, last, data_dir, self._rules(), draft)
+
     def query(self, name: str, data_dir: str, output: str | None = None) -> None:
-        """Run a ready-made query on a snapshot."""
+        """Run a ready-made query on a snapshot; show its result or write it as Parquet."""
         result = all_queries()[name](self._spark, data_dir)
         if output is None:
             _show(result)

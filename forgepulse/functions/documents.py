@@ -4,30 +4,51 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's JSON reader accepts these two extensions of the format unless told not to.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A key that no document contains.
-_END_KEY = f"end_{uuid.uuid4().hex}"
+_MARKER = f"marker_{uuid.uuid4().hex}"
 
 # JSON type names by the first letters of Spark's name for a variant's type. The rest are numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object, with nothing but white space around it.
+def _before_marker(text: Column) -> Column:
+    """A JSON array of ``text`` and a marker, which is second only if the text is exactly one value.
 
-    Spark's parsers ignore whatever follows a complete value, which would silently lose the second
-    of two events on one line. So the text is parsed inside an array, where a marker must follow it.
+    Spark's parsers ignore whatever follows a complete value. Without the marker, the second of two
+    events on one line would silently be lost.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_END_KEY}": true}}]'))
-    elements = F.from_json(wrapped, f"array<struct<{_END_KEY}: boolean>>", _STRICT)
+    return F.concat(F.lit("["), text, F.lit(f', {{"{_MARKER}": true}}]'))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing but white space around it."""
+    elements = F.from_json(_before_marker(text), f"array<struct<{_MARKER}: boolean>>", _STRICT)
     return elements.eqNullSafe(F.expr("array(struct(boolean(null)), struct(true))"))
 
 
+def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the struct ``name`` of a text's ``fields``; it is null unless :func:`is_json_object` holds.
+
+    One parse both checks and reads the text. The reader steps over a field that it cannot read,
+    whether its type or its syntax is wrong, so only such a text is checked a second time.
+    """
+    attempt = F.from_json(
+        F.concat(F.lit(f'{{"{_MARKER}": '), _before_marker(text), F.lit("}")),
+        f"stepped_over string, {_MARKER} array<struct<{_MARKER} boolean, {fields}>>",
+        {**_STRICT, "columnNameOfCorruptRecord": "stepped_over"},
+    )
+    found, follower = (F.get(F.col(name)[_MARKER], index) for index in (0, 1))
+    is_sound = follower[_MARKER].isNotNull() & (F.col(name)["stepped_over"].isNull() | is_json_object(text))
+    parsed = frame.withColumn(name, evaluated_once(attempt))
+    return parsed.withColumn(name, F.when(is_sound, found.dropFields(_MARKER)))
+
+
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` so that later filters test the result instead of recomputing it.
 

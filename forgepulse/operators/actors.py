@@ -12,10 +12,11 @@ from functools import reduce
 from itertools import groupby
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.session import cut_lineage
+from forgepulse import schemas
+from forgepulse.session import cut_lineage, small_frame
 
 HUMAN = "Human"
 MATCH_KINDS = ("exact", "prefix", "suffix")
@@ -94,6 +95,9 @@ class ActorRules(Protocol):
     def explain(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
         """Like :meth:`classify`, and add the ``rule_id`` that decided, null if none did."""
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The rules themselves, one per row."""
+
 
 class RuleList:
     """A short rule list, compiled to CASE expressions so that classifying needs no join."""
@@ -113,6 +117,10 @@ class RuleList:
         rule_id = self._first_match(F.col(login), "rule_id", None).cast("bigint")
         return self.classify(frame, login).withColumn("rule_id", rule_id)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """See :meth:`ActorRules.as_table`."""
+        return small_frame(spark, [rule._asdict() for rule in self.rules], schemas.RULES)
+
     def is_ai_agent(self, login: Column) -> Column:
         """Whether the deciding rule marks the login as an AI coding agent; never null."""
         return self._first_match(login, "is_ai", False)
@@ -148,6 +156,7 @@ class RuleTable:
     """
 
     def __init__(self, rules: DataFrame):
+        self._rules = rules
         affix_length = F.when(F.col("match_kind") != "exact", F.length("match_text")).otherwise(0)
         self._winners = cut_lineage(
             rules.where(F.col("match_kind").isin(*MATCH_KINDS))
@@ -186,6 +195,10 @@ class RuleTable:
             }
         ).drop("winner")
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """See :meth:`ActorRules.as_table`."""
+        return self._rules
+
 
 def standard_rules() -> RuleList:
     """The rules for :data:`KNOWN_ACCOUNTS`, for users who keep no rule table of their own."""

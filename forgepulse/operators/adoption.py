@@ -46,6 +46,32 @@ def period_adoption(staged: DataFrame) -> DataFrame:
     )
 
 
+def owner_adoption(staged: DataFrame) -> DataFrame:
+    """How far AI agents have spread through each owner's repositories, and since when."""
+    is_ai = F.col("is_ai_agent")
+    repos, ai_repos = F.count("*"), F.count("first_ai_date")
+    events, ai_events = F.sum("events"), F.sum("ai_events")
+    return (
+        staged.where(F.col("repo_name").contains("/"))
+        .groupBy("repo_owner_parsed", "repo_name_parsed")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_ai).alias("ai_events"),
+            F.min(F.when(is_ai, F.col("event_date"))).alias("first_ai_date"),
+        )
+        .groupBy(F.col("repo_owner_parsed").alias("repo_owner"))
+        .agg(
+            repos.alias("repos"),
+            ai_repos.alias("ai_repos"),
+            events.alias("total_events"),
+            ai_events.alias("ai_events"),
+            F.min("first_ai_date").alias("first_ai_date"),
+            (ai_repos / repos).alias("ai_repo_share"),
+            (ai_events / events).alias("ai_event_share"),
+        )
+    )
+
+
 def ai_adoption_cohorts(staged: DataFrame) -> DataFrame:
     """Of the repositories whose first AI event fell in a week, how many have one in later weeks.
 

@@ -17,6 +17,8 @@ Choice = Collection[str] | None
 
 def within_dates(frame: DataFrame, column: str, first: date | None, last: date | None) -> DataFrame:
     """Keep the dates from ``first`` to ``last``, both included; None leaves that end open."""
+    if first is not None and last is not None and first > last:
+        raise ValueError(f"The first date {first} is after the last date {last}.")
     if first is not None:
         frame = frame.where(F.col(column) >= first)
     if last is not None:

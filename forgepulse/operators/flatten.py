@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions import names
 from forgepulse.functions.calendar import parse_date, parse_instant
-from forgepulse.functions.documents import evaluated_once, is_json_object, value_at
+from forgepulse.functions.documents import is_json_object, value_at, with_json_object
 from forgepulse.functions.numbers import total
 from forgepulse.operators.ordering import number_within
 from forgepulse.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
@@ -27,9 +27,7 @@ RAW_EVENT = """
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """Add ``event``, the fields of the line's JSON object, which is null for a malformed line."""
-    text = F.col("line_text")
-    event = F.when(is_json_object(text), F.from_json(text, RAW_EVENT))
-    return lines.withColumn("event", evaluated_once(event))
+    return with_json_object(lines, "event", F.col("line_text"), RAW_EVENT)
 
 
 def _payload_json() -> Column:

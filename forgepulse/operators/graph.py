@@ -7,18 +7,26 @@ adaptive execution splits for a hub, and everything else is an aggregation with
 from __future__ import annotations
 
 from contextlib import ExitStack
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forgepulse.session import cached, cut_lineage
 
-# A node with more edges than this has them divided into shards for PageRank.
-EDGES_PER_SHARD = 500_000
+# PageRank divides a hub's edges into shards, each a fraction of one task's share of all edges.
+SHARDS_PER_TASK = 8
+MIN_EDGES_PER_SHARD = 1_000
+
 STEPS_PER_CUT = 5
 
 
+def _cut_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Store a step of a loop and, in the same job, count its rows that meet a condition."""
+    observed = Observation()
+    stored = cut_lineage(frame.observe(observed, F.count_if(F.expr(condition)).alias("rows")))
+    return stored, observed.get["rows"]
+
+
 def _relabel(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays itself."""
     lookup = leaders.toDF(column, "replacement")
@@ -27,8 +35,18 @@ def _relabel(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return cut_lineage(ordered.distinct())
+    """The edges without loops and repeats."""
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the least hash."""
+    lower_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.coalesce(lower_end, "b").alias("offer")
+    )
+    best_offer = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    return offers.groupBy("node").agg(best_offer.alias("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,17 +57,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic and each works on a smaller graph (randomised contraction; Boegeholz et al., 2020).
     Nodes whose only edges are loops are left out.
     """
-    levels, edges = [], _simple(edges)
-    for seed in count():
-        if edges.isEmpty():
-            break
-        lower_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
-        offers = edges.select(
-            F.explode(F.array("a", "b")).alias("node"), F.coalesce(lower_end, "b").alias("offer")
-        )
-        best_offer = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-        leaders = cut_lineage(offers.groupBy("node").agg(best_offer.alias("leader")))
-        edges = _simple(_relabel(_relabel(edges, "a", leaders), "b", leaders))
+    levels = []
+    edges, remaining = _cut_and_count(_simple(edges))
+    while remaining:
+        leaders = cut_lineage(_choose_leaders(edges, seed=len(levels)))
+        edges, remaining = _cut_and_count(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
         levels.append(leaders)
 
     resolved = levels.pop() if levels else edges.toDF("node", "leader")
@@ -80,14 +92,14 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "coalesce(next_resolved, true) AS resolved",
             )
         )
-        paths = cut_lineage(paths.where("resolved").unionByName(extended))
-        before, unresolved = unresolved, paths.where("NOT resolved").count()
+        before = unresolved
+        paths, unresolved = _cut_and_count(paths.where("resolved").unionByName(extended), "NOT resolved")
         if unresolved in (0, before):
             return paths.where("resolved").drop("resolved")
 
 
 def _numbered_nodes(edges: DataFrame, side: str, edges_per_shard: int) -> DataFrame:
-    return cut_lineage(
+    return (
         edges.groupBy(side)
         .agg(F.count("*").alias("degree"))
         .withColumn("shards", F.ceil(F.col("degree") / edges_per_shard).cast("int"))
@@ -113,7 +125,7 @@ def bipartite_pagerank(
     other: str,
     iterations: int = 20,
     damping: float = 0.85,
-    edges_per_shard: int = EDGES_PER_SHARD,
+    edges_per_shard: int | None = None,
 ) -> DataFrame:
     """PageRank ``score`` and ``degree`` of the ``ranked`` side of distinct two-sided ``edges``.
 
@@ -121,8 +133,13 @@ def bipartite_pagerank(
     back from the last step gives the result of simultaneous updates for half the work. A hub's
     edges lie in several shards, each of which gets a copy of its score.
     """
-    nodes = {side: _numbered_nodes(edges, side, edges_per_shard) for side in (ranked, other)}
-    node_count = max(sum(side.count() for side in nodes.values()), 1)
+    if edges_per_shard is None:
+        tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edges_per_shard = max(edges.count() // (tasks * SHARDS_PER_TASK), MIN_EDGES_PER_SHARD)
+    nodes, sizes = {}, {}
+    for side in (ranked, other):
+        nodes[side], sizes[side] = _cut_and_count(_numbered_nodes(edges, side, edges_per_shard))
+    node_count = max(sum(sizes.values()), 1)
     for side, numbered in nodes.items():
         ends = numbered.select(side, F.struct("id", "degree", "shards").alias("end"))
         edges = edges.join(ends, side).drop(side).withColumnRenamed("end", side)

@@ -6,7 +6,7 @@ reaches each shuffle as a few rows per task. No mart reads the payload.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
@@ -71,24 +71,35 @@ def daily_by_type(cleaned: DataFrame) -> DataFrame:
 
 
 def daily_totals(cleaned: DataFrame) -> DataFrame:
-    """Volume and distinct counts per date, which cannot be summed from the per-type figures."""
+    """Distinct accounts and repositories per date, which cannot be summed from the per-type figures."""
     return cleaned.groupBy(F.col("event_date").alias("stats_date")).agg(
-        F.count("*").alias("total_daily_events"),
         F.count_distinct("actor_login").alias("total_unique_actors"),
         F.count_distinct("repo_name").alias("total_unique_repos"),
-        F.count_distinct("event_type").alias("event_type_diversity"),
     )
 
 
 def attach_daily_totals(by_type: DataFrame, totals: DataFrame) -> DataFrame:
-    """Set each event type's figures against those of its whole date."""
-    return by_type.join(totals, "stats_date").withColumns(
-        {
-            "event_type_share": F.try_divide("total_events", "total_daily_events"),
-            "actor_concentration": F.try_divide("unique_actors", "total_unique_actors"),
-            "business_hours_ratio": F.try_divide("business_hours_events", "total_events"),
-            "weekend_ratio": F.try_divide("weekend_events", "total_events"),
-        }
+    """Set each event type's figures against those of its whole date.
+
+    The date's events and types come from its few rows here. Counting them in :func:`daily_totals`
+    would double the copies of each event that Spark makes for a mix of distinct aggregates.
+    """
+    whole_date = Window.partitionBy("stats_date")
+    date_figures = {
+        "total_daily_events": F.sum("total_events").over(whole_date),
+        "event_type_diversity": F.count("event_type").over(whole_date),
+    }
+    ratios = {
+        "event_type_share": F.try_divide("total_events", "total_daily_events"),
+        "actor_concentration": F.try_divide("unique_actors", "total_unique_actors"),
+        "business_hours_ratio": F.try_divide("business_hours_events", "total_events"),
+        "weekend_ratio": F.try_divide("weekend_events", "total_events"),
+    }
+    return (
+        by_type.withColumns(date_figures)
+        .join(totals, "stats_date")
+        .withColumns(ratios)
+        .selectExpr(*schemas.column_names(schemas.DAILY_STATS))
     )
 
 
@@ -123,8 +134,7 @@ def _sample_deviation(count: Column) -> Column:
     Sums of whole numbers do not depend on the order of the rows, as ``stddev``'s running mean
     does, so a rebuild cannot tip a score over a rounding boundary.
     """
-    value = count.cast("double")
-    n, linear, squares = F.count("*"), F.sum(value), F.sum(value * value)
+    n, linear, squares = F.count("*"), F.sum(count).cast("double"), F.sum(count.cast("double") * count)
     return F.sqrt(F.try_divide(F.greatest(n * squares - linear * linear, F.lit(0.0)), n * (n - 1)))
 
 
@@ -140,7 +150,7 @@ def repo_day_activity(type_activity: DataFrame) -> DataFrame:
         *[total(F.when(event_type == t, events)).alias(name) for name, t in HEALTH_COUNTS.items()],
         F.sum("daily_contributors").alias("total_contributor_activity"),
         F.count_if(event_type == schemas.PUSH).alias("days_with_pushes"),
-        F.avg(events).alias("avg_daily_events"),
+        (F.sum(events) / F.count("*")).alias("avg_daily_events"),
         _sample_deviation(events).alias("event_volatility"),
         F.max(events).alias("peak_daily_events"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.numbers import total
 from forgepulse.operators import graph, payloads
 from forgepulse.operators.actors import HUMAN
 from forgepulse.operators.staging import ai_only
@@ -64,3 +65,28 @@ def fork_lineage(events: DataFrame) -> DataFrame:
     roots = graph.find_roots(forks.selectExpr("fork_name AS node", "parent_name AS parent"))
     named = roots.selectExpr("node AS fork_name", "root AS root_name", "int(depth) AS depth")
     return forks.join(named, "fork_name", "left")
+
+
+def fork_family_activity(staged: DataFrame) -> DataFrame:
+    """For each original repository that has forks: the work done in it and in all its forks.
+
+    Agents that contribute through forks never show in the original's own figures.
+    """
+    forks = fork_lineage(staged).where("root_name IS NOT NULL")
+    members = forks.select("root_name", F.explode(F.array("root_name", "fork_name")).alias("repo_name"))
+    activity = staged.groupBy("repo_name").agg(
+        F.count("*").alias("events"), F.count_if("is_ai_agent").alias("ai_events")
+    )
+    is_fork = F.col("repo_name") != F.col("root_name")
+    sums = [
+        total(F.when(in_place, F.col(measure))).alias(f"{place}_{measure}")
+        for place, in_place in (("own", ~is_fork), ("fork", is_fork))
+        for measure in ("events", "ai_events")
+    ]
+    active_forks = F.count_if(is_fork & F.col("events").isNotNull())
+    return (
+        members.distinct()
+        .join(activity, "repo_name", "left")
+        .groupBy("root_name")
+        .agg(F.count_if(is_fork).alias("forks"), active_forks.alias("active_forks"), *sums)
+    )

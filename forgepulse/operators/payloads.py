@@ -23,24 +23,19 @@ def with_document(events: DataFrame, event_type: str) -> DataFrame:
 
 def payload_key_profile(events: DataFrame) -> DataFrame:
     """Which top-level keys, of which JSON types, each event type carries, how often and when."""
+    events = identified(events)
     members = F.try_parse_json("payload").try_cast("map<string, variant>")
-    entries = identified(events).select(
-        "event_type", "event_date", F.posexplode_outer(members).alias("position", "payload_key", "value")
-    )
-    # Every event yields exactly one entry that is first or, without keys, null.
-    stands_for_event = F.coalesce("position", F.lit(0)) == 0
-    events_of_type = F.sum("first_entries").over(Window.partitionBy("event_type"))
     return (
-        entries.groupBy("event_type", "payload_key", json_type(F.col("value")).alias("value_type"))
+        events.select("event_type", "event_date", F.explode(members).alias("payload_key", "value"))
+        .groupBy("event_type", "payload_key", json_type(F.col("value")).alias("value_type"))
         .agg(
             F.count("*").alias("events"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
-            F.count_if(stands_for_event).alias("first_entries"),
         )
-        .withColumn("coverage", F.col("events") / events_of_type)
-        .where(F.col("payload_key").isNotNull())
-        .drop("first_entries")
+        .join(events.groupBy("event_type").count(), "event_type")
+        .withColumn("coverage", F.col("events") / F.col("count"))
+        .drop("count")
     )
 
 

@@ -17,12 +17,17 @@ def _copies_drawn(copies: Column, rate: float) -> Column:
     return F.floor(copies * rate + uniform)
 
 
-def _repeat_rows(frame: DataFrame, times: str) -> DataFrame:
-    """Repeat each row ``times`` times, in blocks, so that a huge count needs no huge array."""
+def _repeat_rows(events: DataFrame, times: str) -> DataFrame:
+    """Repeat each row ``times`` times, in blocks, so that many tasks share a huge count."""
     starts = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_BLOCK))
     block = F.sequence("block_start", F.least(F.col("block_start") + (_COPIES_PER_BLOCK - 1), times))
-    blocks = frame.where(F.col(times) > 0).withColumn("block_start", F.explode(starts))
-    return blocks.withColumn("copy_no", F.explode(block)).drop(times, "block_start", "copy_no")
+    return (
+        events.where(F.col(times) > 0)
+        .withColumn("block_start", F.explode(starts))
+        .repartition(*REQUIRED_COLUMNS, "block_start")
+        .withColumn("copy_no", F.explode(block))
+        .drop(times, "block_start", "copy_no")
+    )
 
 
 def sample_events(events: DataFrame, rate: float = 0.1, seed: int = 0) -> DataFrame:

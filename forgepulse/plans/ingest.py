@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.calendar import date_range
 from forgepulse.operators import audits, flatten
 from forgepulse.plans import tables
 from forgepulse.plans.loading import LoadError, LoadOptions, LoadRun, lines_to_load, next_run_no
-from forgepulse.sources import archive, ndjson
+from forgepulse.sources import archive
 from forgepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,18 @@ def land_archive(warehouse: Warehouse, source: str, raw: str, first: date, last:
     return landing_log.read().where(F.col("run_no") == run_no)
 
 
+def take_inventory(spark: SparkSession, raw: str, first: date, last: date) -> DataFrame:
+    """Count and size the raw folder's files for each date. Other dates' files are not opened."""
+    dates = date_range(first, last)
+    listing, lines = archive.list_archive(spark, raw, dates), archive.read_archive(spark, raw, dates)
+    return audits.file_inventory(listing, lines, first, last)
+
+
+def due_date(execution_date: date) -> date:
+    """The date that a daily run loads: the day before, which the archive has had time to publish."""
+    return execution_date - timedelta(days=1)
+
+
 def daily_ingest(
     warehouse: Warehouse,
     execution_date: date,
@@ -38,12 +51,12 @@ def daily_ingest(
     raw: str,
     options: LoadOptions | None = None,
 ) -> DataFrame:
-    """Land and load the day before ``execution_date``, which the archive has had time to publish.
+    """Land and load the day before ``execution_date``.
 
     Returns the date's row of the load log. Unless its status is ``loaded``, as when no file
     landed, the fact table is as it was.
     """
-    day = execution_date - timedelta(days=1)
+    day = due_date(execution_date)
     land_archive(warehouse, source, raw, day, day)
     listing = archive.list_archive(warehouse.spark, raw, [day])
     coverage = audits.hour_coverage(listing, day, day).first()
@@ -61,9 +74,9 @@ def _files_of(file_names: Sequence[str], dates: Sequence[date] | None) -> list[s
 def read_transformed(warehouse: Warehouse, dates: Sequence[date] | None = None) -> DataFrame:
     """The flat records of the transformed files of ``dates``, or of all, with their file's name."""
     records = warehouse.table(tables.TRANSFORMED).read()
-    if dates is not None:
-        records = records.where(F.substring("file_name", 1, 10).isin([str(day) for day in dates]))
-    return ndjson.unnest_payload(records)
+    if dates is None:
+        return records
+    return records.where(F.substring("file_name", 1, 10).isin([str(day) for day in dates]))
 
 
 def write_transformed(
@@ -72,7 +85,7 @@ def write_transformed(
     """Store flat records as gzip JSON lines by source file, in place of those of ``dates``."""
     transformed = warehouse.table(tables.TRANSFORMED)
     earlier = _files_of(transformed.partitions(), dates)
-    transformed.replace_partitions(ndjson.nest_payload(records), covering=earlier)
+    transformed.replace_partitions(records, covering=earlier)
 
 
 def transform_archive(
@@ -114,3 +127,11 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     screened = flatten.screen_lines(lines, datetime.now(timezone.utc))
     quarantine.replace_all(screened.where(F.col("reason").isNotNull()))
     return quarantine.read()
+
+
+def reconcile(warehouse: Warehouse, raw: str, first: date, last: date) -> DataFrame:
+    """Compare the good lines of the raw folder with the fact table, and store the ``reconciliation``."""
+    dates, options = date_range(first, last), LoadOptions()
+    screened = flatten.screen_lines(lines_to_load(warehouse.spark, raw, dates, options), options.loaded_at)
+    compared = audits.reconcile(screened.where("reason IS NULL"), warehouse.table(tables.EVENTS).read(dates))
+    return warehouse.publish_report("reconciliation", compared)

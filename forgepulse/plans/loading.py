@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,12 @@ from forgepulse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-LOADED, NO_FILES, TOO_MANY_BAD, NO_ROWS = "loaded", "no_files", "too_many_bad", "no_rows"
+# What became of a date. Only the first outcome changes its stored rows.
+LOADED = "loaded"
+NO_FILES = "no_files"
+NO_ROWS = "no_rows"
+TOO_MANY_BAD = "too_many_bad"
+UNREADABLE = "unreadable"
 
 
 class LoadError(RuntimeError):
@@ -51,10 +58,10 @@ class LoadOptions:
 class DateTally:
     """How a date's lines or records divide among the four outcomes of screening."""
 
-    good_rows: int
-    malformed_rows: int
-    bad_rows: int
-    off_date_rows: int
+    good_rows: int = 0
+    malformed_rows: int = 0
+    bad_rows: int = 0
+    off_date_rows: int = 0
 
     @property
     def rejected_rows(self) -> int:
@@ -77,7 +84,7 @@ def next_run_no(run_log: Table) -> int:
 
 
 def stored_rows(events: Table, dates: Iterable[date] | None = None) -> Counter[date]:
-    """Count the stored rows of each date. Parquet answers this from its footers."""
+    """Count the stored rows of each date, which reads only the files' footers."""
     return Counter(dict(events.read(dates).groupBy("event_date").count().collect()))
 
 
@@ -123,10 +130,16 @@ class LoadRun:
         return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
     def load_archive(self, raw: str, dates: Iterable[date]) -> DataFrame:
-        """Settle ``dates`` from their hourly files and return :meth:`report`."""
+        """Settle ``dates`` from their hourly files and return :meth:`report`.
+
+        A file that cannot be unpacked fails its own date. The step then starts over without it.
+        """
         for step in self.steps(dates):
-            lines = lines_to_load(self.spark, raw, step, self.options)
-            self.settle(flatten.screen_lines(lines, self.options.loaded_at), step)
+            while step and (damaged := self._try_step(raw, step)):
+                log.error("%s has a file in %s that cannot be read.", damaged, raw)
+                before = stored_rows(self._events, [damaged])
+                self._record({damaged: UNREADABLE}, {damaged: DateTally()}, before)
+                step.remove(damaged)
         return self.report()
 
     def settle(self, screened: DataFrame, dates: Sequence[date]) -> None:
@@ -146,24 +159,41 @@ class LoadRun:
                 lambda: self._replace_dates(screened, expected),
                 lambda: self._set_aside(screened, examined),
             )
+        self._record(statuses, tallies, before)
+
+    def report(self) -> DataFrame:
+        """This run's rows of the load log, one per date."""
+        return self._log.read().where(F.col("run_no") == self.run_no)
+
+    def _try_step(self, raw: str, dates: Sequence[date]) -> date | None:
+        """Settle ``dates``, or return one of them whose file made that impossible."""
+        lines = lines_to_load(self.spark, raw, dates, self.options)
+        try:
+            self.settle(flatten.screen_lines(lines, self.options.loaded_at), dates)
+        except (Py4JJavaError, PySparkException) as error:
+            if (damaged := archive.unreadable_date(error)) not in dates:
+                raise
+            return damaged
+        return None
+
+    def _record(
+        self, statuses: Mapping[date, str], tallies: Mapping[date, DateTally], before: Counter[date]
+    ) -> None:
         entries = [
             {
                 "run_no": self.run_no,
                 "job": self.job,
                 "load_date": day,
-                "status": statuses[day],
+                "status": status,
                 **asdict(tallies[day]),
                 "rows_before": before[day],
-                "rows_after": expected.get(day, before[day]),
+                "rows_after": tallies[day].good_rows if status == LOADED else before[day],
             }
-            for day in dates
+            for day, status in statuses.items()
         ]
         self._log.append(small_frame(self.spark, entries, tables.LOAD_LOG.schema))
-        log.info("%s, %s to %s: %s", self.job, dates[0], dates[-1], dict(Counter(statuses.values())))
-
-    def report(self) -> DataFrame:
-        """This run's rows of the load log, one per date."""
-        return self._log.read().where(F.col("run_no") == self.run_no)
+        outcomes = dict(Counter(statuses.values()))
+        log.info("%s, %s to %s: %s", self.job, min(statuses), max(statuses), outcomes)
 
     def _replace_dates(self, screened: DataFrame, expected: dict[date, int]) -> None:
         if not expected:

@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions import names
 from forgepulse.operators import audits, dedupe, flatten
 from forgepulse.plans import tables
 from forgepulse.plans.loading import LoadOptions, lines_to_load, stored_rows
-from forgepulse.schemas import EVENT_KEY
+from forgepulse.schemas import EVENT_COLUMNS, EVENT_KEY
 from forgepulse.session import cached, cut_lineage, small_frame
-from forgepulse.sources.warehouse import Warehouse
+from forgepulse.sources.warehouse import TableSpec, Warehouse
 
 RETENTION_DAYS = 90
 
 
-def delete_dates(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
-    """Drop whole dates. Naming one without rows is no error.
+def delete_dates(warehouse: Warehouse, dates: Collection[date], spec: TableSpec = tables.EVENTS) -> DataFrame:
+    """Drop whole dates from a table of events. Naming one without rows is no error.
 
     Returns ``requested``, ``rows_before`` and ``rows_after`` for each date stored or named.
     """
-    events = warehouse.table(tables.EVENTS)
+    events = warehouse.table(spec)
     counts = stored_rows(events)
     events.drop_partitions(dates)
     before = small_frame(
@@ -40,7 +40,7 @@ def delete_dates(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
 
 
 def expire_old_dates(
-    warehouse: Warehouse, as_of: date, retention_days: int = RETENTION_DAYS
+    warehouse: Warehouse, as_of: date, retention_days: int = RETENTION_DAYS, spec: TableSpec = tables.EVENTS
 ) -> DataFrame:
     """Drop the dates that are ``retention_days`` or more before ``as_of``.
 
@@ -49,9 +49,9 @@ def expire_old_dates(
     if retention_days < 1:
         raise ValueError("The retention must be at least one day.")
     newest_expired = as_of - timedelta(days=retention_days)
-    stored = map(date.fromisoformat, warehouse.table(tables.EVENTS).partitions())
+    stored = map(date.fromisoformat, warehouse.table(spec).partitions())
     expired = {day for day in stored if day <= newest_expired}
-    return delete_dates(warehouse, expired).withColumnRenamed("requested", "expired")
+    return delete_dates(warehouse, expired, spec).withColumnRenamed("requested", "expired")
 
 
 def dedupe_events(warehouse: Warehouse) -> list[date]:
@@ -64,42 +64,28 @@ def dedupe_events(warehouse: Warehouse) -> list[date]:
     return dates
 
 
-def _with_source_ids(lines: DataFrame, numbered_lines: DataFrame) -> DataFrame:
-    """Give lines read from files the ``line_id`` that their last copy has in ``numbered_lines``."""
-    digest = F.unhex(F.sha2("line_text", 256))
-    source_ids = cut_lineage(
-        numbered_lines.groupBy("file_name", digest.alias("digest")).agg(F.max("line_id").alias("line_id"))
-    )
-    return (
-        lines.drop("line_id")
-        .withColumn("digest", digest)
-        .join(source_ids, ["file_name", "digest"], "left")
-        .drop("digest")
-    )
-
-
-def upsert_events(
-    warehouse: Warehouse,
-    raw: str,
-    dates: Sequence[date] | None = None,
-    options: LoadOptions | None = None,
-    numbered_lines: DataFrame | None = None,
+def merge_lines(
+    warehouse: Warehouse, lines: DataFrame, precedence: Sequence[Column | str], loaded_at: datetime
 ) -> None:
-    """Merge the hourly files of ``dates``, or all, into the fact table by date and event id.
+    """Merge archive lines into the fact table by date and event id.
 
     Unlike a load, this takes an event that turned up in a later file to its own date. Of several
-    lines for one event the last wins: by file and line, or by the ``line_id`` in
-    ``numbered_lines`` if the source numbers its lines across files. Lines without a readable time
-    go to the quarantine, and lines without an id cannot be merged and are skipped.
+    lines for one event, the greatest by ``precedence`` wins. Lines without a readable time go to
+    the quarantine, and lines without an id cannot be merged and are skipped.
     """
-    options = options or LoadOptions()
-    lines = lines_to_load(warehouse.spark, raw, dates, options)
-    if numbered_lines is None:
-        precedence = ["file_date", names.file_hour(F.col("file_name")), "line_id"]
-    else:
-        lines, precedence = _with_source_ids(lines, numbered_lines), ["line_id"]
     usable, quarantine = flatten.is_usable(), warehouse.table(tables.QUARANTINE)
-    with cached(flatten.screen_lines(lines, options.loaded_at)) as screened:
+    with cached(flatten.screen_lines(lines, loaded_at)) as screened:
         quarantine.replace_partitions(screened.where(~usable), quarantine.partitions_of(screened))
-        winners = dedupe.best_copy(screened.where(usable), precedence)
-        warehouse.table(tables.EVENTS).upsert(winners, EVENT_KEY)
+        # Stored rather than cached, so that the merge can split a key with very many old copies.
+        winners = cut_lineage(dedupe.best_copy(screened.where(usable), precedence).select(EVENT_COLUMNS))
+    warehouse.table(tables.EVENTS).upsert(winners, EVENT_KEY)
+
+
+def upsert_events(
+    warehouse: Warehouse, raw: str, dates: Sequence[date] | None = None, options: LoadOptions | None = None
+) -> None:
+    """:func:`merge_lines` for the hourly files of ``dates``, or all. The latest file's last line wins."""
+    options = options or LoadOptions()
+    lines = lines_to_load(warehouse.spark, raw, dates, options)
+    precedence = ["file_date", names.file_hour(F.col("file_name")), "line_id"]
+    merge_lines(warehouse, lines, precedence, options.loaded_at)

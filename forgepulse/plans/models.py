@@ -16,7 +16,7 @@ from forgepulse.functions.numbers import total
 from forgepulse.operators import marts
 from forgepulse.operators.actors import ACTOR_TYPES, ActorRules
 from forgepulse.operators.checks import AcceptedRange, AcceptedValues, NotNull, run_checks
-from forgepulse.operators.staging import identified, stage_events
+from forgepulse.operators.staging import stage_events
 from forgepulse.plans import tables
 from forgepulse.plans.loading import LoadOptions, LoadRun
 from forgepulse.schemas import HEALTH_STATUSES
@@ -113,12 +113,12 @@ def check_models(warehouse: Warehouse, models: Models) -> CheckedModels:
 
 
 def _loading_progress(events: DataFrame) -> DataFrame:
-    """What each date holds now. Any load, merge or de-duplication of a date changes its row."""
-    return cut_lineage(
-        identified(events)
-        .groupBy("event_date")
-        .agg(F.count("*").alias("events"), F.max("loaded_at").alias("last_loaded_at"))
-    )
+    """What each date holds now. Any load, merge or de-duplication of a date changes its row.
+
+    This reads only the load stamps, which repeat so much that they take next to no space.
+    """
+    figures = F.count("*").alias("events"), F.max("loaded_at").alias("last_loaded_at")
+    return cut_lineage(events.groupBy("event_date").agg(*figures))
 
 
 def _write_marts(warehouse: Warehouse, staged: DataFrame, dates: Collection[date] | None) -> None:

@@ -86,8 +86,7 @@ def file_inventory(
     """Count and size the files in the raw folder for each date, as the gate before a load."""
     sandbox = Sandbox(spark, data_dir)
     sandbox.restore_archive(listing=sandbox.dataset("archive_files"))
-    listing, lines = list_archive(spark, sandbox.raw), read_archive(spark, sandbox.raw)
-    return audits.file_inventory(listing, lines, first, last)
+    return ingest.take_inventory(spark, sandbox.raw, first, last)
 
 
 def hour_coverage(

@@ -11,8 +11,9 @@ from forgepulse.operators.actors import ActorRules, load_rules
 from forgepulse.operators.controls import last_n_days
 from forgepulse.operators.staging import clean_events, stage_events
 from forgepulse.plans import tables
+from forgepulse.plans.ingest import write_transformed
 from forgepulse.session import run_together, scratch_folder
-from forgepulse.sources.archive import write_archive
+from forgepulse.sources.archive import deal_lines, write_archive
 from forgepulse.sources.snapshot import read_dataset
 from forgepulse.sources.warehouse import Table, Warehouse
 
@@ -74,6 +75,15 @@ class Sandbox(Snapshot):
         """Write the snapshot's archive lines as hourly files, by default into the raw folder."""
         write_archive(self.dataset("archive_lines"), folder or self.raw, listing)
 
-    def restore(self, archive_folder: str | None = None) -> None:
-        """Restore both the fact table and the hourly files."""
-        run_together(self.spark, self.restore_events, lambda: self.restore_archive(archive_folder))
+    def restore_transformed(self) -> None:
+        """Write the snapshot's flat records as transformed files."""
+        write_transformed(self.warehouse, deal_lines(self.dataset("transformed_events"), "row_id"))
+
+    def offer_date(self, day: date) -> None:
+        """Put the hourly files of one date in the source folder."""
+        lines = self.dataset("archive_lines")
+        write_archive(lines.where(lines.file_name.startswith(f"{day}-")), self.source)
+
+    def restore(self) -> None:
+        """Restore both the fact table and the raw folder."""
+        run_together(self.spark, self.restore_events, self.restore_archive)

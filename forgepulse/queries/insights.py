@@ -33,6 +33,19 @@ SELECT if(event_week IS NULL, 'month', 'week') AS grain,
 FROM ({STAGE_EVENTS_SQL}) GROUP BY GROUPING SETS (event_week, event_month)"""
 
 
+def owner_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which owners have taken up AI agents, in how many of their repositories and since when."""
+    return adoption.owner_adoption(Snapshot(spark, data_dir).staged())
+
+
+OWNER_ADOPTION_SQL = f"""
+SELECT repo_owner_parsed AS repo_owner, count(DISTINCT repo_name_parsed) AS repos,
+       count(DISTINCT repo_name_parsed) FILTER (is_ai_agent) AS ai_repos, count(*) AS total_events,
+       count(*) FILTER (is_ai_agent) AS ai_events, min(event_date) FILTER (is_ai_agent) AS first_ai_date,
+       ai_repos / repos AS ai_repo_share, ai_events / total_events AS ai_event_share
+FROM ({STAGE_EVENTS_SQL}) WHERE repo_name_parsed IS NOT NULL GROUP BY 1"""
+
+
 def ai_adoption_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether repositories keep using AI agents in the weeks after their first AI event."""
     return adoption.ai_adoption_cohorts(Snapshot(spark, data_dir).staged())

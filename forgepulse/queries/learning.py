@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.learning import effect, forecast, predictions, segments
-from forgepulse.learning.classifier import ranking_quality
+from forgepulse.learning import effect, forecast
 from forgepulse.operators import marts
+from forgepulse.plans import scoring
 from forgepulse.queries.inputs import AS_OF, HISTORY_START, Sandbox, Snapshot
 
-log = logging.getLogger(__name__)
-
-
-def _report_quality(sandbox: Sandbox, name: str, held_out: DataFrame, label: str) -> None:
-    quality = sandbox.warehouse.publish_report(f"{name}_quality", ranking_quality(held_out, label))
-    log.info("Held-out quality of the %s model: %s", name, quality.first().asDict())
-
 
 def predict_automated_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts by how automated they behave, and report the quality on the test accounts."""
     sandbox = Sandbox(spark, data_dir)
-    scored = predictions.predict_automated_actors(sandbox.cleaned(), sandbox.rules())
-    _report_quality(sandbox, "automation", scored.where("is_test"), "is_automated")
-    return scored
+    return scoring.score_automation(sandbox.warehouse, sandbox.cleaned(), sandbox.rules())
 
 
 def predict_ai_adoption(
@@ -33,17 +23,13 @@ def predict_ai_adoption(
 ) -> DataFrame:
     """Score repositories by their chance of a first AI event within 30 days, and report the quality."""
     sandbox = Sandbox(spark, data_dir)
-    scored = predictions.predict_ai_adoption(sandbox.staged(), cutoff)
-    _report_quality(sandbox, "adoption", scored, "adopted")
-    return scored
+    return scoring.score_adoption(sandbox.warehouse, sandbox.staged(), cutoff)
 
 
 def segment_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort repositories into six kinds, and store each kind's centre and size."""
     sandbox = Sandbox(spark, data_dir)
-    segmented = segments.segment_repos(segments.repo_profiles(sandbox.staged()))
-    sandbox.warehouse.publish_report("repo_segments", segments.describe_segments(segmented))
-    return segmented
+    return scoring.segment_repos(sandbox.warehouse, sandbox.staged())
 
 
 def forecast_ai_share(

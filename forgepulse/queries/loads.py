@@ -11,7 +11,7 @@ from forgepulse.plans.loading import LoadOptions
 from forgepulse.queries.archive import SCREENED_LINES_SQL, STRICT_INSTANT_SQL
 from forgepulse.queries.inputs import ARCHIVE_END, AS_OF, HISTORY_START, RUN_AT, Sandbox
 from forgepulse.queries.models import MODELS_SQL
-from forgepulse.sources.archive import file_slice
+from forgepulse.session import run_together
 
 EVENT_FIELDS_SQL = (
     "event_id, event_type, actor_login, repo_name, repo_owner, created_at, event_date, public"
@@ -43,7 +43,7 @@ QUALIFY reason IS NULL
 def daily_ingest(spark: SparkSession, data_dir: str, execution_date: date = AS_OF) -> DataFrame:
     """Run the daily job at noon of ``execution_date``; return the table after it, less payloads."""
     sandbox = Sandbox(spark, data_dir)
-    sandbox.restore(archive_folder=sandbox.source)
+    run_together(spark, sandbox.restore_events, lambda: sandbox.offer_date(ingest.due_date(execution_date)))
     options = LoadOptions(datetime.combine(execution_date, time(12), timezone.utc))
     ingest.daily_ingest(sandbox.warehouse, execution_date, sandbox.source, sandbox.raw, options)
     return sandbox.fact_table.read().drop("payload")
@@ -58,10 +58,7 @@ UNION ALL SELECT {EVENT_FIELDS_SQL}, TIMESTAMPTZ '{AS_OF} 12:00:00+00' FROM load
 def load_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transformed files date by date, and report each date's outcome."""
     sandbox = Sandbox(spark, data_dir)
-    sandbox.restore_events()
-    records = sandbox.dataset("transformed_events")
-    tasks = spark.sparkContext.defaultParallelism
-    ingest.write_transformed(sandbox.warehouse, records.repartition(tasks, *file_slice("row_id")))
+    run_together(spark, sandbox.restore_events, sandbox.restore_transformed)
     return ingest.load_transformed(sandbox.warehouse).select(
         "load_date", "status", "good_rows", "bad_rows", "off_date_rows", "rows_before", "rows_after"
     )

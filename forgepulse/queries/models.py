@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators import marts
+from forgepulse.operators.actors import ACTOR_TYPES
+from forgepulse.operators.staging import identified
 from forgepulse.plans import models, tables
 from forgepulse.queries.inputs import Sandbox, Snapshot
+from forgepulse.schemas import HEALTH_STATUSES
 from forgepulse.sources.warehouse import TableSpec
 
 
@@ -199,10 +202,10 @@ _ASSERTIONS = (
     ("daily_stats", "accepted_range", "NOT BETWEEN 0 AND 1", "business_hours_ratio weekend_ratio"),
     ("repo_health", "not_null", "IS NULL", "snapshot_date repo_owner repo_name repo_full_name"),
     ("repo_health", "accepted_range", "NOT BETWEEN 0 AND 100", "overall_health_score"),
-    ("repo_health", "accepted_values", f"NOT IN {models.HEALTH_STATUSES}", "health_status"),
+    ("repo_health", "accepted_values", f"NOT IN {HEALTH_STATUSES}", "health_status"),
     ("ai_agent_stats", "not_null", "IS NULL", "stats_date actor_type total_events unique_agents"),
     ("ai_agent_stats", "accepted_range", "NOT BETWEEN 0 AND 1", "push_ratio pr_ratio"),
-    ("ai_agent_stats", "accepted_values", f"NOT IN {models.ACTOR_TYPES}", "actor_type"),
+    ("ai_agent_stats", "accepted_values", f"NOT IN {ACTOR_TYPES}", "actor_type"),
     ("ai_ratio_timeline", "not_null", "IS NULL", "event_date total_events ai_events human_events"),
     ("ai_ratio_timeline", "accepted_range", "NOT BETWEEN 0 AND 100", "ai_percentage"),
 )
@@ -248,7 +251,7 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Build the marts as of an earlier time, refresh them, and show which dates were rebuilt."""
     sandbox = Sandbox(spark, data_dir)
-    warehouse, events, rules = sandbox.warehouse, sandbox.events(), sandbox.rules()
+    warehouse, events, rules = sandbox.warehouse, identified(sandbox.events()), sandbox.rules()
     models.refresh_marts(warehouse, events, rules, loaded_before=first_build_at)
     refreshed = F.col("mart_date").isin(models.refresh_marts(warehouse, events, rules))
     return models.describe_mart_dates(warehouse).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.operators import network
 from forgepulse.queries.inputs import Snapshot
 from forgepulse.queries.insights import PAYLOAD_JSON_SQL
-from forgepulse.queries.models import IDENTIFIED_EVENTS_SQL
+from forgepulse.queries.models import IDENTIFIED_EVENTS_SQL, STAGE_EVENTS_SQL
 
 
 def repo_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,21 @@ descendants AS (
     SELECT forks.fork_name, root_name, depth + 1
     FROM descendants JOIN forks ON parent_name = descendants.fork_name)
 SELECT * FROM forks LEFT JOIN descendants USING (fork_name)"""
+
+
+def fork_family_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit the events in forks, and the AI events among them, to the original repository."""
+    return network.fork_family_activity(Snapshot(spark, data_dir).staged())
+
+
+FORK_FAMILY_ACTIVITY_SQL = f"""
+WITH activity AS (
+    SELECT repo_name, count(*) AS events, count(*) FILTER (is_ai_agent) AS ai_events
+    FROM ({STAGE_EVENTS_SQL}) GROUP BY 1)
+SELECT root_name, count(*) AS forks, count(fork.events) AS active_forks,
+       coalesce(max(own.events), 0) AS own_events, coalesce(max(own.ai_events), 0) AS own_ai_events,
+       coalesce(sum(fork.events), 0)::BIGINT AS fork_events,
+       coalesce(sum(fork.ai_events), 0)::BIGINT AS fork_ai_events
+FROM ({FORK_LINEAGE_SQL})
+LEFT JOIN activity own ON own.repo_name = root_name LEFT JOIN activity fork ON fork.repo_name = fork_name
+WHERE root_name IS NOT NULL GROUP BY 1"""

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.operators import audits, checks, flatten, marts
+from forgepulse.operators import audits, checks, flatten, marts, monitoring, rule_reviews
 from forgepulse.queries.archive import SCREENED_LINES_SQL
 from forgepulse.queries.inputs import AS_OF, HISTORY_START, RUN_AT, Snapshot
 from forgepulse.queries.models import (
@@ -95,6 +95,39 @@ LEFT JOIN ({IDENTIFIED_EVENTS_SQL}) ON epoch(hour_start) = floor(epoch(created_a
 GROUP BY 1"""
 
 
+def volume_anomalies(
+    spark: SparkSession, data_dir: str, first: date = HISTORY_START, last: date = AS_OF
+) -> DataFrame:
+    """Flag the dates with far fewer or far more rows than their weekday usually has."""
+    return monitoring.volume_anomalies(Snapshot(spark, data_dir).events(), first, last)
+
+
+VOLUME_ANOMALIES_SQL = f"""
+WITH counts AS (SELECT event_date AS counted, count(*) AS n FROM fact_events GROUP BY 1),
+compared AS (
+    SELECT event_date, coalesce((SELECT n FROM counts WHERE counted = event_date), 0) AS events,
+           (SELECT median(n) FROM counts WHERE event_date - counted IN (7, 14, 21, 28)) AS usual_events
+    FROM (SELECT unnest(generate_series(DATE '{HISTORY_START}', DATE '{AS_OF}', INTERVAL 1 DAY))::DATE
+              AS event_date))
+SELECT *, events / usual_events AS ratio,
+       CASE WHEN events = 0 THEN 'missing' WHEN usual_events IS NULL THEN 'no_baseline'
+            WHEN 3 * events < 2 * usual_events THEN 'low'
+            WHEN 2 * events > 3 * usual_events THEN 'high' ELSE 'ok' END AS finding
+FROM compared"""
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its end each date reached the fact table, and how much of it came too late."""
+    return monitoring.load_delays(Snapshot(spark, data_dir).events())
+
+
+LOAD_DELAYS_SQL = """
+SELECT event_date, count(*) AS events, min(delay) AS first_load_hours, max(delay) AS last_load_hours,
+       count(*) FILTER (delay > 16) AS late_events, late_events / events AS late_share
+FROM (SELECT event_date, (floor(epoch(loaded_at)) - epoch(event_date + 1)) / 3600 AS delay FROM fact_events)
+GROUP BY 1"""
+
+
 def reconcile_archive_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the archive's good lines with the fact table by event id, date by date."""
     snapshot = Snapshot(spark, data_dir)
@@ -118,7 +151,7 @@ FROM archived FULL JOIN stored USING (event_date, event_id) GROUP BY 1"""
 def classify_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its class and the deciding rule, to spot agents that no rule lists."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.classify_actors(snapshot.events(), snapshot.rules())
+    return rule_reviews.classify_actors(snapshot.events(), snapshot.rules())
 
 
 CLASSIFY_ACTORS_SQL = f"""
@@ -126,11 +159,26 @@ SELECT actor_login, rule_id, actor_type, is_ai_agent, count(*) AS events
 FROM ({IDENTIFIED_EVENTS_SQL}) JOIN ({ACTOR_CLASSES_SQL}) ON login = actor_login GROUP BY ALL"""
 
 
+def lookalike_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose names the rules miss only by their spelling, to close gaps in the list."""
+    snapshot = Snapshot(spark, data_dir)
+    return rule_reviews.lookalike_logins(snapshot.events(), snapshot.rules())
+
+
+LOOKALIKE_LOGINS_SQL = f"""
+SELECT actor_login, account.actor_type, events, arg_min(match_text, listed.rule_id) AS resembles,
+       arg_min(listed.actor_type, listed.rule_id) AS resembled_type
+FROM ({CLASSIFY_ACTORS_SQL}) account JOIN actor_rules listed
+    ON regexp_replace(lower(actor_login), '{rule_reviews.SPELLING_NOISE}', '', 'g')
+        = regexp_replace(lower(match_text), '{rule_reviews.SPELLING_NOISE}', '', 'g')
+WHERE match_kind = 'exact' GROUP BY 1, 2, 3 HAVING account.actor_type <> resembled_type"""
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts, and how much history, the draft rule list would reclassify."""
     snapshot = Snapshot(spark, data_dir)
     current, draft = snapshot.rules(), snapshot.rules("draft_rules")
-    return audits.rule_change_impact(snapshot.events(), current, draft)
+    return rule_reviews.rule_change_impact(snapshot.events(), current, draft)
 
 
 RULE_CHANGE_IMPACT_SQL = f"""

@@ -15,16 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams and loops run the same plans again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
+# These apply unless the cluster's configuration or spark-submit says otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has the min/max statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams and loops run the same plans again; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
+CLUSTER_DEFAULTS = {
+    # Keep the streams' state off the heap, and upload only what each batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 SINGLE_MACHINE_SETTINGS = {
@@ -44,13 +56,17 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on ``local_cores`` cores, or on whatever master spark-submit names."""
-    options = dict(SETTINGS)
+    options = dict(STARTUP_SETTINGS)
     if local_cores:
         options |= SINGLE_MACHINE_SETTINGS
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
     options |= settings or {}
-    return SparkSession.builder.appName("forgepulse").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("forgepulse").config(map=options).getOrCreate()
+    for key, value in (SQL_DEFAULTS if local_cores else SQL_DEFAULTS | CLUSTER_DEFAULTS).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

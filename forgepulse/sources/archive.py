@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
+import re
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,23 @@ HOURS = range(24)
 
 # The range of compressed bytes that one task should parse, and the unit in which larger files
 # are shared out.
-MIN_TASK_BYTES, MAX_TASK_BYTES = 1 << 20, 32 << 20
-LINES_PER_SLICE = 10_000
+MIN_TASK_BYTES, MAX_TASK_BYTES = 512 << 10, 32 << 20
+LINES_PER_RUN = 10_000
+
+_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE.*/(\d{4}-\d{2}-\d{2})-[^/\s]*\.json\.gz")
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A folder's address with the file system that Spark assumes for a bare path spelled out.
+
+    Python on an executor would otherwise take such a path to mean that machine's own disk.
+    """
+    if urlparse(folder).scheme:
+        return folder
+    file_system = spark.sql("SET fs.defaultFS").first().value
+    if not os.path.isabs(folder) and urlparse(file_system).scheme != "file":
+        raise ValueError(f"{folder!r} must be an absolute path on {file_system}.")
+    return file_system.removesuffix("/") + os.path.abspath(folder)
 
 
 def archive_manifest(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -43,9 +61,11 @@ def land_files(manifest: DataFrame, source: str, raw: str, wait_seconds: float =
     Executors do the copying when the result is computed. It holds the manifest's rows with a
     ``status`` of landed, missing or failed. Files that have landed before are left alone.
     """
+    spark = manifest.sparkSession
+    source, raw = qualified(spark, source), qualified(spark, raw)
     transfer.Folder(raw).make()
     copy = partial(transfer.land_batches, source=source, raw=raw, wait_seconds=wait_seconds)
-    tasks = manifest.sparkSession.sparkContext.defaultParallelism
+    tasks = spark.sparkContext.defaultParallelism
     return manifest.repartition(tasks, "file_name").mapInArrow(
         copy, f"{manifest.schema.toDDL()}, status string, size_bytes bigint, error string"
     )
@@ -63,11 +83,6 @@ def list_archive(spark: SparkSession, folder: str, dates: Iterable[date] | None
     )
 
 
-def file_slice(position: str) -> list[Column]:
-    """A shuffle key that keeps a small file together and cuts a large one into runs of lines."""
-    return [F.col("file_name"), F.expr(f"{position} div {LINES_PER_SLICE}")]
-
-
 def read_archive(spark: SparkSession, folder: str, dates: Iterable[date] | None = None) -> DataFrame:
     """The lines of the files of ``dates``, or of all files. ``line_id`` orders a file's lines."""
     return _scan(spark, "text", folder, dates).selectExpr(
@@ -75,8 +90,21 @@ def read_archive(spark: SparkSession, folder: str, dates: Iterable[date] | None
     )
 
 
+def unreadable_date(error: Exception) -> date | None:
+    """The date of the hourly file that a failed Spark job could not read, if that is why it failed."""
+    found = _UNREADABLE_FILE.search(str(error))
+    return date.fromisoformat(found[1]) if found else None
+
+
+def deal_lines(lines: DataFrame, position: str = "line_id", tasks: int | None = None) -> DataFrame:
+    """Deal runs of lines to the tasks in turn, which spreads a large file evenly but not a small one."""
+    tasks = tasks or lines.sparkSession.sparkContext.defaultParallelism
+    turn = F.hash("file_name") + F.expr(f"{position} div {LINES_PER_RUN}")
+    return lines.repartitionById(tasks, F.pmod(turn, tasks).cast("int"))
+
+
 def spread_large_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Share out the lines for parsing if ``listing`` shows a file too large for one task.
+    """Share out the lines for parsing if a file in ``listing`` exceeds one core's share of the work.
 
     Gzip cannot be split, so one task has to unpack a file. Parsing costs far more than that and
     is worth a shuffle when it would otherwise hold up the stage.
@@ -84,11 +112,10 @@ def spread_large_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     largest, size = listing.agg(F.max("size_bytes"), F.sum("size_bytes")).first()
     if largest is None:
         return lines
-    fair_share = size / lines.sparkSession.sparkContext.defaultParallelism
-    task_bytes = min(max(fair_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-    if largest <= task_bytes:
+    fair_share = max(size / lines.sparkSession.sparkContext.defaultParallelism, MIN_TASK_BYTES)
+    if largest <= fair_share:
         return lines
-    return lines.repartition(math.ceil(size / task_bytes), *file_slice("line_id"))
+    return deal_lines(lines, tasks=math.ceil(size / min(fair_share, MAX_TASK_BYTES)))
 
 
 def write_archive(lines: DataFrame, folder: str, listing: DataFrame | None = None) -> None:
@@ -97,13 +124,15 @@ def write_archive(lines: DataFrame, folder: str, listing: DataFrame | None = Non
     With a ``listing``, exactly its files are written, those without lines too. Ranges of lines
     are compressed in parallel, so the task that assembles a large file only copies bytes.
     """
+    order = ("file_name", "line_id")
+    texts = lines.select(*order, F.concat("line_text", F.lit("\n")).alias("text"))
     if listing is not None:
-        listed = listing.select("file_name")
-        lines = lines.join(listed, "file_name", "left_semi").unionByName(listed, True)
+        blanks = listing.select("file_name", F.lit("").alias("text"))
+        texts = texts.join(blanks, "file_name", "left_semi").unionByName(blanks, allowMissingColumns=True)
+    folder = qualified(lines.sparkSession, folder)
     transfer.Folder(folder).make()
-    order = ("file_name", "line_id")
     (
-        lines.repartitionByRange(*order)
+        texts.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(transfer.compress_runs, "file_name string, line_id bigint, member binary")
         .repartition("file_name")

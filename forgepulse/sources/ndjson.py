@@ -19,26 +19,16 @@ JSON_OPTIONS = {
 }
 
 
-def nested_schema(schema: str) -> str:
-    """A column list as it is after :func:`nest_payload`."""
-    return schema.replace("payload string", "payload variant")
-
-
-def nest_payload(records: DataFrame) -> DataFrame:
+def _nest_payload(records: DataFrame) -> DataFrame:
     """Turn payload text into a variant, which the JSON writer nests instead of quoting."""
     text = F.col("payload")
     nested = F.when(text.rlike(r"\A\s*[{\[]"), F.try_parse_json(text))
     return records.withColumn("payload", F.coalesce(nested, text.cast("variant")))
 
 
-def unnest_payload(records: DataFrame) -> DataFrame:
-    """Undo :func:`nest_payload`."""
-    return records.withColumn("payload", F.col("payload").cast("string"))
-
-
 def export_ndjson(events: DataFrame, folder: str) -> None:
     """Write events to a new folder, one object with the ten column names per line."""
-    nest_payload(events.select(schemas.EVENT_COLUMNS)).write.options(**JSON_OPTIONS).json(folder)
+    _nest_payload(events.select(schemas.EVENT_COLUMNS)).write.options(**JSON_OPTIONS).json(folder)
 
 
 def read_ndjson(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,12 @@ renamed when complete, so a lost or repeated task never leaves half a file where
 from __future__ import annotations
 
 import gzip
-import shutil
 import sys
 import time
 import urllib.error
 import urllib.request
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from http import HTTPStatus
@@ -23,12 +23,17 @@ from typing import BinaryIO
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
 COPY_ATTEMPTS = 3
 HTTP_TIMEOUT_SECONDS = 30
 GZIP_LEVEL = 4
+UNPACK_BYTES = 1 << 20
+
+# Arrow's names for the schemes that Hadoop spells differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 LANDED, MISSING, FAILED = "landed", "missing", "failed"
 
@@ -44,7 +49,8 @@ class Folder:
         if address.scheme in ("", "file"):
             self._files, self._path = fs.LocalFileSystem(), address.path
         else:
-            self._files, self._path = fs.FileSystem.from_uri(location)
+            scheme = ARROW_SCHEMES.get(address.scheme, address.scheme)
+            self._files, self._path = fs.FileSystem.from_uri(scheme + location.removeprefix(address.scheme))
 
     def make(self) -> None:
         """Create the folder if it does not exist."""
@@ -104,11 +110,30 @@ def open_source(location: str) -> Folder | WebFolder:
     return WebFolder(location) if is_web else Folder(location)
 
 
+class _Tee:
+    """A stream that also writes whatever is read from it to a copy."""
+
+    def __init__(self, original: BinaryIO, copy: BinaryIO):
+        self._original, self._copy = original, copy
+
+    def read(self, size: int) -> bytes:
+        data = self._original.read(size)
+        self._copy.write(data)
+        return data
+
+
+def _copy_if_intact(original: BinaryIO, copy: BinaryIO) -> None:
+    """Copy a gzip file and unpack it on the way, which raises an error if it is damaged."""
+    with gzip.open(_Tee(original, copy)) as text:
+        while text.read(UNPACK_BYTES):
+            pass
+
+
 def _copy_first(source: Folder | WebFolder, names: Sequence[str], raw: Folder, target: str) -> str:
     for name in names:
         # The source closes first, so a download that ended early fails before the copy is kept.
         with suppress(FileNotFoundError), raw.create(target) as copy, source.open(name) as original:
-            shutil.copyfileobj(original, copy)
+            _copy_if_intact(original, copy)
             return LANDED
     return MISSING
 
@@ -118,7 +143,8 @@ def land_file(
 ) -> tuple[str, str | None]:
     """Copy the first of ``names`` that the source has, unless ``target`` has landed before.
 
-    Returns the status and, after :data:`COPY_ATTEMPTS` failures, the last error.
+    A damaged file does not land, so a later run fetches it again. Returns the status and, after
+    :data:`COPY_ATTEMPTS` failures, the last error.
     """
     problem = None
     for attempt in range(COPY_ATTEMPTS):
@@ -127,7 +153,7 @@ def land_file(
             if raw.size(target) is not None:
                 return LANDED, None
             return _copy_first(source, names, raw, target), None
-        except (OSError, HTTPException) as error:
+        except (OSError, HTTPException, EOFError, zlib.error) as error:
             problem = f"{type(error).__name__}: {error}"
     return FAILED, problem
 
@@ -149,16 +175,14 @@ def land_batches(
 
 
 def compress_runs(lines: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each run of one file's lines in a batch into a gzip member. Null lines add nothing."""
+    """Turn the ``text`` of each run of one file's rows in a batch into a gzip member."""
     for batch in lines:
-        members = []
-        for name, group in groupby(batch.to_pylist(), itemgetter("file_name")):
-            run = list(group)
-            text = "".join(f"{row['line_text']}\n" for row in run if row["line_text"] is not None)
-            member = gzip.compress(text.encode(), GZIP_LEVEL, mtime=0)
-            members.append({"file_name": name, "line_id": run[0]["line_id"], "member": member})
-        columns = [("file_name", pa.string()), ("line_id", pa.int64()), ("member", pa.binary())]
-        yield pa.RecordBatch.from_pylist(members, pa.schema(columns))
+        runs = pc.run_end_encode(batch["file_name"])
+        bounds = [0, *runs.run_ends.to_pylist()]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"].cast(pa.string())), "")
+        members = [gzip.compress(text.as_buffer(), GZIP_LEVEL, mtime=0) for text in texts]
+        firsts = batch.select(["file_name", "line_id"]).take(bounds[:-1])
+        yield firsts.append_column("member", pa.array(members, pa.binary()))
 
 
 def write_members(members: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

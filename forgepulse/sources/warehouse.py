@@ -8,7 +8,7 @@ succeeded; that final swap is not atomic for readers, and a table takes one writ
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from typing import Any
@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.schemas import column_names
-from forgepulse.session import cut_lineage
+
+# An innermost partition: the value of each partition column, as text.
+Leaf = tuple[str, ...]
+
+_WRITER_PROPERTY = "forgepulse.writer"
 
 
 class Layout(Enum):
@@ -37,9 +41,10 @@ class Layout(Enum):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and physical layout."""
+    """A table's name, what it holds, its columns and its physical layout."""
 
     name: str
+    comment: str
     schema: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
@@ -77,7 +82,7 @@ class Table:
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema}) "
-            f"USING {spec.file_format} OPTIONS ({option_list}) {partitioning}"
+            f"USING {spec.file_format} OPTIONS ({option_list}) {partitioning} COMMENT {_quote(spec.comment)}"
         )
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
@@ -89,7 +94,7 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The stored partition values as text, from the catalog alone."""
-        return sorted({values[0] for values in self._stored_partitions()})
+        return sorted({leaf[0] for leaf in self.leaves()})
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that ``rows`` belong to."""
@@ -122,34 +127,46 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows of their keys, rewriting only their partitions.
 
-        A key must determine its partition. ``rows`` is computed once and stored, which also lets
-        adaptive execution split the join where the table holds very many copies of one key.
+        A key must determine its partition. ``rows`` is read more than once, so cache or store it.
         """
-        rows = cut_lineage(rows.selectExpr(*self.spec.columns))
         if touched := self.partitions_of(rows):
             kept = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-            self.replace_partitions(kept.unionByName(rows))
+            self.replace_partitions(kept.unionByName(rows.selectExpr(*self.spec.columns)))
+
+    def claim(self, writer: str) -> bool:
+        """Record ``writer`` as the table's only writer, unless it has another. Returns whether it is."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if _WRITER_PROPERTY in properties:
+            return properties[_WRITER_PROPERTY] == writer
+        self._alter(f"SET TBLPROPERTIES ({_WRITER_PROPERTY} = {_quote(writer)})")
+        return True
 
     def drop_partitions(self, partitions: Iterable[object]) -> None:
         """Drop partitions with their rows. Naming one that does not exist is no error."""
-        unwanted = set(map(str, partitions))
-        if not unwanted:
-            return
-        clauses = [
-            self._partition_clause(values)
-            for values in self._stored_partitions()
-            if values[0] in unwanted
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
-            self.spark.catalog.refreshTable(self.name)
-
-    def _stored_partitions(self) -> list[list[str]]:
+        if unwanted := set(map(str, partitions)):
+            self.drop_leaves([leaf for leaf in self.leaves() if leaf[0] in unwanted])
+
+    def leaves(self) -> list[Leaf]:
+        """The innermost partitions, from the catalog alone."""
         paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [[unquote(part.partition("=")[2]) for part in path.split("/")] for (path,) in paths]
+        return [tuple(unquote(part.partition("=")[2]) for part in path.split("/")) for (path,) in paths]
+
+    def add_leaves(self, leaves: Collection[Leaf]) -> None:
+        """Create innermost partitions without rows, unless they exist."""
+        if leaves:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(map(self._partition_clause, leaves))}")
+
+    def drop_leaves(self, leaves: Collection[Leaf]) -> None:
+        """Drop innermost partitions with their rows."""
+        if leaves:
+            self._alter(f"DROP IF EXISTS {', '.join(map(self._partition_clause, leaves))}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        self.spark.catalog.refreshTable(self.name)
 
-    def _partition_clause(self, values: Sequence[str]) -> str:
-        pairs = zip(self.spec.partition_by, values, strict=True)
+    def _partition_clause(self, leaf: Leaf) -> str:
+        pairs = zip(self.spec.partition_by, leaf, strict=True)
         return f"PARTITION ({', '.join(f'{column} = {_quote(value)}' for column, value in pairs)})"
 
     def _distribute(self, rows: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.calendar import month_start, utc_date
 from forgepulse.operators import marts
 from forgepulse.operators.staging import ai_only
 from forgepulse.plans import tables
-from forgepulse.session import cut_lineage
+from forgepulse.session import cached
 from forgepulse.sources.warehouse import Layout, Table, TableSpec, Warehouse
 from forgepulse.streaming.jobs import StreamJob
 
@@ -20,6 +20,7 @@ REGISTER_BUCKETS = 16
 
 HOURLY_AI_SHARE = TableSpec(
     "hourly_ai_share",
+    "The share of events from AI coding agents in each UTC hour.",
     """window_start timestamp, total_events bigint, ai_events bigint, human_events bigint,
     ai_share double, window_month date""",
     partition_by=("window_month",),
@@ -29,6 +30,7 @@ HOURLY_AI_SHARE = TableSpec(
 
 TRENDING_REPOS = TableSpec(
     "trending_repos",
+    "The repositories with the most AI events in each sliding 24-hour window.",
     "window_start timestamp, repo_name string, rank_no int, ai_events bigint, window_month date",
     partition_by=("window_month",),
     cluster_by=("window_start", "rank_no"),
@@ -37,6 +39,7 @@ TRENDING_REPOS = TableSpec(
 
 AI_TOUCH_REGISTER = TableSpec(
     "ai_touch_register",
+    "When each AI coding agent first and last worked in each repository.",
     """repo_name string, actor_type string, first_seen_at timestamp, last_seen_at timestamp,
     first_login string, events bigint, bucket int""",
     partition_by=("bucket",),
@@ -45,6 +48,7 @@ AI_TOUCH_REGISTER = TableSpec(
 
 AGENT_ACTIVITY = TableSpec(
     "streamed_agent_activity",
+    "The AI events of each batch, summed per date, account and repository.",
     """actor_type string, actor_login string, repo_name string, events bigint, push_events bigint,
     pr_events bigint, comment_events bigint, star_events bigint, fork_events bigint,
     summed_hours bigint, stats_date date, batch_id bigint""",
@@ -54,27 +58,36 @@ AGENT_ACTIVITY = TableSpec(
 AGENT_STATS = replace(tables.AI_AGENT_STATS, name="streamed_agent_stats")
 
 
-def _window_month() -> Column:
-    return month_start(utc_date(F.col("window_start")))
+def _name_windows(windowed: DataFrame) -> DataFrame:
+    """Replace ``window`` by its start and by the month that it is stored under."""
+    start = F.col("window.start")
+    names = {"window_start": start, "window_month": month_start(utc_date(start))}
+    return windowed.withColumns(names).drop("window")
 
 
 def _upsert_job(totals: DataFrame, table: Table, key: Sequence[str]) -> StreamJob:
     """Store the running totals that each batch changed. They are absolute, so a replay is harmless."""
-    return StreamJob(totals, lambda changed, _batch_id: table.upsert(changed, key), table)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        # Spark 4.1 fails to cache a batch that is sorted; coalescing makes it forget the order.
+        with cached(batch.coalesce(table.spark.sparkContext.defaultParallelism)) as changed:
+            table.upsert(changed, key)
+
+    return StreamJob(totals, apply_batch, table)
 
 
 def hourly_ai_share(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
     """Keep the AI share of each UTC hour current, correcting hours that get late events."""
     events, ai_events = F.count("*"), F.count_if("is_ai_agent")
     hours = (
-        staged.groupBy(F.window("created_at", "1 hour").start.alias("window_start"))
+        staged.groupBy(F.window("created_at", "1 hour"))
         .agg(
             events.alias("total_events"),
             ai_events.alias("ai_events"),
             (events - ai_events).alias("human_events"),
             (ai_events / events).alias("ai_share"),
         )
-        .withColumn("window_month", _window_month())
+        .transform(_name_windows)
     )
     return _upsert_job(hours, warehouse.table(HOURLY_AI_SHARE), ["window_start"])
 
@@ -107,23 +120,23 @@ def trending_repos(warehouse: Warehouse, staged: DataFrame, k: int = 20) -> Stre
     leaders = warehouse.table(TRENDING_REPOS)
     counts = (
         ai_only(staged)
-        .groupBy(F.window("created_at", "24 hours", "6 hours").start.alias("window_start"), "repo_name")
+        .groupBy(F.window("created_at", "24 hours", "6 hours"), "repo_name")
         .agg(F.count("*").alias("ai_events"))
-        .withColumn("window_month", _window_month())
+        .transform(_name_windows)
     )
     ranking = Window.partitionBy("window_start").orderBy(F.desc("ai_events"), "repo_name")
 
-    def apply_batch(changed: DataFrame, _batch_id: int) -> None:
-        changed = cut_lineage(changed)
-        leaders.replace_partitions(
-            leaders.read(leaders.partitions_of(changed))
-            .drop("rank_no")
-            .unionByName(changed)
-            .groupBy("window_month", "window_start", "repo_name")
-            .agg(F.max("ai_events").alias("ai_events"))
-            .withColumn("rank_no", F.row_number().over(ranking))
-            .where(F.col("rank_no") <= k)
-        )
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch) as changed:
+            leaders.replace_partitions(
+                leaders.read(leaders.partitions_of(changed))
+                .drop("rank_no")
+                .unionByName(changed)
+                .groupBy("window_month", "window_start", "repo_name")
+                .agg(F.max("ai_events").alias("ai_events"))
+                .withColumn("rank_no", F.row_number().over(ranking))
+                .where(F.col("rank_no") <= k)
+            )
 
     return StreamJob(counts, apply_batch, leaders)
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime, timezone
+from collections.abc import Collection
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +12,14 @@ from forgepulse.operators import dedupe, flatten
 from forgepulse.plans import tables
 from forgepulse.schemas import EVENT_KEY
 from forgepulse.session import cached, run_together
-from forgepulse.sources.archive import file_slice
-from forgepulse.sources.warehouse import TableSpec, Warehouse
+from forgepulse.sources.archive import deal_lines
+from forgepulse.sources.warehouse import Warehouse
+from forgepulse.streaming.batches import per_batch
 from forgepulse.streaming.jobs import StreamJob
 
-
-def per_batch(spec: TableSpec, name: str) -> TableSpec:
-    """A table like ``spec`` whose partitions are subdivided by the batch that wrote the rows."""
-    schema, partition_by = f"{spec.schema}, batch_id bigint", (*spec.partition_by, "batch_id")
-    return replace(spec, name=name, schema=schema, partition_by=partition_by)
-
-
-STREAMED_EVENTS = per_batch(tables.EVENTS, "streamed_events")
-STREAMED_QUARANTINE = per_batch(tables.QUARANTINE, "streamed_quarantine")
-UNIQUE_EVENTS = per_batch(tables.EVENTS, "unique_events")
+STREAMED_EVENTS = per_batch(tables.EVENTS, "streamed_events", "The events of the hourly files landed so far.")
+STREAMED_QUARANTINE = per_batch(tables.QUARANTINE, "streamed_quarantine", "Landed lines that hold no event.")
+UNIQUE_EVENTS = per_batch(tables.EVENTS, "unique_events", "The first copy of each event by date and id.")
 
 
 def ingest_archive(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
@@ -38,8 +32,7 @@ def ingest_archive(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("line_id", F.monotonically_increasing_id())
-        spread = numbered.repartition(*file_slice("line_id"))
-        screened = flatten.screen_lines(spread, datetime.now(timezone.utc))
+        screened = flatten.screen_lines(deal_lines(numbered), datetime.now(timezone.utc))
         with cached(screened.withColumn("batch_id", F.lit(batch_id))) as rows:
             run_together(
                 warehouse.spark,
@@ -50,6 +43,14 @@ def ingest_archive(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     return StreamJob(lines, apply_batch, events)
 
 
+def publish_dates(warehouse: Warehouse, dates: Collection[date]) -> list[date]:
+    """Hand what :func:`ingest_archive` has stored for ``dates`` to the fact table, and so to the marts.
+
+    This also merges the batches' many small files. Returns the dates that had rows to replace.
+    """
+    return warehouse.table(tables.EVENTS).replace_partitions(warehouse.table(STREAMED_EVENTS).read(dates))
+
+
 def dedupe_events(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Append the first copy of each event, however long after it the others arrive.
 

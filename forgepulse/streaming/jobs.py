@@ -11,15 +11,25 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from forgepulse import schemas
 from forgepulse.sources.warehouse import Table
 
+# Set by Spark while it runs a batch. The id is made with the checkpoint and outlasts restarts.
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Fact rows from the Parquet files that appear in a folder."""
-    return _reader(spark, files_per_batch).schema(schemas.EVENTS).parquet(folder)
+def event_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, max_lateness: str | None = None
+) -> DataFrame:
+    """Fact rows from the Parquet files that appear in a folder.
+
+    With a ``max_lateness`` such as ``"90 days"``, jobs that count by time window forget older
+    windows and ignore events for them, which bounds their state.
+    """
+    events = _reader(spark, files_per_batch).schema(schemas.EVENTS).parquet(folder)
+    return events if max_lateness is None else events.withWatermark("created_at", max_lateness)
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +42,8 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
 class StreamJob:
     """A stream, what to do with each of its batches, and the table that this keeps current.
 
-    Batch numbers are stored in the tables, so a job's tables and checkpoint folder belong together.
+    A job's tables and its checkpoint belong together. With a new checkpoint, batch numbers and
+    running totals would start over and overwrite the stored ones, so the job refuses to write.
     """
 
     stream: DataFrame
@@ -48,5 +59,12 @@ class StreamJob:
         self._writer(checkpoint).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, checkpoint: str) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply_to_own_table)
         return writer.option("checkpointLocation", checkpoint)
+
+    def _apply_to_own_table(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.claim(self.table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)):
+            raise RuntimeError(
+                f"{self.table.name} was written under another checkpoint. Use that one, or a new database."
+            )
+        self.apply_batch(batch, batch_id)

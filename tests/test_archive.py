@@ -18,6 +18,10 @@ from tests.comparing import run_sql
 
 DAY = day("2024-01-06")
 
+# A file of two gzip members, whose first half looks complete by itself.
+FIRST_HALF, SECOND_HALF = gzip.compress(b"one\n"), gzip.compress(b"two\n")
+WHOLE = FIRST_HALF + SECOND_HALF
+
 
 def listing_of(spark, names):
     return small_frame(spark, [{"file_name": name} for name in names], "file_name string")
@@ -65,10 +69,11 @@ def web_source(monkeypatch, *answers):
 @pytest.mark.parametrize(
     ("answers", "status", "stored"),
     [
-        ([404, (b"whole", 0)], "landed", [b"whole"]),
-        ([503, (b"wh", 3), (b"whole", 0)], "landed", [b"whole"]),
+        ([404, (WHOLE, 0)], "landed", [WHOLE]),
+        ([503, (FIRST_HALF, len(SECOND_HALF)), (WHOLE, 0)], "landed", [WHOLE]),
+        ([(WHOLE[:-3], 0), (b"<html>", 0), (WHOLE, 0)], "landed", [WHOLE]),
         ([404, 404], "missing", []),
-        ([500, 500, (b"wh", 3), (b"whole", 0)], "failed", []),
+        ([500, 500, (FIRST_HALF, len(SECOND_HALF)), (WHOLE, 0)], "failed", []),
     ],
 )
 def test_a_copy_gets_three_tries_and_leaves_no_partial_file(monkeypatch, tmp_path, answers, status, stored):
@@ -83,6 +88,16 @@ def test_a_file_name_cannot_leave_its_folder(tmp_path):
         transfer.Folder(str(tmp_path)).size("../elsewhere")
 
 
+def test_a_bare_path_means_the_default_file_system_of_the_cluster(spark):
+    assert archive.qualified(spark, "/data/raw") == "file:///data/raw"
+    on_cluster = spark.newSession()
+    on_cluster.conf.set("fs.defaultFS", "hdfs://namenode.example:8020")
+    assert archive.qualified(on_cluster, "/data/raw") == "hdfs://namenode.example:8020/data/raw"
+    assert archive.qualified(on_cluster, "https://archive.example") == "https://archive.example"
+    with pytest.raises(ValueError, match="absolute path"):
+        archive.qualified(on_cluster, "raw")
+
+
 def test_written_files_hold_their_lines_in_order(spark, tmp_path):
     files = {
         "2024-01-06-1.json.gz": [f"line {n} é" for n in range(30_000)],

@@ -2,6 +2,9 @@ import pytest
 
 from forgepulse.cli import main
 from forgepulse.plans import tables
+from forgepulse.queries import quality
+from forgepulse.sources.ndjson import read_ndjson
+from forgepulse.sources.snapshot import read_dataset
 from tests.building import line, tuples, write_files
 
 
@@ -19,9 +22,11 @@ def test_a_day_goes_from_the_source_to_the_dashboards(spark, warehouse, run, tmp
         "build-models",
         "ai-dashboard --first 2024-01-01",
         "activity-dashboard --first 2024-01-01 --owners acme",
+        "report --names owner_adoption load_delays --first 2024-01-01 --last 2024-01-06",
     ):
         assert run(command) == 0
     assert tuples(spark.table(f"{warehouse.database}.tile_ai_ratio_gauge")) == [(1, 1, 50.0)]
+    assert tuples(spark.table(f"{warehouse.database}.owner_adoption"), "ai_event_share") == [(0.5,)]
     assert run("expire --as-of 2024-06-01") == 0
     assert warehouse.table(tables.EVENTS).read().isEmpty()
 
@@ -32,10 +37,45 @@ def test_a_date_that_cannot_be_loaded_fails_the_command(run, tmp_path, capsys):
     assert "no_files" in capsys.readouterr().out
 
 
+def test_the_audits_fail_until_the_table_matches_the_raw_folder(spark, run, tmp_path):
+    raw = write_files(tmp_path / "raw", {"2024-01-06-09.json.gz": [line(1), line(2)]})
+    sixth = "--first 2024-01-06 --last 2024-01-06"
+    assert run(f"inventory --raw {raw} {sixth}") == 0
+    assert run(f"inventory --raw {raw} --first 2024-01-05 --last 2024-01-06") == 1
+    assert run(f"reconcile --raw {raw} {sixth}") == 1
+    assert run(f"backfill --raw {raw} {sixth}") == 0
+    assert run(f"reconcile --raw {raw} {sixth}") == 0
+    assert run(f"export {sixth} --output {tmp_path}/export") == 0
+    assert tuples(read_ndjson(spark, f"{tmp_path}/export"), "event_id") == [("1",), ("2",)]
+
+
 def test_a_stream_catches_up_and_stops(spark, warehouse, run, tmp_path):
     raw = write_files(tmp_path / "raw", {"2024-01-06-09.json.gz": [line()]})
     assert run(f"stream --job ingest --folder {raw} --checkpoint {tmp_path}/progress") == 0
     assert spark.table(f"{warehouse.database}.streamed_events").count() == 1
+    assert run("publish-streamed --dates 2024-01-06") == 0
+    assert run("publish-streamed --dates 2024-01-06 2024-01-07") == 1
+    assert run("expire --as-of 2024-06-01 --table streamed_events") == 0
+    assert spark.table(f"{warehouse.database}.streamed_events").isEmpty()
+    assert tuples(warehouse.table(tables.EVENTS).read(), "event_id") == [("1",)]
+
+
+def test_a_snapshot_of_the_warehouse_serves_the_queries(spark, run, tmp_path):
+    files = {
+        "2024-01-06-09.json.gz": [line(1, actor={"login": "Copilot"}), line(2)],
+        "2024-01-07-09.json.gz": [line(3, "2024-01-07T09:00:00Z")],
+    }
+    raw, snapshot = write_files(tmp_path / "raw", files), str(tmp_path / "snapshot")
+    for command in (
+        f"transform --raw {raw}",
+        "load-transformed",
+        f"snapshot --raw {raw} --first 2024-01-05 --last 2024-01-06 --data-dir {snapshot}",
+    ):
+        assert run(command) == 0
+    reconciled = quality.reconcile_archive_with_table(spark, snapshot)
+    assert tuples(reconciled, "matched_ids", "in_sync") == [(2, True)]
+    assert tuples(quality.classify_actors(spark, snapshot), "actor_type") == [("Copilot",), ("Human",)]
+    assert read_dataset(spark, snapshot, "transformed_events").count() == 2
 
 
 def test_a_query_result_can_be_saved(spark, run, messy_snapshot, tmp_path):

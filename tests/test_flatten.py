@@ -1,6 +1,7 @@
 """Parsing and screening of archive lines. The damaged lines are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -74,17 +75,39 @@ def python_reads_an_object(text):
         return False
 
 
-def test_validity_agrees_with_a_strict_parser_on_every_small_damage(spark):
-    sound = '{"a": [1, -2.5e3, null], "b": {"c": "x\\n\\u00e9"}, "d": true}'
+def small_damages(sound):
+    """Every way to cut a text short, to drop one character or to slip in a piece of JSON syntax."""
     texts = {sound[:end] for end in range(len(sound) + 1)}
     for position in range(len(sound) + 1):
         texts.add(sound[:position] + sound[position + 1 :])
         texts |= {sound[:position] + extra + sound[position:] for extra in [*"{}[],:\"'\\0 \t", "NaN", ",{}"]}
-    lines = lines_frame(spark, {FILE: sorted(texts)})
+    return sorted(texts)
+
+
+def test_validity_agrees_with_a_strict_parser_on_every_small_damage(spark):
+    texts = small_damages('{"a": [1, -2.5e3, null], "b": {"c": "x\\n\\u00e9"}, "d": true}')
+    lines = lines_frame(spark, {FILE: texts})
     found = dict(tuples(lines, "line_text", is_json_object(F.col("line_text"))))
     assert found == {text: python_reads_an_object(text) for text in texts}
 
 
+@pytest.mark.parametrize(
+    "sound",
+    [
+        '{"id": 1, "actor": {"login": "a\\n"}, "payload": {"b": [1, {}]}, "created_at": "c"}',
+        '{"actor": "a", "repo": [{"name": "b"}], "payload": [1, true], "public": {}, "created_at": "c"}',
+    ],
+)
+def test_damage_within_the_fields_that_are_read_makes_a_line_malformed(spark, sound):
+    rng, texts = random.Random(4), small_damages(sound)
+    texts += [again for text in rng.sample(texts, 100) for again in rng.sample(small_damages(text), 10)]
+    parsed = flatten.parse_events(lines_frame(spark, {FILE: texts}))
+    for row in records(parsed):
+        assert (row["event"] is not None) == python_reads_an_object(row["line_text"]), row
+        if row["event"] and isinstance(written := json.loads(row["line_text"]).get("created_at"), str):
+            assert row["event"]["created_at"] == written
+
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=4), inner, max_size=3),

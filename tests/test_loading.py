@@ -102,6 +102,25 @@ def test_a_partial_write_is_noticed_and_redone_on_resuming(warehouse, tmp_path,
     assert files_of(tmp_path, FIFTH) == settled
 
 
+@pytest.mark.parametrize("damage", [lambda data: data[:-12], lambda data: b"not gzip"], ids=["cut", "plain"])
+def test_a_damaged_file_fails_only_its_date_until_it_is_mended(warehouse, events, tmp_path, damage):
+    files = {
+        f"{date}-09.json.gz": [line(date.day, f"{date}T09:00:00Z")] for date in (FIFTH, SIXTH, SEVENTH)
+    }
+    arguments = ("january", write_files(tmp_path / "raw", files), FIFTH, SEVENTH, OPTIONS)
+    damaged = tmp_path / "raw" / FILE
+    damaged.write_bytes(damage(damaged.read_bytes()))
+
+    report = backfill.resumable_backfill(warehouse, *arguments)
+    assert [status for _, status, *_ in tuples(report)] == ["loaded", "unreadable", "loaded"]
+    assert ids(events) == ["5", "7", "old6"]
+
+    write_files(tmp_path / "raw", files)
+    report = backfill.resumable_backfill(warehouse, *arguments)
+    assert [row[1:3] for row in tuples(report)] == [("loaded", 1), ("loaded", 2), ("loaded", 1)]
+    assert ids(events) == ["5", "6", "7"]
+
+
 def test_catching_up_leaves_present_dates_alone(warehouse, events, tmp_path):
     files = {FILE: [line(1)], "2024-01-07-1.json.gz": [line(2, "2024-01-07T01:00:00Z")]}
     arguments = (warehouse, write_files(tmp_path / "raw", files), FIFTH, EIGHTH, OPTIONS)

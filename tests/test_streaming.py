@@ -2,6 +2,8 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from forgepulse import schemas
 from forgepulse.operators.actors import RuleList
 from forgepulse.operators.staging import stage_events
 from forgepulse.queries import streams
+from forgepulse.session import scratch_folder
 from forgepulse.streaming import ai_activity, ingest, sessions
 from forgepulse.streaming.jobs import event_stream, line_stream
 from tests.building import at, event, events_frame, line, tuples, write_files, write_parquet
@@ -97,7 +100,39 @@ def test_each_line_is_stored_or_quarantined_exactly_once(spark, warehouse, tmp_p
     assert tuples(quarantine, "line_text", "reason") == [("{cut", "malformed"), ("{}", "bad_timestamp")]
 
 
-def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monkeypatch):
+def test_a_new_checkpoint_cannot_overwrite_what_another_has_stored(spark, warehouse, tmp_path):
+    def job_on(folder, event_id):
+        landing = write_files(tmp_path / folder, {"2024-01-06-09.json.gz": [line(event_id)]})
+        return ingest.ingest_archive(warehouse, line_stream(spark, landing))
+
+    job_on("old", "kept").catch_up(str(tmp_path / "old-progress"))
+    newcomer = job_on("new", "refused")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        newcomer.catch_up(str(tmp_path / "new-progress"))
+    assert tuples(newcomer.table.read(), "event_id") == [("kept",)]
+
+
+@pytest.mark.parametrize("make_job", [ai_activity.first_ai_touch, ai_activity.trending_repos])
+def test_a_batch_leaves_nothing_in_the_scratch_folder(spark, warehouse, tmp_path, make_job):
+    scratch = Path(urlparse(scratch_folder(spark, "unused")).path).parent
+    before = set(scratch.iterdir())
+    write_parquet(tmp_path / "feed" / "first.parquet", [event(login="Scribe")], schemas.EVENTS)
+    job = make_job(warehouse, stage_events(event_stream(spark, str(tmp_path / "feed")), RULES))
+    job.catch_up(str(tmp_path / "progress"))
+    assert not job.table.read().isEmpty()
+    assert set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize(
+    ("spec", "step"),
+    [
+        (sessions.SESSION_REPOS, "replace_partitions"),
+        (sessions.SESSION_REPOS, "add_leaves"),
+        (sessions.SESSIONS, "drop_partitions"),
+    ],
+    ids=["before the state", "within the state", "within the sessions"],
+)
+def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monkeypatch, spec, step):
     def fail(*_, **__):
         raise OSError("made up for the test")
 
@@ -109,7 +144,7 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monke
     assert job.table.read().count() == 3
 
     with monkeypatch.context() as fault:
-        fault.setattr(warehouse.table(sessions.SESSION_REPOS), "drop_partitions", fail)
+        fault.setattr(warehouse.table(spec), step, fail)
         with pytest.raises(OSError, match="made up"):
             job.apply_batch(bridge, 1)
     job.apply_batch(bridge, 1)
@@ -120,6 +155,22 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monke
     ]
     assert job.table.partitions() == ["2024-01-09"]
 
+    job.apply_batch(events_frame(spark, [event(when="2024-01-08T23:10")]), 2)
+    assert tuples(job.table.read(), "session_start", "events")[0] == (at("2024-01-08T23:10"), 4)
+    assert {batch for _, batch in warehouse.table(sessions.SESSION_REPOS).leaves()} == {"1", "2"}
+
+
+@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 2), ("7 days", 1)])
+def test_only_a_lateness_limit_closes_old_hours(spark, warehouse, tmp_path, max_lateness, counted):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    events = event_stream(spark, str(feed), max_lateness=max_lateness)
+    job = ai_activity.hourly_ai_share(warehouse, stage_events(events, RULES))
+    for number, times in enumerate([["2024-01-08T12:00", "2024-02-08T12:00"], ["2024-01-08T12:30"]]):
+        write_parquet(feed / f"{number}.parquet", [event(when=when) for when in times], schemas.EVENTS)
+        job.catch_up(str(tmp_path / "progress"))
+    assert tuples(job.table.read(), "window_start", "total_events")[0] == (at("2024-01-08T12:00"), counted)
+
 
 def test_a_running_stream_lets_a_repository_overtake_the_leader(spark, warehouse, tmp_path):
     def deliver(name, *repos):

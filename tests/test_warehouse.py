@@ -95,9 +95,11 @@ def test_layout_description_matches_the_rows(spark, snapshot):
     assert min(layout["file_count"].to_pylist()) >= 1
 
 
-def test_a_lookup_needs_both_dates(table):
+def test_a_lookup_needs_both_dates_in_order(table):
     with pytest.raises(ValueError, match="first and a last date"):
         lookup_events(table.read(), day(MONDAY), None, repo_name="acme/app")
+    with pytest.raises(ValueError, match="is after the last date"):
+        lookup_events(table.read(), day(TUESDAY), day(MONDAY))
 
 
 def test_an_unset_control_keeps_everything_and_an_empty_one_nothing(table):
