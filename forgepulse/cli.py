@@ -62,6 +62,7 @@ OPTIONS = {
     "repo_name": {"help": "the repository to look for"},
     "actor_login": {"help": "the account to look for"},
     "event_type": {"help": "the event type to look for"},
+    "statement": {"help": "for example 'SELECT * FROM ai_ratio_timeline'"},
     "job": {"choices": ["ingest", "dedupe", "sessions", *STAGED_STREAMS]},
     "folder": {"help": "folder to watch: hourly files for ingest, else Parquet files of fact rows"},
     "checkpoint": {"help": "shared folder for the stream's progress"},
@@ -244,6 +245,12 @@ class Commands:
         keys = {"repo_name": repo_name, "actor_login": actor_login, "event_type": event_type}
         _show(controls.lookup_events(self._events(), first, last, **keys).drop("payload"))
 
+    def sql(self, statement: str) -> None:
+        """Run Spark SQL on the fact table and the models, the two views included."""
+        for name, model in models.open_models(self._warehouse, self._events(), self._rules()).items():
+            model.createOrReplaceTempView(name)
+        _show(self._spark.sql(statement))
+
     def report(self, names: Sequence[str], first: date, last: date) -> None:
         """Store audits or analyses of a date range, each as a table of its name."""
         period = reports.Period(self._warehouse, self._rules(), first, last)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's JSON reader accepts these two extensions of the format unless told not to.
@@ -32,21 +32,25 @@ def is_json_object(text: Column) -> Column:
     return elements.eqNullSafe(F.expr("array(struct(boolean(null)), struct(true))"))
 
 
-def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add the struct ``name`` of a text's ``fields``; it is null unless :func:`is_json_object` holds.
+def parse_object(text: Column, fields: str) -> Column:
+    """A text's ``fields`` as a struct, which is null unless :func:`is_json_object` holds.
 
     One parse both checks and reads the text. The reader steps over a field that it cannot read,
     whether its type or its syntax is wrong, so only such a text is checked a second time.
     """
-    attempt = F.from_json(
+
+    def if_sound(attempt: Column) -> Column:
+        found, follower = F.get(attempt[_MARKER], 0), F.get(attempt[_MARKER], 1)
+        is_sound = follower[_MARKER].isNotNull() & (attempt["stepped_over"].isNull() | is_json_object(text))
+        return F.when(is_sound, found.dropFields(_MARKER))
+
+    parsed = F.from_json(
         F.concat(F.lit(f'{{"{_MARKER}": '), _before_marker(text), F.lit("}")),
         f"stepped_over string, {_MARKER} array<struct<{_MARKER} boolean, {fields}>>",
         {**_STRICT, "columnNameOfCorruptRecord": "stepped_over"},
     )
-    found, follower = (F.get(F.col(name)[_MARKER], index) for index in (0, 1))
-    is_sound = follower[_MARKER].isNotNull() & (F.col(name)["stepped_over"].isNull() | is_json_object(text))
-    parsed = frame.withColumn(name, evaluated_once(attempt))
-    return parsed.withColumn(name, F.when(is_sound, found.dropFields(_MARKER)))
+    # As the argument of a function, the parse is evaluated once however often it is used.
+    return F.get(F.transform(F.array(parsed), if_sound), 0)
 
 
 def evaluated_once(value: Column) -> Column:

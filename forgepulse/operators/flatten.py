@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions import names
 from forgepulse.functions.calendar import parse_date, parse_instant
-from forgepulse.functions.documents import is_json_object, value_at, with_json_object
+from forgepulse.functions.documents import evaluated_once, is_json_object, parse_object, value_at
 from forgepulse.functions.numbers import total
 from forgepulse.operators.ordering import number_within
 from forgepulse.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
+from forgepulse.session import cached
 
 # Why a line or record is set aside. The "bad" reasons count towards a date's bad-record limit.
 MALFORMED = "malformed"
@@ -27,7 +28,7 @@ RAW_EVENT = """
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """Add ``event``, the fields of the line's JSON object, which is null for a malformed line."""
-    return with_json_object(lines, "event", F.col("line_text"), RAW_EVENT)
+    return lines.withColumn("event", evaluated_once(parse_object(F.col("line_text"), RAW_EVENT)))
 
 
 def _payload_json() -> Column:
@@ -123,8 +124,8 @@ def screen_records(records: DataFrame) -> DataFrame:
 
 def cap_per_file(lines: DataFrame, cap: int = 50_000) -> DataFrame:
     """``line_id``, ``file_name`` and ``record_no`` of each file's first ``cap`` JSON objects."""
-    records = lines.where(is_json_object(F.col("line_text"))).select("line_id", "file_name")
-    kept = number_within(records, "file_name", ["line_id"]).where(F.col("row_no") <= cap)
+    with cached(lines.where(is_json_object(F.col("line_text"))).select("line_id", "file_name")) as records:
+        kept = number_within(records, "file_name", ["line_id"]).where(F.col("row_no") <= cap)
     return kept.select("line_id", "file_name", F.col("row_no").alias("record_no"))
 
 

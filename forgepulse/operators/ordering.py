@@ -14,7 +14,8 @@ def number_within(frame: DataFrame, group: str, order: Sequence[str]) -> DataFra
     """Add ``row_no``, a row's place from 1 in its group's ``order``, and ``group_rows``.
 
     ``row_number`` would send a whole group to one task. Here the rows are sorted into even
-    ranges, numbered within each, and shifted by the size of the group's earlier ranges.
+    ranges, numbered within each, and shifted by the size of the group's earlier ranges. Choosing
+    the ranges takes a pass of its own, so cache a ``frame`` that is costly to compute.
     """
     ranged = cut_lineage(
         frame.repartitionByRange(group, *order)

@@ -35,20 +35,21 @@ def sample_events(events: DataFrame, rate: float = 0.1, seed: int = 0) -> DataFr
 
     ``DataFrame.sample`` would depend on how the rows lie in files, and a plain hash filter would
     take all copies of a repeated row or none. Here a row with several copies keeps its fair share
-    of them. Only fingerprints and the drawn rows are shuffled.
+    of them. Copies are counted by fingerprint. Rows that are not drawn pass through a shuffle only
+    if the repeated rows are too many for Spark to broadcast.
     """
     if not 0 <= rate <= 1:
         raise ValueError("The sampling rate must lie between 0 and 1.")
-    marked = events.withColumn("fingerprint", F.xxhash64(F.lit(seed), *REQUIRED_COLUMNS))
+    fingerprint = F.xxhash64(F.lit(seed), *REQUIRED_COLUMNS).alias("fingerprint")
     drawn_alone, drawn = _copies_drawn(F.lit(1), rate) > 0, _copies_drawn(F.col("count"), rate)
-    drawn_for_its_copies = cut_lineage(
-        marked.groupBy("fingerprint").count().where(~drawn_alone & (drawn > 0))
-    )
+    drawn_for_its_copies = cut_lineage(events.groupBy(fingerprint).count().where(~drawn_alone & (drawn > 0)))
+    # Grouping without the join key leaves adaptive execution free to split the join for a hot row.
     chosen = (
-        marked.join(drawn_for_its_copies, "fingerprint", "left")
+        events.select("*", fingerprint)
+        .join(drawn_for_its_copies, "fingerprint", "left")
         .where(drawn_alone | F.col("count").isNotNull())
-        .groupBy(marked.columns)
-        .count()
+        .groupBy(events.columns)
+        .agg(F.count("*").alias("count"), fingerprint)
     )
     return _repeat_rows(chosen.select(*events.columns, drawn.alias("drawn")), "drawn")
 

@@ -76,7 +76,6 @@ def merge_lines(
     usable, quarantine = flatten.is_usable(), warehouse.table(tables.QUARANTINE)
     with cached(flatten.screen_lines(lines, loaded_at)) as screened:
         quarantine.replace_partitions(screened.where(~usable), quarantine.partitions_of(screened))
-        # Stored rather than cached, so that the merge can split a key with very many old copies.
         winners = cut_lineage(dedupe.best_copy(screened.where(usable), precedence).select(EVENT_COLUMNS))
     warehouse.table(tables.EVENTS).upsert(winners, EVENT_KEY)
 

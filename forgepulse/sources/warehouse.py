@@ -1,7 +1,7 @@
 """The warehouse: one database of managed tables in Spark's catalog.
 
 Rows leave a table only through table commands (INSERT OVERWRITE, DROP PARTITION), so the catalog
-decides which files belong to it. New files replace old ones only when the whole write has
+decides which files belong to it. A partition or a report is replaced only when the whole write has
 succeeded; that final swap is not atomic for readers, and a table takes one writer at a time.
 """
 
@@ -71,7 +71,7 @@ def _identifier(name: str) -> str:
 class Table:
     """A managed table, created on first use.
 
-    Methods that take or return partition values mean those of the first partition column.
+    A partition is named by its value of the first partition column, and a leaf by the values of all.
     """
 
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec):
@@ -127,7 +127,8 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows of their keys, rewriting only their partitions.
 
-        A key must determine its partition. ``rows`` is read more than once, so cache or store it.
+        A key must determine its partition. Pass stored ``rows``: they are read more than once, and
+        adaptive execution can then split the join where the table holds very many copies of a key.
         """
         if touched := self.partitions_of(rows):
             kept = self.read(touched).join(rows.select(*key), list(key), "left_anti")
@@ -212,9 +213,11 @@ class Warehouse:
         return self._tables[spec.name]
 
     def publish_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a report as an unpartitioned table in place of any earlier one, and read it."""
+        """Store a report as an unpartitioned table and read it. The last edition serves until then."""
         table = f"{self.database}.{_identifier(name)}"
-        rows.write.saveAsTable(table, format="parquet", mode="overwrite")
+        rows.write.saveAsTable(f"{table}_draft", format="parquet", mode="overwrite")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {table}_draft RENAME TO {table}")
         return self.spark.table(table)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from forgepulse.operators import marts
 from forgepulse.operators.staging import ai_only
 from forgepulse.plans import tables
 from forgepulse.session import cached
-from forgepulse.sources.warehouse import Layout, Table, TableSpec, Warehouse
+from forgepulse.sources.warehouse import Layout, TableSpec, Warehouse
 from forgepulse.streaming.jobs import StreamJob
 
 REGISTER_BUCKETS = 16
@@ -65,13 +65,19 @@ def _name_windows(windowed: DataFrame) -> DataFrame:
     return windowed.withColumns(names).drop("window")
 
 
-def _upsert_job(totals: DataFrame, table: Table, key: Sequence[str]) -> StreamJob:
-    """Store the running totals that each batch changed. They are absolute, so a replay is harmless."""
+def _upsert_job(warehouse: Warehouse, totals: DataFrame, spec: TableSpec, key: Sequence[str]) -> StreamJob:
+    """Store the running totals that each batch changed. They are absolute, so a replay is harmless.
+
+    They pass through a table of their own, or the merge would run the stateful step once per read.
+    """
+    table = warehouse.table(spec)
+    changes = warehouse.table(
+        TableSpec(f"{spec.name}_changes", "What the last batch changed.", spec.schema, layout=Layout.AS_IS)
+    )
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        # Spark 4.1 fails to cache a batch that is sorted; coalescing makes it forget the order.
-        with cached(batch.coalesce(table.spark.sparkContext.defaultParallelism)) as changed:
-            table.upsert(changed, key)
+        changes.replace_all(batch)
+        table.upsert(changes.read(), key)
 
     return StreamJob(totals, apply_batch, table)
 
@@ -89,7 +95,7 @@ def hourly_ai_share(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
         )
         .transform(_name_windows)
     )
-    return _upsert_job(hours, warehouse.table(HOURLY_AI_SHARE), ["window_start"])
+    return _upsert_job(warehouse, hours, HOURLY_AI_SHARE, ["window_start"])
 
 
 def first_ai_touch(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
@@ -108,7 +114,7 @@ def first_ai_touch(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
         )
         .withColumn("bucket", F.pmod(F.xxhash64("repo_name"), REGISTER_BUCKETS).cast("int"))
     )
-    return _upsert_job(entries, warehouse.table(AI_TOUCH_REGISTER), key)
+    return _upsert_job(warehouse, entries, AI_TOUCH_REGISTER, key)
 
 
 def trending_repos(warehouse: Warehouse, staged: DataFrame, k: int = 20) -> StreamJob:

@@ -1,3 +1,5 @@
+import shlex
+
 import pytest
 
 from forgepulse.cli import main
@@ -10,10 +12,10 @@ from tests.building import line, tuples, write_files
 
 @pytest.fixture
 def run(spark, warehouse):
-    return lambda command: main(["--database", warehouse.database, *command.split()], spark)
+    return lambda command: main(["--database", warehouse.database, *shlex.split(command)], spark)
 
 
-def test_a_day_goes_from_the_source_to_the_dashboards(spark, warehouse, run, tmp_path):
+def test_a_day_goes_from_the_source_to_the_dashboards(spark, warehouse, run, tmp_path, capsys):
     lines = [line(1, actor={"login": "Copilot"}), line(2), line(2)]
     source = write_files(tmp_path / "source", {"2024-01-06-9.json.gz": lines})
     for command in (
@@ -27,6 +29,8 @@ def test_a_day_goes_from_the_source_to_the_dashboards(spark, warehouse, run, tmp
         assert run(command) == 0
     assert tuples(spark.table(f"{warehouse.database}.tile_ai_ratio_gauge")) == [(1, 1, 50.0)]
     assert tuples(spark.table(f"{warehouse.database}.owner_adoption"), "ai_event_share") == [(0.5,)]
+    assert run("sql --statement 'SELECT upper(actor_type) FROM stage_events WHERE is_ai_agent'") == 0
+    assert "COPILOT" in capsys.readouterr().out
     assert run("expire --as-of 2024-06-01") == 0
     assert warehouse.table(tables.EVENTS).read().isEmpty()
 

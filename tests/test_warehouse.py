@@ -46,6 +46,14 @@ def test_a_failed_write_leaves_the_old_rows(table):
     assert tuples(table.read(), "event_id") == [("1",), ("2",)]
 
 
+def test_a_failed_report_leaves_its_last_edition(spark, warehouse):
+    warehouse.publish_report("figures", spark.range(1))
+    with pytest.raises(PySparkException):
+        warehouse.publish_report("figures", spark.range(1).selectExpr("1 div id AS id"))
+    assert tuples(spark.table(f"{warehouse.database}.figures")) == [(0,)]
+    assert tuples(warehouse.publish_report("figures", spark.range(2))) == [(0,), (1,)]
+
+
 def test_upsert_replaces_all_copies_of_a_key(spark, table):
     table.append(events_frame(spark, [event(1, when=MONDAY), event(5, when=MONDAY)]))
     table.upsert(events_frame(spark, [event(1, login="new", when=MONDAY)]), EVENT_KEY)
