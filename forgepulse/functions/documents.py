@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def _before_marker(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f', {{"{_MARKER}": true}}]'))
 
 
+def _apply(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)``, with ``value`` evaluated once however often the function uses it."""
+    return F.get(F.transform(F.array(value), function), 0)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object, with nothing but white space around it."""
     elements = F.from_json(_before_marker(text), f"array<struct<{_MARKER}: boolean>>", _STRICT)
@@ -49,8 +55,16 @@ def parse_object(text: Column, fields: str) -> Column:
         f"stepped_over string, {_MARKER} array<struct<{_MARKER} boolean, {fields}>>",
         {**_STRICT, "columnNameOfCorruptRecord": "stepped_over"},
     )
-    # As the argument of a function, the parse is evaluated once however often it is used.
-    return F.get(F.transform(F.array(parsed), if_sound), 0)
+    return _apply(if_sound, parsed)
+
+
+def parse_document(text: Column) -> Column:
+    """A text as a variant; null unless it is exactly one JSON value without repeated keys."""
+
+    def if_alone(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, f"$[1].{_MARKER}", "boolean"), value_at(pair, "$[0]"))
+
+    return _apply(if_alone, F.try_parse_json(_before_marker(text)))
 
 
 def evaluated_once(value: Column) -> Column:

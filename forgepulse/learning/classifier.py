@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from forgepulse.functions.numbers import total
 from forgepulse.operators.marts import HEALTH_COUNTS
 
-# Scores are rounded so that the order in which tasks add up their gradients cannot show in them.
-SCORE_DECIMALS = 5
+# Weights and scores are rounded so that the order in which tasks add up their sums does not show.
+WEIGHT_DECIMALS, SCORE_DECIMALS = 4, 5
 
 
 def share_of(condition: Column) -> Column:
@@ -43,8 +43,8 @@ def fit_scorer(training: DataFrame, features: Sequence[str], label: str, prior_r
         F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=prior_rows / rows, tol=1e-9).fit(examples)
-    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    weights = zip(features, model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist(), strict=True)
+    log_odds = sum(F.col(name) * weight for name, weight in weights) + round(model.intercept, WEIGHT_DECIMALS)
     return F.round(1 / (1 + F.exp(-log_odds)), SCORE_DECIMALS)
 
 

@@ -156,7 +156,7 @@ def bipartite_pagerank(
             inflow = F.sum(F.col("score") / F.col("degree"))
             scores = (
                 scores.selectExpr("id", "explode(sequence(0, shards - 1)) AS shard", "score")
-                .join(arcs[source], ["id", "shard"])
+                .join(arcs[source].hint("merge"), ["id", "shard"])
                 .groupBy(F.col("target").alias("id"), F.col("target_shards").alias("shards"))
                 .agg(((1 - damping) / node_count + damping * inflow).alias("score"))
             )

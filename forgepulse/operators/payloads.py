@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.functions.documents import evaluated_once, json_type, typed_at
+from forgepulse.functions.documents import evaluated_once, json_type, parse_document, typed_at
 from forgepulse.operators.actors import ActorRules
 from forgepulse.operators.ordering import exact_median
 from forgepulse.operators.staging import identified
@@ -18,13 +18,13 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 def with_document(events: DataFrame, event_type: str) -> DataFrame:
     """The identified events of one type, with their payload parsed into ``document``."""
     of_type = identified(events).where(F.col("event_type") == event_type)
-    return of_type.withColumn("document", evaluated_once(F.try_parse_json("payload")))
+    return of_type.withColumn("document", evaluated_once(parse_document(F.col("payload"))))
 
 
 def payload_key_profile(events: DataFrame) -> DataFrame:
     """Which top-level keys, of which JSON types, each event type carries, how often and when."""
     events = identified(events)
-    members = F.try_parse_json("payload").try_cast("map<string, variant>")
+    members = parse_document(F.col("payload")).try_cast("map<string, variant>")
     return (
         events.select("event_type", "event_date", F.explode(members).alias("payload_key", "value"))
         .groupBy("event_type", "payload_key", json_type(F.col("value")).alias("value_type"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.functions.documents import parse_document
 
 JSON_OPTIONS = {
     "compression": "gzip",
@@ -22,7 +23,7 @@ JSON_OPTIONS = {
 def _nest_payload(records: DataFrame) -> DataFrame:
     """Turn payload text into a variant, which the JSON writer nests instead of quoting."""
     text = F.col("payload")
-    nested = F.when(text.rlike(r"\A\s*[{\[]"), F.try_parse_json(text))
+    nested = F.when(text.rlike(r"\A\s*[{\[]"), parse_document(text))
     return records.withColumn("payload", F.coalesce(nested, text.cast("variant")))
 
 

@@ -183,8 +183,9 @@ class Table:
             case Layout.BALANCED:
                 return rows.hint("rebalance", *spec.partition_by)
             case Layout.ONE_FILE if spec.partition_by:
+                # Going by bytes, Spark would let a single task write all these small files in turn.
                 tasks = self.spark.sparkContext.defaultParallelism
-                return rows.repartition(tasks, *spec.partition_by)
+                return rows.repartitionById(tasks, F.pmod(F.hash(*spec.partition_by), tasks))
             case Layout.ONE_FILE:
                 return rows.coalesce(1)
         return rows

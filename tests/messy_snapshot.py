@@ -85,7 +85,10 @@ def _fact_events(rng):
                 loaded_at=at(f"{when.date()}T12:00") + timedelta(days=rng.choice([1, 1, 2, 21])),
             )
         )
-    return events + rng.choices(events, k=200)
+    run_on = [
+        {**sound, "repo_name": "run/on", "payload": f"{sound['payload']} {{}}"} for sound in events[:60]
+    ]
+    return events + rng.choices(events, k=200) + run_on
 
 
 def _archive(rng):

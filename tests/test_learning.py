@@ -84,6 +84,20 @@ def test_with_one_label_only_every_account_still_gets_a_score(spark):
     assert 0 < row["score"] < 0.5
 
 
+@pytest.mark.parametrize(
+    ("query", "sound"),
+    [
+        (learning.predict_automated_actors, "score BETWEEN 0 AND 1"),
+        (learning.predict_ai_adoption, "score BETWEEN 0 AND 1"),
+        (learning.segment_repos, "segment BETWEEN 0 AND 5"),
+        (learning.ai_adoption_effect, "matched_adopters > 0 AND effect IS NOT NULL"),
+    ],
+)
+def test_awkward_rows_or_none_do_not_break_a_model(spark, messy_snapshot, empty_snapshot, query, sound):
+    assert query(spark, messy_snapshot).where(f"({sound}) IS NOT TRUE").isEmpty()
+    assert query(spark, empty_snapshot).isEmpty()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact_and_settled(spark, snapshots, scale):
     folder = str(snapshots / scale)

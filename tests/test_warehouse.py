@@ -119,7 +119,7 @@ def test_an_unset_control_keeps_everything_and_an_empty_one_nothing(table):
 
 def test_an_export_nests_payloads_and_loses_nothing(spark, tmp_path):
     # The payloads that are no JSON objects are made up to be awkward.
-    payloads = ['{"a":[1,"é"]}', None, "null", '"text"', "{cut", ""]
+    payloads = ['{"a":[1,"é"]}', None, "null", '"text"', "{cut", "", '{"a":1} {"b":2}']
     events = [
         event(n, login=' "q"\n', when="2024-01-08T23:59:59.000001-08:00", payload=payload)
         for n, payload in enumerate(payloads)
