@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,39 @@ def is_json_object(text: Column) -> Column:
     return elements.eqNullSafe(F.expr("array(struct(boolean(null)), struct(true))"))
 
 
+def is_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value of any type, with nothing but white space around it."""
+    elements = F.from_json(_before_marker(text), "array<string>", _STRICT)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(F.lit(f'{{"{_MARKER}":true}}')))
+
+
+def _swap(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), replacements, text)
+
+
+def member_json(text: Column, key: str, parsed: Column) -> Column:
+    """A member of a JSON object as JSON text, with its numbers and escapes as they were written.
+
+    ``parsed`` is what :func:`parse_object` read for it as a string. That is right for most objects, but
+    has a string without its quotes and fractions rounded to doubles. Where either might matter, the
+    text is parsed again with its escapes, numbers and that quote disguised as ordinary characters.
+    """
+    escapes = [("\\\\", f"{_MARKER}B"), ('\\"', f"{_MARKER}Q"), ("\\", f"{_MARKER}E")]
+    opens_string = rf'"{key}"\s*:\s*"'
+    next_number = r'\G((?:[^"\d-]++|"[^"]*+")*+)([-\d][-+.\deE]*+)'
+    disguised = F.regexp_replace(_swap(text, escapes), opens_string, f"$0{_MARKER}S")
+    disguised = F.regexp_replace(disguised, next_number, f'$1"{_MARKER}<$2{_MARKER}>"')
+
+    def restore(value: Column) -> Column:
+        quoted = F.regexp_replace(value, rf"(?s)\A{_MARKER}S(.*)", '"$1"')
+        bare = F.regexp_replace(quoted, f'"?{_MARKER}<|{_MARKER}>"?|{_MARKER}S', "")
+        return _swap(bare, [(disguise, escape) for escape, disguise in escapes])
+
+    exact = restore(F.from_json(disguised, f"`{key}` string", _STRICT)[key])
+    at_risk = text.rlike(rf"{opens_string}|[:,\[]\s*+-?\d++[.eE]")
+    return F.when(parsed.isNotNull(), F.coalesce(F.when(at_risk, exact), parsed))
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """A text's ``fields`` as a struct, which is null unless :func:`is_json_object` holds.
 

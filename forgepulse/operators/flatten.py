@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions import names
 from forgepulse.functions.calendar import parse_date, parse_instant
-from forgepulse.functions.documents import evaluated_once, is_json_object, parse_object, value_at
+from forgepulse.functions.documents import evaluated_once, is_json_object, member_json, parse_object
 from forgepulse.functions.numbers import total
 from forgepulse.operators.ordering import number_within
 from forgepulse.schemas import EVENT_COLUMNS, REQUIRED_COLUMNS
@@ -19,6 +19,7 @@ from forgepulse.session import cached
 MALFORMED = "malformed"
 MISSING_VALUE, BAD_TIMESTAMP, BAD_DATE = BAD_REASONS = ("missing_value", "bad_timestamp", "bad_date")
 OFF_DATE = "off_date"
+MISSING_ID = "missing_id"
 
 # The fields read from a line. Read as text, a number gives its digits and an object its JSON.
 RAW_EVENT = """
@@ -31,13 +32,6 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return lines.withColumn("event", evaluated_once(parse_object(F.col("line_text"), RAW_EVENT)))
 
 
-def _payload_json() -> Column:
-    """The payload as JSON. Should it be a bare string, a second parse restores its quotes."""
-    text = F.col("line_text")
-    exact = F.nullif(F.to_json(value_at(F.try_parse_json(text), "$.payload")), F.lit("null"))
-    return F.coalesce(F.when(text.rlike(r'"payload"\s*:\s*"'), exact), "event.payload", F.lit("{}"))
-
-
 def flatten_events(parsed: DataFrame, loaded_at: datetime) -> DataFrame:
     """Add the ten columns of a flat record, whose times are still unchecked text.
 
@@ -54,11 +48,12 @@ def flatten_events(parsed: DataFrame, loaded_at: datetime) -> DataFrame:
         "created_at": "created_at",
     }
     texts = {column: F.coalesce(f"event.{field}", F.lit("")) for column, field in fields.items()}
+    payload = member_json(F.col("line_text"), "payload", F.col("event.payload"))
     return parsed.withColumns(texts).withColumns(
         {
             "repo_owner": names.repo_owner(F.col("repo_name")),
             "event_date": F.substring_index("created_at", "T", 1),
-            "payload": _payload_json(),
+            "payload": F.coalesce(payload, F.lit("{}")),
             "public": F.col("event.public").try_cast("boolean").eqNullSafe(True),
             "loaded_at": F.lit(loaded_at.isoformat()),
         }
@@ -110,11 +105,28 @@ def is_usable() -> Column:
     return F.col("reason").isNull() | (F.col("reason") == OFF_DATE)
 
 
+def set_aside(screened: DataFrame, rejected: Column) -> DataFrame:
+    """The ``rejected`` rows, with ``line_id`` turned into the line's number in its file, from 1.
+
+    ``screened`` holds whole files, numbered without gaps as they were read. It is read twice.
+    """
+    firsts = screened.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
+    numbered = screened.where(rejected).join(firsts, "file_name")
+    return numbered.withColumn("line_id", F.expr("line_id - first_id + 1")).drop("first_id")
+
+
+def screen_export(records: DataFrame) -> DataFrame:
+    """:func:`screen_lines` for exported records, each of which belongs to the date that it names itself."""
+    checked = enforce_schema(records).withColumn("file_date", F.col("event_date"))
+    reason = F.when(F.col("is_malformed"), MALFORMED).when(~is_usable(), F.col("reason"))
+    return _screened(checked.withColumn("reason", reason))
+
+
 def screen_records(records: DataFrame) -> DataFrame:
-    """:func:`screen_lines` for records that were flattened earlier."""
+    """:func:`screen_lines` for records that were flattened earlier, which have lost their line numbers."""
     as_lines = records.withColumns(
         {
-            "line_id": F.monotonically_increasing_id(),
+            "line_id": F.lit(None).cast("bigint"),
             "record": F.struct(*EVENT_COLUMNS),
         }
     )
@@ -129,14 +141,6 @@ def cap_per_file(lines: DataFrame, cap: int = 50_000) -> DataFrame:
     return kept.select("line_id", "file_name", F.col("row_no").alias("record_no"))
 
 
-def capped_lines(lines: DataFrame, cap: int) -> DataFrame:
-    """The lines of each file up to its ``cap``-th JSON object, for a quick trial of a job."""
-    last_kept = cap_per_file(lines, cap).where(F.col("record_no") == cap)
-    cutoffs = last_kept.select("file_name", F.col("line_id").alias("cutoff"))
-    with_cutoff = lines.join(cutoffs, "file_name", "left")
-    return with_cutoff.where("cutoff IS NULL OR line_id <= cutoff").select(lines.columns)
-
-
 def with_total_row(per_file: DataFrame) -> DataFrame:
     """Append the row ``TOTAL`` to a frame of counts per ``file_name``."""
     sums = [total(column).alias(column) for column in per_file.columns if column != "file_name"]

@@ -7,11 +7,12 @@ adaptive execution splits for a hub, and everything else is an aggregation with
 from __future__ import annotations
 
 from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from forgepulse.session import cached, cut_lineage
+from forgepulse.session import cached, cut_lineage, release
 
 # PageRank divides a hub's edges into shards, each a fraction of one task's share of all edges.
 SHARDS_PER_TASK = 8
@@ -55,21 +56,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into whichever of itself and its neighbours has the least hash.
     That removes a constant share of the nodes even from a long chain, so the number of passes is
     logarithmic and each works on a smaller graph (randomised contraction; Boegeholz et al., 2020).
-    Nodes whose only edges are loops are left out.
+    Nodes whose only edges are loops are left out. The result is stored, so it is cheap to read twice.
     """
     levels = []
     edges, remaining = _cut_and_count(_simple(edges))
     while remaining:
         leaders = cut_lineage(_choose_leaders(edges, seed=len(levels)))
-        edges, remaining = _cut_and_count(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        merged, remaining = _cut_and_count(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        release(edges)
+        edges = merged
         levels.append(leaders)
+    if not levels:
+        return edges.toDF("node", "leader")
+    release(edges)
 
-    resolved = levels.pop() if levels else edges.toDF("node", "leader")
-    for depth, leaders in enumerate(reversed(levels), start=1):
-        resolved = _relabel(leaders, "leader", resolved)
-        if depth % STEPS_PER_CUT == 0:
-            resolved = cut_lineage(resolved)
-    return resolved
+    while len(levels) > 1:
+        latest = levels[-STEPS_PER_CUT:]
+        resolved = reduce(lambda later, leaders: _relabel(leaders, "leader", later), reversed(latest))
+        levels[-STEPS_PER_CUT:] = [cut_lineage(resolved)]
+        release(*latest)
+    return levels[0]
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -92,8 +98,10 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "coalesce(next_resolved, true) AS resolved",
             )
         )
-        before = unresolved
+        superseded, before = paths, unresolved
         paths, unresolved = _cut_and_count(paths.where("resolved").unionByName(extended), "NOT resolved")
+        if before is not None:
+            release(superseded)
         if unresolved in (0, before):
             return paths.where("resolved").drop("resolved")
 
@@ -147,6 +155,7 @@ def bipartite_pagerank(
 
     source, target = (ranked, other) if iterations % 2 == 0 else (other, ranked)
     scores = nodes[source].select("id", "shards", F.lit(1 / node_count).alias("score"))
+    superseded = []
     with ExitStack() as caches:
         arcs = {
             start: caches.enter_context(cached(_arcs(edges, start, end)))
@@ -162,5 +171,8 @@ def bipartite_pagerank(
             )
             if step % STEPS_PER_CUT == 0 or step == iterations:
                 scores = cut_lineage(scores)
+                release(*superseded)
+                superseded = [scores]
             source, target = target, source
+    release(edges, nodes[other])
     return nodes[ranked].join(scores.drop("shards"), "id").select(ranked, "score", "degree")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from forgepulse.functions.calendar import date_range
 from forgepulse.operators import audits, flatten
 from forgepulse.plans import tables
-from forgepulse.plans.loading import LoadError, LoadOptions, LoadRun, lines_to_load, next_run_no
-from forgepulse.sources import archive
+from forgepulse.plans.loading import TOO_MANY_BAD, LoadError, LoadOptions, LoadRun, next_run_no
+from forgepulse.session import cut_lineage, release, small_frame
+from forgepulse.sources import archive, ndjson
 from forgepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,10 @@ def due_date(execution_date: date) -> date:
     return execution_date - timedelta(days=1)
 
 
+def _names(spark: SparkSession, files: Sequence[archive.HourlyFile]) -> DataFrame:
+    return small_frame(spark, [{"file_name": file.name} for file in files], "file_name string")
+
+
 def daily_ingest(
     warehouse: Warehouse,
     execution_date: date,
@@ -58,12 +63,12 @@ def daily_ingest(
     """
     day = due_date(execution_date)
     land_archive(warehouse, source, raw, day, day)
-    listing = archive.list_archive(warehouse.spark, raw, [day])
-    coverage = audits.hour_coverage(listing, day, day).first()
+    files = archive.find_files(warehouse.spark, raw, [day])
+    coverage = audits.hour_coverage(_names(warehouse.spark, files), day, day).first()
     if coverage.is_warning:
         level = logging.ERROR if coverage.is_error else logging.WARNING
         log.log(level, "%s lacks the hours %s.", day, coverage.missing_hours)
-    return LoadRun(warehouse, "daily_ingest", options).load_archive(raw, [day])
+    return LoadRun(warehouse, "daily_ingest", options).load_files(files, [day])
 
 
 def _files_of(file_names: Sequence[str], dates: Sequence[date] | None) -> list[str]:
@@ -99,12 +104,12 @@ def transform_archive(
     Returns the report ``transform_counts``: the stored ``records`` per source file and in total.
     """
     spark, options = warehouse.spark, options or LoadOptions()
-    if archive.list_archive(spark, raw, dates).isEmpty():
+    if not (files := archive.find_files(spark, raw, dates)):
         raise LoadError(f"There are no hourly files to transform in {raw}.")
-    records = flatten.transform_lines(lines_to_load(spark, raw, dates, options), options.loaded_at)
+    records = flatten.transform_lines(archive.read_files(spark, files), options.loaded_at)
     write_transformed(warehouse, records, dates)
-    stored = read_transformed(warehouse, dates)
-    per_file = stored.groupBy("file_name").agg(F.count("*").alias("records"))
+    stored = read_transformed(warehouse, dates).groupBy("file_name").agg(F.count("*").alias("records"))
+    per_file = stored.unionByName(_names(spark, files), allowMissingColumns=True)
     return warehouse.publish_report("transform_counts", flatten.with_total_row(per_file))
 
 
@@ -116,8 +121,32 @@ def load_transformed(
         file_names = warehouse.table(tables.TRANSFORMED).partitions()
         dates = [date.fromisoformat(name[:10]) for name in file_names]
     run = LoadRun(warehouse, "load_transformed", options)
-    for step in run.steps(dates):
-        run.settle(flatten.screen_records(read_transformed(warehouse, step)), step)
+    for step in run.options.steps(warehouse.spark, dict.fromkeys(dates, 0)):
+        screened = cut_lineage(flatten.screen_records(read_transformed(warehouse, step)))
+        run.settle(screened, step)
+        release(screened)
+    return run.report()
+
+
+def restore_from_export(warehouse: Warehouse, folder: str, options: LoadOptions | None = None) -> DataFrame:
+    """Replace each date that the exported records in ``folder`` name, and return the run's load log rows.
+
+    The records are stored as they are, load stamps included. Bad ones go to the quarantine of their
+    date. Those whose date cannot be read go to the report ``undated_records``; as they could belong to
+    any date, too many of them stop all.
+    """
+    run = LoadRun(warehouse, "restore_from_export", options)
+    screened = cut_lineage(flatten.screen_export(ndjson.read_records(warehouse.spark, folder)))
+    rejected = flatten.set_aside(screened, F.isnotnull("reason")).select(tables.QUARANTINE.columns)
+    undated = warehouse.publish_report("undated_records", rejected.where("file_date IS NULL"))
+    dates = [day for (day,) in screened.select("file_date").dropna().distinct().collect()]
+    if undated.count() > run.options.max_bad_records:
+        run.refuse(dates, TOO_MANY_BAD)
+    else:
+        for step in run.options.steps(warehouse.spark, dict.fromkeys(dates, 0)):
+            in_step = F.col("file_date").isin(step)
+            run.settle(screened.where(in_step), step, rejected.where(in_step))
+    release(screened)
     return run.report()
 
 
@@ -131,7 +160,8 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def reconcile(warehouse: Warehouse, raw: str, first: date, last: date) -> DataFrame:
     """Compare the good lines of the raw folder with the fact table, and store the ``reconciliation``."""
-    dates, options = date_range(first, last), LoadOptions()
-    screened = flatten.screen_lines(lines_to_load(warehouse.spark, raw, dates, options), options.loaded_at)
+    spark, dates = warehouse.spark, date_range(first, last)
+    lines = archive.read_files(spark, archive.find_files(spark, raw, dates))
+    screened = flatten.screen_lines(lines, datetime.now(timezone.utc))
     compared = audits.reconcile(screened.where("reason IS NULL"), warehouse.table(tables.EVENTS).read(dates))
     return warehouse.publish_report("reconciliation", compared)

@@ -7,12 +7,10 @@ from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ NO_FILES = "no_files"
 NO_ROWS = "no_rows"
 TOO_MANY_BAD = "too_many_bad"
 UNREADABLE = "unreadable"
+INCOMPLETE = "incomplete"
 
 
 class LoadError(RuntimeError):
@@ -43,15 +42,27 @@ class LoadOptions:
     Attributes:
         loaded_at: The audit stamp of all rows that the run flattens.
         max_bad_records: A date with more records that break the schema is not loaded.
-        max_records_per_file: Take only so many records of each file, for a trial run.
-        dates_per_step: How many dates share one pass. It bounds the cache and the shuffle of a
-            long backfill, and the work that an interruption loses.
+        dates_per_step: At most so many dates share one pass, which is what an interruption loses.
+        step_bytes_per_core: They share it only while their files stay below this size for each
+            core, which bounds the cache and the shuffle. A larger date is loaded by itself.
     """
 
     loaded_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     max_bad_records: int = 100
-    max_records_per_file: int | None = None
     dates_per_step: int = 31
+    step_bytes_per_core: int = 8 << 20
+
+    def steps(self, spark: SparkSession, sizes: Mapping[date, int]) -> list[list[date]]:
+        """Split dates, given with their stored bytes, into the groups that share a pass, oldest first."""
+        budget = self.step_bytes_per_core * spark.sparkContext.defaultParallelism
+        steps: list[list[date]] = []
+        for day in sorted(sizes):
+            joined = [*steps[-1], day] if steps else []
+            if 0 < len(joined) <= self.dates_per_step and sum(sizes[member] for member in joined) <= budget:
+                steps[-1] = joined
+            else:
+                steps.append([day])
+        return steps
 
 
 @dataclass(frozen=True)
@@ -88,17 +99,6 @@ def stored_rows(events: Table, dates: Iterable[date] | None = None) -> Counter[d
     return Counter(dict(events.read(dates).groupBy("event_date").count().collect()))
 
 
-def lines_to_load(
-    spark: SparkSession, raw: str, dates: Sequence[date] | None, options: LoadOptions
-) -> DataFrame:
-    """The archive lines of ``dates``, spread evenly over tasks and capped if the options say so."""
-    listing = archive.list_archive(spark, raw, dates)
-    lines = archive.spread_large_files(archive.read_archive(spark, raw, dates), listing)
-    if options.max_records_per_file is None:
-        return lines
-    return flatten.capped_lines(lines, options.max_records_per_file)
-
-
 def _tally(screened: DataFrame, dates: Sequence[date]) -> dict[date, DateTally]:
     counts: defaultdict[date, Counter] = defaultdict(Counter)
     for day, reason, rows in screened.groupBy("file_date", "reason").count().collect():
@@ -124,58 +124,53 @@ class LoadRun:
         self._log = warehouse.table(tables.LOAD_LOG)
         self.run_no = next_run_no(self._log)
 
-    def steps(self, dates: Iterable[date]) -> list[list[date]]:
-        """Split dates, oldest first, into the groups that are settled together."""
-        ordered, size = sorted(set(dates)), self.options.dates_per_step
-        return [ordered[start : start + size] for start in range(0, len(ordered), size)]
-
     def load_archive(self, raw: str, dates: Iterable[date]) -> DataFrame:
-        """Settle ``dates`` from their hourly files and return :meth:`report`.
-
-        A file that cannot be unpacked fails its own date. The step then starts over without it.
-        """
-        for step in self.steps(dates):
-            while step and (damaged := self._try_step(raw, step)):
-                log.error("%s has a file in %s that cannot be read.", damaged, raw)
-                before = stored_rows(self._events, [damaged])
-                self._record({damaged: UNREADABLE}, {damaged: DateTally()}, before)
-                step.remove(damaged)
+        """Settle ``dates`` from their hourly files in the folder ``raw``, and return :meth:`report`."""
+        dates = list(dates)
+        return self.load_files(archive.find_files(self.spark, raw, dates) if dates else [], dates)
+
+    def load_files(self, files: Sequence[archive.HourlyFile], dates: Iterable[date]) -> DataFrame:
+        """:meth:`load_archive` for files already listed. One that cannot be unpacked fails its own date."""
+        for step in self.options.steps(self.spark, archive.bytes_per_date(files, dates)):
+            damaged = archive.damaged_dates(self.spark, [file for file in files if file.day in step])
+            self.refuse(damaged, UNREADABLE)
+            if sound := [day for day in step if day not in damaged]:
+                lines = archive.read_files(self.spark, [file for file in files if file.day in sound])
+                with cached(flatten.screen_lines(lines, self.options.loaded_at)) as screened:
+                    self.settle(screened, sound, flatten.set_aside(screened, F.isnotnull("reason")))
         return self.report()
 
-    def settle(self, screened: DataFrame, dates: Sequence[date]) -> None:
+    def settle(self, screened: DataFrame, dates: Sequence[date], rejected: DataFrame | None = None) -> None:
         """Load the dates that pass, leave the stored rows of the others, and log them all.
 
-        The log entry comes last, so a date that has one is known to be complete.
+        ``screened`` is read several times. Its rows with a reason go to the quarantine, unless
+        ``rejected`` gives them in another form. The log entry comes last, so a date that has one is
+        known to be complete.
         """
-        with cached(screened):
-            tallies, before = run_together(
-                self.spark, lambda: _tally(screened, dates), lambda: stored_rows(self._events, dates)
-            )
-            statuses = {day: tallies[day].status(self.options.max_bad_records) for day in dates}
-            expected = {day: tallies[day].good_rows for day in dates if statuses[day] == LOADED}
-            examined = [day for day in dates if statuses[day] != NO_FILES]
-            run_together(
-                self.spark,
-                lambda: self._replace_dates(screened, expected),
-                lambda: self._set_aside(screened, examined),
-            )
+        tallies, before = run_together(
+            self.spark, lambda: _tally(screened, dates), lambda: stored_rows(self._events, dates)
+        )
+        statuses = {day: tallies[day].status(self.options.max_bad_records) for day in dates}
+        expected = {day: tallies[day].good_rows for day in dates if statuses[day] == LOADED}
+        examined = [day for day in dates if statuses[day] != NO_FILES]
+        run_together(
+            self.spark,
+            lambda: self._replace_dates(screened, expected),
+            lambda: self._set_aside(screened if rejected is None else rejected, examined),
+        )
         self._record(statuses, tallies, before)
 
+    def refuse(self, dates: Collection[date], status: str) -> None:
+        """Log why ``dates`` are not even tried. Their stored rows stay."""
+        if dates:
+            log.error("%s leaves %s as they are: %s.", self.job, ", ".join(map(str, sorted(dates))), status)
+            before = stored_rows(self._events, dates)
+            self._record(dict.fromkeys(dates, status), dict.fromkeys(dates, DateTally()), before)
+
     def report(self) -> DataFrame:
         """This run's rows of the load log, one per date."""
         return self._log.read().where(F.col("run_no") == self.run_no)
 
-    def _try_step(self, raw: str, dates: Sequence[date]) -> date | None:
-        """Settle ``dates``, or return one of them whose file made that impossible."""
-        lines = lines_to_load(self.spark, raw, dates, self.options)
-        try:
-            self.settle(flatten.screen_lines(lines, self.options.loaded_at), dates)
-        except (Py4JJavaError, PySparkException) as error:
-            if (damaged := archive.unreadable_date(error)) not in dates:
-                raise
-            return damaged
-        return None
-
     def _record(
         self, statuses: Mapping[date, str], tallies: Mapping[date, DateTally], before: Counter[date]
     ) -> None:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions import names
 from forgepulse.operators import audits, dedupe, flatten
 from forgepulse.plans import tables
-from forgepulse.plans.loading import LoadOptions, lines_to_load, stored_rows
+from forgepulse.plans.loading import LoadOptions, stored_rows
 from forgepulse.schemas import EVENT_COLUMNS, EVENT_KEY
-from forgepulse.session import cached, cut_lineage, small_frame
+from forgepulse.session import cached, cut_lineage, release, small_frame
+from forgepulse.sources import archive
 from forgepulse.sources.warehouse import TableSpec, Warehouse
 
 RETENTION_DAYS = 90
@@ -64,27 +65,31 @@ def dedupe_events(warehouse: Warehouse) -> list[date]:
     return dates
 
 
-def merge_lines(
-    warehouse: Warehouse, lines: DataFrame, precedence: Sequence[Column | str], loaded_at: datetime
-) -> None:
-    """Merge archive lines into the fact table by date and event id.
-
-    Unlike a load, this takes an event that turned up in a later file to its own date. Of several
-    lines for one event, the greatest by ``precedence`` wins. Lines without a readable time go to
-    the quarantine, and lines without an id cannot be merged and are skipped.
-    """
-    usable, quarantine = flatten.is_usable(), warehouse.table(tables.QUARANTINE)
-    with cached(flatten.screen_lines(lines, loaded_at)) as screened:
-        quarantine.replace_partitions(screened.where(~usable), quarantine.partitions_of(screened))
-        winners = cut_lineage(dedupe.best_copy(screened.where(usable), precedence).select(EVENT_COLUMNS))
-    warehouse.table(tables.EVENTS).upsert(winners, EVENT_KEY)
+def _merge_lines(warehouse: Warehouse, lines: DataFrame, dates: Sequence[date], loaded_at: datetime) -> None:
+    has_no_id = flatten.is_usable() & (F.col("event_id") == "")
+    reason = F.when(has_no_id, flatten.MISSING_ID).otherwise(F.col("reason"))
+    precedence = ["file_date", names.file_hour(F.col("file_name")), "file_name", "line_id"]
+    with cached(flatten.screen_lines(lines, loaded_at).withColumn("reason", reason)) as screened:
+        unusable = flatten.set_aside(screened, ~flatten.is_usable())
+        winners = cut_lineage(
+            dedupe.best_copy(screened.where(flatten.is_usable()), precedence).select(EVENT_COLUMNS)
+        )
+        warehouse.table(tables.EVENTS).upsert(winners, EVENT_KEY, unmatchable=F.col("event_id") == "")
+        warehouse.table(tables.QUARANTINE).replace_partitions(unusable, covering=dates)
+    release(winners)
 
 
 def upsert_events(
     warehouse: Warehouse, raw: str, dates: Sequence[date] | None = None, options: LoadOptions | None = None
 ) -> None:
-    """:func:`merge_lines` for the hourly files of ``dates``, or all. The latest file's last line wins."""
-    options = options or LoadOptions()
-    lines = lines_to_load(warehouse.spark, raw, dates, options)
-    precedence = ["file_date", names.file_hour(F.col("file_name")), "line_id"]
-    merge_lines(warehouse, lines, precedence, options.loaded_at)
+    """Merge the hourly files of ``dates``, or all, into the fact table by date and event id.
+
+    Unlike a load, this takes an event that turned up in a later file to its own date. Of several
+    lines for one event, the latest file's last one wins. Lines without a readable time or without an
+    id cannot be merged and go to the quarantine.
+    """
+    spark, options = warehouse.spark, options or LoadOptions()
+    files = archive.find_files(spark, raw, dates)
+    for step in options.steps(spark, archive.bytes_per_date(files)):
+        lines = archive.read_files(spark, [file for file in files if file.day in step])
+        _merge_lines(warehouse, lines, step, options.loaded_at)

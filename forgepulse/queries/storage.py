@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators import audits, controls
 from forgepulse.plans import maintenance
+from forgepulse.plans.loading import LoadOptions
 from forgepulse.queries.archive import SCREENED_LINES_SQL
 from forgepulse.queries.inputs import AS_OF, HISTORY_START, RUN_AT, Sandbox, Snapshot
 from forgepulse.queries.loads import EVENT_FIELDS_SQL
 from forgepulse.schemas import PULL_REQUEST
 from forgepulse.session import scratch_folder
 from forgepulse.sources import ndjson
-from forgepulse.sources.archive import read_archive
-from forgepulse.sources.snapshot import with_snapshot_ids
 
 # Saved lookups by name: the arguments of ``controls.lookup_events``.
 SAVED_LOOKUPS = {
@@ -126,8 +125,7 @@ def upsert_events(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
     """Merge the archive into the table by event key; return the table after it, less payloads."""
     sandbox = Sandbox(spark, data_dir)
     sandbox.restore()
-    lines = with_snapshot_ids(read_archive(spark, sandbox.raw), sandbox.dataset("archive_lines"))
-    maintenance.merge_lines(sandbox.warehouse, lines, ["line_id"], run_at)
+    maintenance.upsert_events(sandbox.warehouse, sandbox.raw, options=LoadOptions(run_at))
     return sandbox.fact_table.read().drop("payload")
 
 
@@ -135,7 +133,9 @@ UPSERT_EVENTS_SQL = f"""
 WITH winners AS (
     SELECT * FROM ({SCREENED_LINES_SQL})
     WHERE coalesce(reason, 'off_date') = 'off_date' AND event_id <> ''
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY event_date, event_id))
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY event_date, event_id
+        ORDER BY (file_name[:10], try_cast(file_name[12:-9] AS INT), file_name, line_id) DESC))
 SELECT {EVENT_FIELDS_SQL}, loaded_at FROM fact_events ANTI JOIN winners USING (event_date, event_id)
 UNION ALL SELECT {EVENT_FIELDS_SQL}, TIMESTAMPTZ '{RUN_AT}' FROM winners"""
 

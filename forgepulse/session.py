@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -51,6 +52,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -69,6 +72,11 @@ def build_session(
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own JVM, and so see its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
@@ -77,7 +85,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.partition("[")[0] != "local":
+        if shared is None and not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="forgepulse-"))
     return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
@@ -92,7 +100,20 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _STEP_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Delete what :func:`cut_lineage` stored for these frames, once nothing will read them again.
+
+    It takes frames and not paths, so it can only remove a folder that this process has made itself.
+    """
+    for step in steps:
+        context = step.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_STEP_FOLDERS.pop(step))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.calendar import date_spine
+from forgepulse.functions.names import file_date
+from forgepulse.session import is_single_machine
 from forgepulse.sources import transfer
 
 HOURS = range(24)
@@ -23,19 +27,29 @@ HOURS = range(24)
 MIN_TASK_BYTES, MAX_TASK_BYTES = 512 << 10, 32 << 20
 LINES_PER_RUN = 10_000
 
-_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE.*/(\d{4}-\d{2}-\d{2})-[^/\s]*\.json\.gz")
+
+class HourlyFile(NamedTuple):
+    """A file in the archive. There are 24 a date, so a list of them grows only with the calendar."""
+
+    folder: str
+    name: str
+    day: date | None
+    size_bytes: int
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
     """A folder's address with the file system that Spark assumes for a bare path spelled out.
 
-    Python on an executor would otherwise take such a path to mean that machine's own disk.
+    Python on an executor would otherwise take such a path to mean that machine's own disk. A cluster
+    whose default is the local disk must say ``file://`` itself, to vouch that the path is a shared mount.
     """
     if urlparse(folder).scheme:
         return folder
     file_system = spark.sql("SET fs.defaultFS").first().value
     if not os.path.isabs(folder) and urlparse(file_system).scheme != "file":
         raise ValueError(f"{folder!r} must be an absolute path on {file_system}.")
+    if urlparse(file_system).scheme == "file" and not is_single_machine(spark):
+        raise ValueError(f"On a cluster, {folder!r} needs a scheme, such as hdfs:// or file://.")
     return file_system.removesuffix("/") + os.path.abspath(folder)
 
 
@@ -83,17 +97,58 @@ def list_archive(spark: SparkSession, folder: str, dates: Iterable[date] | None
     )
 
 
-def read_archive(spark: SparkSession, folder: str, dates: Iterable[date] | None = None) -> DataFrame:
-    """The lines of the files of ``dates``, or of all files. ``line_id`` orders a file's lines."""
-    return _scan(spark, "text", folder, dates).selectExpr(
+def find_files(spark: SparkSession, folder: str, dates: Iterable[date] | None = None) -> list[HourlyFile]:
+    """The files of ``dates``, or all, for a job that goes over them more than once."""
+    listing = list_archive(spark, folder, dates).select("file_name", file_date(F.col("file_name")), "size_bytes")
+    return [HourlyFile(folder, *row) for row in listing.collect()]
+
+
+def bytes_per_date(files: Sequence[HourlyFile], dates: Iterable[date] | None = None) -> dict[date, int]:
+    """The size of the files of each of ``dates``, or of each date that has any."""
+    dates = {file.day for file in files} - {None} if dates is None else dates
+    return {day: sum(file.size_bytes for file in files if file.day == day) for day in dates}
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"
     )
 
 
-def unreadable_date(error: Exception) -> date | None:
-    """The date of the hourly file that a failed Spark job could not read, if that is why it failed."""
-    found = _UNREADABLE_FILE.search(str(error))
-    return date.fromisoformat(found[1]) if found else None
+def read_archive(spark: SparkSession, folder: str, dates: Iterable[date] | None = None) -> DataFrame:
+    """The lines of the files of ``dates``, or of all files. ``line_id`` counts up within a file."""
+    return _lines(_scan(spark, "text", folder, dates))
+
+
+def _open(spark: SparkSession, files: Sequence[HourlyFile]) -> DataFrame:
+    return spark.read.text([f"{file.folder}/{file.name}" for file in files])
+
+
+def read_files(spark: SparkSession, files: Sequence[HourlyFile]) -> DataFrame:
+    """The lines of ``files`` as in :func:`read_archive`, spread evenly over tasks for parsing.
+
+    Gzip cannot be split, so one task has to unpack a file. Parsing costs far more than that and
+    is worth a shuffle if a file exceeds one core's share of the work.
+    """
+    lines, sizes = _lines(_open(spark, files)), [file.size_bytes for file in files]
+    fair_share = max(sum(sizes) / spark.sparkContext.defaultParallelism, MIN_TASK_BYTES)
+    if max(sizes, default=0) <= fair_share:
+        return lines
+    return deal_lines(lines, tasks=math.ceil(sum(sizes) / min(fair_share, MAX_TASK_BYTES)))
+
+
+def damaged_dates(spark: SparkSession, files: Sequence[HourlyFile]) -> set[date]:
+    """The dates with a file that cannot be unpacked. Nothing is parsed to find them."""
+    try:
+        _open(spark, files).count()
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        dates = {file.day for file in files}
+        if len(dates) == 1:
+            return dates
+        return {day for day in dates if damaged_dates(spark, [file for file in files if file.day == day])}
+    return set()
 
 
 def deal_lines(lines: DataFrame, position: str = "line_id", tasks: int | None = None) -> DataFrame:

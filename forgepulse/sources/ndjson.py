@@ -1,16 +1,20 @@
 """Flat events as gzip JSON lines.
 
-A payload that is a JSON object or array is nested in its line. Any other payload text is written
-as a string and comes back unchanged, so a damaged payload never costs its row.
+A payload is spliced into its line as it stands, so its numbers and escapes survive. One that is not
+JSON is written as a JSON string of its text, so a damaged payload never costs its row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgepulse import schemas
-from forgepulse.functions.documents import parse_document
+from forgepulse.functions.documents import evaluated_once, is_json_value, member_json, parse_object
 
 JSON_OPTIONS = {
     "compression": "gzip",
@@ -20,18 +24,38 @@ JSON_OPTIONS = {
 }
 
 
-def _nest_payload(records: DataFrame) -> DataFrame:
-    """Turn payload text into a variant, which the JSON writer nests instead of quoting."""
-    text = F.col("payload")
-    nested = F.when(text.rlike(r"\A\s*[{\[]"), parse_document(text))
-    return records.withColumn("payload", F.coalesce(nested, text.cast("variant")))
-
-
 def export_ndjson(events: DataFrame, folder: str) -> None:
     """Write events to a new folder, one object with the ten column names per line."""
-    _nest_payload(events.select(schemas.EVENT_COLUMNS)).write.options(**JSON_OPTIONS).json(folder)
+    checked = events.withColumn("is_json", evaluated_once(is_json_value(F.col("payload"))))
+    # Within JSON, a raw line break can only be white space.
+    nested = F.when(F.col("is_json"), F.regexp_replace("payload", r"[\r\n]", " ")).otherwise("null")
+    records = checked.withColumns({"nested": nested, "payload": F.when(~F.col("is_json"), F.col("payload"))})
+    outline = F.to_json(F.struct(*schemas.EVENT_COLUMNS), JSON_OPTIONS)
+    line = F.replace(outline, F.lit('"payload":null'), F.concat(F.lit('"payload":'), "nested"))
+    records.select(line).write.text(folder, compression="gzip")
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of an export, whether it ``is_malformed``, and its ten fields with the times unchecked."""
+    text = F.col("line_text")
+    fields = {name: F.col(f"record.{name}") for name in schemas.EVENT_COLUMNS}
+    fields["payload"] = member_json(text, "payload", fields["payload"])
+    return (
+        spark.read.text(folder, recursiveFileLookup=True)
+        .selectExpr(
+            "monotonically_increasing_id() AS line_id", "_metadata.file_path AS file_name", "value AS line_text"
+        )
+        .withColumn("record", evaluated_once(parse_object(text, schemas.FLAT_RECORDS)))
+        .withColumns({**fields, "is_malformed": F.isnull("record")})
+        .drop("record")
+    )
 
 
 def read_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back under the fact table's schema. A line that does not fit is an error."""
-    return spark.read.json(folder, schema=schemas.EVENTS, mode="FAILFAST")
+    fields = StructType.fromDDL(schemas.EVENTS)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in fields}
+    unfit = reduce(or_, (F.isnotnull(name) & value.isNull() for name, value in typed.items()))
+    complaint = F.raise_error(F.concat(F.lit("A line does not fit the schema in "), "file_name"))
+    checked = read_records(spark, folder).where(F.when(F.col("is_malformed") | unfit, complaint).isNull())
+    return checked.withColumns(typed).select(schemas.EVENT_COLUMNS)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.session import cut_lineage
 
 DATASETS = {
     "fact_events": schemas.EVENTS,
@@ -26,14 +24,3 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_dataset(rows: DataFrame, folder: str, name: str) -> None:
     """Store one extract. It is an error if the snapshot has it already."""
     rows.select(schemas.column_names(DATASETS[name])).write.parquet(f"{folder}/{name}.parquet")
-
-
-def with_snapshot_ids(lines: DataFrame, archive_lines: DataFrame) -> DataFrame:
-    """Give lines read from files the ``line_id`` that their last copy has in a snapshot.
-
-    A snapshot numbers its lines across all files, but the files restored from it hold only text.
-    """
-    digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
-    ids = cut_lineage(archive_lines.groupBy("file_name", digest).agg(F.max("line_id").alias("line_id")))
-    texts = lines.select("file_name", "line_text", digest)
-    return texts.join(ids, ["file_name", "digest"], "left").drop("digest")

@@ -7,16 +7,16 @@ succeeded; that final swap is not atomic for readers, and a table takes one writ
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.sql import identifier, literal
 from forgepulse.schemas import column_names
 
 # An innermost partition: the value of each partition column, as text.
@@ -51,6 +51,7 @@ class TableSpec:
     layout: Layout = Layout.BALANCED
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    descriptions: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -58,14 +59,10 @@ class TableSpec:
         return column_names(self.schema)
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII):
-        raise ValueError(f"{name!r} is not a plain SQL name.")
-    return name
+def _described(columns: Iterable[str], descriptions: Mapping[str, str]) -> str:
+    """A list of column definitions, each with its description if there is one."""
+    comments = {name: f" COMMENT {literal(text)}" for name, text in descriptions.items()}
+    return ", ".join(column + comments.get(column.split()[0], "") for column in columns)
 
 
 class Table:
@@ -76,13 +73,13 @@ class Table:
 
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec):
         self.spark, self.spec = spark, spec
-        self.name = f"{database}.{_identifier(spec.name)}"
+        self.name = f"{database}.{identifier(spec.name)}"
         options = {"partitionOverwriteMode": "dynamic", **spec.options}
-        option_list = ", ".join(f"{_quote(key)} = {_quote(value)}" for key, value in options.items())
+        option_list = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in options.items())
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema}) "
-            f"USING {spec.file_format} OPTIONS ({option_list}) {partitioning} COMMENT {_quote(spec.comment)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_described(spec.schema.split(','), spec.descriptions)}) "
+            f"USING {spec.file_format} OPTIONS ({option_list}) {partitioning} COMMENT {literal(spec.comment)}"
         )
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
@@ -90,7 +87,10 @@ class Table:
         rows = self.spark.table(self.name).selectExpr(*self.spec.columns)
         if partitions is None:
             return rows
-        return rows.where(F.col(self.spec.partition_by[0]).isin(list(partitions)))
+        column = self.spec.partition_by[0]
+        kind = rows.schema[column].dataType.simpleString()
+        values = ", ".join(f"CAST({literal(str(value))} AS {kind})" for value in partitions)
+        return rows.where(f"{column} IN ({values})" if values else "false")
 
     def partitions(self) -> list[str]:
         """The stored partition values as text, from the catalog alone."""
@@ -117,6 +117,10 @@ class Table:
         self.drop_partitions(set(map(str, covering)) - set(map(str, written)))
         return written
 
+    def replace_as_laid_out(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has rows for, with one file from each of its tasks."""
+        self._insert(self._in_table_order(rows), overwrite=True)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole content."""
         if self.spec.partition_by:
@@ -124,22 +128,26 @@ class Table:
         else:
             self._insert(self._distribute(rows), overwrite=True)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], unmatchable: Column | None = None) -> None:
         """Let ``rows`` replace the stored rows of their keys, rewriting only their partitions.
 
         A key must determine its partition. Pass stored ``rows``: they are read more than once, and
         adaptive execution can then split the join where the table holds very many copies of a key.
+        Stored rows that are ``unmatchable``, such as the many with an empty key, go around the join.
         """
         if touched := self.partitions_of(rows):
-            kept = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-            self.replace_partitions(kept.unionByName(rows.selectExpr(*self.spec.columns)))
+            stored, bypasses = self.read(touched), F.lit(False) if unmatchable is None else unmatchable
+            kept = stored.where(~bypasses).join(rows.select(*key), list(key), "left_anti")
+            self.replace_partitions(
+                kept.unionByName(stored.where(bypasses)).unionByName(rows.selectExpr(*self.spec.columns))
+            )
 
     def claim(self, writer: str) -> bool:
         """Record ``writer`` as the table's only writer, unless it has another. Returns whether it is."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         if _WRITER_PROPERTY in properties:
             return properties[_WRITER_PROPERTY] == writer
-        self._alter(f"SET TBLPROPERTIES ({_WRITER_PROPERTY} = {_quote(writer)})")
+        self._alter(f"SET TBLPROPERTIES ({_WRITER_PROPERTY} = {literal(writer)})")
         return True
 
     def drop_partitions(self, partitions: Iterable[object]) -> None:
@@ -168,13 +176,16 @@ class Table:
 
     def _partition_clause(self, leaf: Leaf) -> str:
         pairs = zip(self.spec.partition_by, leaf, strict=True)
-        return f"PARTITION ({', '.join(f'{column} = {_quote(value)}' for column, value in pairs)})"
+        return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, value in pairs)})"
+
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        """The table's columns with the partition columns last, as inserts need."""
+        data_columns = [name for name in self.spec.columns if name not in self.spec.partition_by]
+        return rows.selectExpr(*data_columns, *self.spec.partition_by)
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` for the layout, with the partition columns last, as inserts need."""
-        spec = self.spec
-        data_columns = [name for name in spec.columns if name not in spec.partition_by]
-        rows = rows.selectExpr(*data_columns, *spec.partition_by)
+        """Shuffle ``rows`` for the layout."""
+        spec, rows = self.spec, self._in_table_order(rows)
         match spec.layout:
             case Layout.RANGES:
                 # The last key lets a range boundary fall inside a long run of equal cluster keys.
@@ -202,9 +213,9 @@ class Warehouse:
     """A database for the fact table, the marts and the jobs' own records, created if absent."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
-        self.spark, self.database = spark, _identifier(database)
+        self.spark, self.database = spark, identifier(database)
         self._tables: dict[str, Table] = {}
-        placement = f"LOCATION {_quote(location)}" if location else ""
+        placement = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {placement}")
 
     def table(self, spec: TableSpec) -> Table:
@@ -214,15 +225,34 @@ class Warehouse:
         return self._tables[spec.name]
 
     def publish_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a report as an unpartitioned table and read it. The last edition serves until then."""
-        table = f"{self.database}.{_identifier(name)}"
+        """Store a report as an unpartitioned table and read it.
+
+        The last edition serves until the new one is whole, and is dropped only after the swap. A crash
+        between the two renames leaves it as ``<name>_previous``.
+        """
+        table = f"{self.database}.{identifier(name)}"
         rows.write.saveAsTable(f"{table}_draft", format="parquet", mode="overwrite")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}_previous")
+            self.spark.sql(f"ALTER TABLE {table} RENAME TO {table}_previous")
         self.spark.sql(f"ALTER TABLE {table}_draft RENAME TO {table}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}_previous")
         return self.spark.table(table)
 
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Offer ``rows`` to the session's SQL as the view ``<database>_<name>``, and read it."""
-        view = f"{self.database}_{_identifier(name)}"
-        rows.createOrReplaceTempView(view)
-        return self.spark.table(view)
+    def publish_view(self, name: str, comment: str, query: str, descriptions: Mapping[str, str]) -> None:
+        """Store ``query`` in the catalog as a view, which any session can then read by name."""
+        columns = _described(self.spark.sql(query).columns, descriptions)
+        view = f"{self.database}.{identifier(name)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT {literal(comment)} AS {query}")
+
+    def read(self, name: str) -> DataFrame:
+        """A table, report or view by its name."""
+        return self.spark.table(f"{self.database}.{identifier(name)}")
+
+    def new_session(self) -> SparkSession:
+        """A session with the same settings in which plain names mean this database's, and only those."""
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        session.catalog.setCurrentDatabase(self.database)
+        return session

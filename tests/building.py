@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import date, datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +21,24 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# JSON values that change on their way through a double, a variant or a Java string.
+HARD_PAYLOADS = (
+    '{"big": ' + "1234567890" * 5 + ', "list": [12345678901234567.89, 1e400, -1.5E-400]}',
+    r'{"cut": "\ud83d", "quoted 1.5": "\"a\": 2.50, \\", "payload": "inner", "x": 0.1000000000000000001}',
+    '{"many": [' + ", ".join(['"text"'] * 20_000) + ", 0.30000000000000000004]}",
+    "0.12345678901234567890123456789",
+    "12",
+    "true",
+    '"text"',
+    '""',
+    '"12"',
+    r'"cut \ud83d \"{}\" \\ é"',
+)
+
+
+def exact_value(text):
+    return json.loads(text, parse_float=Decimal)
+
 
 def at(text):
     """An instant from ISO text, taken as UTC unless it has an offset."""

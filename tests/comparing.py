@@ -3,17 +3,17 @@
 import json
 import math
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from forgepulse.sources.snapshot import DATASETS
-
 
 def run_sql(sql, folder):
     with duckdb.connect() as connection:
-        for name in DATASETS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

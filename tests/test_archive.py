@@ -98,6 +98,13 @@ def test_a_bare_path_means_the_default_file_system_of_the_cluster(spark):
         archive.qualified(on_cluster, "raw")
 
 
+def test_a_cluster_must_name_a_local_folder_as_such(spark, monkeypatch):
+    monkeypatch.setattr(archive, "is_single_machine", lambda _: False)
+    assert archive.qualified(spark, "file:///mount/raw") == "file:///mount/raw"
+    with pytest.raises(ValueError, match="needs a scheme"):
+        archive.qualified(spark, "/data/raw")
+
+
 def test_written_files_hold_their_lines_in_order(spark, tmp_path):
     files = {
         "2024-01-06-1.json.gz": [f"line {n} é" for n in range(30_000)],
@@ -124,11 +131,11 @@ def test_only_the_requested_dates_are_opened(spark, tmp_path):
 
 def test_an_oversized_file_is_shared_among_tasks(spark, tmp_path, monkeypatch):
     raw = write_files(tmp_path, {"2024-01-06-01.json.gz": [str(n) for n in range(200_000)]})
-    lines, listing = archive.read_archive(spark, raw), archive.list_archive(spark, raw)
-    assert archive.spread_large_files(lines, listing) is lines
+    files = archive.find_files(spark, raw)
+    assert archive.read_files(spark, files).select(F.spark_partition_id()).distinct().count() == 1
 
     monkeypatch.setattr(archive, "MIN_TASK_BYTES", 1000)
-    per_task = archive.spread_large_files(lines, listing).groupBy(F.spark_partition_id()).count()
+    per_task = archive.read_files(spark, files).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tuples(per_task)]
     assert sum(sizes) == 200_000
     assert max(sizes) < 200_000 / 3

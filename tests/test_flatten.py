@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.documents import is_json_object
 from forgepulse.operators import flatten
-from tests.building import at, day, line, lines_frame, records, tuples
+from tests.building import HARD_PAYLOADS, at, day, exact_value, line, lines_frame, records, tuples
 
 FILE = "2024-01-06-09.json.gz"
 STAMP = at("2024-01-07T12:00")
@@ -60,6 +60,7 @@ def test_each_rejected_line_keeps_its_text_and_the_first_reason(spark):
         line(when="2024-01-06T09:00:00"): "bad_timestamp",
         line(when="2024-01-06T09:00:00+0100"): "bad_timestamp",
         line(when=1704531600): "bad_timestamp",
+        line(when="0000-01-01T00:00:00Z"): "bad_timestamp",
         line(when="2024-01-05T23:00:00-10:00"): "off_date",
     }
     assert {row["line_text"]: row["reason"] for row in screen(spark, *reasons)} == reasons
@@ -123,11 +124,15 @@ def test_a_payload_keeps_its_json_value(spark, values):
     assert [json.loads(row["payload"]) for row in rows] == payloads
 
 
+def test_a_payload_keeps_digits_that_no_double_holds(spark):
+    rows = screen(spark, *[f'{line(without=["payload"])[:-1]}, "payload": {text}}}' for text in HARD_PAYLOADS])
+    assert [exact_value(row["payload"]) for row in rows] == list(map(exact_value, HARD_PAYLOADS))
+
+
 def test_malformed_lines_use_up_nothing_of_the_cap(spark):
     other = "2024-01-06-10.json.gz"
     lines = lines_frame(spark, {FILE: ["{bad", line(1), "", "{}", line(3)], other: [line(4), "{bad"]})
     assert tuples(flatten.cap_per_file(lines, 2)) == [(3, FILE, 1), (9, FILE, 2), (15, other, 1)]
-    assert tuples(flatten.capped_lines(lines, 2), "line_id") == [(0,), (3,), (6,), (9,), (15,), (18,)]
 
 
 def test_a_load_stamp_without_a_time_zone_is_refused(spark):

@@ -2,12 +2,15 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
+from forgepulse.operators import flatten
 from forgepulse.plans import backfill, ingest, maintenance, tables
 from forgepulse.plans.loading import LoadError, LoadOptions
 from forgepulse.sources.archive import list_archive
+from forgepulse.sources.ndjson import export_ndjson
 from tests.building import at, day, event, events_frame, line, lines_frame, tuples, write_files
 
 OPTIONS = LoadOptions(at("2024-01-20T12:00"))
@@ -71,11 +74,32 @@ def test_a_clean_reload_empties_the_quarantine_of_its_date(warehouse, tmp_path):
         assert warehouse.table(tables.QUARANTINE).read().count() == rejected
 
 
-def test_a_trial_run_loads_only_the_first_records_of_each_file(warehouse, events, tmp_path):
-    files = {FILE: ["{cut", line(1), line(2), line(3)], "2024-01-06-10.json.gz": [line(4)]}
-    options = replace(OPTIONS, max_records_per_file=2)
-    backfill.backfill(warehouse, write_files(tmp_path / "raw", files), SIXTH, SIXTH, options)
-    assert ids(events) == ["1", "2", "4", "old5"]
+def test_the_quarantine_names_each_line_by_its_number_in_its_file(warehouse, tmp_path):
+    files = {f"2024-01-06-{hour}.json.gz": [*[line()] * hour, "{cut"] for hour in range(20)}
+    backfill.backfill(warehouse, write_files(tmp_path / "raw", files), SIXTH, SIXTH, OPTIONS)
+    quarantined = tuples(warehouse.table(tables.QUARANTINE).read(), "file_name", "line_id")
+    assert dict(quarantined) == {name: len(texts) for name, texts in files.items()}
+
+
+def test_dates_share_a_step_only_while_they_are_small(spark):
+    options = replace(OPTIONS, dates_per_step=3, step_bytes_per_core=10)
+    sizes = [4, 6, 1, 50, 0, 0, 0, 0]
+    dates = {FIFTH + timedelta(n): size * spark.sparkContext.defaultParallelism for n, size in enumerate(sizes)}
+    assert [len(step) for step in options.steps(spark, dates)] == [2, 1, 1, 3, 1]
+
+
+def test_a_damaged_file_has_no_other_date_parsed_twice(warehouse, tmp_path, monkeypatch):
+    raw = write_files(tmp_path / "raw", {f"{date}-09.json.gz": [line()] for date in (FIFTH, SIXTH, SEVENTH)})
+    (tmp_path / "raw" / FILE).write_bytes(b"not gzip")
+    parsed, screen_lines = [], flatten.screen_lines
+
+    def note_and_screen(lines, loaded_at):
+        parsed.extend(path.rpartition("/")[2][:10] for path in lines.inputFiles())
+        return screen_lines(lines, loaded_at)
+
+    monkeypatch.setattr(flatten, "screen_lines", note_and_screen)
+    backfill.backfill(warehouse, raw, FIFTH, SEVENTH, OPTIONS)
+    assert sorted(parsed) == [str(FIFTH), str(SEVENTH)]
 
 
 def test_a_partial_write_is_noticed_and_redone_on_resuming(warehouse, tmp_path, monkeypatch):
@@ -137,9 +161,11 @@ def test_a_file_that_landed_after_the_load_is_reloaded_once(spark, warehouse, ev
 
 
 def test_transforming_and_then_loading_equals_loading_directly(warehouse, events, tmp_path):
-    raw = write_files(tmp_path / "raw", {FILE: [line(1), line(None, payload=None), "{cut", "{}"]})
+    barren = "2024-01-06-10.json.gz"
+    files = {FILE: [line(1), line(None, payload=None), "{cut", "{}"], barren: ["{cut"]}
+    raw = write_files(tmp_path / "raw", files)
     counts = ingest.transform_archive(warehouse, raw, options=OPTIONS)
-    assert tuples(counts) == [(FILE, 3), ("TOTAL", 3)]
+    assert tuples(counts) == [(FILE, 3), (barren, 0), ("TOTAL", 3)]
     report = ingest.load_transformed(warehouse)
     assert tuples(report, "status", "good_rows", "bad_rows") == [("loaded", 2, 1)]
     in_two_steps = tuples(events.read())
@@ -171,10 +197,44 @@ def test_upsert_takes_the_last_line_to_its_own_date(warehouse, events, tmp_path)
         maintenance.upsert_events(warehouse, raw, options=OPTIONS)
         merged = tuples(events.read([SIXTH]), "event_id", "event_type")
         assert merged == [("new", "PushEvent"), ("old6", "last")]
-        assert tuples(warehouse.table(tables.QUARANTINE).read(), "line_text") == [("{cut",)]
+        quarantined = tuples(warehouse.table(tables.QUARANTINE).read(), "line_id", "reason")
+        assert quarantined == [(2, "missing_id"), (3, "malformed")]
     assert files_of(tmp_path, FIFTH) == untouched
 
 
+def test_upsert_in_steps_accounts_for_lines_at_the_ends_of_the_calendar(warehouse, tmp_path):
+    times = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00+08:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-08:00"]
+    files = {
+        FILE: [line("again", type="first"), *(line(when[:4], when) for when in times)],
+        "2024-01-07-0.json.gz": [line("again", type="second")],
+    }
+    options = replace(OPTIONS, dates_per_step=1)
+    maintenance.upsert_events(warehouse, write_files(tmp_path / "raw", files), options=options)
+    stored = dict(tuples(warehouse.table(tables.EVENTS).read(), "event_id", "event_type"))
+    assert stored == {"0001": "PushEvent", "1582": "PushEvent", "9999": "PushEvent", "again": "second"}
+    assert tuples(warehouse.table(tables.QUARANTINE).read(), "line_id", "reason") == [(2, "bad_timestamp")]
+
+
+def test_an_export_restores_its_dates_and_no_others(spark, warehouse, events, tmp_path):
+    exported = [event(1, when=str(SIXTH)), event(1, when=str(SIXTH)), event("", when=str(SEVENTH), payload=None)]
+    export_ndjson(events_frame(spark, exported), folder := str(tmp_path / "export"))
+    write_files(tmp_path / "export", {"damaged.json.gz": ["{cut", json.dumps({"event_date": str(SIXTH)})]})
+    for rows_before in (1, 2):
+        report = ingest.restore_from_export(warehouse, folder)
+        assert tuples(report, "load_date", "status", "bad_rows", "rows_before")[0] == (SIXTH, "loaded", 1, rows_before)
+        assert tuples(events.read()) == tuples(events_frame(spark, [*exported, event("old5", when=str(FIFTH))]))
+    assert tuples(warehouse.table(tables.QUARANTINE).read(), "line_id", "reason") == [(2, "missing_value")]
+    assert tuples(warehouse.read("undated_records"), "line_id", "reason") == [(1, "malformed")]
+
+
+@pytest.mark.parametrize("damaged", ["{cut", json.dumps({"event_date": str(SIXTH)})], ids=["undated", "dated"])
+def test_too_many_bad_records_stop_a_restore(spark, warehouse, events, tmp_path, damaged):
+    export_ndjson(events_frame(spark, [event(1, when=str(SIXTH))]), folder := str(tmp_path / "export"))
+    write_files(tmp_path / "export", {"damaged.json.gz": [damaged] * 101})
+    assert tuples(ingest.restore_from_export(warehouse, folder), "status") == [("too_many_bad",)]
+    assert ids(events) == ["old5", "old6"]
+
+
 def test_dedupe_keeps_the_latest_whole_row_and_all_rows_without_an_id(spark, warehouse, events):
     later = event("old6", when=str(SIXTH), payload="[2]", loaded_at=at("2024-02-01"))
     events.append(events_frame(spark, [later, event("", when=str(SIXTH)), event("", when=str(SIXTH))]))

@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from forgepulse.session import cut_lineage, run_together, scratch_folder
+from forgepulse.session import cut_lineage, release, run_together, scratch_folder
 
 
 class ClusterContext:
@@ -41,6 +43,16 @@ def test_rows_after_a_cut_come_from_the_shared_folder(spark):
     assert stored.inputFiles() and all(shared in path for path in stored.inputFiles())
 
 
+def test_only_a_step_that_was_cut_here_can_be_released(spark, tmp_path):
+    step = cut_lineage(spark.range(3))
+    folder = Path(urlparse(step.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(step)
+    assert not folder.exists()
+
+
 def test_a_failure_among_joint_actions_is_raised_after_the_others_end(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

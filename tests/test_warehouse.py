@@ -1,6 +1,6 @@
 import gzip
-import json
 from itertools import pairwise
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +13,7 @@ from forgepulse.queries.storage import write_clustered_table
 from forgepulse.schemas import EVENT_COLUMNS, EVENT_KEY
 from forgepulse.sources import ndjson
 from forgepulse.sources.warehouse import Warehouse
-from tests.building import day, event, events_frame, records, tuples
+from tests.building import HARD_PAYLOADS, day, event, events_frame, exact_value, records, tuples, write_files
 from tests.comparing import assert_same_rows, run_sql
 
 MONDAY, TUESDAY, WEDNESDAY = "2024-01-08", "2024-01-09", "2024-01-10"
@@ -118,16 +118,25 @@ def test_an_unset_control_keeps_everything_and_an_empty_one_nothing(table):
 
 
 def test_an_export_nests_payloads_and_loses_nothing(spark, tmp_path):
-    # The payloads that are no JSON objects are made up to be awkward.
-    payloads = ['{"a":[1,"é"]}', None, "null", '"text"', "{cut", "", '{"a":1} {"b":2}']
+    # The damaged payloads are made up for the test.
+    values = {text: exact_value(text) for text in ('{"a":\r\n[1,"é"]}', "null", *HARD_PAYLOADS)}
+    values |= {text: text for text in (None, "{cut", "", '{"a":1} {"b":2}', '1, "public": 2')}
     events = [
-        event(n, login=' "q"\n', when="2024-01-08T23:59:59.000001-08:00", payload=payload)
-        for n, payload in enumerate(payloads)
+        event(f"{n:02}", login=' "payload":null\n', when="2024-01-08T23:59:59.000001-08:00", payload=payload)
+        for n, payload in enumerate(values)
     ]
     ndjson.export_ndjson(events_frame(spark, events), str(tmp_path / "export"))
 
-    texts = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("export/*.json.gz")]
-    objects = [json.loads(line) for text in texts for line in text.splitlines()]
+    texts = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("export/part-*.gz")]
+    objects = sorted((exact_value(line) for text in texts for line in text.splitlines()), key=itemgetter("event_id"))
     assert all(list(written) == EVENT_COLUMNS for written in objects)
-    assert {"a": [1, "é"]} in [written["payload"] for written in objects]
-    assert records(ndjson.read_ndjson(spark, str(tmp_path / "export")).orderBy("event_id")) == events
+    assert [written["payload"] for written in objects] == list(values.values())
+    read_back = records(ndjson.read_ndjson(spark, str(tmp_path / "export")).orderBy("event_id"))
+    assert [exact_value(row["payload"] or "null") for row in read_back] == list(values.values())
+    assert [row | {"payload": None} for row in read_back] == [row | {"payload": None} for row in events]
+
+
+def test_a_line_that_does_not_fit_fails_the_reading_of_an_export(spark, tmp_path):
+    folder = write_files(tmp_path, {"made-up.json.gz": ['{"event_date": "soon"}']})
+    with pytest.raises(PySparkException, match="does not fit"):
+        ndjson.read_ndjson(spark, folder).collect()
