@@ -14,7 +14,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 SUNDAY, THURSDAY, SATURDAY = 1, 5, 7
 
-_ISO_DATE = r"\d{4}-\d{2}-\d{2}"
+# The calendar has no year 0, although Spark's dates do.
+_ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _ISO_INSTANT = _ISO_DATE + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})"
 
 
@@ -28,16 +29,6 @@ def epoch_day(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY)
 
 
-def utc_hour(instant: Column) -> Column:
-    """The hour of the day, 0 to 23."""
-    return F.pmod(epoch_hour(instant), 24)
-
-
-def utc_day_of_week(instant: Column) -> Column:
-    """The day of the week, 1 for Sunday to 7 for Saturday."""
-    return F.pmod(epoch_day(instant) + (THURSDAY - 1), 7) + 1
-
-
 def utc_date(instant: Column) -> Column:
     """The calendar date."""
     return F.date_from_unix_date(epoch_day(instant).cast("int"))

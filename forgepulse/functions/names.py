@@ -10,11 +10,6 @@ from forgepulse.functions.calendar import parse_date
 _HOURLY_FILE = r"\A\d{4}-\d{2}-\d{2}-([01]?\d|2[0-3])\.json\.gz\z"
 
 
-def is_filled(text: Column) -> Column:
-    """Whether a text is neither null nor empty; never null itself."""
-    return text.isNotNull() & (text != "")
-
-
 def owner_segment(repo_name: Column) -> Column:
     """The text before the first slash, or the whole name without one."""
     return F.substring_index(repo_name, "/", 1)

@@ -6,24 +6,22 @@ its text, literally and case-sensitively. The matching rule with the lowest id d
 
 from __future__ import annotations
 
-import operator
+from collections import defaultdict
 from collections.abc import Iterable
-from functools import reduce
 from itertools import groupby
-from typing import NamedTuple, Protocol
+from operator import attrgetter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.session import cut_lineage, small_frame
+from forgepulse.functions.sql import literal
+from forgepulse.session import small_frame
 
 HUMAN = "Human"
 MATCH_KINDS = ("exact", "prefix", "suffix")
 
-# Up to this many rules become part of the plan as an expression; a longer list is joined.
-MAX_INLINE_RULES = 500
-
 # The standard list of known accounts, by precedence: (actor type, is AI, match kind, texts).
 KNOWN_ACCOUNTS = (
     ("Claude", True, "exact", ("Claude", "claude[bot]", "Claude[bot]")),
@@ -83,136 +81,63 @@ class Rule(NamedTuple):
     is_ai: bool
 
 
-class ActorRules(Protocol):
-    """A rule list that is ready to be applied to a batch or a streaming frame."""
-
-    def classify(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
-        """Add or replace ``is_ai_agent`` and ``actor_type`` for a column of logins.
-
-        A login that is null or matches no rule gets false and ``Human``.
-        """
-
-    def explain(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
-        """Like :meth:`classify`, and add the ``rule_id`` that decided, null if none did."""
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """The rules themselves, one per row."""
-
+class ActorRules:
+    """A rule list, compiled to CASE expressions for a batch, a stream or a view.
 
-class RuleList:
-    """A short rule list, compiled to CASE expressions so that classifying needs no join."""
+    The list does not grow with the events, so classifying needs no join at any size. Neighbouring rules
+    that agree share a branch, which tests a hash set for the exact texts and one for each affix length.
+    """
 
     def __init__(self, rules: Iterable[Rule]):
         self.rules = sorted(rule for rule in rules if rule.match_kind in MATCH_KINDS)
 
+    def class_columns(self, login: str = "actor_login") -> dict[str, str]:
+        """``is_ai_agent`` and ``actor_type`` as SQL. Without a match, or for null, false and ``Human``."""
+        return {
+            "is_ai_agent": self._first_match(login, "is_ai", False),
+            "actor_type": self._first_match(login, "actor_type", HUMAN),
+        }
+
     def classify(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
-        """See :meth:`ActorRules.classify`."""
-        name = F.col(login)
-        return frame.withColumns(
-            {"is_ai_agent": self.is_ai_agent(name), "actor_type": self.actor_type(name)}
-        )
+        """Add or replace the :meth:`class_columns` for a column of logins."""
+        return frame.withColumns({name: F.expr(sql) for name, sql in self.class_columns(login).items()})
 
     def explain(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
-        """See :meth:`ActorRules.explain`."""
-        rule_id = self._first_match(F.col(login), "rule_id", None).cast("bigint")
+        """Like :meth:`classify`, and add the ``rule_id`` that decided, null if none did."""
+        rule_id = F.expr(self._first_match(login, "rule_id", None)).cast("bigint")
         return self.classify(frame, login).withColumn("rule_id", rule_id)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        """See :meth:`ActorRules.as_table`."""
+        """The rules themselves, one per row."""
         return small_frame(spark, [rule._asdict() for rule in self.rules], schemas.RULES)
 
-    def is_ai_agent(self, login: Column) -> Column:
-        """Whether the deciding rule marks the login as an AI coding agent; never null."""
-        return self._first_match(login, "is_ai", False)
-
-    def actor_type(self, login: Column) -> Column:
-        """The label of the deciding rule, else ``Human``."""
-        return self._first_match(login, "actor_type", HUMAN)
-
-    def _first_match(self, login: Column, field: str, default: str | bool | None) -> Column:
-        """One CASE branch per run of neighbouring rules that agree on ``field``."""
-        runs = [(value, list(run)) for value, run in groupby(self.rules, operator.attrgetter(field))]
+    def _first_match(self, login: str, field: str, default: str | bool | None) -> str:
+        runs = [(value, list(run)) for value, run in groupby(self.rules, attrgetter(field))]
         if runs and runs[-1][0] == default:
             runs.pop()
-        case = F.when(F.lit(False), default)
-        for value, run in runs:
-            case = case.when(_matches_any(login, run), value)
-        return case.otherwise(default)
-
-
-def _matches_any(login: Column, rules: list[Rule]) -> Column:
-    texts = {kind: [r.match_text for r in rules if r.match_kind == kind] for kind in MATCH_KINDS}
-    tests = [login.isin(texts["exact"])] if texts["exact"] else []
-    tests += [login.startswith(text) for text in texts["prefix"]]
-    tests += [login.endswith(text) for text in texts["suffix"]]
-    return reduce(operator.or_, tests)
-
-
-class RuleTable:
-    """A rule list of any length, which stays distributed and is applied with equi-joins.
+        branches = " ".join(f"WHEN {_matches_any(login, run)} THEN {literal(value)}" for value, run in runs)
+        return f"CASE {branches} ELSE {literal(default)} END" if runs else literal(default)
 
-    All exact rules take one join. Prefixes and suffixes take one join per length in use, on that
-    many leading or trailing characters of the login.
-    """
-
-    def __init__(self, rules: DataFrame):
-        self._rules = rules
-        affix_length = F.when(F.col("match_kind") != "exact", F.length("match_text")).otherwise(0)
-        self._winners = cut_lineage(
-            rules.where(F.col("match_kind").isin(*MATCH_KINDS))
-            .groupBy("match_kind", affix_length.alias("affix_length"), "match_text")
-            .agg(F.min(F.struct("rule_id", "actor_type", "is_ai")).alias("candidate"))
-        )
-        self._shapes = sorted(self._winners.select("match_kind", "affix_length").distinct().collect())
-
-    def classify(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
-        """See :meth:`ActorRules.classify`."""
-        return self.explain(frame, login).drop("rule_id")
 
-    def explain(self, frame: DataFrame, login: str = "actor_login") -> DataFrame:
-        """See :meth:`ActorRules.explain`."""
-        rule_type = self._winners.schema["candidate"].dataType
-        frame = frame.withColumn("winner", F.lit(None).cast(rule_type))
-        for kind, length in self._shapes:
-            part = {
-                "exact": F.col(login),
-                "prefix": F.left(login, F.lit(length)),
-                "suffix": F.right(login, F.lit(length)),
-            }[kind]
-            rules = self._winners.where(
-                (F.col("match_kind") == kind) & (F.col("affix_length") == length)
-            ).select("match_text", "candidate")
-            frame = (
-                frame.join(rules, part == F.col("match_text"), "left")
-                .withColumn("winner", F.least("winner", "candidate"))
-                .drop("match_text", "candidate")
-            )
-        return frame.withColumns(
-            {
-                "is_ai_agent": F.coalesce("winner.is_ai", F.lit(False)),
-                "actor_type": F.coalesce("winner.actor_type", F.lit(HUMAN)),
-                "rule_id": F.col("winner.rule_id"),
-            }
-        ).drop("winner")
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """See :meth:`ActorRules.as_table`."""
-        return self._rules
+def _matches_any(login: str, rules: list[Rule]) -> str:
+    texts = defaultdict(list)
+    for rule in rules:
+        length = len(rule.match_text)
+        parts = {"exact": login, "prefix": f"left({login}, {length})", "suffix": f"right({login}, {length})"}
+        texts[parts[rule.match_kind]].append(literal(rule.match_text))
+    return " OR ".join(f"{part} IN ({', '.join(listed)})" for part, listed in texts.items())
 
 
-def standard_rules() -> RuleList:
+def standard_rules() -> ActorRules:
     """The rules for :data:`KNOWN_ACCOUNTS`, for users who keep no rule table of their own."""
     entries = [
         (kind, text, actor_type, is_ai)
         for actor_type, is_ai, kind, texts in KNOWN_ACCOUNTS
         for text in texts
     ]
-    return RuleList(Rule(rule_id, *entry) for rule_id, entry in enumerate(entries, start=1))
+    return ActorRules(Rule(rule_id, *entry) for rule_id, entry in enumerate(entries, start=1))
 
 
 def load_rules(rules: DataFrame) -> ActorRules:
-    """Prepare a rule table for use, reading at most :data:`MAX_INLINE_RULES` + 1 rows locally."""
-    first_rows = rules.select(*Rule._fields).take(MAX_INLINE_RULES + 1)
-    if len(first_rows) > MAX_INLINE_RULES:
-        return RuleTable(rules)
-    return RuleList(Rule(*row) for row in first_rows)
+    """Read a rule table."""
+    return ActorRules(Rule(*row) for row in rules.select(*Rule._fields).collect())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgepulse import schemas
 from forgepulse.functions import health, names
 from forgepulse.functions.calendar import is_weekend
-from forgepulse.functions.numbers import percentage, total
+from forgepulse.functions.numbers import total
 from forgepulse.operators.staging import ai_only
 
 # First and last UTC hour that count as business hours, on any day of the week.
@@ -33,6 +33,7 @@ AGENT_COUNTS = {
     "star_events": schemas.WATCH,
     "fork_events": schemas.FORK,
 }
+AGENT_DISTINCTS = {"unique_agents": "actor_login", "repos_touched": "repo_name"}
 TIMELINE_COUNTS = {
     "copilot_events": "Copilot",
     "claude_events": "Claude",
@@ -45,48 +46,74 @@ TIMELINE_COUNTS = {
     "human_only_events": "Human",
 }
 
+# The timeline's figures are SQL, so that the frame and the catalog's view have one definition.
+# The percentage is rounded on integers, which is exact.
+_TIMELINE_FIGURES = (
+    "count(*) AS total_events",
+    "count_if(is_ai_agent) AS ai_events",
+    "count(*) - count_if(is_ai_agent) AS human_events",
+    "((20000 * count_if(is_ai_agent) + count(*)) div (2 * count(*))) / 100 AS ai_percentage",
+    *(f"count_if(actor_type = '{label}') AS {name}" for name, label in TIMELINE_COUNTS.items()),
+)
 
-def _count_each(column: str, values_by_name: dict[str, str]) -> list[Column]:
-    return [F.count_if(F.col(column) == value).alias(name) for name, value in values_by_name.items()]
 
-
-def daily_by_type(cleaned: DataFrame) -> DataFrame:
-    """Volume, distinct counts and the time-of-week split per date and event type."""
+def _event_counts() -> dict[str, Column]:
     in_business_hours = F.col("event_hour").between(*BUSINESS_HOURS)
     on_weekend = is_weekend(F.col("day_of_week"))
-    return cleaned.groupBy(F.col("event_date").alias("stats_date"), "event_type").agg(
-        F.count("*").alias("total_events"),
-        F.count_distinct("actor_login").alias("unique_actors"),
-        F.count_distinct("repo_name").alias("unique_repos"),
-        F.count_distinct("repo_owner_parsed").alias("unique_owners"),
-        F.min("created_at").alias("first_event_at"),
-        F.max("created_at").alias("last_event_at"),
-        F.count_if(in_business_hours).alias("business_hours_events"),
-        F.count_if(~in_business_hours).alias("off_hours_events"),
-        F.count_if(on_weekend).alias("weekend_events"),
-        F.count_if(~on_weekend).alias("weekday_events"),
-        F.count_if("public").alias("public_events"),
-        F.count_if(~F.col("public")).alias("private_events"),
-    )
+    return {
+        "total_events": F.lit(True),
+        "business_hours_events": in_business_hours,
+        "off_hours_events": ~in_business_hours,
+        "weekend_events": on_weekend,
+        "weekday_events": ~on_weekend,
+        "public_events": F.col("public"),
+        "private_events": ~F.col("public"),
+    }
 
 
-def daily_totals(cleaned: DataFrame) -> DataFrame:
-    """Distinct accounts and repositories per date, which cannot be summed from the per-type figures."""
-    return cleaned.groupBy(F.col("event_date").alias("stats_date")).agg(
-        F.count_distinct("actor_login").alias("total_unique_actors"),
-        F.count_distinct("repo_name").alias("total_unique_repos"),
-    )
+def daily_by_type(cleaned: DataFrame) -> DataFrame:
+    """The counts of :func:`daily_stats` that simply add up, for reports that need no distinct ones."""
+    counts = [F.count_if(condition).alias(name) for name, condition in _event_counts().items()]
+    return cleaned.groupBy(F.col("event_date").alias("stats_date"), "event_type").agg(*counts)
 
 
-def attach_daily_totals(by_type: DataFrame, totals: DataFrame) -> DataFrame:
-    """Set each event type's figures against those of its whole date.
+def _daily_levels(cleaned: DataFrame) -> DataFrame:
+    """From one scan, a row per date and event type, and one with ``is_whole_date`` for each date.
 
-    The date's events and types come from its few rows here. Counting them in :func:`daily_totals`
-    would double the copies of each event that Spark makes for a mix of distinct aggregates.
+    Each event is dealt to the five sets whose members are counted. The other measures travel with the
+    smallest set alone, that of the owners.
     """
+    per_type = {"unique_actors": "actor_login", "unique_repos": "repo_name", "unique_owners": "repo_owner_parsed"}
+    per_date = {"total_unique_actors": "actor_login", "total_unique_repos": "repo_name"}
+    set_no = {name: number for number, name in enumerate([*per_type, *per_date])}
+    is_whole_date, carries = F.col("set_no") >= len(per_type), F.col("set_no") == set_no["unique_owners"]
+    counts, instant = _event_counts(), F.when(carries, F.col("created_at"))
+    return (
+        cleaned.withColumns(counts)
+        .select("*", F.posexplode(F.array(*per_type.values(), *per_date.values())).alias("set_no", "member"))
+        .groupBy("event_date", F.when(~is_whole_date, F.col("event_type")).alias("event_type"), "set_no", "member")
+        .agg(
+            *[F.count_if(carries & F.col(name)).alias(name) for name in counts],
+            F.min(instant).alias("first_event_at"),
+            F.max(instant).alias("last_event_at"),
+        )
+        .groupBy(F.col("event_date").alias("stats_date"), "event_type", is_whole_date.alias("is_whole_date"))
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            *[F.count_if(F.col("set_no") == number).alias(name) for name, number in set_no.items()],
+            F.min("first_event_at").alias("first_event_at"),
+            F.max("last_event_at").alias("last_event_at"),
+        )
+    )
+
+
+def attach_daily_totals(levels: DataFrame) -> DataFrame:
+    """Set each event type's figures against those of its whole date. A date has only a few rows."""
     whole_date = Window.partitionBy("stats_date")
     date_figures = {
         "total_daily_events": F.sum("total_events").over(whole_date),
+        "total_unique_actors": F.sum("total_unique_actors").over(whole_date),
+        "total_unique_repos": F.sum("total_unique_repos").over(whole_date),
         "event_type_diversity": F.count("event_type").over(whole_date),
     }
     ratios = {
@@ -96,8 +123,8 @@ def attach_daily_totals(by_type: DataFrame, totals: DataFrame) -> DataFrame:
         "weekend_ratio": F.try_divide("weekend_events", "total_events"),
     }
     return (
-        by_type.withColumns(date_figures)
-        .join(totals, "stats_date")
+        levels.withColumns(date_figures)
+        .where("NOT is_whole_date")
         .withColumns(ratios)
         .selectExpr(*schemas.column_names(schemas.DAILY_STATS))
     )
@@ -105,7 +132,7 @@ def attach_daily_totals(by_type: DataFrame, totals: DataFrame) -> DataFrame:
 
 def daily_stats(cleaned: DataFrame) -> DataFrame:
     """The daily statistics mart: one row per date and event type, with the date's totals."""
-    return attach_daily_totals(daily_by_type(cleaned), daily_totals(cleaned))
+    return attach_daily_totals(_daily_levels(cleaned))
 
 
 def repo_type_activity(cleaned: DataFrame) -> DataFrame:
@@ -184,45 +211,25 @@ def repo_health(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _agent_events(staged: DataFrame) -> DataFrame:
-    """The AI events, each with its own contribution to the measures of :func:`agent_activity`."""
-    return ai_only(staged).selectExpr(
-        "event_date AS stats_date",
-        "actor_type",
-        "actor_login",
-        "repo_name",
-        "1 AS events",
-        "event_hour AS summed_hours",
-        *[f"int(event_type <=> '{value}') AS {name}" for name, value in AGENT_COUNTS.items()],
-    )
-
+def agent_measures() -> dict[str, Column]:
+    """What one AI event adds to each sum behind the agent mart."""
+    by_type = {name: F.expr(f"int(event_type <=> '{value}')") for name, value in AGENT_COUNTS.items()}
+    return {"total_events": F.lit(1), "summed_hours": F.col("event_hour"), **by_type}
 
-def agent_activity(staged: DataFrame) -> DataFrame:
-    """AI events per date, agent account and repository.
 
-    All measures add up, so rows from separate batches can be summarized together.
-    """
-    sums = [F.sum(name).alias(name) for name in ("events", "summed_hours", *AGENT_COUNTS)]
-    return _agent_events(staged).groupBy("stats_date", "actor_type", "actor_login", "repo_name").agg(*sums)
-
-
-def summarize_agents(activity: DataFrame) -> DataFrame:
-    """Fold :func:`agent_activity` into the rows of the AI agent mart."""
-    events = F.sum("events")
-    return activity.groupBy("stats_date", "actor_type").agg(
-        events.alias("total_events"),
-        F.count_distinct("actor_login").alias("unique_agents"),
-        F.count_distinct("repo_name").alias("repos_touched"),
-        *[F.sum(name).alias(name) for name in AGENT_COUNTS],
-        (F.sum("summed_hours") / events).alias("avg_activity_hour"),
-        (F.sum("push_events") / events).alias("push_ratio"),
-        (F.sum("pr_events") / events).alias("pr_ratio"),
-    )
+def finish_agent_stats(totals: DataFrame) -> DataFrame:
+    """The agent mart from the summed :func:`agent_measures` and the two distinct counts."""
+    means = {"avg_activity_hour": "summed_hours", "push_ratio": "push_events", "pr_ratio": "pr_events"}
+    per_event = {name: F.col(summed) / F.col("total_events") for name, summed in means.items()}
+    return totals.withColumns(per_event).selectExpr(*schemas.column_names(schemas.AI_AGENT_STATS))
 
 
 def ai_agent_stats(staged: DataFrame) -> DataFrame:
     """The AI agent mart: volume, reach and event mix per date and AI actor type."""
-    return summarize_agents(_agent_events(staged))
+    sums = [F.sum(measure).alias(name) for name, measure in agent_measures().items()]
+    distincts = [F.count_distinct(column).alias(name) for name, column in AGENT_DISTINCTS.items()]
+    per_agent = ai_only(staged).groupBy(F.col("event_date").alias("stats_date"), "actor_type")
+    return finish_agent_stats(per_agent.agg(*sums, *distincts))
 
 
 def ai_ratio_timeline(staged: DataFrame) -> DataFrame:
@@ -231,15 +238,10 @@ def ai_ratio_timeline(staged: DataFrame) -> DataFrame:
     ``human_events`` is everything that is not AI, other bots included. Only nine actor types have
     a column, so those need not add up to the total.
     """
-    events, ai_events = F.count("*"), F.count_if("is_ai_agent")
-    return (
-        staged.groupBy("event_date")
-        .agg(
-            events.alias("total_events"),
-            ai_events.alias("ai_events"),
-            (events - ai_events).alias("human_events"),
-            percentage(ai_events, events).alias("ai_percentage"),
-            *_count_each("actor_type", TIMELINE_COUNTS),
-        )
-        .orderBy("event_date")
-    )
+    return staged.groupBy("event_date").agg(*map(F.expr, _TIMELINE_FIGURES)).orderBy("event_date")
+
+
+def timeline_query(staged: str) -> str:
+    """:func:`ai_ratio_timeline` as SQL on the view ``staged``."""
+    figures = ", ".join(_TIMELINE_FIGURES)
+    return f"SELECT event_date, {figures} FROM {staged} GROUP BY event_date ORDER BY event_date"

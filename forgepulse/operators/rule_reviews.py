@@ -22,15 +22,20 @@ def classify_actors(events: DataFrame, rules: ActorRules) -> DataFrame:
     return classified.select("actor_login", "rule_id", "actor_type", "is_ai_agent", "events")
 
 
-def rule_change_impact(events: DataFrame, current: ActorRules, draft: ActorRules) -> DataFrame:
-    """The accounts, events and dates that a draft rule list would move from one class to another."""
+def reclassified(events: DataFrame, current: ActorRules, draft: ActorRules) -> DataFrame:
+    """The ``count`` of events per account and date whose class a draft rule list would change."""
     account_days = identified(events).groupBy("actor_login", "event_date").count()
     for rules, age in ((current, "old"), (draft, "new")):
         account_days = rules.classify(account_days).withColumnsRenamed(
             {"actor_type": f"{age}_type", "is_ai_agent": f"{age}_is_ai"}
         )
+    return account_days.where("old_type != new_type OR old_is_ai != new_is_ai")
+
+
+def rule_change_impact(events: DataFrame, current: ActorRules, draft: ActorRules) -> DataFrame:
+    """The accounts, events and dates that a draft rule list would move from one class to another."""
     return (
-        account_days.where("old_type != new_type OR old_is_ai != new_is_ai")
+        reclassified(events, current, draft)
         .groupBy("old_type", "old_is_ai", "new_type", "new_is_ai")
         .agg(
             F.count_distinct("actor_login").alias("logins"),
@@ -47,12 +52,13 @@ def _stem(login: str) -> Column:
 def lookalike_logins(events: DataFrame, rules: ActorRules) -> DataFrame:
     """The accounts that differ from a listed one only in spelling, yet get another actor type.
 
-    Each is either a gap in the rules or somebody posing as a known agent.
+    Each is either a gap in the rules or somebody posing as a known agent. An account counts as listed
+    by its exact name or by a prefix; a suffix names no account.
     """
     first_rule = F.min(F.struct("rule_id", "match_text", "actor_type"))
     listed = (
         rules.as_table(events.sparkSession)
-        .where("match_kind = 'exact'")
+        .where((F.col("match_kind") != "suffix") & (_stem("match_text") != ""))
         .groupBy(_stem("match_text"))
         .agg(first_rule.match_text.alias("resembles"), first_rule.actor_type.alias("resembled_type"))
     )

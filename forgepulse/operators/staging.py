@@ -6,15 +6,40 @@ Nothing here shuffles, and columns that a consumer does not use are never comput
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forgepulse.functions import calendar, names
+from forgepulse.functions.calendar import SECONDS_PER_DAY, SECONDS_PER_HOUR, THURSDAY
 from forgepulse.operators.actors import ActorRules
 
+_IS_IDENTIFIED = "event_id != '' AND event_date IS NOT NULL"
+
+# The columns are SQL, so that the frame and the catalog's view have one definition.
+_CLEANED_COLUMNS = (
+    "event_id",
+    "event_type",
+    "actor_login",
+    "lower(actor_login) AS actor_login_lower",
+    "repo_name",
+    "repo_owner",
+    "substring_index(repo_name, '/', 1) AS repo_owner_parsed",
+    "if(contains(repo_name, '/'), split_part(repo_name, '/', 2), NULL) AS repo_name_parsed",
+    "created_at",
+    "event_date",
+    "date_sub(event_date, dayofweek(event_date) - 1) AS event_week",
+    "trunc(event_date, 'month') AS event_month",
+    f"pmod(floor(unix_seconds(created_at) / {SECONDS_PER_HOUR}), 24) AS event_hour",
+    f"pmod(floor(unix_seconds(created_at) / {SECONDS_PER_DAY}) + {THURSDAY - 1}, 7) + 1 AS day_of_week",
+    "payload",
+    "public",
+    "loaded_at",
+    "event_id IS NOT NULL AND event_id != '' AS is_valid_event",
+    "actor_login IS NOT NULL AND actor_login != '' AS is_valid_actor",
+    "repo_name IS NOT NULL AND repo_name != '' AS is_valid_repo",
+)
+
 
 def identified(events: DataFrame) -> DataFrame:
     """Keep the events that have an id and a date. Repeats and empty logins or names stay."""
-    return events.where("event_id != '' AND event_date IS NOT NULL")
+    return events.where(_IS_IDENTIFIED)
 
 
 def clean_events(events: DataFrame) -> DataFrame:
@@ -22,30 +47,7 @@ def clean_events(events: DataFrame) -> DataFrame:
 
     Week and month follow the date that the source wrote; hour and weekday follow the UTC instant.
     """
-    login, repo = F.col("actor_login"), F.col("repo_name")
-    instant, day = F.col("created_at"), F.col("event_date")
-    return identified(events).select(
-        "event_id",
-        "event_type",
-        login,
-        F.lower(login).alias("actor_login_lower"),
-        repo,
-        "repo_owner",
-        names.owner_segment(repo).alias("repo_owner_parsed"),
-        names.name_segment(repo).alias("repo_name_parsed"),
-        instant,
-        day,
-        calendar.week_start(day).alias("event_week"),
-        calendar.month_start(day).alias("event_month"),
-        calendar.utc_hour(instant).alias("event_hour"),
-        calendar.utc_day_of_week(instant).alias("day_of_week"),
-        "payload",
-        "public",
-        "loaded_at",
-        names.is_filled(F.col("event_id")).alias("is_valid_event"),
-        names.is_filled(login).alias("is_valid_actor"),
-        names.is_filled(repo).alias("is_valid_repo"),
-    )
+    return identified(events).selectExpr(*_CLEANED_COLUMNS)
 
 
 def stage_events(events: DataFrame, rules: ActorRules) -> DataFrame:
@@ -53,6 +55,12 @@ def stage_events(events: DataFrame, rules: ActorRules) -> DataFrame:
     return rules.classify(clean_events(events))
 
 
+def staging_query(events: str, rules: ActorRules) -> str:
+    """:func:`stage_events` as SQL on the table ``events``."""
+    classes = [f"{sql} AS {name}" for name, sql in rules.class_columns().items()]
+    return f"SELECT {', '.join([*_CLEANED_COLUMNS, *classes])} FROM {events} WHERE {_IS_IDENTIFIED}"
+
+
 def ai_only(staged: DataFrame) -> DataFrame:
     """Keep the events of AI coding agents."""
     return staged.where("is_ai_agent")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from forgepulse.functions.numbers import total
 from forgepulse.operators import activity_reports, ai_reports, marts
 from forgepulse.operators.controls import Choice, apply_filters, within_dates
-from forgepulse.session import cut_lineage, run_together
+from forgepulse.operators.staging import ai_only
+from forgepulse.session import cut_lineage, release, run_together
 from forgepulse.sources.warehouse import Warehouse
 
 Tiles = Mapping[str, DataFrame]
@@ -41,9 +42,11 @@ def _compute_once(warehouse: Warehouse, *shared: DataFrame) -> list[DataFrame]:
     return run_together(warehouse.spark, *[partial(cut_lineage, frame) for frame in shared])
 
 
-def _publish(warehouse: Warehouse, tiles: Tiles) -> Tiles:
+def _publish(warehouse: Warehouse, tiles: Tiles, shared: list[DataFrame]) -> Tiles:
     writes = [partial(warehouse.publish_report, f"tile_{name}", rows) for name, rows in tiles.items()]
-    return dict(zip(tiles, run_together(warehouse.spark, *writes), strict=True))
+    published = dict(zip(tiles, run_together(warehouse.spark, *writes), strict=True))
+    release(*shared)
+    return published
 
 
 def refresh_ai_dashboard(
@@ -58,8 +61,8 @@ def refresh_ai_dashboard(
 ) -> Tiles:
     """Replace the eight ``tile_*`` tables of the AI agent dashboard, and return them.
 
-    The stored marts are too coarse for the repository and event type controls, so the two that the
-    tiles share are computed from the chosen events.
+    The stored marts are too coarse for the repository and event type controls, and two tiles need
+    single events anyway. So the events are read twice in all: for the timeline, and for the AI events.
     """
     events = apply_filters(
         within_dates(staged, "event_date", first, last),
@@ -67,21 +70,23 @@ def refresh_ai_dashboard(
         repo_name=repos,
         event_type=event_types,
     )
-    agent_stats, timeline = _compute_once(
-        warehouse, marts.ai_agent_stats(events), marts.ai_ratio_timeline(events)
+    used = ("event_date", "event_hour", "event_type", "actor_login", "actor_type", "is_ai_agent", "repo_name")
+    ai_events, timeline = shared = _compute_once(
+        warehouse, ai_only(events).select(*used), marts.ai_ratio_timeline(events)
     )
+    agent_stats = cut_lineage(marts.ai_agent_stats(ai_events))
     daily_totals = timeline.withColumnRenamed("event_date", "stats_date")
     tiles = {
         "ai_scorecards": ai_reports.ai_scorecards(agent_stats, daily_totals),
         "agent_distribution": ai_reports.agent_distribution(agent_stats),
         "agent_timeline": ai_reports.agent_timeline(agent_stats),
-        "top_ai_repos": ai_reports.top_ai_repos(events),
+        "top_ai_repos": ai_reports.top_ai_repos(ai_events),
         "ai_adoption": ai_reports.ai_adoption(timeline),
         "ai_ratio_gauge": ai_reports.ai_ratio_gauge(timeline),
         "agent_event_mix": ai_reports.agent_event_mix(agent_stats),
-        "agent_hour_heatmap": ai_reports.agent_hour_heatmap(events),
+        "agent_hour_heatmap": ai_reports.agent_hour_heatmap(ai_events),
     }
-    return _publish(warehouse, tiles)
+    return _publish(warehouse, tiles, [*shared, agent_stats])
 
 
 def refresh_activity_dashboard(
@@ -110,7 +115,7 @@ def refresh_activity_dashboard(
         repo_owner=owners,
         health_status=statuses,
     )
-    by_type, health = _compute_once(
+    by_type, health = shared = _compute_once(
         warehouse,
         marts.daily_by_type(events).select(
             "stats_date", "event_type", "total_events", "weekday_events", "weekend_events"
@@ -128,7 +133,7 @@ def refresh_activity_dashboard(
         "weekday_vs_weekend": activity_reports.weekday_vs_weekend(by_type),
         "health_trend": activity_reports.health_trend(health),
     }
-    return _publish(warehouse, tiles)
+    return _publish(warehouse, tiles, shared)
 
 
 def describe_tiles(tiles: Tiles) -> DataFrame:

@@ -8,20 +8,20 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.names import file_date
+from forgepulse import descriptions
 from forgepulse.functions.numbers import total
 from forgepulse.operators import marts
-from forgepulse.operators.actors import ACTOR_TYPES, ActorRules
+from forgepulse.operators.actors import ACTOR_TYPES, ActorRules, load_rules, standard_rules
 from forgepulse.operators.checks import AcceptedRange, AcceptedValues, NotNull, run_checks
-from forgepulse.operators.staging import stage_events
+from forgepulse.operators.staging import stage_events, staging_query
 from forgepulse.plans import tables
 from forgepulse.plans.loading import LoadOptions, LoadRun
 from forgepulse.schemas import HEALTH_STATUSES
-from forgepulse.session import cut_lineage, run_together
-from forgepulse.sources.archive import list_archive
+from forgepulse.session import cut_lineage, release, run_together
+from forgepulse.sources.archive import bytes_per_date, find_files
 from forgepulse.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,15 +88,46 @@ def define_models(events: DataFrame, rules: ActorRules) -> Models:
     }
 
 
-def open_models(warehouse: Warehouse, events: DataFrame, rules: ActorRules) -> Models:
-    """Publish the two views in this session and return them with the stored marts."""
-    staged = warehouse.publish_view("stage_events", stage_events(events, rules))
-    timeline = warehouse.publish_view("ai_ratio_timeline", marts.ai_ratio_timeline(staged))
+def _latest_edition(warehouse: Warehouse) -> int:
+    return max(map(int, warehouse.table(tables.RULE_LISTS).partitions()), default=0)
+
+
+def rules_in_force(warehouse: Warehouse) -> ActorRules:
+    """The rules that the models were last published with; before the first build, the standard list."""
+    edition = _latest_edition(warehouse)
+    return load_rules(warehouse.table(tables.RULE_LISTS).read([edition])) if edition else standard_rules()
+
+
+def publish_views(warehouse: Warehouse, rules: ActorRules) -> None:
+    """Define both views in the catalog, and record their rules as those in force.
+
+    The views store no rows, so later loads show in them at once.
+    """
+    warehouse.publish_view(
+        "stage_events",
+        "The events that have an id, with parsed names, calendar fields and the actor's class.",
+        staging_query(warehouse.table(tables.EVENTS).name, rules),
+        descriptions.STAGE_EVENTS,
+    )
+    warehouse.publish_view(
+        "ai_ratio_timeline",
+        "Each date's share of events from AI coding agents.",
+        marts.timeline_query(f"{warehouse.database}.stage_events"),
+        descriptions.AI_RATIO_TIMELINE,
+    )
+    edition, lists = _latest_edition(warehouse), warehouse.table(tables.RULE_LISTS)
+    if not edition or rules.rules != rules_in_force(warehouse).rules:
+        lists.replace_partitions(rules.as_table(warehouse.spark).withColumn("edition", F.lit(edition + 1)))
+        lists.add_leaves([(str(edition + 1),)])
+
+
+def open_models(warehouse: Warehouse) -> Models:
+    """The fact table and the five published models by name."""
     return {
-        "fact_events": events,
-        "stage_events": staged,
+        "fact_events": warehouse.table(tables.EVENTS).read(),
+        "stage_events": warehouse.read("stage_events"),
         **{spec.name: warehouse.table(spec).read() for spec, _ in MART_TABLES},
-        "ai_ratio_timeline": timeline,
+        "ai_ratio_timeline": warehouse.read("ai_ratio_timeline"),
     }
 
 
@@ -131,12 +162,20 @@ def _write_marts(warehouse: Warehouse, staged: DataFrame, dates: Collection[date
     run_together(warehouse.spark, *writes)
 
 
-def build_models(warehouse: Warehouse, events: DataFrame, rules: ActorRules) -> CheckedModels:
-    """Rebuild every model from ``events``, keeping nothing of an earlier build, then test them."""
+def publish_models(warehouse: Warehouse, rules: ActorRules) -> None:
+    """Rebuild every model from the fact table, keeping nothing of an earlier build."""
+    events = warehouse.table(tables.EVENTS).read()
     progress = _loading_progress(events)
     _write_marts(warehouse, stage_events(events, rules), dates=None)
     warehouse.table(tables.MART_PROGRESS).replace_all(progress)
-    return check_models(warehouse, open_models(warehouse, events, rules))
+    publish_views(warehouse, rules)
+    release(progress)
+
+
+def build_models(warehouse: Warehouse, rules: ActorRules) -> CheckedModels:
+    """Publish the models and test them."""
+    publish_models(warehouse, rules)
+    return check_models(warehouse, open_models(warehouse))
 
 
 def refresh_marts(
@@ -149,7 +188,8 @@ def refresh_marts(
 
     Every mart row depends on one date alone, so the result equals a full build. The record of
     progress moves only after all marts are written; an interrupted refresh is simply repeated.
-    Rows loaded at or after ``loaded_before`` wait for a later refresh. New rules need a full build.
+    Rows loaded at or after ``loaded_before`` wait for a later refresh. For new rules, see
+    ``rule_changes``.
     """
     if loaded_before is not None:
         events = events.where(F.col("loaded_at") < loaded_before)
@@ -161,6 +201,7 @@ def refresh_marts(
         touched = events.where(F.col("event_date").isin(dates))
         _write_marts(warehouse, stage_events(touched, rules), dates)
         record.replace_all(progress)
+    release(progress)
     return dates
 
 
@@ -168,10 +209,9 @@ def archive_to_marts(
     warehouse: Warehouse, raw: str, rules: ActorRules, options: LoadOptions | None = None
 ) -> CheckedModels:
     """Load every date that the raw folder has files for, then build and test the models."""
-    offered = list_archive(warehouse.spark, raw).select(file_date(F.col("file_name"))).distinct()
-    dates = [day for (day,) in offered.collect() if day is not None]
-    LoadRun(warehouse, "archive_to_marts", options).load_archive(raw, dates)
-    return build_models(warehouse, warehouse.table(tables.EVENTS).read(), rules)
+    files = find_files(warehouse.spark, raw)
+    LoadRun(warehouse, "archive_to_marts", options).load_files(files, bytes_per_date(files))
+    return build_models(warehouse, rules)
 
 
 def describe_models(models: Models) -> DataFrame:
@@ -195,6 +235,28 @@ def describe_models(models: Models) -> DataFrame:
     return reduce(DataFrame.unionByName, views + stored)
 
 
+def describe_catalog(session: SparkSession) -> DataFrame:
+    """Each column of the models as a session finds it in its current database, with its rows and nulls."""
+
+    def describe(model: str) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(model).alias("model"),
+                F.lit(column.name).alias("column_name"),
+                F.lit(column.dataType.simpleString()).alias("data_type"),
+                F.lit("view" if model in views else "table").alias("materialized"),
+                F.lit(column.metadata.get("comment")).cast("string").alias("description"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(column.name)).alias("null_rows"),
+            )
+            for column in session.table(model).schema
+        ]
+        return session.table(model).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    views = {row.viewName for row in session.sql("SHOW VIEWS").collect()}
+    return reduce(DataFrame.unionByName, map(describe, MODEL_CHECKS))
+
+
 def describe_mart_dates(warehouse: Warehouse) -> DataFrame:
     """Control totals per stored mart and date: rows, events and the sum of a distinct count."""
     distinct_counts = (

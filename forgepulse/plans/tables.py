@@ -1,6 +1,6 @@
 """The tables that the batch jobs keep."""
 
-from forgepulse import schemas
+from forgepulse import descriptions, schemas
 from forgepulse.sources import ndjson
 from forgepulse.sources.warehouse import Layout, TableSpec
 
@@ -11,6 +11,7 @@ EVENTS = TableSpec(
     partition_by=("event_date",),
     cluster_by=("repo_name", "actor_login", "event_type"),
     layout=Layout.RANGES,
+    descriptions=descriptions.EVENTS,
 )
 
 TRANSFORMED = TableSpec(
@@ -53,6 +54,7 @@ DAILY_STATS = TableSpec(
     partition_by=("stats_date",),
     cluster_by=("event_type",),
     layout=Layout.ONE_FILE,
+    descriptions=descriptions.DAILY_STATS,
 )
 
 REPO_HEALTH = TableSpec(
@@ -62,6 +64,7 @@ REPO_HEALTH = TableSpec(
     partition_by=("snapshot_date",),
     cluster_by=("repo_owner", "repo_name"),
     layout=Layout.RANGES,
+    descriptions=descriptions.REPO_HEALTH,
 )
 
 AI_AGENT_STATS = TableSpec(
@@ -71,6 +74,15 @@ AI_AGENT_STATS = TableSpec(
     partition_by=("stats_date",),
     cluster_by=("actor_type",),
     layout=Layout.ONE_FILE,
+    descriptions=descriptions.AI_AGENT_STATS,
+)
+
+RULE_LISTS = TableSpec(
+    "rule_lists",
+    "Every list of actor rules that the models were built with. The latest edition is in force.",
+    f"{schemas.RULES}, edition int",
+    partition_by=("edition",),
+    layout=Layout.ONE_FILE,
 )
 
 MART_PROGRESS = TableSpec(

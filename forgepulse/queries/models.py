@@ -224,8 +224,8 @@ MODEL_CHECKS_SQL = f"WITH {MODELS_SQL}" + "\nUNION ALL".join(
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and test all five models, and describe each as it was published."""
     sandbox = Sandbox(spark, data_dir)
-    build = models.build_models(sandbox.warehouse, sandbox.events(), sandbox.rules())
-    return models.describe_models(build.models)
+    sandbox.restore_events()
+    return models.describe_models(models.build_models(sandbox.warehouse, sandbox.rules()).models)
 
 
 BUILD_MODELS_SQL = f"WITH {MODELS_SQL}" + "\nUNION ALL".join(

@@ -171,7 +171,9 @@ SELECT actor_login, account.actor_type, events, arg_min(match_text, listed.rule_
 FROM ({CLASSIFY_ACTORS_SQL}) account JOIN actor_rules listed
     ON regexp_replace(lower(actor_login), '{rule_reviews.SPELLING_NOISE}', '', 'g')
         = regexp_replace(lower(match_text), '{rule_reviews.SPELLING_NOISE}', '', 'g')
-WHERE match_kind = 'exact' GROUP BY 1, 2, 3 HAVING account.actor_type <> resembled_type"""
+WHERE match_kind IN ('exact', 'prefix')
+  AND regexp_replace(lower(match_text), '{rule_reviews.SPELLING_NOISE}', '', 'g') <> ''
+GROUP BY 1, 2, 3 HAVING account.actor_type <> resembled_type"""
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

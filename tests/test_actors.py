@@ -1,9 +1,10 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forgepulse import schemas
 from forgepulse.operators import actors
-from forgepulse.operators.actors import Rule, RuleList, RuleTable
+from forgepulse.operators.actors import ActorRules, Rule
 from forgepulse.session import small_frame
 from tests.building import records
 from tests.messy_snapshot import LOGINS, RULES
@@ -56,7 +57,7 @@ def test_near_misses_of_the_standard_rules(spark):
     assert not any(is_ai for *_, is_ai in found.values())
 
 
-TEXTS = st.text("ab%[é", max_size=3)
+TEXTS = st.text("ab%[é'\\", max_size=3)
 RULE_BODIES = st.tuples(
     st.sampled_from([*actors.MATCH_KINDS, "like"]), TEXTS, st.sampled_from(["A", "B", "Human"]), st.booleans()
 )
@@ -64,19 +65,18 @@ RULE_BODIES = st.tuples(
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(bodies=st.lists(RULE_BODIES, max_size=8), logins=st.sets(TEXTS, min_size=15, max_size=30))
-def test_inline_rules_agree_with_trying_each_rule_in_turn(spark, bodies, logins):
+def test_compiled_rules_agree_with_trying_each_rule_in_turn(spark, bodies, logins):
     rules = [Rule(-index, *body) for index, body in enumerate(bodies)]
-    assert decisions(spark, RuleList(rules), logins) == {login: first_match(rules, login) for login in logins}
+    assert decisions(spark, ActorRules(rules), logins) == {login: first_match(rules, login) for login in logins}
 
 
-def test_a_long_rule_table_is_joined_and_decides_the_same(spark):
-    filler = [Rule(1000 + n, "exact", f"user{n // 2}", f"Bot {n}", False) for n in range(600)]
-    rules = [*RULES, *filler, Rule(5000, "suffix", "", "Anyone", False)]
+@pytest.mark.parametrize("extra_rules", [0, 1_500])
+def test_a_rule_table_of_any_length_decides_without_a_join(spark, capsys, extra_rules):
+    kinds = actors.MATCH_KINDS
+    filler = [Rule(1000 + n, kinds[n % 3], f"user{n // 2}", f"Bot {n // 3}", False) for n in range(extra_rules)]
+    rules = [*RULES, *filler, Rule(4000, "exact", "${env:HOME}", "It's", True), Rule(5000, "suffix", "", "Any", False)]
     loaded = actors.load_rules(rule_frame(spark, rules))
-    logins = [*LOGINS, None]
-    assert isinstance(loaded, RuleTable)
+    logins = [*LOGINS, "${env:HOME}", None]
     assert decisions(spark, loaded, logins) == {login: first_match(rules, login) for login in logins}
-
-
-def test_a_short_rule_table_is_inlined(spark):
-    assert isinstance(actors.load_rules(rule_frame(spark, RULES)), RuleList)
+    loaded.classify(spark.range(1).selectExpr("string(id) AS actor_login")).explain()
+    assert "Join" not in capsys.readouterr().out

@@ -28,12 +28,12 @@ def assert_marts_equal_a_full_build(warehouse, events):
 
 
 def test_a_rebuild_keeps_nothing_of_the_build_before(spark, warehouse):
-    models.build_models(warehouse, events_frame(spark, EVENTS), RULES)
     remaining = events_frame(spark, EVENTS[3:])
-    build = models.build_models(warehouse, remaining, RULES)
+    for events in (events_frame(spark, EVENTS), remaining):
+        warehouse.table(tables.EVENTS).replace_all(events)
+        build = models.build_models(warehouse, RULES)
     assert (build.passed, build.results.count()) == (True, 32)
     assert_marts_equal_a_full_build(warehouse, remaining)
-    assert spark.sql(f"SELECT total_events FROM {warehouse.database}_ai_ratio_timeline").first()[0] == 1
     assert models.refresh_marts(warehouse, remaining, RULES) == []
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from forgepulse.operators import dedupe, flatten, marts
+from forgepulse.operators.checks import run_checks
 from forgepulse.operators.controls import lookup_events
 from forgepulse.plans import models, tables
 from forgepulse.queries import activity_dashboard, ai_dashboard, insights, quality
@@ -42,6 +43,18 @@ def test_marts_do_not_read_payloads(spark, messy_snapshot, plan_of, mart):
     assert "payload" not in plan
 
 
+@pytest.mark.parametrize("mart", ["daily_stats", "repo_health", "ai_agent_stats", "ai_ratio_timeline"])
+def test_each_mart_scans_the_events_once(spark, messy_snapshot, plan_of, mart):
+    snapshot = Snapshot(spark, messy_snapshot)
+    assert plan_of(models.define_models(snapshot.events(), snapshot.rules())[mart]).count("ReadSchema") == 1
+
+
+def test_all_assertions_of_a_model_share_one_scan(spark, messy_snapshot, plan_of):
+    snapshot = Snapshot(spark, messy_snapshot)
+    checked = run_checks(models.define_models(snapshot.events(), snapshot.rules()), models.MODEL_CHECKS)
+    assert plan_of(checked).count("ReadSchema") == len(models.MODEL_CHECKS)
+
+
 def test_a_lookup_prunes_dates_and_pushes_its_keys_to_the_scan(warehouse, plan_of):
     stored = warehouse.table(tables.EVENTS).read()
     plan = plan_of(lookup_events(stored, day("2024-01-01"), day("2024-01-07"), repo_name="a/b"))
