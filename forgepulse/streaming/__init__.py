@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Reloads bring events that are weeks old, and none may be dropped, so by default there is no watermark.
-Running counts live in Spark's state store. What grows with every event, such as the ids seen so
-far, lives in date-partitioned tables, of which a batch reads only the dates that it touches.
-Every batch can be replayed after a failure without changing the result.
+Reloads bring events that are weeks old, and none may be dropped, so there is no watermark. Running
+counts and the keys seen so far live in Spark's state store. A batch writes only the rows that it adds
+or changes, and can be replayed after a failure without changing the result.
 """

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.calendar import month_start, utc_date
 from forgepulse.operators import marts
+from forgepulse.operators.dedupe import greatest_per_key
 from forgepulse.operators.staging import ai_only
 from forgepulse.plans import tables
 from forgepulse.session import cached
 from forgepulse.sources.warehouse import Layout, TableSpec, Warehouse
+from forgepulse.streaming.batches import BatchTable, per_batch
 from forgepulse.streaming.jobs import StreamJob
 
-REGISTER_BUCKETS = 16
-
 HOURLY_AI_SHARE = TableSpec(
     "hourly_ai_share",
     "The share of events from AI coding agents in each UTC hour.",
@@ -37,22 +37,29 @@ TRENDING_REPOS = TableSpec(
     layout=Layout.ONE_FILE,
 )
 
-AI_TOUCH_REGISTER = TableSpec(
-    "ai_touch_register",
-    "When each AI coding agent first and last worked in each repository.",
-    """repo_name string, actor_type string, first_seen_at timestamp, last_seen_at timestamp,
-    first_login string, events bigint, bucket int""",
-    partition_by=("bucket",),
-    cluster_by=("repo_name",),
+HOURLY_CHANGES = TableSpec(
+    "hourly_ai_share_changes", "The hours that the last batch changed.", HOURLY_AI_SHARE.schema, layout=Layout.AS_IS
+)
+
+AI_TOUCH_REGISTER = per_batch(
+    TableSpec(
+        "ai_touch_register",
+        "When each agent first and last worked in each repository. Of its entries, that with most events holds.",
+        """repo_name string, actor_type string, first_seen_at timestamp, last_seen_at timestamp,
+        first_login string, events bigint""",
+        cluster_by=("repo_name",),
+    )
 )
 
-AGENT_ACTIVITY = TableSpec(
-    "streamed_agent_activity",
-    "The AI events of each batch, summed per date, account and repository.",
-    """actor_type string, actor_login string, repo_name string, events bigint, push_events bigint,
-    pr_events bigint, comment_events bigint, star_events bigint, fork_events bigint,
-    summed_hours bigint, stats_date date, batch_id bigint""",
-    partition_by=("stats_date", "batch_id"),
+AGENT_TOTALS = per_batch(
+    TableSpec(
+        "streamed_agent_totals",
+        "What each batch adds to the figures of the agent mart.",
+        """actor_type string, total_events bigint, unique_agents bigint, repos_touched bigint,
+        push_events bigint, pr_events bigint, comment_events bigint, star_events bigint,
+        fork_events bigint, summed_hours bigint, stats_date date""",
+        partition_by=("stats_date",),
+    )
 )
 
 AGENT_STATS = replace(tables.AI_AGENT_STATS, name="streamed_agent_stats")
@@ -65,25 +72,13 @@ def _name_windows(windowed: DataFrame) -> DataFrame:
     return windowed.withColumns(names).drop("window")
 
 
-def _upsert_job(warehouse: Warehouse, totals: DataFrame, spec: TableSpec, key: Sequence[str]) -> StreamJob:
-    """Store the running totals that each batch changed. They are absolute, so a replay is harmless.
+def hourly_ai_share(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
+    """Keep the AI share of each UTC hour current, correcting hours that get late events.
 
-    They pass through a table of their own, or the merge would run the stateful step once per read.
+    The totals are absolute, so a replay is harmless. They pass through a table of their own, or the merge
+    would run the stateful step once per read. A month's partition has at most 744 rows to rewrite.
     """
-    table = warehouse.table(spec)
-    changes = warehouse.table(
-        TableSpec(f"{spec.name}_changes", "What the last batch changed.", spec.schema, layout=Layout.AS_IS)
-    )
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        changes.replace_all(batch)
-        table.upsert(changes.read(), key)
-
-    return StreamJob(totals, apply_batch, table)
-
-
-def hourly_ai_share(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
-    """Keep the AI share of each UTC hour current, correcting hours that get late events."""
+    table, changes = warehouse.table(HOURLY_AI_SHARE), warehouse.table(HOURLY_CHANGES)
     events, ai_events = F.count("*"), F.count_if("is_ai_agent")
     hours = (
         staged.groupBy(F.window("created_at", "1 hour"))
@@ -95,12 +90,21 @@ def hourly_ai_share(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
         )
         .transform(_name_windows)
     )
-    return _upsert_job(warehouse, hours, HOURLY_AI_SHARE, ["window_start"])
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        changes.replace_all(batch)
+        table.upsert(changes.read(), ["window_start"])
+
+    return StreamJob(hours, apply_batch, table)
 
 
 def first_ai_touch(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
-    """Keep a register of when each agent first and last worked in each repository, by event time."""
+    """Keep a register of when each agent first and last worked in each repository, by event time.
+
+    A batch appends the entries that it changed, and they supersede the earlier ones.
+    """
     key = ["repo_name", "actor_type"]
+    register = BatchTable(warehouse, AI_TOUCH_REGISTER, partial(greatest_per_key, key=key, precedence=["events"]))
     earliest = F.min(F.struct("created_at", "actor_login"))
     entries = (
         ai_only(staged)
@@ -112,9 +116,8 @@ def first_ai_touch(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
             earliest.actor_login.alias("first_login"),
             F.count("*").alias("events"),
         )
-        .withColumn("bucket", F.pmod(F.xxhash64("repo_name"), REGISTER_BUCKETS).cast("int"))
     )
-    return _upsert_job(warehouse, entries, AI_TOUCH_REGISTER, key)
+    return StreamJob(entries, register.add, register)
 
 
 def trending_repos(warehouse: Warehouse, staged: DataFrame, k: int = 20) -> StreamJob:
@@ -147,18 +150,27 @@ def trending_repos(warehouse: Warehouse, staged: DataFrame, k: int = 20) -> Stre
     return StreamJob(counts, apply_batch, leaders)
 
 
+def _sum_per_agent(additions: DataFrame) -> DataFrame:
+    figures = [*marts.agent_measures(), *marts.AGENT_DISTINCTS]
+    return additions.groupBy("stats_date", "actor_type").agg(*[F.sum(name).alias(name) for name in figures])
+
+
 def agent_stats(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
     """Keep the AI agent mart current, with exact distinct counts across all batches.
 
-    Distinct counts cannot be added up. Each batch therefore stores its totals per account and
-    repository, and the mart rows of the dates it touched are recomputed from those.
+    The state store lets each account and repository through once per date and agent. Counting those
+    first sightings makes the distinct counts add up over the batches, like the other figures.
     """
-    activity, mart = warehouse.table(AGENT_ACTIVITY), warehouse.table(AGENT_STATS)
+    totals, mart = BatchTable(warehouse, AGENT_TOTALS, _sum_per_agent), warehouse.table(AGENT_STATS)
+    events, key = ai_only(staged).withColumnRenamed("event_date", "stats_date"), ["stats_date", "actor_type"]
+    measures = marts.agent_measures()
+    members = F.posexplode(F.array(*marts.AGENT_DISTINCTS.values())).alias("kind", "member")
+    ones = [(F.col("kind") == kind).cast("int").alias(name) for kind, name in enumerate(marts.AGENT_DISTINCTS)]
+    first_sightings = events.select(*key, members).dropDuplicates().select(*key, *ones)
+    additions = events.withColumns(measures).select(*key, *measures)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = marts.agent_activity(batch).withColumn("batch_id", F.lit(batch_id))
-        if dates := activity.replace_partitions(totals):
-            mart.replace_partitions(marts.summarize_agents(activity.read(dates)))
+        if dates := totals.add(_sum_per_agent(batch), batch_id):
+            mart.replace_partitions(marts.finish_agent_stats(totals.read(dates)))
 
-    used = ("event_date", "event_type", "event_hour", "actor_login", "actor_type", "repo_name")
-    return StreamJob(ai_only(staged).select(*used, "is_ai_agent"), apply_batch, mart)
+    return StreamJob(additions.unionByName(first_sightings, allowMissingColumns=True), apply_batch, mart)

@@ -8,18 +8,29 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators import dedupe, flatten
+from forgepulse.operators import flatten
+from forgepulse.operators.staging import identified
 from forgepulse.plans import tables
-from forgepulse.schemas import EVENT_KEY
+from forgepulse.plans.loading import INCOMPLETE, NO_FILES, LoadOptions, LoadRun
+from forgepulse.schemas import EVENT_KEY, EVENTS
 from forgepulse.session import cached, run_together
 from forgepulse.sources.archive import deal_lines
 from forgepulse.sources.warehouse import Warehouse
-from forgepulse.streaming.batches import per_batch
+from forgepulse.streaming.batches import BatchTable, per_batch
 from forgepulse.streaming.jobs import StreamJob
 
-STREAMED_EVENTS = per_batch(tables.EVENTS, "streamed_events", "The events of the hourly files landed so far.")
-STREAMED_QUARANTINE = per_batch(tables.QUARANTINE, "streamed_quarantine", "Landed lines that hold no event.")
-UNIQUE_EVENTS = per_batch(tables.EVENTS, "unique_events", "The first copy of each event by date and id.")
+STREAMED_EVENTS = per_batch(
+    tables.EVENTS,
+    name="streamed_events",
+    comment="The events of the hourly files landed so far, with the date of their file.",
+    schema=f"{EVENTS}, file_date date",
+)
+STREAMED_QUARANTINE = per_batch(
+    tables.QUARANTINE, name="streamed_quarantine", comment="Landed lines that hold no event."
+)
+UNIQUE_EVENTS = per_batch(
+    tables.EVENTS, name="unique_events", comment="The first copy of each event by date and id."
+)
 
 
 def ingest_archive(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
@@ -28,41 +39,44 @@ def ingest_archive(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     A stream never sees a whole date, so there is no bad-record limit and no off-date rejection.
     A batch may be a single gzip file, so its lines are shared out before they are parsed.
     """
-    events, quarantine = warehouse.table(STREAMED_EVENTS), warehouse.table(STREAMED_QUARANTINE)
+    events, quarantine = BatchTable(warehouse, STREAMED_EVENTS), BatchTable(warehouse, STREAMED_QUARANTINE)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("line_id", F.monotonically_increasing_id())
-        screened = flatten.screen_lines(deal_lines(numbered), datetime.now(timezone.utc))
-        with cached(screened.withColumn("batch_id", F.lit(batch_id))) as rows:
+        with cached(flatten.screen_lines(deal_lines(numbered), datetime.now(timezone.utc))) as screened:
             run_together(
                 warehouse.spark,
-                lambda: events.replace_partitions(rows.where(flatten.is_usable())),
-                lambda: quarantine.replace_partitions(rows.where(~flatten.is_usable())),
+                lambda: events.add(screened.where(flatten.is_usable()), batch_id),
+                lambda: quarantine.add(flatten.set_aside(screened, ~flatten.is_usable()), batch_id),
             )
 
     return StreamJob(lines, apply_batch, events)
 
 
-def publish_dates(warehouse: Warehouse, dates: Collection[date]) -> list[date]:
-    """Hand what :func:`ingest_archive` has stored for ``dates`` to the fact table, and so to the marts.
+def publish_dates(warehouse: Warehouse, dates: Collection[date], options: LoadOptions | None = None) -> DataFrame:
+    """Load what :func:`ingest_archive` has stored for ``dates``, and return the run's load log rows.
 
-    This also merges the batches' many small files. Returns the dates that had rows to replace.
+    The usual gates of a load apply, and two more. A date for which the stream has only stragglers from
+    other dates' files has ``no_files``. One for which it lacks a stored event is ``incomplete``.
     """
-    return warehouse.table(tables.EVENTS).replace_partitions(warehouse.table(STREAMED_EVENTS).read(dates))
+    run, fact_table = LoadRun(warehouse, "publish_streamed", options), warehouse.table(tables.EVENTS)
+    events, quarantine = BatchTable(warehouse, STREAMED_EVENTS), BatchTable(warehouse, STREAMED_QUARANTINE)
+    streamed = events.read(dates)
+    has_own_files = set(fact_table.partitions_of(streamed.where("file_date = event_date")))
+    stored_keys = identified(fact_table.read(has_own_files)).select(EVENT_KEY)
+    would_lose_events = set(fact_table.partitions_of(stored_keys.subtract(streamed.select(EVENT_KEY))))
+    run.refuse(set(dates) - has_own_files, NO_FILES)
+    run.refuse(would_lose_events, INCOMPLETE)
+    if ready := sorted(has_own_files - would_lose_events):
+        good = events.read(ready).withColumn("file_date", F.col("event_date"))
+        run.settle(good.unionByName(quarantine.read(ready), allowMissingColumns=True), ready)
+    return run.report()
 
 
 def dedupe_events(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Append the first copy of each event, however long after it the others arrive.
 
-    The output table is itself the memory of the keys seen, so there is no state that grows
-    without end, and dropping an expired date from it forgets that date's keys.
+    The state store remembers every key, so a batch looks up only its own and never reads the output.
     """
-    unique = warehouse.table(UNIQUE_EVENTS)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(dedupe.best_copy(batch, dedupe.COPY_PRECEDENCE)) as arrivals:
-            seen = unique.read(unique.partitions_of(arrivals)).where(F.col("batch_id") < batch_id)
-            new = arrivals.join(seen.select(EVENT_KEY), EVENT_KEY, "left_anti")
-            unique.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
-
-    return StreamJob(events, apply_batch, unique)
+    unique = BatchTable(warehouse, UNIQUE_EVENTS)
+    return StreamJob(identified(events).dropDuplicates(EVENT_KEY), unique.add, unique)

@@ -10,26 +10,25 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from forgepulse import schemas
 from forgepulse.sources.warehouse import Table
+from forgepulse.streaming.batches import BatchTable
+
+# A backlog is worked off in batches of this size. The files that do not fit wait for the next one.
+BATCH_BYTES_PER_CORE = 8 << 20
 
 # Set by Spark while it runs a batch. The id is made with the checkpoint and outlasts restarts.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
-
+    if files_per_batch is not None:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    budget = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", budget)
 
-def event_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, max_lateness: str | None = None
-) -> DataFrame:
-    """Fact rows from the Parquet files that appear in a folder.
 
-    With a ``max_lateness`` such as ``"90 days"``, jobs that count by time window forget older
-    windows and ignore events for them, which bounds their state.
-    """
-    events = _reader(spark, files_per_batch).schema(schemas.EVENTS).parquet(folder)
-    return events if max_lateness is None else events.withWatermark("created_at", max_lateness)
+def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Fact rows from the Parquet files that appear in a folder."""
+    return _reader(spark, files_per_batch).schema(schemas.EVENTS).parquet(folder)
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,8 +46,8 @@ class StreamJob:
     """
 
     stream: DataFrame
-    apply_batch: Callable[[DataFrame, int], None]
-    table: Table
+    apply_batch: Callable[[DataFrame, int], object]
+    table: Table | BatchTable
 
     def start(self, checkpoint: str, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new input at each interval."""
@@ -63,8 +62,9 @@ class StreamJob:
         return writer.option("checkpointLocation", checkpoint)
 
     def _apply_to_own_table(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.claim(self.table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)):
+        table = self.table.stored if isinstance(self.table, BatchTable) else self.table
+        if not table.claim(table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)):
             raise RuntimeError(
-                f"{self.table.name} was written under another checkpoint. Use that one, or a new database."
+                f"{table.name} was written under another checkpoint. Use that one, or a new database."
             )
         self.apply_batch(batch, batch_id)

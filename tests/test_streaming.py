@@ -10,17 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgepulse import schemas
-from forgepulse.operators.actors import RuleList
+from forgepulse.operators.actors import ActorRules
 from forgepulse.operators.staging import stage_events
+from forgepulse.plans import tables
 from forgepulse.queries import streams
 from forgepulse.session import scratch_folder
-from forgepulse.streaming import ai_activity, ingest, sessions
+from forgepulse.sources.warehouse import TableSpec
+from forgepulse.streaming import ai_activity, batches, ingest, sessions
 from forgepulse.streaming.jobs import event_stream, line_stream
-from tests.building import at, event, events_frame, line, tuples, write_files, write_parquet
+from tests.building import at, day, event, events_frame, line, tuples, write_files, write_parquet
 from tests.comparing import assert_same_rows, run_sql
 from tests.messy_snapshot import RULES as RULE_ROWS
 
-RULES = RuleList(RULE_ROWS)
+RULES = ActorRules(RULE_ROWS)
 
 
 def catch_up_with_a_replay(job, checkpoint):
@@ -91,13 +93,27 @@ def test_each_line_is_stored_or_quarantined_exactly_once(spark, warehouse, tmp_p
     write_files(landing, {"2024-01-06-09.json.gz": [line(1), "{cut"], "2024-01-06-10.json.gz": [line(1)]})
     job = ingest.ingest_archive(warehouse, line_stream(spark, str(landing), files_per_batch=1))
     job.catch_up(checkpoint)
-    write_files(landing, {"2024-01-09-01.json.gz": [line("late"), "{}"]})
+    write_files(landing, {"2024-01-09-01.json.gz": [line("late"), "{}", line(when="0000-01-01T00:00:00Z")]})
     catch_up_with_a_replay(job, checkpoint)
 
     assert tuples(job.table.read(), "event_id") == [("1",), ("1",), ("late",)]
     assert job.table.partitions() == ["2024-01-06"]
     quarantine = warehouse.table(ingest.STREAMED_QUARANTINE).read()
-    assert tuples(quarantine, "line_text", "reason") == [("{cut", "malformed"), ("{}", "bad_timestamp")]
+    assert tuples(quarantine, "line_id", "reason") == [(2, "bad_timestamp"), (2, "malformed"), (3, "bad_timestamp")]
+
+
+def test_publishing_never_costs_a_loaded_date_its_events(spark, warehouse, tmp_path):
+    def stream_and_publish(files):
+        landing = write_files(tmp_path / "landing", files)
+        ingest.ingest_archive(warehouse, line_stream(spark, landing)).catch_up(str(tmp_path / "progress"))
+        (outcome,) = tuples(ingest.publish_dates(warehouse, [day("2024-01-06")]), "status", "rows_after")
+        assert warehouse.table(tables.EVENTS).read().count() == outcome[1]
+        return outcome
+
+    warehouse.table(tables.EVENTS).append(events_frame(spark, [event(n, when="2024-01-06") for n in range(1_000)]))
+    assert stream_and_publish({"2024-01-09-01.json.gz": [line("late")]}) == ("no_files", 1_000)
+    assert stream_and_publish({"2024-01-06-01.json.gz": [line(0)]}) == ("incomplete", 1_000)
+    assert stream_and_publish({"2024-01-06-02.json.gz": map(line, range(1, 1_000))}) == ("loaded", 1_001)
 
 
 def test_a_new_checkpoint_cannot_overwrite_what_another_has_stored(spark, warehouse, tmp_path):
@@ -123,16 +139,8 @@ def test_a_batch_leaves_nothing_in_the_scratch_folder(spark, warehouse, tmp_path
     assert set(scratch.iterdir()) == before
 
 
-@pytest.mark.parametrize(
-    ("spec", "step"),
-    [
-        (sessions.SESSION_REPOS, "replace_partitions"),
-        (sessions.SESSION_REPOS, "add_leaves"),
-        (sessions.SESSIONS, "drop_partitions"),
-    ],
-    ids=["before the state", "within the state", "within the sessions"],
-)
-def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monkeypatch, spec, step):
+@pytest.mark.parametrize("spec", [sessions.VISITS, sessions.SESSIONS], ids=lambda spec: spec.name)
+def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monkeypatch, spec):
     def fail(*_, **__):
         raise OSError("made up for the test")
 
@@ -144,7 +152,7 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monke
     assert job.table.read().count() == 3
 
     with monkeypatch.context() as fault:
-        fault.setattr(warehouse.table(spec), step, fail)
+        fault.setattr(warehouse.table(spec), "replace_partitions", fail)
         with pytest.raises(OSError, match="made up"):
             job.apply_batch(bridge, 1)
     job.apply_batch(bridge, 1)
@@ -153,23 +161,66 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monke
         (at("2024-01-08T23:40"), at("2024-01-09T00:40"), 3, 2),
         (apart["created_at"], apart["created_at"], 1, 1),
     ]
-    assert job.table.partitions() == ["2024-01-09"]
+    assert job.table.read(["2024-01-08"]).isEmpty()
 
     job.apply_batch(events_frame(spark, [event(when="2024-01-08T23:10")]), 2)
     assert tuples(job.table.read(), "session_start", "events")[0] == (at("2024-01-08T23:10"), 4)
-    assert {batch for _, batch in warehouse.table(sessions.SESSION_REPOS).leaves()} == {"1", "2"}
 
 
-@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 2), ("7 days", 1)])
-def test_only_a_lateness_limit_closes_old_hours(spark, warehouse, tmp_path, max_lateness, counted):
+def test_no_hour_is_ever_closed_to_late_events(spark, warehouse, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
-    events = event_stream(spark, str(feed), max_lateness=max_lateness)
-    job = ai_activity.hourly_ai_share(warehouse, stage_events(events, RULES))
-    for number, times in enumerate([["2024-01-08T12:00", "2024-02-08T12:00"], ["2024-01-08T12:30"]]):
+    job = ai_activity.hourly_ai_share(warehouse, stage_events(event_stream(spark, str(feed)), RULES))
+    for number, times in enumerate([["2024-01-08T12:00", "2034-02-08T12:00"], ["2024-01-08T12:30"]]):
         write_parquet(feed / f"{number}.parquet", [event(when=when) for when in times], schemas.EVENTS)
         job.catch_up(str(tmp_path / "progress"))
-    assert tuples(job.table.read(), "window_start", "total_events")[0] == (at("2024-01-08T12:00"), counted)
+    assert tuples(job.table.read(), "window_start", "total_events")[0] == (at("2024-01-08T12:00"), 2)
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        ai_activity.first_ai_touch,
+        ai_activity.agent_stats,
+        ingest.dedupe_events,
+        lambda *inputs: sessions.actor_sessions(*inputs, RULES),
+    ],
+    ids=["first_ai_touch", "agent_stats", "dedupe_events", "actor_sessions"],
+)
+def test_a_small_batch_after_a_large_history_writes_only_what_it_changes(spark, warehouse, tmp_path, make_job):
+    def data_files():
+        return set(tmp_path.glob("warehouse/**/*.parquet"))
+
+    history = [event(n, login="Scribe" if n % 2 else f"user{n}", repo=f"org/r{n}") for n in range(2_000)]
+    write_parquet(tmp_path / "feed" / "history.parquet", history, schemas.EVENTS)
+    job = make_job(warehouse, stage_events(event_stream(spark, str(tmp_path / "feed")), RULES))
+    job.catch_up(str(tmp_path / "progress"))
+    before = {path: pq.read_metadata(path).num_rows for path in data_files()}
+
+    newcomer = event("new", login="Scribe", repo="org/new", when="2024-01-08T12:20")
+    write_parquet(tmp_path / "feed" / "small.parquet", [newcomer], schemas.EVENTS)
+    job.catch_up(str(tmp_path / "progress"))
+
+    assert sum(rows for path, rows in before.items() if not path.exists()) <= 1
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path in data_files() - set(before)) <= 2
+
+
+def test_partitions_stay_few_over_many_batches_and_replays(spark, warehouse):
+    spec = batches.per_batch(TableSpec("numbers", "One row a batch.", "id bigint, part int", ("part",)))
+    table = batches.BatchTable(warehouse, spec)
+    for batch_id in sorted([*range(50), 6, 36]):
+        table.add(spark.range(batch_id, batch_id + 1, 1, 1).selectExpr("id", "0 AS part"), batch_id)
+        assert len(table.stored.leaves()) < 2 * batches.MERGE_AFTER
+    assert tuples(table.read(), "id") == tuples(table.stored.read(), "id") == [(n,) for n in range(50)]
+
+
+def test_an_interrupted_merge_doubles_no_row(spark, warehouse, monkeypatch):
+    table = batches.BatchTable(warehouse, batches.per_batch(TableSpec("numbers", "One row a batch.", "id bigint")))
+    monkeypatch.setattr(batches, "MERGE_AFTER", 2)
+    monkeypatch.setattr(table.stored, "drop_leaves", lambda _: None)
+    for batch_id in range(5):
+        table.add(spark.range(batch_id, batch_id + 1), batch_id)
+    assert tuples(table.read()) == [(n,) for n in range(5)]
 
 
 def test_a_running_stream_lets_a_repository_overtake_the_leader(spark, warehouse, tmp_path):
