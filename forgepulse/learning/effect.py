@@ -1,10 +1,15 @@
 """What changes in a repository after AI agents arrive: a matched difference in differences.
 
-An adopter's change from the weeks before its first AI event to the weeks after is compared with
-the change, over the same calendar weeks, in repositories that were about as active beforehand and
-had no AI event by the end. Matching is by strata, so repositories are never paired up.
+An adopter's change from the weeks before its first AI event to the weeks after is compared with the
+change, over the same calendar weeks, in repositories that had not adopted by then (risk-set matching).
+Matching is by strata, so repositories are never paired up.
 
-This is an observational estimate. It assumes that both would have moved alike without the agents.
+An adopter is by definition active in the week it adopts, and so more likely than others to stay active.
+Its comparisons therefore have as much human activity in that week and before it, and an ordinary bot's
+event where it has an agent's. Nothing that happens later decides who they are. Some of them adopt later,
+so the estimate is that of adopting now instead of later or never.
+
+It is observational: it assumes that both groups would otherwise have moved alike.
 """
 
 from __future__ import annotations
@@ -17,27 +22,38 @@ from pyspark.sql import functions as F
 from forgepulse.functions.calendar import week_start
 from forgepulse.functions.names import repo_full_name
 from forgepulse.functions.numbers import total
+from forgepulse.operators import marts
 from forgepulse.operators.actors import HUMAN
+from forgepulse.session import cut_lineage
 
 # The two-sided 95% point of the normal distribution.
 Z_95 = 1.96
 
+_STRATUM = ["outcome", "cohort_week", "humans_before", "bots_before", "humans_that_week"]
+
+
+def weekly_panel(staged: DataFrame) -> DataFrame:
+    """Activity and health per repository and week, with the repository's ``first_ai_week``.
 
-def weekly_panel(staged: DataFrame, repo_health: DataFrame) -> DataFrame:
-    """Human activity and health per repository and week, with the repository's ``first_ai_week``."""
+    Health is scored without the agents' own events, which would raise it by their mere presence.
+    """
     key = ["repo_full_name", "snapshot_date"]
-    days = staged.groupBy(
-        repo_full_name(F.col("repo_name")).alias("repo_full_name"),
-        F.col("event_date").alias("snapshot_date"),
-    ).agg(
-        F.count_if(F.col("actor_type") == HUMAN).alias("human_events"),
-        F.max("is_ai_agent").alias("has_ai"),
+    health = marts.repo_health(staged.where("NOT is_ai_agent")).select(*key, "overall_health_score")
+    days = (
+        staged.where(F.col("repo_name").contains("/"))
+        .groupBy(repo_full_name(F.col("repo_name")).alias(key[0]), F.col("event_date").alias(key[1]))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(F.col("actor_type") == HUMAN).alias("human_events"),
+            F.max("is_ai_agent").alias("has_ai"),
+        )
     )
     first_ai_week = F.min(F.when(F.col("has_ai"), F.col("week"))).over(Window.partitionBy(key[0]))
     return (
-        days.join(repo_health.select(*key, "overall_health_score"), key)
+        days.join(health, key, "left")
         .groupBy("repo_full_name", week_start(F.col("snapshot_date")).alias("week"))
         .agg(
+            F.sum("events").alias("events"),
             F.sum("human_events").alias("human_events"),
             F.count_if(F.col("human_events") > 0).alias("human_days"),
             F.sum("overall_health_score").alias("summed_scores"),
@@ -48,83 +64,119 @@ def weekly_panel(staged: DataFrame, repo_health: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(in_period: Column, weeks: int) -> dict[str, Column]:
-    def summed(column: str) -> Column:
-        return total(F.when(in_period, F.col(column)))
+def _summed(column: str, in_period: Column) -> Column:
+    return total(F.when(in_period, F.col(column)))
+
 
+def _outcomes(in_period: Column, weeks: int) -> dict[str, Column]:
     return {
-        "human_events_per_week": summed("human_events") / weeks,
-        "human_active_days_per_week": summed("human_days") / weeks,
-        "health_score": F.try_divide(summed("summed_scores"), summed("scored_days")),
+        "human_events_per_week": _summed("human_events", in_period) / weeks,
+        "human_active_days_per_week": _summed("human_days", in_period) / weeks,
+        "health_score": F.try_divide(_summed("summed_scores", in_period), _summed("scored_days", in_period)),
     }
 
 
-def _observations(panel: DataFrame, first: date, last: date, weeks: int) -> DataFrame:
-    """Each outcome before and after a possible adoption week, for adopters and for the others."""
+def _band(count: Column) -> Column:
+    """Small counts stand alone, and larger ones share bands that each end 1.5 times higher."""
+    return F.floor(F.log(1.5, count + 1))
+
+
+def _observations(panel: DataFrame, cohorts: Column, weeks: int) -> DataFrame:
+    """Each outcome before and after each week in which a repository was active and could have adopted."""
     offset, cohort, first_ai = F.col("offset"), F.col("cohort_week"), F.col("first_ai_week")
-    fully_observed = cohort.between(
-        first + timedelta(weeks=weeks), last - timedelta(weeks=weeks, days=6)
-    )
-    adopts = first_ai.eqNullSafe(cohort)
-    stays_without = first_ai.isNull() | (first_ai > F.date_add(cohort, 7 * weeks))
     before, after = _outcomes(offset < 0, weeks), _outcomes(offset > 0, weeks)
     pairs = [
         F.struct(F.lit(name).alias("outcome"), before[name].alias("before"), after[name].alias("after"))
         for name in before
     ]
+    humans_before = _summed("human_events", offset < 0)
     return (
         panel.withColumn("offset", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
         .withColumn("cohort_week", F.date_sub("week", offset * 7))
-        .where(fully_observed & (adopts | stays_without))
-        .groupBy("repo_full_name", cohort, adopts.alias("adopts"))
+        .where(cohorts & (first_ai.isNull() | (first_ai >= cohort)))
+        .groupBy("repo_full_name", cohort, first_ai.eqNullSafe(cohort).alias("adopts"))
         .agg(
-            F.max(F.when(offset < 0, offset)).alias("last_active"),
-            F.floor(F.log2(before["human_events_per_week"] * weeks + 1)).alias("size_band"),
+            _band(humans_before).alias("humans_before"),
+            _band(_summed("events", offset < 0) - humans_before).alias("bots_before"),
+            _band(_summed("human_events", offset == 0)).alias("humans_that_week"),
+            F.max(F.when(offset == 0, F.col("events") > F.col("human_events"))).alias("has_automation"),
             F.array(*pairs).alias("outcomes"),
         )
-        .where(F.col("last_active").isNotNull())
-        .select("cohort_week", "size_band", "last_active", "adopts", F.inline("outcomes"))
+        .where("has_automation IS NOT NULL")
+        .select("*", F.inline("outcomes"))
+        .drop("outcomes")
+    )
+
+
+def _comparable(observations: DataFrame) -> DataFrame:
+    """Keep those with an automated event in the week, as every adopter has, if any other has one at all."""
+    weeks = observations.groupBy("cohort_week").agg(F.expr("max(has_automation AND NOT adopts) AS has_bots"))
+    return observations.join(weeks, "cohort_week").where("has_automation OR NOT has_bots")
+
+
+def _standard_errors(observations: DataFrame, matched: DataFrame) -> DataFrame:
+    """The ``spread`` of each outcome's summed effect, clustered, as a repository serves in many weeks."""
+    residual = F.expr(
+        """if(adopts, after - before - (adopters_after - adopters_before),
+              (comparison_after - comparison_before - (after - before)) * adopters / comparisons)"""
+    )
+    # A group's own mean absorbs part of each residual, and all of it where the group is a single row.
+    members = F.when(F.col("adopts"), F.col("adopters")).otherwise(F.col("comparisons"))
+    lone_adopter = F.when(F.col("adopts"), F.col("difference")).otherwise(0)
+    corrected = F.when(members > 1, residual * F.sqrt(members / (members - 1))).otherwise(lone_adopter)
+    return (
+        observations.where("after - before IS NOT NULL")
+        .join(matched, _STRATUM)
+        .groupBy("outcome", "repo_full_name")
+        .agg(F.sum(corrected).alias("influence"))
+        .groupBy("outcome")
+        .agg(F.sqrt(F.sum(F.col("influence") ** 2)).alias("spread"))
     )
 
 
-def ai_adoption_effect(panel: DataFrame, first: date, last: date, weeks: int = 3) -> DataFrame:
+def ai_adoption_effect(
+    panel: DataFrame, first: date, last: date, weeks: int = 3, cohorts: Column | None = None
+) -> DataFrame:
     """Per outcome: both groups' means before and after, and the ``effect`` with its uncertainty.
 
-    ``first`` and ``last`` bound the observed history. The adoption week itself is left out. The
-    comparison group is weighted to the adopters' mix of strata. The health score counts the agents'
-    own events, and the standard error ignores that a repository can serve in several comparisons.
+    ``first`` and ``last`` bound the observed history, and ``cohorts`` may narrow the ``cohort_week`` of
+    adoption, which itself is left out of the outcomes. ``unmatched_adopters`` are those too near either
+    end of the history, without a value before or after, or without a comparison.
     """
-    adopts, change = F.col("adopts"), F.col("after") - F.col("before")
+    cohorts = F.lit(True) if cohorts is None else cohorts
+    observations = _comparable(cut_lineage(_observations(panel, cohorts, weeks)))
+    span = first + timedelta(weeks=weeks), last - timedelta(weeks=weeks, days=6)
+    usable = F.col("cohort_week").between(*span) & F.expr("after - before IS NOT NULL")
+    groups = {"adopters": usable & F.col("adopts"), "comparison": usable & ~F.col("adopts")}
     means = {
         f"{group}_{period}": F.avg(F.when(member, F.col(period)))
-        for group, member in (("adopters", adopts), ("comparison", ~adopts))
+        for group, member in groups.items()
         for period in ("before", "after")
     }
-    strata = (
-        _observations(panel, first, last, weeks)
-        .where(change.isNotNull())
-        .groupBy("outcome", "cohort_week", "size_band", "last_active")
+    strata = cut_lineage(
+        observations.groupBy(_STRATUM)
         .agg(
-            F.count_if(adopts).alias("adopters"),
-            F.count_if(~adopts).alias("comparisons"),
-            F.var_samp(change).alias("variance"),
+            F.count_if("adopts").alias("all_adopters"),
+            F.count_if(groups["adopters"]).alias("adopters"),
+            F.count_if(groups["comparison"]).alias("comparisons"),
             *[mean.alias(name) for name, mean in means.items()],
         )
-        .where("adopters > 0 AND comparisons > 0")
+        .selectExpr("*", "adopters_after - adopters_before - (comparison_after - comparison_before) AS difference")
     )
-    n = F.col("adopters")
-    variance = F.sum(F.col("variance") * (n + n * n / F.col("comparisons")))
+    is_matched = F.isnotnull("difference")
+    weight = F.when(is_matched, F.col("adopters"))
     effect, margin = F.col("effect"), Z_95 * F.col("std_error")
     return (
         strata.groupBy("outcome")
         .agg(
-            F.sum(n).alias("matched_adopters"),
-            F.sum("comparisons").alias("comparisons"),
-            *[(F.sum(n * F.col(name)) / F.sum(n)).alias(name) for name in means],
-            (F.sqrt(variance) / F.sum(n)).alias("std_error"),
-        )
-        .withColumn(
-            "effect", F.expr("(adopters_after - adopters_before) - (comparison_after - comparison_before)")
+            total(weight).alias("matched_adopters"),
+            (F.sum("all_adopters") - total(weight)).alias("unmatched_adopters"),
+            total(F.when(is_matched, F.col("comparisons"))).alias("comparisons"),
+            *[(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in means],
+            (F.sum(weight * F.col("difference")) / F.sum(weight)).alias("effect"),
         )
+        .join(_standard_errors(observations, strata.where(is_matched)), "outcome", "left")
+        .withColumn("std_error", F.try_divide("spread", "matched_adopters"))
         .withColumns({"effect_low": effect - margin, "effect_high": effect + margin})
+        .drop("spread")
     )

@@ -45,4 +45,4 @@ def ai_adoption_effect(
 ) -> DataFrame:
     """How human activity and health change after agents arrive, against comparable repositories."""
     staged = Snapshot(spark, data_dir).staged()
-    return effect.ai_adoption_effect(effect.weekly_panel(staged, marts.repo_health(staged)), first, last)
+    return effect.ai_adoption_effect(effect.weekly_panel(staged), first, last)

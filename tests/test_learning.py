@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from forgepulse.learning import effect, forecast, predictions
 from forgepulse.learning.classifier import ranking_quality
 from forgepulse.learning.segments import PROFILE
-from forgepulse.operators import marts
-from forgepulse.operators.actors import Rule, RuleList, standard_rules
+from forgepulse.operators.actors import Rule, ActorRules, standard_rules
 from forgepulse.operators.staging import stage_events
 from forgepulse.queries import learning
-from forgepulse.queries.inputs import Snapshot
+from forgepulse.queries.inputs import AS_OF, HISTORY_START, Snapshot
 from forgepulse.queries.models import AI_RATIO_TIMELINE_SQL, STAGE_EVENTS_SQL
 from forgepulse.schemas import NAMED_EVENT_TYPES
 from forgepulse.session import small_frame
@@ -53,7 +52,7 @@ def test_labels_of_held_out_accounts_do_not_reach_the_model(spark, medium):
     scored = predictions.predict_automated_actors(snapshot.cleaned(), snapshot.rules())
     held_out = tuples(scored.where("is_test"), "actor_login")
     relabelled = [Rule(-1 - n, "exact", login, "Other Bot", False) for n, (login,) in enumerate(held_out)]
-    rules = RuleList([*relabelled, *snapshot.rules().rules])
+    rules = ActorRules([*relabelled, *snapshot.rules().rules])
     rescored = predictions.predict_automated_actors(snapshot.cleaned().repartition(5), rules)
     assert tuples(rescored, "actor_login", "score") == tuples(scored, "actor_login", "score")
 
@@ -90,7 +89,7 @@ def test_with_one_label_only_every_account_still_gets_a_score(spark):
         (learning.predict_automated_actors, "score BETWEEN 0 AND 1"),
         (learning.predict_ai_adoption, "score BETWEEN 0 AND 1"),
         (learning.segment_repos, "segment BETWEEN 0 AND 5"),
-        (learning.ai_adoption_effect, "matched_adopters > 0 AND effect IS NOT NULL"),
+        (learning.ai_adoption_effect, "if(effect IS NULL, unmatched_adopters, matched_adopters) > 0"),
     ],
 )
 def test_awkward_rows_or_none_do_not_break_a_model(spark, messy_snapshot, empty_snapshot, query, sound):
@@ -152,7 +151,7 @@ def test_a_planted_effect_is_told_apart_from_a_trend_and_from_size(spark):
         if adopts:
             events.append(event(login="Copilot", repo=repo, when=start + timedelta(weeks=3)))
     staged = stage_events(events_frame(spark, events), standard_rules())
-    panel = effect.weekly_panel(staged, marts.repo_health(staged))
+    panel = effect.weekly_panel(staged)
 
     rows = records(effect.ai_adoption_effect(panel, day("2024-01-07"), day("2024-02-24")))
 
@@ -160,3 +159,35 @@ def test_a_planted_effect_is_told_apart_from_a_trend_and_from_size(spark):
     assert by_outcome["human_events_per_week"]["effect"] == pytest.approx(2, abs=0.2)
     assert by_outcome["human_events_per_week"]["effect_low"] > 1
     assert by_outcome["human_active_days_per_week"]["effect"] == pytest.approx(0)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_calling_some_ordinary_bot_events_ai_shows_no_effect(spark, snapshots, seed):
+    staged = Snapshot(spark, str(snapshots / "sf0.1")).staged().where("NOT is_ai_agent")
+    drawn = F.expr(f"actor_type != 'Human' AND pmod(xxhash64(event_id, {seed}), 10) = 0")
+    panel = effect.weekly_panel(staged.withColumn("is_ai_agent", drawn))
+    for row in records(effect.ai_adoption_effect(panel, HISTORY_START, AS_OF)):
+        assert row["matched_adopters"] > 20
+        assert abs(row["effect"]) < 3 * row["std_error"], row
+
+
+def test_a_planted_effect_is_found_among_repositories_that_go_dormant(spark):
+    """Only living repositories adopt. Half of all die before the adoption week, and some later."""
+    rng, start, events = random.Random(12), at("2024-01-07T12:00"), []
+    for number in range(1_200):
+        repo, last_week = f"org/r{number}", rng.choice([2, 2, 2, 3, 6, 6])
+        adopts = last_week >= 3 and rng.random() < 0.4
+        for week in range(last_week + 1):
+            events += [event(repo=repo, when=start + timedelta(weeks=week))] * (
+                rng.randint(1, 6) + 3 * (adopts and week > 3)
+            )
+        events += [event(login="Copilot", repo=repo, when=start + timedelta(weeks=3))] * adopts
+    events.append(event(login="Copilot", repo="org/too-early", when=start))
+    panel = effect.weekly_panel(stage_events(events_frame(spark, events), standard_rules()))
+
+    rows = records(effect.ai_adoption_effect(panel, day("2024-01-07"), day("2024-02-24")))
+
+    (found,) = (row for row in rows if row["outcome"] == "human_events_per_week")
+    assert 1 < found["effect_low"] < 2 < found["effect_high"] < 3
+    adopters = sum(row["actor_login"] == "Copilot" for row in events)
+    assert found["unmatched_adopters"] == adopters - found["matched_adopters"] > 0
