@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a scheduler or an operator to call.
 
-The exit status is 1 if a date could not be loaded or a check failed.
+The exit status is 1 if a date could not be loaded, a check failed or a statement was refused.
 """
 
 from __future__ import annotations
@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators import actors, audits, controls, rule_reviews
 from forgepulse.operators.staging import clean_events, stage_events
-from forgepulse.plans import backfill, dashboards, ingest, maintenance, models, reports, snapshots, tables
+from forgepulse.plans import (
+    adhoc,
+    backfill,
+    compaction,
+    dashboards,
+    ingest,
+    maintenance,
+    models,
+    reports,
+    rule_changes,
+    snapshots,
+    tables,
+)
 from forgepulse.plans.loading import LOADED, LoadOptions
 from forgepulse.queries.listing import all_queries
 from forgepulse.session import build_session
@@ -28,7 +40,8 @@ from forgepulse.streaming import ai_activity, sessions
 from forgepulse.streaming import ingest as streaming_ingest
 from forgepulse.streaming.jobs import event_stream, line_stream
 
-SHOWN_ROWS = 400
+# The terminal gets a preview. A whole result is in the command's table, or goes to its --output.
+PREVIEW_ROWS = 400
 
 STAGED_STREAMS = {
     "hourly-ai-share": ai_activity.hourly_ai_share,
@@ -64,21 +77,29 @@ OPTIONS = {
     "event_type": {"help": "the event type to look for"},
     "statement": {"help": "for example 'SELECT * FROM ai_ratio_timeline'"},
     "job": {"choices": ["ingest", "dedupe", "sessions", *STAGED_STREAMS]},
-    "folder": {"help": "folder to watch: hourly files for ingest, else Parquet files of fact rows"},
+    "folder": {"help": "folder to watch: hourly files for ingest, else fact rows; or an export to restore"},
     "checkpoint": {"help": "shared folder for the stream's progress"},
     "files_per_batch": {"type": int, "help": "take at most so many new files at a time"},
-    "max_lateness": {"help": "let windowed counts forget what is older than this, e.g. '90 days'"},
+    "target_mb": {"type": int, "help": "the size of file to aim for, in MB"},
+    "deliver": {"nargs": "+", "metavar": "NAME", "help": "the standing reports to write"},
     "interval": {"help": "keep running and look for input this often, e.g. '5 minutes'"},
     "names": {"choices": list(reports.REPORTS), "nargs": "+", "metavar": "NAME", "help": "of: %(choices)s"},
     "draft_rules": {"help": "Parquet table of proposed actor rules"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data_dir": {"help": "snapshot folder"},
-    "output": {"help": "new folder to write the result to"},
+    "output": {"help": "folder to write the whole result to"},
 }
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    rows.show(PREVIEW_ROWS, truncate=False)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output is None:
+        _show(rows)
+    else:
+        rows.write.parquet(output)
 
 
 def _all_loaded(report: DataFrame) -> bool:
@@ -97,9 +118,7 @@ class Commands:
     def __init__(self, spark: SparkSession, settings: argparse.Namespace):
         self._spark, self._rules_path = spark, settings.rules
         self._warehouse = Warehouse(spark, settings.database, settings.location)
-        self._options = LoadOptions(
-            max_bad_records=settings.max_bad_records, max_records_per_file=settings.max_records_per_file
-        )
+        self._options = LoadOptions(max_bad_records=settings.max_bad_records)
 
     def _events(self) -> DataFrame:
         return self._warehouse.table(tables.EVENTS).read()
@@ -108,7 +127,9 @@ class Commands:
         return actors.load_rules(self._spark.read.parquet(path))
 
     def _rules(self) -> actors.ActorRules:
-        return self._read_rules(self._rules_path) if self._rules_path else actors.standard_rules()
+        if self._rules_path:
+            return self._read_rules(self._rules_path)
+        return models.rules_in_force(self._warehouse)
 
     def ingest(self, execution_date: date, source: str, raw: str) -> bool:
         """Land and load the day before the execution date."""
@@ -161,6 +182,10 @@ class Commands:
         """Keep one row per event in the fact table."""
         print("Rewritten dates:", *maintenance.dedupe_events(self._warehouse))
 
+    def compact(self, target_mb: int = compaction.TARGET_FILE_BYTES >> 20) -> None:
+        """Merge the small files of the fact table."""
+        print("Rewritten dates:", *compaction.compact_events(self._warehouse, target_mb << 20))
+
     def delete_dates(self, dates: Sequence[date]) -> None:
         """Drop dates from the fact table."""
         _show(maintenance.delete_dates(self._warehouse, dates).where("requested"))
@@ -174,16 +199,21 @@ class Commands:
 
     def build_models(self) -> bool:
         """Rebuild all marts and test them."""
-        return _all_passed(models.build_models(self._warehouse, self._events(), self._rules()))
+        return _all_passed(models.build_models(self._warehouse, self._rules()))
 
     def refresh_marts(self) -> None:
         """Rebuild the marts for the dates that changed."""
         print("Refreshed dates:", *models.refresh_marts(self._warehouse, self._events(), self._rules()))
 
     def check_models(self) -> bool:
-        """Run the data assertions on the stored models."""
-        stored = models.open_models(self._warehouse, self._events(), self._rules())
-        return _all_passed(models.check_models(self._warehouse, stored))
+        """Run the data assertions on the published models."""
+        return _all_passed(models.check_models(self._warehouse, models.open_models(self._warehouse)))
+
+    def apply_rules(self, draft_rules: str) -> bool:
+        """Put a rule list into force, rebuild what it changes, and test the models."""
+        report, checked = rule_changes.apply_rule_change(self._warehouse, self._read_rules(draft_rules))
+        _show(report.where("reclassified_events > 0").orderBy("event_date"))
+        return _all_passed(checked)
 
     def ai_dashboard(
         self,
@@ -213,10 +243,10 @@ class Commands:
         tiles = dashboards.refresh_activity_dashboard(self._warehouse, *inputs, first, last, **chosen)
         _show(dashboards.describe_tiles(tiles))
 
-    def count_events(self, first: date, last: date | None = None) -> None:
-        """Show each date's rows, distinct ids and surplus copies."""
+    def count_events(self, first: date, last: date | None = None, output: str | None = None) -> None:
+        """Count each date's rows, distinct ids and surplus copies."""
         events = controls.within_dates(self._events(), "event_date", first, last)
-        _show(audits.surplus_per_day(events).orderBy("event_date"))
+        _deliver(audits.surplus_per_day(events).orderBy("event_date"), output)
 
     def reconcile(self, raw: str, first: date, last: date) -> bool:
         """Check that the fact table holds the same events as the raw folder."""
@@ -224,15 +254,25 @@ class Commands:
         _show(compared.orderBy("event_date"))
         return compared.where("NOT in_sync").isEmpty()
 
-    def review_rules(self, draft_rules: str, first: date, last: date | None = None) -> None:
-        """Show what a proposed rule list would reclassify."""
+    def review_rules(
+        self, draft_rules: str, first: date, last: date | None = None, output: str | None = None
+    ) -> None:
+        """Find what a proposed rule list would reclassify."""
         events = controls.within_dates(self._events(), "event_date", first, last)
-        _show(rule_reviews.rule_change_impact(events, self._rules(), self._read_rules(draft_rules)))
+        _deliver(rule_reviews.rule_change_impact(events, self._rules(), self._read_rules(draft_rules)), output)
 
     def export(self, first: date, last: date, output: str) -> None:
         """Write the events of a date range as gzip JSON lines."""
         export_ndjson(controls.lookup_events(self._events(), first, last), output)
 
+    def restore(self, folder: str) -> bool:
+        """Load an export back into the fact table, replacing the dates that it holds."""
+        return _all_loaded(ingest.restore_from_export(self._warehouse, folder, self._options))
+
+    def export_reports(self, deliver: Sequence[str], as_of: date, output: str) -> None:
+        """Write standing reports in full as CSV, in place of their last editions."""
+        reports.export_reports(self._warehouse, deliver, as_of, output)
+
     def lookup(
         self,
         first: date,
@@ -240,16 +280,22 @@ class Commands:
         repo_name: str | None = None,
         actor_login: str | None = None,
         event_type: str | None = None,
+        output: str | None = None,
     ) -> None:
-        """Show the events of a date range, by repository, account or type."""
+        """Find the events of a date range, by repository, account or type."""
         keys = {"repo_name": repo_name, "actor_login": actor_login, "event_type": event_type}
-        _show(controls.lookup_events(self._events(), first, last, **keys).drop("payload"))
-
-    def sql(self, statement: str) -> None:
-        """Run Spark SQL on the fact table and the models, the two views included."""
-        for name, model in models.open_models(self._warehouse, self._events(), self._rules()).items():
-            model.createOrReplaceTempView(name)
-        _show(self._spark.sql(statement))
+        found = controls.lookup_events(self._events(), first, last, **keys)
+        _deliver(found if output else found.drop("payload"), output)
+
+    def sql(self, statement: str, output: str | None = None) -> bool:
+        """Query the tables and views. Every read of the fact table needs a bound on event_date."""
+        try:
+            rows = adhoc.guarded_query(self._warehouse, statement)
+        except adhoc.RefusedStatement as refusal:
+            print("Refused:", refusal)
+            return False
+        _deliver(rows, output)
+        return True
 
     def report(self, names: Sequence[str], first: date, last: date) -> None:
         """Store audits or analyses of a date range, each as a table of its name."""
@@ -263,11 +309,10 @@ class Commands:
         folder: str,
         checkpoint: str,
         files_per_batch: int | None = None,
-        max_lateness: str | None = None,
         interval: str | None = None,
     ) -> None:
         """Run a streaming job until it has caught up or, with an interval, until it is stopped."""
-        events = partial(event_stream, self._spark, folder, files_per_batch, max_lateness)
+        events = partial(event_stream, self._spark, folder, files_per_batch)
         match job:
             case "ingest":
                 lines = line_stream(self._spark, folder, files_per_batch)
@@ -285,9 +330,7 @@ class Commands:
 
     def publish_streamed(self, dates: Sequence[date]) -> bool:
         """Replace dates in the fact table with what the ingest stream has stored for them."""
-        published = streaming_ingest.publish_dates(self._warehouse, dates)
-        print("Published dates:", *published)
-        return set(published) == set(dates)
+        return _all_loaded(streaming_ingest.publish_dates(self._warehouse, dates, self._options))
 
     def snapshot(
         self, raw: str, first: date, last: date, data_dir: str, draft_rules: str | None = None
@@ -298,11 +341,7 @@ class Commands:
 
     def query(self, name: str, data_dir: str, output: str | None = None) -> None:
         """Run a ready-made query on a snapshot; show its result or write it as Parquet."""
-        result = all_queries()[name](self._spark, data_dir)
-        if output is None:
-            _show(result)
-        else:
-            result.write.parquet(output)
+        _deliver(all_queries()[name](self._spark, data_dir), output)
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:
@@ -315,9 +354,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
     parser.add_argument("--database", default="forgepulse", help="the warehouse's database")
     parser.add_argument("--location", help="where a new database keeps its tables")
-    parser.add_argument("--rules", help="Parquet table of actor rules, instead of the standard list")
+    parser.add_argument("--rules", help="Parquet table of actor rules, instead of those in force")
     parser.add_argument("--max-bad-records", type=int, default=LoadOptions.max_bad_records)
-    parser.add_argument("--max-records-per-file", type=int, help="cap each file, for a trial run")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():
         if name.startswith("_"):

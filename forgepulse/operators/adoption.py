@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,17 +48,20 @@ def period_adoption(staged: DataFrame) -> DataFrame:
     )
 
 
-def owner_adoption(staged: DataFrame) -> DataFrame:
-    """How far AI agents have spread through each owner's repositories, and since when."""
-    is_ai = F.col("is_ai_agent")
-    repos, ai_repos = F.count("*"), F.count("first_ai_date")
+def owner_adoption(staged: DataFrame, since: date | None = None) -> DataFrame:
+    """How far AI agents have spread through each owner's repositories, and since when.
+
+    Events before ``since`` are not counted, but they do decide ``first_ai_date``.
+    """
+    is_ai, counts = F.col("is_ai_agent"), F.lit(True) if since is None else F.col("event_date") >= since
+    repos, ai_repos = F.count_if(F.col("events") > 0), F.count_if(F.col("ai_events") > 0)
     events, ai_events = F.sum("events"), F.sum("ai_events")
     return (
-        staged.where(F.col("repo_name").contains("/"))
+        staged.where(F.col("repo_name").contains("/") & (counts | is_ai))
         .groupBy("repo_owner_parsed", "repo_name_parsed")
         .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_ai).alias("ai_events"),
+            F.count_if(counts).alias("events"),
+            F.count_if(counts & is_ai).alias("ai_events"),
             F.min(F.when(is_ai, F.col("event_date"))).alias("first_ai_date"),
         )
         .groupBy(F.col("repo_owner_parsed").alias("repo_owner"))
@@ -66,9 +71,10 @@ def owner_adoption(staged: DataFrame) -> DataFrame:
             events.alias("total_events"),
             ai_events.alias("ai_events"),
             F.min("first_ai_date").alias("first_ai_date"),
-            (ai_repos / repos).alias("ai_repo_share"),
-            (ai_events / events).alias("ai_event_share"),
+            F.try_divide(ai_repos, repos).alias("ai_repo_share"),
+            F.try_divide(ai_events, events).alias("ai_event_share"),
         )
+        .where("total_events > 0")
     )
 
 

@@ -10,7 +10,7 @@ from forgepulse.operators import graph, payloads
 from forgepulse.operators.actors import HUMAN
 from forgepulse.operators.staging import ai_only
 from forgepulse.schemas import PULL_REQUEST, PUSH
-from forgepulse.session import cut_lineage
+from forgepulse.session import cut_lineage, release
 
 
 def _named(staged: DataFrame) -> DataFrame:
@@ -43,6 +43,7 @@ def repo_communities(staged: DataFrame) -> DataFrame:
         .join(leaders, "repo_name", "left")
         .withColumn("leader", F.coalesce("leader", "repo_name"))
     )
+    release(ties, anchors)
     communities = cut_lineage(
         members.groupBy("leader").agg(
             F.min("repo_name").alias("community"),
@@ -67,12 +68,13 @@ def fork_lineage(events: DataFrame) -> DataFrame:
     return forks.join(named, "fork_name", "left")
 
 
-def fork_family_activity(staged: DataFrame) -> DataFrame:
+def fork_family_activity(staged: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """For each original repository that has forks: the work done in it and in all its forks.
 
-    Agents that contribute through forks never show in the original's own figures.
+    Agents that contribute through forks never show in the original's own figures. If ``staged`` is
+    only a period, pass the ``history`` up to its end, which holds the earlier forks.
     """
-    forks = fork_lineage(staged).where("root_name IS NOT NULL")
+    forks = fork_lineage(staged if history is None else history).where("root_name IS NOT NULL")
     members = forks.select("root_name", F.explode(F.array("root_name", "fork_name")).alias("repo_name"))
     activity = staged.groupBy("repo_name").agg(
         F.count("*").alias("events"), F.count_if("is_ai_agent").alias("ai_events")

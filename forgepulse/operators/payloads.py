@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.functions.documents import evaluated_once, json_type, parse_document, typed_at
-from forgepulse.operators.actors import ActorRules
+from forgepulse.operators.actors import HUMAN, ActorRules
 from forgepulse.operators.ordering import exact_median
 from forgepulse.operators.staging import identified
 from forgepulse.session import cut_lineage
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
+# Where the payload of each kind of review names its pull request.
+REVIEW_NUMBERS = {"PullRequestReviewEvent": "$.pull_request.number", schemas.COMMENT: "$.issue.number"}
+REVIEWERS = ("human", "ai", "bot")
 
-def with_document(events: DataFrame, event_type: str) -> DataFrame:
-    """The identified events of one type, with their payload parsed into ``document``."""
-    of_type = identified(events).where(F.col("event_type") == event_type)
+
+def with_document(events: DataFrame, *event_types: str) -> DataFrame:
+    """The identified events of some types, with their payload parsed into ``document``."""
+    of_type = identified(events).where(F.col("event_type").isin(*event_types))
     return of_type.withColumn("document", evaluated_once(parse_document(F.col("payload"))))
 
 
@@ -74,17 +78,18 @@ def pull_requests(events: DataFrame) -> DataFrame:
     return openings.join(closes, key, "left")
 
 
-def pull_request_outcomes(events: DataFrame, rules: ActorRules) -> DataFrame:
-    """How often and how fast pull requests are closed and merged, by the opener's actor type."""
-    requests = cut_lineage(
-        rules.classify(pull_requests(events)).select(
-            "actor_type",
-            "repo_name",
-            "number",
-            "merged",
-            (F.unix_micros("closed_at") - F.unix_micros("opened_at")).alias("time_to_close"),
-        )
-    )
+def _by_opener(events: DataFrame, rules: ActorRules, opened: Column | None) -> DataFrame:
+    requests = rules.classify(pull_requests(events))
+    return cut_lineage(requests if opened is None else requests.where(opened))
+
+
+def pull_request_outcomes(events: DataFrame, rules: ActorRules, opened: Column | None = None) -> DataFrame:
+    """How often and how fast pull requests are closed and merged, by the opener's actor type.
+
+    ``opened`` is a condition on ``opened_at`` that chooses the pull requests.
+    """
+    time_to_close = F.unix_micros("closed_at") - F.unix_micros("opened_at")
+    requests = _by_opener(events, rules, opened).withColumn("time_to_close", time_to_close)
     closed, merged = F.count("time_to_close"), F.count_if("merged")
     counts = requests.groupBy("actor_type").agg(
         F.count("*").alias("opened_prs"),
@@ -98,6 +103,60 @@ def pull_request_outcomes(events: DataFrame, rules: ActorRules) -> DataFrame:
     return counts.join(medians, "actor_type", "left")
 
 
+def _reviews(events: DataFrame, rules: ActorRules) -> DataFrame:
+    """The distinct reviews of and comments on each numbered item, with the kind of their ``reviewer``."""
+    numbers = [
+        F.when(F.col("event_type") == event_type, typed_at(F.col("document"), path, "bigint"))
+        for event_type, path in REVIEW_NUMBERS.items()
+    ]
+    reviewer = F.when(F.col("is_ai_agent"), "ai").when(F.col("actor_type") == HUMAN, "human").otherwise("bot")
+    return (
+        rules.classify(with_document(events.where("actor_login != ''"), *REVIEW_NUMBERS))
+        .withColumns({"number": F.coalesce(*numbers), "reviewer": reviewer})
+        .where("number IS NOT NULL")
+        .selectExpr("repo_name", "number", "reviewer", "actor_login AS reviewer_login", "created_at")
+        .distinct()
+    )
+
+
+def pull_request_reviews(events: DataFrame, rules: ActorRules, opened: Column | None = None) -> DataFrame:
+    """Who reviews each actor type's pull requests, how soon, and how many are merged without them.
+
+    A review counts if somebody other than the opener wrote it while the pull request was open.
+    ``opened`` is as in :func:`pull_request_outcomes`.
+    """
+    key, pairing = ["repo_name", "number"], F.struct("actor_type", "reviewer").alias("pairing")
+    requests = _by_opener(events, rules, opened)
+    first_reviews = cut_lineage(
+        cut_lineage(_reviews(events, rules))
+        .join(requests, key)
+        .where("reviewer_login != actor_login AND created_at BETWEEN opened_at AND nvl(closed_at, created_at)")
+        .groupBy(*key, pairing, "merged")
+        .agg(F.min(F.unix_micros("created_at") - F.unix_micros("opened_at")).alias("wait"))
+    )
+    reviewed = (
+        first_reviews.groupBy("pairing")
+        .agg(F.count("*").alias("reviewed_prs"), F.count_if("merged").alias("merged_reviewed"))
+        .join(exact_median(first_reviews, "pairing", "wait", key), "pairing")
+    )
+    return (
+        requests.groupBy("actor_type")
+        .agg(F.count("*").alias("opened_prs"), F.count_if("merged").alias("merged_prs"))
+        .withColumn("reviewer", F.explode(F.lit(list(REVIEWERS))))
+        .select("*", pairing)
+        .join(reviewed, "pairing", "left")
+        .selectExpr(
+            "actor_type",
+            "reviewer",
+            "opened_prs",
+            "merged_prs",
+            "nvl(reviewed_prs, 0) AS reviewed_prs",
+            "merged_prs - nvl(merged_reviewed, 0) AS merged_unreviewed_prs",
+            f"median / {MICROSECONDS_PER_HOUR} AS median_hours_to_review",
+        )
+    )
+
+
 def commit_mentions(events: DataFrame) -> DataFrame:
     """One row per commit listed in a push, with its ``sha`` and ``author`` and who pushed it."""
     commit = F.col("commit")

@@ -1,16 +1,24 @@
-"""Audits and analyses of the warehouse over a date range, each stored as a table of its name."""
+"""Audits and analyses of the warehouse over a date range, each stored as a table of its name.
+
+The dates choose what a report shows. What it derives from other dates, such as first AI events, the
+origins of forks, the closes of pull requests and the labels of a prediction, comes from the whole history.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from forgepulse.functions.calendar import utc_date, week_start
 from forgepulse.learning import effect, forecast
 from forgepulse.operators import (
     adoption,
+    ai_reports,
     audits,
     marts,
     monitoring,
@@ -20,9 +28,11 @@ from forgepulse.operators import (
     sketches,
 )
 from forgepulse.operators.actors import ActorRules
-from forgepulse.operators.controls import within_dates
+from forgepulse.operators.controls import filter_values, last_n_days, within_dates
 from forgepulse.operators.staging import stage_events
-from forgepulse.plans import estimates, scoring, tables
+from forgepulse.plans import estimates, models, scoring, tables
+from forgepulse.session import run_together
+from forgepulse.sources.csv_reports import CsvFolder
 from forgepulse.sources.warehouse import Warehouse
 
 
@@ -50,11 +60,32 @@ class Period:
         """The period's staged events."""
         return stage_events(self.events, self.rules)
 
+    @property
+    def staged_history(self) -> DataFrame:
+        """The staged events of all dates."""
+        return stage_events(self.history, self.rules)
+
     @property
     def repo_health(self) -> DataFrame:
         """The period's rows of the health mart, as it was last built."""
-        mart = self.warehouse.table(tables.REPO_HEALTH).read()
-        return within_dates(mart, "snapshot_date", self.first, self.last)
+        return self.warehouse.table(tables.REPO_HEALTH).read().where(self.covers(F.col("snapshot_date")))
+
+    @property
+    def agent_stats(self) -> DataFrame:
+        """The period's rows of the AI agent mart, as it was last built."""
+        return self.warehouse.table(tables.AI_AGENT_STATS).read().where(self.covers(F.col("stats_date")))
+
+    def covers(self, day: Column) -> Column:
+        """Whether a date lies in the period."""
+        return day.between(self.first, self.last)
+
+    def happened(self, instant: str) -> Column:
+        """Whether an instant's UTC date lies in the period."""
+        return self.covers(utc_date(F.col(instant)))
+
+    def overlaps(self, week: str) -> Column:
+        """Whether any day of a week lies in the period."""
+        return F.col(week).between(week_start(F.lit(self.first)), self.last)
 
 
 def _hourly_load_audit(period: Period) -> DataFrame:
@@ -69,16 +100,41 @@ def _forecast_ai_share(period: Period) -> DataFrame:
 
 
 def _predict_ai_adoption(period: Period) -> DataFrame:
-    return scoring.score_adoption(period.warehouse, period.staged, cutoff=period.last + timedelta(days=1))
+    return scoring.score_adoption(period.warehouse, period.staged_history, period.last + timedelta(days=1))
 
 
 def _ai_adoption_effect(period: Period) -> DataFrame:
-    panel = effect.weekly_panel(period.staged, period.repo_health)
-    return effect.ai_adoption_effect(panel, period.first, period.last)
+    stored = [*map(date.fromisoformat, period.warehouse.table(tables.EVENTS).partitions())] or [period.first]
+    panel = effect.weekly_panel(period.staged_history)
+    return effect.ai_adoption_effect(panel, min(stored), max(stored), cohorts=period.overlaps("cohort_week"))
+
+
+def _ai_adoption_cohorts(period: Period) -> DataFrame:
+    return adoption.ai_adoption_cohorts(period.staged_history).where(period.overlaps("cohort_week"))
+
+
+def _owner_adoption(period: Period) -> DataFrame:
+    so_far = within_dates(period.staged_history, "event_date", None, period.last)
+    return adoption.owner_adoption(so_far, since=period.first)
+
+
+def _fork_family_activity(period: Period) -> DataFrame:
+    so_far = within_dates(period.history, "event_date", None, period.last)
+    return network.fork_family_activity(period.staged, so_far)
+
+
+def _of_pull_requests(report: Callable[..., DataFrame], period: Period) -> DataFrame:
+    return report(period.history, period.rules, opened=period.happened("opened_at"))
 
 
 REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "duplicate_events": lambda p: audits.duplicate_events(p.events),
+    "duplicate_preview": lambda p: audits.preview_duplicates(p.history, p.last),
+    "agent_summary": lambda p: ai_reports.agent_summary(p.agent_stats),
+    "adoption_detail": lambda p: ai_reports.adoption_detail(marts.ai_ratio_timeline(p.staged)),
+    "actor_type_share": lambda p: ai_reports.actor_type_share(p.staged),
+    "top_ai_repos": lambda p: ai_reports.top_ai_repos(p.staged),
+    "filter_values": lambda p: filter_values(p.staged),
     "hourly_load_audit": _hourly_load_audit,
     "volume_anomalies": lambda p: monitoring.volume_anomalies(p.history, p.first, p.last),
     "load_delays": lambda p: monitoring.load_delays(p.events),
@@ -87,17 +143,18 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "classify_actors": lambda p: rule_reviews.classify_actors(p.events, p.rules),
     "lookalike_logins": lambda p: rule_reviews.lookalike_logins(p.events, p.rules),
     "period_adoption": lambda p: adoption.period_adoption(p.staged),
-    "owner_adoption": lambda p: adoption.owner_adoption(p.staged),
-    "ai_adoption_cohorts": lambda p: adoption.ai_adoption_cohorts(p.staged),
+    "owner_adoption": _owner_adoption,
+    "ai_adoption_cohorts": _ai_adoption_cohorts,
     "agent_overlap": lambda p: adoption.agent_overlap(p.staged),
     "health_by_ai_use": lambda p: adoption.health_by_ai_use(p.repo_health, p.staged),
     "health_status_transitions": lambda p: adoption.health_status_transitions(p.repo_health),
-    "pull_request_outcomes": lambda p: payloads.pull_request_outcomes(p.events, p.rules),
+    "pull_request_outcomes": partial(_of_pull_requests, payloads.pull_request_outcomes),
+    "pull_request_reviews": partial(_of_pull_requests, payloads.pull_request_reviews),
     "ai_authored_commits": lambda p: payloads.ai_authored_commits(p.events, p.rules),
     "repo_communities": lambda p: network.repo_communities(p.staged),
     "repo_influence_rank": lambda p: network.repo_influence_rank(p.staged),
-    "fork_lineage": lambda p: network.fork_lineage(p.events),
-    "fork_family_activity": lambda p: network.fork_family_activity(p.staged),
+    "fork_lineage": lambda p: network.fork_lineage(p.history).where(p.happened("forked_at")),
+    "fork_family_activity": _fork_family_activity,
     "approx_daily_uniques": lambda p: sketches.approx_daily_uniques(p.staged),
     "approx_rolling_reach": lambda p: estimates.update_rolling_reach(p.warehouse, p.staged),
     "approx_repo_activity_quantiles": lambda p: sketches.repo_activity_quantiles(p.staged),
@@ -114,3 +171,31 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
 def publish_report(period: Period, name: str) -> DataFrame:
     """Compute one of :data:`REPORTS`, store it in place of its last edition, and read it."""
     return period.warehouse.publish_report(name, REPORTS[name](period))
+
+
+def standing_reports(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
+    """The reports that are delivered regularly, each over its usual window, from the published models.
+
+    ``duplicate_events`` covers all dates, and ``duplicates_of_date`` only ``as_of``.
+    """
+    published = models.open_models(warehouse)
+    events, staged = published["fact_events"], published["stage_events"]
+    agent_stats = last_n_days(published["ai_agent_stats"], "stats_date", as_of, 30)
+    return {
+        "agent_summary": ai_reports.agent_summary(agent_stats),
+        "adoption_detail": ai_reports.adoption_detail(published["ai_ratio_timeline"]),
+        "actor_type_share": ai_reports.actor_type_share(last_n_days(staged, "event_date", as_of, 7)),
+        "top_ai_repos": ai_reports.top_ai_repos(last_n_days(staged, "event_date", as_of, 30)),
+        "filter_values": filter_values(staged),
+        "duplicate_events": audits.duplicate_events(events),
+        "duplicates_of_date": audits.duplicate_events(within_dates(events, "event_date", as_of, as_of)),
+    }
+
+
+def export_reports(warehouse: Warehouse, names: Iterable[str], as_of: date, output: str) -> dict[str, DataFrame]:
+    """Write some of the :func:`standing_reports` in full as CSV, and return them as read from the files."""
+    reports, folder, names = standing_reports(warehouse, as_of), CsvFolder(warehouse, output), sorted(set(names))
+    if unknown := set(names) - set(reports):
+        raise ValueError(f"{sorted(unknown)} are not among the reports {list(reports)}.")
+    writes = [partial(folder.deliver, name, reports[name]) for name in names]
+    return dict(zip(names, run_together(warehouse.spark, *writes), strict=True))

@@ -138,7 +138,7 @@ def pull_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.pull_request_outcomes(snapshot.events(), snapshot.rules())
 
 
-PULL_REQUEST_OUTCOMES_SQL = f"""
+PULL_REQUESTS_SQL = f"""
 WITH actions AS (
     SELECT repo_name, doc ->> '$.number' AS number, doc ->> '$.action' AS action, created_at,
            actor_login, actor_type,
@@ -152,12 +152,40 @@ openings AS (
 closes AS (
     SELECT repo_name, number, created_at AS closed_at, bool_or(merged) AS was_merged
     FROM actions WHERE action = 'closed' GROUP BY ALL)
+SELECT o.*, closed_at, was_merged FROM openings o ASOF LEFT JOIN closes c
+    ON o.repo_name = c.repo_name AND o.number = c.number AND created_at <= closed_at"""
+
+PULL_REQUEST_OUTCOMES_SQL = f"""
 SELECT actor_type, count(*) AS opened_prs, count(closed_at) AS closed_prs,
        count(*) FILTER (was_merged) AS merged_prs, merged_prs / nullif(closed_prs, 0) AS merge_rate,
        median((epoch_us(closed_at) - epoch_us(created_at)) / 3.6e9) AS median_hours_to_close
-FROM openings o ASOF LEFT JOIN closes c
-    ON o.repo_name = c.repo_name AND o.number = c.number AND created_at <= closed_at
-GROUP BY 1"""
+FROM ({PULL_REQUESTS_SQL}) GROUP BY 1"""
+
+
+def pull_request_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether humans, AI agents or other bots review each actor type's pull requests, and how soon."""
+    snapshot = Snapshot(spark, data_dir)
+    return payloads.pull_request_reviews(snapshot.events(), snapshot.rules())
+
+
+PULL_REQUEST_REVIEWS_SQL = f"""
+WITH reviews AS (
+    SELECT *, CASE WHEN is_ai_agent THEN 'ai' WHEN actor_type = 'Human' THEN 'human' ELSE 'bot' END AS kind,
+           CASE event_type WHEN 'PullRequestReviewEvent' THEN json_extract(doc, '$.pull_request.number')
+                           WHEN 'IssueCommentEvent' THEN json_extract(doc, '$.issue.number') END AS item
+    FROM (SELECT *, {PAYLOAD_JSON_SQL} AS doc FROM ({STAGE_EVENTS_SQL})) WHERE actor_login <> ''),
+waits AS (
+    SELECT p.actor_type, reviewer, was_merged, min(epoch_us(r.created_at) - epoch_us(p.created_at)) AS wait
+    FROM (SELECT *, unnest(['human', 'ai', 'bot']) AS reviewer FROM ({PULL_REQUESTS_SQL})) p
+    LEFT JOIN reviews r
+        ON r.repo_name = p.repo_name AND item::VARCHAR = p.number AND kind = reviewer
+        AND r.actor_login <> p.actor_login
+        AND r.created_at >= p.created_at AND r.created_at <= coalesce(closed_at, 'infinity')
+    GROUP BY p.repo_name, p.number, p.actor_type, reviewer, was_merged)
+SELECT actor_type, reviewer, count(*) AS opened_prs, count(*) FILTER (was_merged) AS merged_prs,
+       count(wait) AS reviewed_prs, count(*) FILTER (was_merged AND wait IS NULL) AS merged_unreviewed_prs,
+       median(wait / 3.6e9) AS median_hours_to_review
+FROM waits GROUP BY 1, 2"""
 
 
 def ai_authored_commits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from forgepulse.plans import tables
 from forgepulse.queries import quality
 from forgepulse.sources.ndjson import read_ndjson
 from forgepulse.sources.snapshot import read_dataset
-from tests.building import line, tuples, write_files
+from tests.building import event, events_frame, line, tuples, write_files
 
 
 @pytest.fixture
@@ -29,7 +29,9 @@ def test_a_day_goes_from_the_source_to_the_dashboards(spark, warehouse, run, tmp
         assert run(command) == 0
     assert tuples(spark.table(f"{warehouse.database}.tile_ai_ratio_gauge")) == [(1, 1, 50.0)]
     assert tuples(spark.table(f"{warehouse.database}.owner_adoption"), "ai_event_share") == [(0.5,)]
-    assert run("sql --statement 'SELECT upper(actor_type) FROM stage_events WHERE is_ai_agent'") == 0
+    agents = "SELECT upper(actor_type) FROM stage_events WHERE is_ai_agent"
+    assert run(f'sql --statement "{agents}"') == 1
+    assert run(f"sql --statement \"{agents} AND event_date > '2024-01-01'\"") == 0
     assert "COPILOT" in capsys.readouterr().out
     assert run("expire --as-of 2024-06-01") == 0
     assert warehouse.table(tables.EVENTS).read().isEmpty()
@@ -82,6 +84,14 @@ def test_a_snapshot_of_the_warehouse_serves_the_queries(spark, run, tmp_path):
     assert read_dataset(spark, snapshot, "transformed_events").count() == 2
 
 
+def test_a_lookup_and_a_statement_can_write_all_their_rows(spark, warehouse, run, tmp_path):
+    warehouse.table(tables.EVENTS).append(events_frame(spark, [event(n) for n in range(1_000)]))
+    assert run(f"lookup --first 2024-01-08 --last 2024-01-08 --output {tmp_path}/lookup") == 0
+    statement = "SELECT * FROM fact_events WHERE event_date = '2024-01-08'"
+    assert run(f'sql --statement "{statement}" --output {tmp_path}/sql') == 0
+    assert spark.read.parquet(f"{tmp_path}/lookup", f"{tmp_path}/sql").count() == 2_000
+
+
 def test_a_query_result_can_be_saved(spark, run, messy_snapshot, tmp_path):
     assert run(f"query --name top_repos --data-dir {messy_snapshot} --output {tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10

@@ -1,16 +1,17 @@
 """The reports on the stored warehouse, and the monitors on cases worked out by hand."""
 
 import uuid
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
-from forgepulse.operators import monitoring
+from forgepulse.operators import audits, monitoring
 from forgepulse.operators.actors import standard_rules
 from forgepulse.operators.rule_reviews import lookalike_logins
 from forgepulse.plans import models, reports, tables
 from forgepulse.queries.inputs import AS_OF, HISTORY_START, Snapshot
-from forgepulse.queries.quality import HOURLY_LOAD_AUDIT_SQL, VOLUME_ANOMALIES_SQL
+from forgepulse.queries.listing import all_queries, equivalent_sql
 from forgepulse.sources.warehouse import Warehouse
 from tests.building import at, day, event, events_frame, tuples
 from tests.comparing import assert_same_rows, run_sql
@@ -26,19 +27,44 @@ def period(spark, snapshots, tmp_path_factory):
     return reports.Period(warehouse, snapshot.rules(), HISTORY_START, AS_OF)
 
 
+# The ready-made queries of these names look only at the last days.
+WINDOWS = {"agent_summary": 30, "top_ai_repos": 30, "actor_type_share": 7}
+
+
 @pytest.mark.parametrize("name", reports.REPORTS)
-def test_each_report_is_stored_under_its_name(spark, period, name):
+def test_each_report_is_stored_under_its_name_with_the_values_of_its_sql(period, snapshots, name):
+    if name in WINDOWS:
+        period = replace(period, first=AS_OF - timedelta(WINDOWS[name]))
+    if name == "duplicate_preview":
+        period = replace(period, last=tuples(audits.duplicate_events(period.history))[0][0])
     reports.publish_report(period, name)
-    assert not spark.table(f"{period.warehouse.database}.{name}").isEmpty()
+    stored = period.warehouse.read(name).toArrow()
+    assert stored.num_rows
+    if name in all_queries() and (sql := equivalent_sql(all_queries()[name])):
+        assert_same_rows(stored, run_sql(sql, snapshots / "sf0.01"))
 
 
 @pytest.mark.parametrize(
-    ("name", "sql"),
-    [("hourly_load_audit", HOURLY_LOAD_AUDIT_SQL), ("volume_anomalies", VOLUME_ANOMALIES_SQL)],
-    ids=["hourly_load_audit", "volume_anomalies"],
+    ("name", "columns"),
+    [
+        ("ai_adoption_cohorts", "*"),
+        ("fork_lineage", "*"),
+        ("owner_adoption", "repo_owner first_ai_date"),
+        ("fork_family_activity", "root_name forks"),
+    ],
 )
-def test_audits_see_the_dates_around_their_period(period, snapshots, name, sql):
-    assert_same_rows(reports.publish_report(period, name).toArrow(), run_sql(sql, snapshots / "sf0.01"))
+def test_a_later_period_does_not_rewrite_history(period, name, columns):
+    whole, late = (
+        set(tuples(reports.REPORTS[name](replace(period, first=first)), *columns.split()))
+        for first in (HISTORY_START, day("2024-03-11"))
+    )
+    assert late and late <= whole
+
+
+def test_a_prediction_for_a_past_period_is_judged_by_what_followed(period):
+    scores = reports.publish_report(replace(period, last=day("2024-03-10")), "predict_ai_adoption")
+    assert not scores.where("adopted").isEmpty()
+    assert None not in period.warehouse.read("adoption_quality").first()
 
 
 def test_a_date_is_judged_by_the_same_weekday_of_earlier_weeks(spark):
@@ -64,9 +90,12 @@ def test_a_load_at_the_deadline_is_not_late(spark):
 
 def test_only_misspellings_that_change_the_class_are_lookalikes(spark):
     logins = ["copilot", "Cursor[bot]", "lovable-dev-bot", "Copilot", "copilot-fan", "cursorbot", "ada", ""]
+    logins += ["Dependabot[bot]", "Dependabot", "dependabot[bot]"]
     found = lookalike_logins(events_frame(spark, [event(login=login) for login in logins]), standard_rules())
     assert tuples(found, "actor_login", "actor_type", "resembles") == [
         ("Cursor[bot]", "Other Bot", "cursor[bot]"),
+        ("Dependabot", "Human", "dependabot"),
+        ("Dependabot[bot]", "Other Bot", "dependabot"),
         ("copilot", "Human", "Copilot"),
         ("lovable-dev-bot", "Human", "lovable-dev[bot]"),
     ]
