@@ -60,7 +60,8 @@ FORMATS = {
 HARMLESS = (
     *FORMATS["card"],
     *("{number}", "{number} {number}", "{number}, {number}", "{number}%", "${number}.##", "#,###,###"),
-    *("19##", "20##-0#-1#", "1#/0#/20##", "2#.0#.20##", "19##-0#-1#", "1#:##", "1#:##:##", "19##-20##"),
+    *("19##", "20##-0#-1#", "1#/0#/20##", "2#.0#.20##", "1#:##", "1#:##:##", "19##-20##"),
+    *("{dated} 20##-0#-1#", "{dated} 1#/0#/20##", "{dated} 2#.0#.20##"),
     *("Version #.#", "version #", "v#.#.##", "#.##.#", "{capitals} {capitals}-{capitals} #.#", "({number})"),
     *("order ##########", "#########", "ISBN ###-#-###-#####-#", "pages ###-###", "#############"),
     *("9##.{byte}.7##.{byte}.#", "{number} {Word}", "{number} {Word} {Word}", "{Word} {Word}", "{word}#"),
@@ -75,6 +76,7 @@ CHOICES = {
     "key": ("token", "secret", "password", "api_key", "apikey", "key"),
     "street": ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard"),
     "title": ("Mr", "Mrs", "Ms", "Dr", "Prof"),
+    "dated": ("on", "out on", "due on", "since", "Date:"),
     "born": ("born", "born on", "DOB", "DOB:", "date of birth:"),
 }
 COMMON_WORDS = "the of and to in is at on for with a or der die und la le de el que".split()

@@ -144,6 +144,7 @@ class Lattice:
             [attached_after, nearby(touching, stop + 1) * (attached_after != 0)],
             [shape[last], nearby(shape, stop)],
             *([nearby(words, first - distance)] for distance in (1, 2, 3)),
+            [nearby(words, first - 1), nearby(words, first - 2)],
             [np.zeros_like(first)],
         )
         return np.stack([combine(*parts, seed=number) for number, parts in enumerate(features)])
