@@ -186,7 +186,10 @@ def fold(node: Node) -> Node:
     """Compute what does not depend on a message, drop dead branches, and join neighbouring texts."""
     children = tuple(map(fold, node.children))
     if node.kind == "apply" and all(child.kind == "constant" for child in children):
-        return _constant(node.value(*(child.value for child in children)))
+        try:
+            return _constant(node.value(*(child.value for child in children)))
+        except (TypeError, ArithmeticError) as error:
+            raise TemplateError(f"A constant expression fails: {error}.") from error
     if node.kind == "choose" and children[0].kind == "constant":
         return children[1] if children[0].value else children[2]
     if node.kind != "sequence":
