@@ -44,7 +44,7 @@ class JoinSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
+    recall: float = 0.999999
     leaf_sets: int = 250
     max_depth: int = 5
 
