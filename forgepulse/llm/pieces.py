@@ -13,7 +13,7 @@ other, and the one finite path is the exact encoding.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ UNKNOWN_PENALTY = 10.0
 
 PAIR_CACHE_BITS = 20
 WORDS_PER_SEARCH = 4_096
+REMEMBERED_STEPS = 256
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -139,29 +140,50 @@ class PieceModel:
     def _best_transitions(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """For each word, the row of the one piece that BPE can put after the last piece ``before`` it.
 
-        Transitions are scored lazily, longest piece first. If all others fail, it is the single character.
+        It is usually the longest, so the other transitions are scored only where that one fails. If they
+        all fail too, it is the single character.
         """
         is_open = pieces != NO_PIECE
         is_open[-1] = True
         choice = is_open.argmax(0)
-        words = np.arange(len(choice))
-        while len(words := words[choice[words] < len(pieces) - 1]):
-            cells = choice[words] * len(choice) + words
-            words = words[~self._merge_order.stay_apart(before.take(cells), pieces.take(cells))]
+        words = np.flatnonzero(choice < len(pieces) - 1)
+        cells = choice[words] * len(choice) + words
+        words = words[~self._merge_order.stay_apart(before.take(cells), pieces.take(cells))]
+        if len(words):
             is_open[choice[words], words] = False
-            choice[words] = is_open[:, words].argmax(0)
+            others = is_open[:, words]
+            rows, columns = others[:-1].nonzero()
+            cells = rows * len(choice) + words[columns]
+            others[rows, columns] = self._merge_order.stay_apart(before.take(cells), pieces.take(cells))
+            choice[words] = others.argmax(0)
         return choice
 
+    def _candidates(self, hasher: RangeHasher, places: np.ndarray) -> Iterator[np.ndarray]:
+        """For each step, the pieces that end there by size and word, longest first.
+
+        The fewer the words, the more steps are probed at once.
+        """
+        at_once = WORDS_PER_SEARCH // places.shape[1]
+        for first in range(1, len(places), at_once):
+            ends = np.arange(first, min(first + at_once, len(places)))[:, None]
+            begins = np.maximum(ends - np.arange(min(self._longest, ends.max()), 0, -1), 0)
+            for end, pieces in enumerate(self._keys.find(hasher(places[begins], places[ends])), first):
+                yield pieces[-end:]
+
     def _search(self, hasher: RangeHasher, starts: np.ndarray, length: int, found: np.ndarray) -> None:
         """Segment words of one length, and write each piece plus 2 into ``found`` where it starts."""
         words, places = np.arange(len(starts)), starts + np.arange(length + 1)[:, None]
-        best = np.zeros(places.shape)
+        best, choices = np.zeros(places.shape), {}
         last_piece, last_size = np.full(places.shape, NO_PIECE, np.int32), np.zeros(places.shape, np.int32)
-        for end in range(1, length + 1):
-            low = max(end - self._longest, 0)
-            pieces = self._keys.find(hasher(places[low:end], places[end]))
+        for end, pieces in enumerate(self._candidates(hasher, places), 1):
+            low = end - len(pieces)
             if self._merge_order:
-                choice = self._best_transitions(last_piece[low:end], pieces)
+                # A very long word is mostly a run of some sign, in which the same few steps recur.
+                step = last_piece[low:end].tobytes() + pieces.tobytes() if length > REMEMBERED_STEPS else end
+                if step not in choices:
+                    choices = choices if len(choices) < REMEMBERED_STEPS else {}
+                    choices[step] = self._best_transitions(last_piece[low:end], pieces)
+                choice = choices[step]
             else:
                 totals = best[low:end] + self._scores.take(pieces)
                 totals[:-1][pieces[:-1] == NO_PIECE] = -np.inf

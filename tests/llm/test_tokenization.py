@@ -39,6 +39,11 @@ def test_random_runs_of_pieces_get_those_ids_too(sentencepiece):
     assert encode(load_model(), texts) == sentencepiece.encode(texts)
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "ACGTTGCAT"])
+def test_a_very_long_word_gets_those_ids_too(sentencepiece, unit):
+    assert encode(load_model(), [unit * 20_001]) == sentencepiece.encode([unit * 20_001])
+
+
 def test_special_ids_decode_as_in_sentencepiece(sentencepiece):
     lists = [[1, 22557, 2], [], [1], [0, 22557], [35, 22557], [258, 22557], [2, 2]]
     bounds = np.cumsum([0, *map(len, lists)])
