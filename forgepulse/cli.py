@@ -204,6 +204,8 @@ class Commands:
     def refresh_marts(self) -> None:
         """Rebuild the marts for the dates that changed."""
         print("Refreshed dates:", *models.refresh_marts(self._warehouse, self._events(), self._rules()))
+        if not models.is_published(self._warehouse):
+            models.publish_views(self._warehouse, self._rules())
 
     def check_models(self) -> bool:
         """Run the data assertions on the published models."""

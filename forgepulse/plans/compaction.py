@@ -54,12 +54,18 @@ def _rewrite(events: Table, backup: Table, sizes: Mapping[date, int], target_byt
 
 
 def _recover(events: Table, backup: Table) -> None:
-    """Put back the dates that an interrupted run left without files, and discard its other copies."""
-    if held := backup.partitions():
-        emptied = set(held) & set(events.partitions()) - set(map(str, stored_rows(events, held)))
-        if emptied:
-            events.replace_partitions(backup.read(emptied))
-        backup.drop_partitions(held)
+    """Put back the dates that an interrupted run left short of rows, and discard its other copies.
+
+    A date that has since been dropped or loaded again is left alone.
+    """
+    held = backup.partitions()
+    for day in set(held) & set(events.partitions()):
+        (rows, stamp), (kept_rows, kept_stamp) = (
+            table.read([day]).agg(F.count("*"), F.max(F.unix_micros("loaded_at"))).first() for table in (events, backup)
+        )
+        if rows == 0 or (rows < kept_rows and stamp <= kept_stamp):
+            events.replace_partitions(backup.read([day]))
+    backup.drop_partitions(held)
 
 
 def compact_events(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:

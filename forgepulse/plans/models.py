@@ -98,6 +98,11 @@ def rules_in_force(warehouse: Warehouse) -> ActorRules:
     return load_rules(warehouse.table(tables.RULE_LISTS).read([edition])) if edition else standard_rules()
 
 
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether the views have been defined yet."""
+    return _latest_edition(warehouse) > 0
+
+
 def publish_views(warehouse: Warehouse, rules: ActorRules) -> None:
     """Define both views in the catalog, and record their rules as those in force.
 

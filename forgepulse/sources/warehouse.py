@@ -239,9 +239,9 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {table}_previous")
         return self.spark.table(table)
 
-    def publish_view(self, name: str, comment: str, query: str, descriptions: Mapping[str, str]) -> None:
+    def publish_view(self, name: str, comment: str, query: str, descriptions: Mapping[str, str] | None = None) -> None:
         """Store ``query`` in the catalog as a view, which any session can then read by name."""
-        columns = _described(self.spark.sql(query).columns, descriptions)
+        columns = _described(self.spark.sql(query).columns, descriptions or {})
         view = f"{self.database}.{identifier(name)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT {literal(comment)} AS {query}")
 

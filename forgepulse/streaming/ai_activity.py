@@ -15,7 +15,7 @@ from forgepulse.operators.staging import ai_only
 from forgepulse.plans import tables
 from forgepulse.session import cached
 from forgepulse.sources.warehouse import Layout, TableSpec, Warehouse
-from forgepulse.streaming.batches import BatchTable, per_batch
+from forgepulse.streaming.batches import BatchTable, latest_query, per_batch
 from forgepulse.streaming.jobs import StreamJob
 
 HOURLY_AI_SHARE = TableSpec(
@@ -41,10 +41,10 @@ HOURLY_CHANGES = TableSpec(
     "hourly_ai_share_changes", "The hours that the last batch changed.", HOURLY_AI_SHARE.schema, layout=Layout.AS_IS
 )
 
-AI_TOUCH_REGISTER = per_batch(
+AI_TOUCH_ENTRIES = per_batch(
     TableSpec(
-        "ai_touch_register",
-        "When each agent first and last worked in each repository. Of its entries, that with most events holds.",
+        "ai_touch_entries",
+        "The entries behind the view ai_touch_register. Of those with one key, that with most events holds.",
         """repo_name string, actor_type string, first_seen_at timestamp, last_seen_at timestamp,
         first_login string, events bigint""",
         cluster_by=("repo_name",),
@@ -101,10 +101,12 @@ def hourly_ai_share(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
 def first_ai_touch(warehouse: Warehouse, staged: DataFrame) -> StreamJob:
     """Keep a register of when each agent first and last worked in each repository, by event time.
 
-    A batch appends the entries that it changed, and they supersede the earlier ones.
+    A batch appends the entries that it changed, and the view ``ai_touch_register`` shows the latest.
     """
     key = ["repo_name", "actor_type"]
-    register = BatchTable(warehouse, AI_TOUCH_REGISTER, partial(greatest_per_key, key=key, precedence=["events"]))
+    register = BatchTable(warehouse, AI_TOUCH_ENTRIES, partial(greatest_per_key, key=key, precedence=["events"]))
+    current = latest_query(register, register.read().columns, key, "events")
+    warehouse.publish_view("ai_touch_register", "When each agent first and last worked in each repository.", current)
     earliest = F.min(F.struct("created_at", "actor_login"))
     entries = (
         ai_only(staged)

@@ -160,9 +160,11 @@ def test_compaction_gives_a_date_the_clustered_files_that_its_size_needs(warehou
     assert compaction.compact_events(warehouse, target_bytes=400_000) == []
 
 
-def test_a_compaction_that_dies_within_the_swap_loses_no_row(spark, warehouse, fragmented, monkeypatch):
-    def empty_the_date_and_die(_):
+@pytest.mark.parametrize("rows_left", [0, 5])
+def test_a_compaction_that_dies_within_the_swap_loses_no_row(spark, warehouse, fragmented, monkeypatch, rows_left):
+    def empty_the_date_and_die(rewritten):
         spark.sql(f"TRUNCATE TABLE {fragmented.name} PARTITION (event_date = '{MONDAY}')")
+        fragmented.append(rewritten.limit(rows_left))
         raise OSError("made up for the test")
 
     rows = tuples(fragmented.read())

@@ -162,6 +162,7 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, monke
         (apart["created_at"], apart["created_at"], 1, 1),
     ]
     assert job.table.read(["2024-01-08"]).isEmpty()
+    assert tuples(warehouse.new_session().table("actor_sessions")) == tuples(job.table.read())
 
     job.apply_batch(events_frame(spark, [event(when="2024-01-08T23:10")]), 2)
     assert tuples(job.table.read(), "session_start", "events")[0] == (at("2024-01-08T23:10"), 4)
