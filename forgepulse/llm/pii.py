@@ -15,7 +15,7 @@ from forgepulse.llm.segments import Entity, SegmentTagger, anchored_texts, train
 from forgepulse.llm.text import Columns, TextBlock, with_text_columns
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-TRAINING_EXAMPLES = 6_000
+TRAINING_EXAMPLES = 8_000
 
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 

@@ -50,7 +50,14 @@ FORMATS = {
         "{country}####################",
         "IBAN «{country}##{capitals}##############»",
     ),
-    "secret": ('{key} = "«{secret}»"', "{key} = '«{secret}»'", "{key}: «{secret}»", "{key}=«{secret}»"),
+    "secret": (
+        '{key} = "«{secret}»"',
+        "{key} = '«{secret}»'",
+        "{key}: «{secret}»",
+        "{key}=«{secret}»",
+        "AKIA{code}",
+        "ghp_{secret}",
+    ),
     "address": ("{number} {Word} {street}", "{number} {Word} {Word} {street}"),
     "name": ("{title}. {Word} {Word}", "{title} {Word} {Word}", "{title}. {Word}"),
     "birthdate": ("{born} «19##-0#-1#»", "{born} «1#/0#/19##»", "{born} «2#.0#.19##»"),
@@ -67,6 +74,7 @@ HARMLESS = (
     *("9##.{byte}.7##.{byte}.#", "{number} {Word}", "{number} {Word} {Word}", "{Word} {Word}", "{word}#"),
     *("commit {secret}", "{secret}", '{word} = "{secret}"', "{key} = {number}", "@{word}", "{number} @ {number}"),
     *("dot", "the dot {word}", "at the dot", "{number} ms", "{number} ms. {Word}", "dr {word}", "dr. {Word}"),
+    *("prof{word}", "Prof{word} {Word}", "Prof{word}. {Word}", "akia{word}", "{capitals}{code}"),
 )
 
 CHOICES = {
@@ -98,6 +106,8 @@ def _field(name: str, random: Random) -> str:
             return _field("word", random).capitalize()
         case "capitals":
             return "".join(random.choices(string.ascii_uppercase, k=4))
+        case "code":
+            return "".join(random.choices(string.ascii_uppercase + "234567", k=16))
         case "number":
             return str(random.randint(1, 10 ** random.randint(1, 4)))
         case "byte":

@@ -5,8 +5,8 @@ entities of up to ``MAX_TOKENS``, which score the weights of their features for
 describe a segment as a whole, such as its shape, its count of digits and their checksum. Dynamic
 programming chooses boundaries and kinds together: the best labelling to tag, the sum over all to learn.
 
-An entity lies within a line and holds an *anchor*: a digit, an @ or one of ``ANCHOR_WORDS``. So plain
-prose has no candidates and costs next to nothing.
+An entity lies within a line and holds an *anchor*: a digit, an @ or a word whose first four letters
+are among the ``ANCHOR_OPENINGS``. So plain prose has no candidates and costs next to nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from forgepulse.llm.text import DIGIT, LOWER, NEWLINE, OTHER, UPPER, Spans, Text
 from forgepulse.llm.training import Adagrad
 
 MAX_TOKENS = 16
-ANCHOR_WORDS = "dot mr mrs ms dr prof"
+
+# A spelled-out dot, titles, and the prefix of a common kind of cloud access key.
+ANCHOR_OPENINGS = "dot mr mrs ms dr prof akia"
+
 STARTS_PER_SLAB = 4_096
 
 EPOCHS, EXAMPLES_PER_STEP, MIN_FEATURE_COUNT, WEIGHT_DECAY = 2, 32, 3, 0.003
@@ -44,9 +47,13 @@ def _tokens(block: TextBlock, classes: np.ndarray) -> Spans:
     return block.spans(np.flatnonzero(opens), np.flatnonzero(closes) + 1)
 
 
-def _anchors(block: TextBlock, classes: np.ndarray, tokens: Spans, words: np.ndarray) -> np.ndarray:
-    listed = TextBlock([ANCHOR_WORDS])
-    is_anchor = np.logical_or.reduce([words == word for word in listed.hashes(listed.tokens())])
+def _openings(hasher: RangeHasher, tokens: Spans) -> np.ndarray:
+    return hasher(tokens.start, np.minimum(tokens.start + 4, tokens.end))
+
+
+def _anchors(block: TextBlock, classes: np.ndarray, tokens: Spans, openings: np.ndarray) -> np.ndarray:
+    listed = TextBlock([ANCHOR_OPENINGS])
+    is_anchor = np.logical_or.reduce([openings == known for known in _openings(listed.hasher(), listed.tokens())])
     telling = np.flatnonzero((classes == DIGIT) | (block.points == ord("@")))
     is_anchor[np.searchsorted(tokens.start, telling, "right") - 1] = True
     return np.flatnonzero(is_anchor)
@@ -56,7 +63,7 @@ def anchored_texts(block: TextBlock) -> np.ndarray:
     """The numbers of the texts that have any candidate."""
     classes = block.classes()
     tokens = _tokens(block, classes)
-    return np.unique(owners(tokens.bounds)[_anchors(block, classes, tokens, block.hashes(tokens))])
+    return np.unique(owners(tokens.bounds)[_anchors(block, classes, tokens, _openings(block.hasher(), tokens))])
 
 
 class Lattice:
@@ -66,7 +73,8 @@ class Lattice:
         self.block = block = TextBlock(texts)
         classes = block.classes()
         self.tokens = tokens = _tokens(block, classes)
-        self.text_of, self._words = owners(tokens.bounds), block.hashes(tokens)
+        self.text_of, hasher = owners(tokens.bounds), block.hasher()
+        self._words, self._openings = hasher(tokens.start, tokens.end), _openings(hasher, tokens)
         self._line = np.searchsorted(np.flatnonzero(block.points == NEWLINE), tokens.start)
         self._describe_tokens(classes)
         self._sum_digits()
@@ -77,7 +85,7 @@ class Lattice:
         first, stop = self.locate(fixed)
         line_end = np.searchsorted(self._line, self._line, "right")
         limit = np.minimum(next_of(np.unique(ranges(first, stop - first))), line_end)
-        self._first_stop = next_of(_anchors(block, classes, tokens, self._words)) + 1
+        self._first_stop = next_of(_anchors(block, classes, tokens, self._openings)) + 1
         self._stops = np.minimum(limit, np.arange(len(tokens)) + MAX_TOKENS) + 1 - self._first_stop
         self.starts = np.flatnonzero(self._stops > 0)
 
@@ -135,7 +143,8 @@ class Lattice:
             [fine, checksum],
             [np.minimum(high - low, 24), checksum],
             [np.minimum((end - start) // 4, 16)],
-            [words[first]],
+            [self._openings[first]],
+            [self._openings[first], np.minimum(end - start, 64)],
             [words[last]],
             [self._shapes[2][first]],
             [self._shapes[2][last]],
