@@ -45,13 +45,14 @@ class BloomFilter:
 
 def build_filter(keys: DataFrame) -> BloomFilter:
     """A filter of the non-null integers in a frame's only column. It reads them twice, so store them."""
+    keys = keys.dropna().distinct()
     bits = min(max(keys.count(), 1) * FILTER_BITS_PER_KEY, MAX_FILTER_BITS)
     size = 1 << (bits // 64 - 1).bit_length()
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in range(FILTER_PROBES):
-                word, bit = _probe(batch.column(0).drop_null().to_numpy(), number, size)
+                word, bit = _probe(batch.column(0).to_numpy(), number, size)
                 yield pa.record_batch([word, bit.view(np.int64)], ["word", "bit"])
 
     used = keys.mapInArrow(set_bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit")).toArrow()
