@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from forgepulse.llm.arrays import bounds_of, combine, from_lists, mix, owners, to_lists
 from forgepulse.llm.text import Columns, TextBlock, map_batches, window_hashes
 
-SIGNATURE_PLACES = 128
+SIGNATURE_PLACES, PLACE_BYTES = 128, 4
 
 # The size of the temporary matrices in which a tile's rows are compared.
 MATRIX_CELLS = 1 << 21
@@ -45,19 +45,18 @@ def shingle_sets(width: int, block: TextBlock) -> Columns:
 
 
 def signatures(width: int, block: TextBlock) -> Columns:
-    """Also each set's MinHash ``signature``, with four bytes a place, and its ``sketch``, with one."""
+    """Also each set's MinHash ``signature``: the first byte of every place, then the second, up to four.
+
+    So a signature can be cut short to a coarser one. Its first bytes alone are the set's sketch.
+    """
     described = shingle_sets(width, block)
     shingles, bounds = from_lists(described["shingles"])
     shingles, filled = shingles.to_numpy().view(np.uint64), np.flatnonzero(np.diff(bounds))
     least = np.zeros((len(block), SIGNATURE_PLACES), np.uint64)
     for place, multiplier in enumerate(mix(np.arange(SIGNATURE_PLACES)) | 1):
         least[filled, place] = np.minimum.reduceat(shingles * multiplier, bounds[filled])
-    least = mix(least)
-    return {
-        **described,
-        "signature": [row.tobytes() for row in least.astype("<u4")],
-        "sketch": [row.tobytes() for row in least.astype(np.uint8)],
-    }
+    as_bytes = mix(least).astype("<u4").view(np.uint8).reshape(len(block), SIGNATURE_PLACES, PLACE_BYTES)
+    return {**described, "signature": [row.T.tobytes() for row in as_bytes]}
 
 
 def _map_tiles(

@@ -24,10 +24,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forgepulse.llm.joins import may_be_among, once_per_salt, salted, salted_join, used_salts
-from forgepulse.llm.shingles import SIGNATURE_PLACES, screen_tiles, shingle_sets, signatures, verify_tiles
+from forgepulse.llm.shingles import (
+    PLACE_BYTES,
+    SIGNATURE_PLACES,
+    screen_tiles,
+    shingle_sets,
+    signatures,
+    verify_tiles,
+)
 from forgepulse.llm.text import Columns, TextBlock, with_text_columns
 from forgepulse.operators.graph import connected_components
-from forgepulse.session import cut_lineage
+from forgepulse.session import cut_lineage, release
 
 # A large leaf is dealt into blocks of about this many sets or shingles. A tile is two blocks.
 BLOCK_SETS, BLOCK_SHINGLES = 400, 400_000
@@ -84,14 +91,17 @@ class JoinSettings:
         return next(runs for runs in count(1) if self.recall_after(runs) >= self.recall)
 
 
-def _one_per_id(docs: DataFrame, details: str, describe: Callable[[TextBlock], Columns]) -> DataFrame:
-    """Each ``id`` with its ``n_rows``, and the size, digest and ``details`` of its largest set."""
+def _described(docs: DataFrame, detail: str, describe: Callable[[TextBlock], Columns]) -> DataFrame:
+    """Each row's ``id``, and the size, digest and one ``detail`` of its set."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
-    described = with_text_columns(texts, f"size long, digest binary, {details}", describe)
-    largest = F.max(F.struct(*described.drop("id", "text").columns)).alias("largest")
-    return (
-        described.groupBy("id").agg(F.count("*").alias("n_rows"), largest).select("id", "n_rows", "largest.*")
-    )
+    return with_text_columns(texts, f"size long, digest binary, {detail}", describe).drop("text")
+
+
+def _one_per_id(described: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``n_rows`` and its largest set."""
+    largest = F.max(F.struct(*described.drop("id").columns)).alias("largest")
+    per_id = described.groupBy("id").agg(F.count("*").alias("n_rows"), largest)
+    return per_id.select("id", "n_rows", "largest.*")
 
 
 def _split(sets: DataFrame, settings: JoinSettings, is_last: bool) -> DataFrame:
@@ -100,7 +110,8 @@ def _split(sets: DataFrame, settings: JoinSettings, is_last: bool) -> DataFrame:
     draw = F.pmod(F.xxhash64("parent"), 1 << 20) / (1 << 20)
     picks = F.sequence(F.lit(1), F.floor(draw + 1 / settings.threshold).cast("int"))
     place = F.pmod(F.xxhash64("parent", "pick"), SIGNATURE_PLACES).cast("int")
-    child = F.xxhash64("parent", "pick", F.substring("signature", 4 * place + 1, 4))
+    token = [F.substring("signature", place + (byte * SIGNATURE_PLACES + 1), 1) for byte in range(PLACE_BYTES)]
+    child = F.xxhash64("parent", "pick", *token)
     picked = sets.withColumn("parent", F.explode("open")).withColumn("pick", F.explode(picks))
     members = salted(picked.select("id", "size", child.alias("bucket")), "id")
 
@@ -119,30 +130,32 @@ def _split(sets: DataFrame, settings: JoinSettings, is_last: bool) -> DataFrame:
             F.collect_list(F.when(~is_leaf, F.col("bucket"))).alias("open"),
         )
     )
+    # Below the first level two bytes a place tell shingles apart well enough, and a leaf needs only one.
+    bytes_needed = F.when(F.size("open") > 0, 2).otherwise(1)
     return (
         sets.drop("open")
         .join(reached, "id", "left")
         .withColumn("leaves", F.concat("leaves", F.coalesce("new_leaves", F.array())))
         .withColumn("open", F.coalesce("open", F.array()))
+        .withColumn("signature", F.substring("signature", 1, bytes_needed * SIGNATURE_PLACES))
         .where("size(leaves) + size(open) > 0")
         .drop("new_leaves")
     )
 
 
-def _descend(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets that share a leaf with another, each with all its ``leaves`` in all runs."""
+def _descend(sets: DataFrame, settings: JoinSettings) -> list[DataFrame]:
+    """The stored levels. A set has all its ``leaves`` in the level where nothing is ``open`` for it."""
     roots = F.sequence(F.lit(1).cast("long"), F.lit(settings.runs))
     no_leaves = F.array().cast("array<struct<bucket: long, blocks: int>>")
-    sets, finished = sets.withColumns({"open": roots, "leaves": no_leaves}), []
+    sets, levels = sets.withColumns({"open": roots, "leaves": no_leaves}), []
     for depth in range(1, settings.max_depth + 1):
         observed, goes_on = Observation(), F.size("open") > 0
         level = _split(sets, settings, is_last=depth == settings.max_depth)
-        level = cut_lineage(level.observe(observed, F.count_if(goes_on).alias("sets")))
-        finished.append(level.where(~goes_on).select("id", "copies", "sketch", "leaves"))
-        sets = level.where(goes_on)
+        levels.append(cut_lineage(level.observe(observed, F.count_if(goes_on).alias("sets"))))
+        sets = levels[-1].where(goes_on)
         if not observed.get["sets"]:
             break
-    return reduce(DataFrame.unionByName, finished)
+    return levels
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
@@ -155,7 +168,7 @@ def _tiles(sets: DataFrame) -> DataFrame:
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             "id",
             "copies",
-            "sketch",
+            F.col("signature").alias("sketch"),
             F.signum(own - other).cast("byte").alias("side"),
             F.expr("filter(leaves.bucket, leaf -> leaf < bucket)").alias("earlier_leaves"),
         )
@@ -164,13 +177,18 @@ def _tiles(sets: DataFrame) -> DataFrame:
 
 def _linked_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each set with links: the ``class_id`` that they lead to, and the ``partners`` in documents."""
-    candidates = cut_lineage(screen_tiles(_tiles(_descend(sets, settings)), settings.min_agreement))
+    levels = _descend(sets, settings)
+    in_leaves = reduce(DataFrame.unionByName, levels).where("size(open) = 0")
+    candidates = cut_lineage(screen_tiles(_tiles(in_leaves), settings.min_agreement))
+    release(*levels)
+
     involved = docs.where(may_be_among("doc_id", candidates.select("id")))
-    full_sets = _one_per_id(involved, "shingles array<long>", partial(shingle_sets, settings.shingle_words))
-    links = cut_lineage(
-        verify_tiles(candidates.join(full_sets.select("id", "shingles"), "id"), settings.threshold)
-    )
-    components = cut_lineage(connected_components(links.selectExpr("id AS a", "leader AS b")))
+    describe = partial(shingle_sets, settings.shingle_words)
+    full_sets = _one_per_id(_described(involved, "shingles array<long>", describe)).select("id", "shingles")
+    links = cut_lineage(verify_tiles(candidates.join(full_sets, "id"), settings.threshold))
+    release(candidates)
+
+    components = connected_components(links.selectExpr("id AS a", "leader AS b"))
     firsts = components.groupBy("leader").agg(F.min("node").alias("class_id"))
     classes = salted_join(components, firsts, "leader", "node").selectExpr("node AS id", "class_id")
     return classes.join(links.groupBy("id").agg(F.sum("partners").alias("partners")), "id")
@@ -189,11 +207,12 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     are ignored. ``docs`` is read twice.
     """
     describe = partial(signatures, settings.shingle_words)
-    signed = cut_lineage(_one_per_id(docs, "signature binary, sketch binary", describe))
+    signed = cut_lineage(_described(docs, "signature binary", describe))
+    digests = _one_per_id(signed.drop("signature"))
     distinct = cut_lineage(
-        signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        digests.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    sets = distinct.drop("digest").join(signed.select("id", "size", "signature", "sketch"), "id")
+    sets = distinct.drop("digest").join(_one_per_id(signed).select("id", "size", "signature"), "id")
     shared = (
         distinct.join(_linked_sets(docs, sets, settings), "id", "left")
         .selectExpr(
@@ -201,7 +220,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
         )
         .where("n_links > 0")
     )
-    return salted_join(signed.select("id", "digest", "n_rows"), shared, "digest", "id", "left").selectExpr(
+    return salted_join(digests, shared, "digest", "id", "left").selectExpr(
         "id AS doc_id", "coalesce(class_id, id) AS class_id", "coalesce(n_links, 0) AS n_links", "n_rows"
     )
 
