@@ -5,8 +5,8 @@
    splits it recursively: a bucket picks one or two places of the signature, and the sets that have
    the same shingle there form a child. A set that is alone drops out, and a small bucket is a *leaf*.
    As many runs as the target recall needs descend together, one Spark job a level.
-3. A leaf is brute-forced on sketches. One that is still large at the greatest depth, such as a crowd
-   of near copies, is cut into tiles of bounded size, which many tasks share.
+3. A leaf is brute-forced on sketches. A crowd of near copies never splits, and fills large buckets at
+   the bottom of every run. Those are merged into one leaf, which is cut into tiles of bounded size.
 4. The surviving pairs are checked on the full shingle sets, each only in the first leaf that holds
    both. A tile returns link counts and a spanning forest, never its pairs.
 """
@@ -20,7 +20,7 @@ from functools import partial, reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forgepulse.llm.joins import may_be_among, once_per_salt, salted, salted_join, used_salts
@@ -104,24 +104,24 @@ def _one_per_id(described: DataFrame) -> DataFrame:
     return per_id.select("id", "n_rows", "largest.*")
 
 
-def _split(sets: DataFrame, settings: JoinSettings, is_last: bool) -> DataFrame:
+def _blocks() -> Column:
+    """Aggregate a leaf's members to the number of its blocks."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+
+
+def _split(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Take each set one level down from its ``open`` buckets, and add the new ``leaves`` to its own."""
     # A bucket picks 1 / threshold places on average, so a linked pair expects to share one child.
     draw = F.pmod(F.xxhash64("parent"), 1 << 20) / (1 << 20)
     picks = F.sequence(F.lit(1), F.floor(draw + 1 / settings.threshold).cast("int"))
     place = F.pmod(F.xxhash64("parent", "pick"), SIGNATURE_PLACES).cast("int")
     token = [F.substring("signature", place + (byte * SIGNATURE_PLACES + 1), 1) for byte in range(PLACE_BYTES)]
-    child = F.xxhash64("parent", "pick", *token)
+    child = F.shiftrightunsigned(F.xxhash64("parent", "pick", *token), 1)
     picked = sets.withColumn("parent", F.explode("open")).withColumn("pick", F.explode(picks))
     members = salted(picked.select("id", "size", child.alias("bucket")), "id")
 
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("sets"), blocks.cast("int").alias("blocks"), used_salts())
-        .where("sets > 1")
-    )
-    is_leaf = (F.col("sets") <= settings.leaf_sets) | F.lit(is_last)
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("sets"), _blocks(), used_salts()).where("sets > 1")
+    is_leaf = F.col("sets") <= settings.leaf_sets
     reached = (
         members.join(once_per_salt(buckets), ["bucket", "salt"])
         .groupBy("id")
@@ -143,19 +143,41 @@ def _split(sets: DataFrame, settings: JoinSettings, is_last: bool) -> DataFrame:
     )
 
 
+def _merge_crowds(sets: DataFrame) -> DataFrame:
+    """Make leaves of the buckets that are still ``open`` at the greatest depth.
+
+    Overlapping buckets are gathered under the least bucket that any of their members is in. They become
+    one leaf if that means fewer comparisons. Its key is negative, so it comes before all other leaves.
+    """
+    members = sets.select("id", "size", F.array_min("open").alias("least"), F.explode("open").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("least").alias("crowd"), F.count("*").alias("sets"), _blocks())
+    in_crowds = (
+        salted_join(members, buckets, "bucket", "id")
+        .groupBy("id", "size", "crowd")
+        .agg(F.collect_list(F.struct("bucket", "blocks")).alias("apart"), F.sum("sets").alias("comparisons"))
+    )
+    crowds = in_crowds.groupBy("crowd").agg(_blocks(), (F.count("*") <= F.avg("comparisons")).alias("saves_work"))
+    merged = F.array(F.struct(F.bitwise_not("crowd").alias("bucket"), "blocks"))
+    reached = (
+        salted_join(in_crowds, crowds, "crowd", "id")
+        .groupBy("id")
+        .agg(F.flatten(F.collect_list(F.when(F.col("saves_work"), merged).otherwise(F.col("apart")))).alias("last"))
+    )
+    return sets.join(reached, "id").withColumn("leaves", F.concat("leaves", "last")).drop("last")
+
+
 def _descend(sets: DataFrame, settings: JoinSettings) -> list[DataFrame]:
     """The stored levels. A set has all its ``leaves`` in the level where nothing is ``open`` for it."""
-    roots = F.sequence(F.lit(1).cast("long"), F.lit(settings.runs))
+    roots, goes_on = F.sequence(F.lit(1).cast("long"), F.lit(settings.runs)), F.size("open") > 0
     no_leaves = F.array().cast("array<struct<bucket: long, blocks: int>>")
     sets, levels = sets.withColumns({"open": roots, "leaves": no_leaves}), []
-    for depth in range(1, settings.max_depth + 1):
-        observed, goes_on = Observation(), F.size("open") > 0
-        level = _split(sets, settings, is_last=depth == settings.max_depth)
-        levels.append(cut_lineage(level.observe(observed, F.count_if(goes_on).alias("sets"))))
-        sets = levels[-1].where(goes_on)
+    for _ in range(settings.max_depth):
+        observed = Observation()
+        levels.append(cut_lineage(_split(sets, settings).observe(observed, F.count_if(goes_on).alias("sets"))))
         if not observed.get["sets"]:
-            break
-    return levels
+            return levels
+        sets = levels[-1].where(goes_on)
+    return [*levels, cut_lineage(_merge_crowds(sets).withColumn("open", F.array().cast("array<long>")))]
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
@@ -168,7 +190,7 @@ def _tiles(sets: DataFrame) -> DataFrame:
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             "id",
             "copies",
-            F.col("signature").alias("sketch"),
+            F.substring("signature", 1, SIGNATURE_PLACES).alias("sketch"),
             F.signum(own - other).cast("byte").alias("side"),
             F.expr("filter(leaves.bucket, leaf -> leaf < bucket)").alias("earlier_leaves"),
         )

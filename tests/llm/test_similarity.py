@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from forgepulse.llm import similarity
+from forgepulse.llm.shingles import screen_tiles
 from forgepulse.llm.similarity import JoinSettings, drop_near_duplicates, jaccard_join
 from tests.building import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns, words
@@ -46,6 +47,18 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch):
     assert tuples(found.drop("n_rows")) == join_by_brute_force(texts)
 
 
+def test_a_crowd_of_near_copies_is_compared_once_and_not_once_a_run(spark, monkeypatch):
+    def count_and_screen(members, min_agreement):
+        tile_rows.extend(rows for _, rows in members.groupBy("tile").count().collect())
+        return screen_tiles(members, min_agreement)
+
+    tile_rows, common = [], prose(200, "crowd")
+    monkeypatch.setattr(similarity, "screen_tiles", count_and_screen)
+    found = jaccard_join(documents(spark, [f"{common} page{n}" for n in range(2_000)]))
+    assert set(tuples(found, "class_id", "n_links")) == {(0, 1_999)}
+    assert sum(tile_rows) == 2_000 * 5 and max(tile_rows) < 1_000
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = [prose(length, seed) for seed in range(400) for length in (104, 84 if seed < 300 else 83)]
     assert tuples(jaccard_join(documents(spark, texts)), "doc_id", "n_links") == [
