@@ -6,7 +6,7 @@ Where a report takes ``daily_stats``, the cheaper ``marts.daily_by_type`` serves
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.numbers import total
@@ -25,13 +25,13 @@ def event_type_distribution(daily_stats: DataFrame) -> DataFrame:
 
 def daily_trend(daily_stats: DataFrame) -> DataFrame:
     """Events per date and type, with the date's total and the mean total of the period's dates."""
-    by_type = daily_stats.select("stats_date", "event_type", "total_events")
-    by_date = (
-        by_type.groupBy("stats_date")
-        .agg(F.sum("total_events").alias("total_daily_events"))
-        .withColumn("period_average", period_average("total_daily_events"))
+    daily_total = F.sum("total_events").over(Window.partitionBy("stats_date"))
+    return (
+        daily_stats.select("stats_date", "event_type", "total_events", daily_total.alias("total_daily_events"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("stats_date").orderBy("event_type")))
+        .withColumn("period_average", period_average(F.when(F.col("place") == 1, F.col("total_daily_events"))))
+        .drop("place")
     )
-    return by_type.join(by_date, "stats_date")
 
 
 def weekday_vs_weekend(daily_stats: DataFrame) -> DataFrame:

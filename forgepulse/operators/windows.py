@@ -26,8 +26,8 @@ def percent_of_total(count: str) -> Column:
     return percentage(F.col(count), F.sum(count).over(Window.partitionBy()))
 
 
-def period_average(daily_total: str) -> Column:
-    """The mean over all rows, repeated on each. Meant for one row per date."""
+def period_average(daily_total: Column) -> Column:
+    """The mean over all rows, repeated on each. Meant for a few rows per date, one of which has a value."""
     return F.avg(daily_total).over(Window.partitionBy())
 
 

@@ -13,7 +13,7 @@ from forgepulse.functions.calendar import date_range
 from forgepulse.operators import audits, flatten
 from forgepulse.plans import tables
 from forgepulse.plans.loading import TOO_MANY_BAD, LoadError, LoadOptions, LoadRun, next_run_no
-from forgepulse.session import cut_lineage, release, small_frame
+from forgepulse.session import cut_lineage, release, small_frame, temporary_steps
 from forgepulse.sources import archive, ndjson
 from forgepulse.sources.warehouse import Warehouse
 
@@ -128,6 +128,7 @@ def load_transformed(
     return run.report()
 
 
+@temporary_steps()
 def restore_from_export(warehouse: Warehouse, folder: str, options: LoadOptions | None = None) -> DataFrame:
     """Replace each date that the exported records in ``folder`` name, and return the run's load log rows.
 
@@ -146,7 +147,6 @@ def restore_from_export(warehouse: Warehouse, folder: str, options: LoadOptions
         for step in run.options.steps(warehouse.spark, dict.fromkeys(dates, 0)):
             in_step = F.col("file_date").isin(step)
             run.settle(screened.where(in_step), step, rejected.where(in_step))
-    release(screened)
     return run.report()
 
 

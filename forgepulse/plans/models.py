@@ -20,7 +20,7 @@ from forgepulse.operators.staging import stage_events, staging_query
 from forgepulse.plans import tables
 from forgepulse.plans.loading import LoadOptions, LoadRun
 from forgepulse.schemas import HEALTH_STATUSES
-from forgepulse.session import cut_lineage, release, run_together
+from forgepulse.session import cut_lineage, run_together, temporary_steps
 from forgepulse.sources.archive import bytes_per_date, find_files
 from forgepulse.sources.warehouse import TableSpec, Warehouse
 
@@ -167,6 +167,7 @@ def _write_marts(warehouse: Warehouse, staged: DataFrame, dates: Collection[date
     run_together(warehouse.spark, *writes)
 
 
+@temporary_steps()
 def publish_models(warehouse: Warehouse, rules: ActorRules) -> None:
     """Rebuild every model from the fact table, keeping nothing of an earlier build."""
     events = warehouse.table(tables.EVENTS).read()
@@ -174,7 +175,6 @@ def publish_models(warehouse: Warehouse, rules: ActorRules) -> None:
     _write_marts(warehouse, stage_events(events, rules), dates=None)
     warehouse.table(tables.MART_PROGRESS).replace_all(progress)
     publish_views(warehouse, rules)
-    release(progress)
 
 
 def build_models(warehouse: Warehouse, rules: ActorRules) -> CheckedModels:
@@ -183,6 +183,7 @@ def build_models(warehouse: Warehouse, rules: ActorRules) -> CheckedModels:
     return check_models(warehouse, open_models(warehouse))
 
 
+@temporary_steps()
 def refresh_marts(
     warehouse: Warehouse,
     events: DataFrame,
@@ -206,7 +207,6 @@ def refresh_marts(
         touched = events.where(F.col("event_date").isin(dates))
         _write_marts(warehouse, stage_events(touched, rules), dates)
         record.replace_all(progress)
-    release(progress)
     return dates
 
 

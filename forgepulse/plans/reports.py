@@ -31,7 +31,7 @@ from forgepulse.operators.actors import ActorRules
 from forgepulse.operators.controls import filter_values, last_n_days, within_dates
 from forgepulse.operators.staging import stage_events
 from forgepulse.plans import estimates, models, scoring, tables
-from forgepulse.session import run_together
+from forgepulse.session import run_together, temporary_steps
 from forgepulse.sources.csv_reports import CsvFolder
 from forgepulse.sources.warehouse import Warehouse
 
@@ -170,7 +170,8 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
 
 def publish_report(period: Period, name: str) -> DataFrame:
     """Compute one of :data:`REPORTS`, store it in place of its last edition, and read it."""
-    return period.warehouse.publish_report(name, REPORTS[name](period))
+    with temporary_steps():
+        return period.warehouse.publish_report(name, REPORTS[name](period))
 
 
 def standing_reports(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:

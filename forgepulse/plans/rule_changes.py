@@ -10,7 +10,7 @@ from forgepulse.operators.actors import ACTOR_TYPES, ActorRules
 from forgepulse.operators.rule_reviews import reclassified
 from forgepulse.operators.staging import stage_events
 from forgepulse.plans import models, tables
-from forgepulse.session import cut_lineage, release
+from forgepulse.session import cut_lineage, temporary_steps
 from forgepulse.sources.warehouse import Warehouse
 
 _FIGURES = ("agent_types", "ai_events", "ai_percentage")
@@ -33,6 +33,7 @@ def _ai_figures(warehouse: Warehouse, age: str) -> DataFrame:
     return figures.withColumnsRenamed({name: f"{name}_{age}" for name in _FIGURES})
 
 
+@temporary_steps()
 def apply_rule_change(warehouse: Warehouse, rules: ActorRules) -> tuple[DataFrame, models.CheckedModels]:
     """Reclassify the history under ``rules`` and test the models. Returns the report ``rule_change`` too.
 
@@ -62,5 +63,4 @@ def apply_rule_change(warehouse: Warehouse, rules: ActorRules) -> tuple[DataFram
     report = warehouse.publish_report(
         "rule_change", compared.select("event_date", "reclassified_events", "rebuilt", *figures, "unaccepted_rows")
     )
-    release(before)
     return report, models.check_models(warehouse, models.open_models(warehouse))

@@ -79,7 +79,7 @@ def ndjson_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndjson.read_ndjson(spark, folder)
 
 
-NDJSON_ROUND_TRIP_SQL = "SELECT * FROM fact_events"
+NDJSON_ROUND_TRIP_SQL = "SELECT * REPLACE (nullif(payload, 'null') AS payload) FROM fact_events"
 
 
 def delete_dates(

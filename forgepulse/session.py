@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -53,6 +54,7 @@ SINGLE_MACHINE_SETTINGS = {
 }
 
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY_STEPS: ContextVar[list[DataFrame]] = ContextVar("temporary_steps")
 
 
 def build_session(
@@ -91,17 +93,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(frame: DataFrame) -> DataFrame:
+def cut_lineage(frame: DataFrame, keep: bool = False) -> DataFrame:
     """Compute ``frame`` once into the shared scratch folder and go on from the stored rows.
 
     They outlive any executor, and Spark learns their true size. A checkpoint would instead carry
-    the plan's size estimate forward, which a loop of joins multiplies without limit.
+    the plan's size estimate forward, which a loop of joins multiplies without limit. ``keep`` exempts
+    the rows from :func:`temporary_steps`.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
     frame.write.parquet(folder)
     stored = spark.read.schema(frame.schema).parquet(folder)
     _STEP_FOLDERS[stored] = folder
+    if not keep:
+        _TEMPORARY_STEPS.get([]).append(stored)
     return stored
 
 
@@ -116,6 +121,17 @@ def release(*steps: DataFrame) -> None:
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """At the end of the block, :func:`release` the steps that this thread has stored within it."""
+    token = _TEMPORARY_STEPS.set(steps := [])
+    try:
+        yield
+    finally:
+        _TEMPORARY_STEPS.reset(token)
+        release(*(step for step in steps if step in _STEP_FOLDERS))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed."""

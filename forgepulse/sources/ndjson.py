@@ -1,7 +1,8 @@
 """Flat events as gzip JSON lines.
 
 A payload is spliced into its line as it stands, so its numbers and escapes survive. One that is not
-JSON is written as a JSON string of its text, so a damaged payload never costs its row.
+JSON is written as a JSON string of its text, so a damaged payload never costs its row. The JSON value
+null cannot be told from a missing payload, and returns as one.
 """
 
 from __future__ import annotations

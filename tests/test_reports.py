@@ -3,6 +3,8 @@
 import uuid
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,6 +14,7 @@ from forgepulse.operators.rule_reviews import lookalike_logins
 from forgepulse.plans import models, reports, tables
 from forgepulse.queries.inputs import AS_OF, HISTORY_START, Snapshot
 from forgepulse.queries.listing import all_queries, equivalent_sql
+from forgepulse.session import scratch_folder
 from forgepulse.sources.warehouse import Warehouse
 from tests.building import at, day, event, events_frame, tuples
 from tests.comparing import assert_same_rows, run_sql
@@ -37,7 +40,10 @@ def test_each_report_is_stored_under_its_name_with_the_values_of_its_sql(period,
         period = replace(period, first=AS_OF - timedelta(WINDOWS[name]))
     if name == "duplicate_preview":
         period = replace(period, last=tuples(audits.duplicate_events(period.history))[0][0])
+    scratch = Path(urlparse(scratch_folder(period.warehouse.spark, "unused")).path).parent
+    before = set(scratch.iterdir())
     reports.publish_report(period, name)
+    assert set(scratch.iterdir()) == before
     stored = period.warehouse.read(name).toArrow()
     assert stored.num_rows
     if name in all_queries() and (sql := equivalent_sql(all_queries()[name])):
