@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.arrays import bounds_of, to_lists, to_record_lists
 from forgepulse.llm.joins import BloomFilter, build_filter, may_be_among, salted_join
 from forgepulse.llm.text import Columns, TextBlock, window_hashes, with_text_columns
-from forgepulse.session import cut_lineage
+from forgepulse.session import cut_lineage, temporary_steps
 
 _SEEDED = "seeds array<struct<seed: long, place: int>>, tokens array<long>, starts array<int>, ends array<int>"
 
@@ -161,7 +161,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that ``flag_contaminated`` clears, with all their columns. Few of them are shuffled."""
-    leaked = cut_lineage(find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
+    with temporary_steps():
+        leaked = cut_lineage(find_overlaps(docs, benchmark, rule).select("doc_id").distinct(), keep=True)
     in_doubt = may_be_among("doc_id", leaked) | F.col("doc_id").isNull()
     doubtful = docs.where(in_doubt)
     cleared = doubtful.join(leaked, doubtful["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")

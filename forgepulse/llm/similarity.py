@@ -34,7 +34,7 @@ from forgepulse.llm.shingles import (
 )
 from forgepulse.llm.text import Columns, TextBlock, with_text_columns
 from forgepulse.operators.graph import connected_components
-from forgepulse.session import cut_lineage, release
+from forgepulse.session import cut_lineage, release, temporary_steps
 
 # A large leaf is dealt into blocks of about this many sets or shingles. A tile is two blocks.
 BLOCK_SETS, BLOCK_SHINGLES = 400, 400_000
@@ -253,7 +253,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     Of rows that repeat an id, the one whose text sorts last stays. Rows without an id stay. Documents
     that have no duplicate pass by the join, so their texts are not shuffled.
     """
-    contested = cut_lineage(jaccard_join(docs, settings).where("doc_id != class_id OR n_rows > 1"))
+    with temporary_steps():
+        contested = cut_lineage(jaccard_join(docs, settings).where("doc_id != class_id OR n_rows > 1"), keep=True)
     in_doubt = may_be_among("doc_id", contested.select("doc_id"))
     winners = (
         docs.where(in_doubt)

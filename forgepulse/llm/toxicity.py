@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.arrays import SortedKeys, bounds_of, combine, ranges, reduce_lists, to_record_lists
 from forgepulse.llm.text import Columns, Spans, TextBlock, summarize_texts, text_blocks, with_text_columns
 from forgepulse.llm.training import Adagrad, labelled_sample, sigmoid, soft_targets
-from forgepulse.session import cut_lineage
+from forgepulse.session import cut_lineage, temporary_steps
 
 TRAINING_DOCUMENTS_PER_CLASS, TRAINING_CHARS_PER_CLASS = 2_000, 8_000_000
 
@@ -205,6 +205,7 @@ class ToxicityModel:
         }
 
 
+@temporary_steps()
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,

@@ -23,16 +23,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         .withColumn("draw", F.xxhash64("doc_id"))
     )
     totals = dict(known.groupBy("label").count().collect())
-    negative, positive = (
-        known.where(F.col("label") == value)
-        .orderBy("draw")
-        .limit(per_class)
-        .withColumn("weight", F.lit(max(totals.get(value, 0) / per_class, 1.0)))
-        for value in (0, 1)
-    )
+
+    def draw_from(value: int) -> DataFrame:
+        total = totals.get(value, 1)
+        # Draws are uniform, so a generous cut-off spares the final task the leaders of every partition.
+        likely = F.col("draw") / 2.0**64 + 0.5 <= (2 * per_class + 100) / total
+        chosen = known.where((F.col("label") == value) & likely).orderBy("draw").limit(per_class)
+        return chosen.withColumn("weight", F.lit(max(total / per_class, 1.0)))
+
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(negative.union(positive)), "doc_id")
+        .join(F.broadcast(draw_from(0).union(draw_from(1))), "doc_id")
         .groupBy("draw", "label", "weight")
         .agg(F.max(F.col("text").cast("string")).alias("text"))
     )
