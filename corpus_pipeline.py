@@ -15,7 +15,7 @@ from forgepulse.llm.quality_model import keep_good
 from forgepulse.llm.queries import MIN_QUALITY, fit_quality, read_table
 from forgepulse.llm.similarity import drop_near_duplicates
 from forgepulse.llm.tokenization import encode_documents, load_model
-from forgepulse.session import cut_lineage
+from forgepulse.session import cut_lineage, release, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads its input from Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    source = docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+        with temporary_steps():
+            kept = cut_lineage(stage(spark, docs, sf_dir), keep=True)
+        if docs is not source:
+            release(docs)
+        docs = kept
     return STAGES[-1][1](spark, docs, sf_dir)
