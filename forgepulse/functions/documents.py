@@ -68,7 +68,7 @@ def member_json(text: Column, key: str, parsed: Column) -> Column:
         return _swap(bare, [(disguise, escape) for escape, disguise in escapes])
 
     exact = restore(F.from_json(disguised, f"`{key}` string", _STRICT)[key])
-    at_risk = text.rlike(rf"{opens_string}|[:,\[]\s*+-?\d++[.eE]")
+    at_risk = text.rlike(rf'{opens_string}|(?:"\s*+:|[,\[])\s*+-?\d++[.eE]')
     return F.when(parsed.isNotNull(), F.coalesce(F.when(at_risk, exact), parsed))
 
 

@@ -16,7 +16,7 @@ from forgepulse.operators.windows import hour_heatmap, moving_average, percent_o
 EVENT_KINDS = ("push", "pr", "comment", "star")
 
 
-def _stack(agent_stats: DataFrame, daily_stats: DataFrame) -> DataFrame:
+def stack_marts(agent_stats: DataFrame, daily_stats: DataFrame) -> DataFrame:
     """Both marts' rows in one frame. Their grains differ, so a join would multiply the counts."""
     agents = agent_stats.select(
         "stats_date", "actor_type", "repos_touched", F.col("total_events").alias("ai_events")
@@ -25,19 +25,28 @@ def _stack(agent_stats: DataFrame, daily_stats: DataFrame) -> DataFrame:
     return agents.unionByName(everyone, allowMissingColumns=True)
 
 
-def blend_ai_with_totals(agent_stats: DataFrame, daily_stats: DataFrame) -> DataFrame:
+def stack_events(staged: DataFrame) -> DataFrame:
+    """Rows that add up as those of :func:`stack_marts` do, from one scan where no marts are stored."""
+    agent, repo = (F.when(F.col("is_ai_agent"), F.col(name)).alias(name) for name in ("actor_type", "repo_name"))
+    return staged.groupBy(F.col("event_date").alias("stats_date"), agent, repo).agg(
+        F.count("*").alias("total_events"),
+        F.count_if("is_ai_agent").alias("ai_events"),
+        F.max("is_ai_agent").cast("int").alias("repos_touched"),
+    )
+
+
+def blend_ai_with_totals(stacked: DataFrame) -> DataFrame:
     """Each date's AI events against all its events, dates without AI events included."""
     return (
-        _stack(agent_stats, daily_stats)
-        .groupBy("stats_date")
+        stacked.groupBy("stats_date")
         .agg(total("total_events").alias("total_events"), total("ai_events").alias("ai_events"))
         .withColumn("ai_ratio", F.try_divide("ai_events", "total_events"))
     )
 
 
-def ai_scorecards(agent_stats: DataFrame, daily_stats: DataFrame) -> DataFrame:
+def ai_scorecards(stacked: DataFrame) -> DataFrame:
     """The four headline figures. A repository counts again for each date and agent type."""
-    return _stack(agent_stats, daily_stats).agg(
+    return stacked.agg(
         total("ai_events").alias("ai_events"),
         F.count_distinct("actor_type").alias("agent_types"),
         total("repos_touched").alias("repos_touched"),

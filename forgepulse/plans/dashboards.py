@@ -77,7 +77,7 @@ def refresh_ai_dashboard(
     agent_stats = cut_lineage(marts.ai_agent_stats(ai_events))
     daily_totals = timeline.withColumnRenamed("event_date", "stats_date")
     tiles = {
-        "ai_scorecards": ai_reports.ai_scorecards(agent_stats, daily_totals),
+        "ai_scorecards": ai_reports.ai_scorecards(ai_reports.stack_marts(agent_stats, daily_totals)),
         "agent_distribution": ai_reports.agent_distribution(agent_stats),
         "agent_timeline": ai_reports.agent_timeline(agent_stats),
         "top_ai_repos": ai_reports.top_ai_repos(ai_events),

@@ -26,7 +26,7 @@ def _agent_stats(spark: SparkSession, data_dir: str, as_of: date, days: int) ->
 def blend_ai_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's AI events against all its events, over the whole history."""
     staged = Snapshot(spark, data_dir).staged()
-    return ai_reports.blend_ai_with_totals(marts.ai_agent_stats(staged), marts.daily_by_type(staged))
+    return ai_reports.blend_ai_with_totals(ai_reports.stack_events(staged))
 
 
 BLEND_AI_WITH_TOTALS_SQL = f"""
@@ -37,7 +37,7 @@ FROM ({AI_RATIO_TIMELINE_SQL})"""
 def ai_scorecards(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """The four headline figures: AI events, agent types, repositories touched and the AI ratio."""
     staged = Snapshot(spark, data_dir, as_of, days).staged()
-    return ai_reports.ai_scorecards(marts.ai_agent_stats(staged), marts.daily_by_type(staged))
+    return ai_reports.ai_scorecards(ai_reports.stack_events(staged))
 
 
 AI_SCORECARDS_SQL = f"""

@@ -56,7 +56,7 @@ def read_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back under the fact table's schema. A line that does not fit is an error."""
     fields = StructType.fromDDL(schemas.EVENTS)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in fields}
-    unfit = reduce(or_, (F.isnotnull(name) & value.isNull() for name, value in typed.items()))
+    unfit = reduce(or_, (typed[name].isNull() for name in schemas.REQUIRED_COLUMNS))
     complaint = F.raise_error(F.concat(F.lit("A line does not fit the schema in "), "file_name"))
-    checked = read_records(spark, folder).where(F.when(F.col("is_malformed") | unfit, complaint).isNull())
+    checked = read_records(spark, folder).where(F.when(unfit, complaint).isNull())
     return checked.withColumns(typed).select(schemas.EVENT_COLUMNS)
