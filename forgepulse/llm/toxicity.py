@@ -29,7 +29,7 @@ STEM_LENGTHS, ENDING_LENGTH = (4, 5, 6, 8), 4
 WORDLIKE_FEATURES = 1 + len(STEM_LENGTHS)
 
 # A word or stem marks tokens if it favours toxic documents by these odds and log-likelihood ratios.
-MIN_ODDS_RATIO, MIN_EVIDENCE, MAX_MARKERS = 10.0, 9.0, 100_000
+MIN_ODDS_RATIO, MIN_EVIDENCE = 10.0, 9.0
 
 STEPS, DOCUMENTS_PER_STEP, WEIGHT_DECAY = 300, 24, 0.01
 PASSAGE_TOKENS = 200
@@ -133,7 +133,7 @@ def _contexts(blocks: Iterator[TextBlock]) -> Iterator[Columns]:
 
 
 def find_markers(sample: DataFrame) -> np.ndarray:
-    """The hashes of the words and stems that set the texts with ``label`` 1 apart from those with 0.
+    """The hashes of the words and stems that set a sample's texts with ``label`` 1 apart from those with 0.
 
     A word counts once for each different pair of neighbours, so copies and repetition prove nothing.
     """
@@ -155,13 +155,10 @@ def find_markers(sample: DataFrame) -> np.ndarray:
         words.select(F.explode(F.array(*keys)).alias("key"), "toxic", "clean")
         .groupBy("key")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("evidence", surprise("toxic", share) + surprise("clean", 1 - share))
         .where(F.col("toxic") / all_toxic >= MIN_ODDS_RATIO * F.col("clean") / all_clean)
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "key")
-        .limit(MAX_MARKERS)
+        .where(surprise("toxic", share) + surprise("clean", 1 - share) >= MIN_EVIDENCE)
     )
-    return markers.toArrow()["key"].to_numpy().view(np.uint64)
+    return markers.select("key").toArrow()["key"].to_numpy().view(np.uint64)
 
 
 def _evidence(marginals: np.ndarray, tokens: Spans) -> np.ndarray:
