@@ -168,9 +168,8 @@ def _merge_crowds(sets: DataFrame) -> DataFrame:
 
 def _descend(sets: DataFrame, settings: JoinSettings) -> list[DataFrame]:
     """The stored levels. A set has all its ``leaves`` in the level where nothing is ``open`` for it."""
-    roots, goes_on = F.sequence(F.lit(1).cast("long"), F.lit(settings.runs)), F.size("open") > 0
-    no_leaves = F.array().cast("array<struct<bucket: long, blocks: int>>")
-    sets, levels = sets.withColumns({"open": roots, "leaves": no_leaves}), []
+    sets = sets.withColumn("leaves", F.array().cast("array<struct<bucket: long, blocks: int>>"))
+    levels, goes_on = [], F.size("open") > 0
     for _ in range(settings.max_depth):
         observed = Observation()
         levels.append(cut_lineage(_split(sets, settings).observe(observed, F.count_if(goes_on).alias("sets"))))
@@ -231,8 +230,9 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     describe = partial(signatures, settings.shingle_words)
     signed = cut_lineage(_described(docs, "signature binary", describe))
     digests = _one_per_id(signed.drop("signature"))
+    roots = F.sequence(F.lit(1).cast("long"), F.lit(settings.runs)).alias("open")
     distinct = cut_lineage(
-        digests.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        digests.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), roots)
     )
     sets = distinct.drop("digest").join(_one_per_id(signed).select("id", "size", "signature"), "id")
     shared = (
