@@ -20,7 +20,8 @@ from forgepulse.session import cut_lineage
 
 TURNS_PER_PART = 512
 
-FORMATTED = "conv_id long, part long, n_turns long, text string, loss_spans array<struct<start: int, end: int>>"
+FORMATTED = """conv_id long, part long, n_turns long, is_whole boolean, text string,
+    loss_spans array<struct<start: int, end: int>>"""
 DIGESTS = {
     "conv_id": "long",
     "n_turns": "long",
@@ -120,7 +121,7 @@ def format_conversations(
 
     ``loss_spans`` are the template's generation blocks, in code points, the end exclusive. A
     conversation of more than ``turns_per_part`` turns is shared between tasks and comes as several
-    rows, whose texts in the order of ``part`` make up the whole.
+    rows, none of which ``is_whole``. Their texts in the order of ``part`` make up the conversation.
 
     Turns go by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated turns. A null
     role or text is empty, long texts stay whole, and rows without a ``conv_id`` form one conversation.
@@ -142,6 +143,7 @@ def format_conversations(
                 "conv_id": batch["id"],
                 "part": batch["part"],
                 "n_turns": batch["role"].value_lengths(),
+                "is_whole": batch["length"].to_numpy() <= turns_per_part,
                 "text": ["".join(page.pieces) for page in pages],
                 "loss_spans": [page.spans for page in pages],
             }
@@ -170,7 +172,7 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line break, text and line break of each turn. ``loss_sha256`` covers
     the unescaped text under the loss spans. A hash must take a conversation's parts in order, so they
-    stream through one task, a batch at a time.
+    stream through one task, a batch at a time. Conversations of one part are not shuffled.
     """
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -179,5 +181,6 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
         while rows := list(islice(digests, 1_000)):
             yield dict(zip(DIGESTS, zip(*rows, strict=True), strict=True))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(ordered, ", ".join(f"{name} {kind}" for name, kind in DIGESTS.items()), digest_all)
+    schema = ", ".join(f"{name} {kind}" for name, kind in DIGESTS.items())
+    in_parts = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(formatted.where("is_whole").union(in_parts), schema, digest_all)
