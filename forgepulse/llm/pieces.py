@@ -53,26 +53,26 @@ class MergeOrder:
 
     def __init__(self, ids: dict[str, int], scores: np.ndarray):
         score_of = dict(zip(ids, scores[list(ids.values())].tolist(), strict=True))
-        states, self.reachable = [(-np.inf, NO_PIECE, NO_PIECE)], {}
-        self._history = np.zeros(len(scores) + 1, np.int64)
+        self._history, self.is_reachable = np.zeros(len(scores) + 1, np.int64), np.zeros(len(scores), bool)
+        states = np.full((1 + sum(map(len, ids)), 3), (-np.inf, NO_PIECE, NO_PIECE))
+        state = 1
         for piece, number in ids.items():
-            symbols, self._history[number] = list(piece), len(states)
+            symbols, self._history[number] = list(piece), state
             while True:
                 offers = [score_of.get(left + right, -np.inf) for left, right in pairwise(symbols)]
                 best = max(offers, default=-np.inf)
-                states.append((best, ids.get(symbols[0], NO_PIECE), ids.get(symbols[-1], NO_PIECE)))
+                states[state] = best, ids.get(symbols[0], NO_PIECE), ids.get(symbols[-1], NO_PIECE)
+                state += 1
                 if best == -np.inf:
                     break
                 place = offers.index(best)
                 symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-            if len(symbols) == 1:
-                self.reachable[piece] = number
-        next_score, first, last = zip(*states, strict=True)
-        self._next_score, self._first, self._last = np.float32(next_score), np.int32(first), np.int32(last)
+            self.is_reachable[number] = len(symbols) == 1
+        self._next_score, (self._first, self._last) = np.float32(states[:, 0]), states.T[1:].astype(np.int32, "C")
 
         halves = ((piece[:cut], piece[cut:]) for piece in ids for cut in range(1, len(piece)))
-        merges = [(ids[a], ids[b], score_of[a + b]) for a, b in halves if a in ids and b in ids]
-        left, right, score = np.reshape(merges, (-1, 3)).T
+        merges = ((ids[a], ids[b], score_of[a + b]) for a, b in halves if a in ids and b in ids)
+        left, right, score = np.fromiter(merges, (float, 3)).T
         self._merges = SortedKeys(_pair_keys(left, right.astype(np.int64)))
         self._merge_score = np.append(score, -np.inf).astype(np.float32)
         self._cache: tuple[np.ndarray, np.ndarray] | None = None
@@ -128,7 +128,7 @@ class PieceModel:
         self._has_space = np.zeros(len(surfaces), bool)
         self._has_space[[number for piece, number in ids.items() if piece[0] == SPACE_MARK]] = True
 
-        usable = self._merge_order.reachable if self._merge_order else ids
+        usable = {piece: n for piece, n in ids.items() if not is_bpe or self._merge_order.is_reachable[n]}
         listed = TextBlock(list(usable))
         hashes = RangeHasher(listed.points)(listed.bounds[:-1], listed.bounds[1:] - 1)
         self._keys = SortedKeys(hashes, np.array(list(usable.values())))

@@ -12,7 +12,8 @@ are among the ``ANCHOR_OPENINGS``. So plain prose has no candidates and costs ne
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -226,28 +227,39 @@ class SegmentTagger:
         return found
 
 
+def _minibatches(
+    texts: Sequence[str], entities: Sequence[Sequence[Entity]], kinds: Sequence[str]
+) -> Iterator[tuple[Lattice, np.ndarray, np.ndarray, np.ndarray]]:
+    """A few texts at a time, with the first token, stop token and true kind, or -1, of their candidates."""
+    for low in range(0, len(texts), EXAMPLES_PER_STEP):
+        lattice, listed = Lattice(texts[low : low + EXAMPLES_PER_STEP]), entities[low : low + EXAMPLES_PER_STEP]
+        if len(lattice.starts):
+            first, stop = lattice.candidates(lattice.starts)
+            kind_of = np.array([kinds.index(entity.kind) for of_text in listed for entity in of_text])
+            yield lattice, first, stop, SortedKeys(combine(*lattice.locate(listed)), kind_of).find(combine(first, stop))
+
+
 def train_tagger(texts: Sequence[str], entities: Sequence[Sequence[Entity]]) -> SegmentTagger:
     """Maximise the conditional likelihood of the entities of short texts, given in random order.
 
     Entities that are no candidates, for want of an anchor or for their length, are ignored.
     """
-    lattice, names = Lattice(texts), [entity.kind for of_text in entities for entity in of_text]
-    kinds, kind_of = np.unique(names, return_inverse=True)
-    first, stop = lattice.candidates(lattice.starts)
-    truth = SortedKeys(combine(*lattice.locate(entities)), kind_of).find(combine(first, stop))
-    seen, counts = np.unique(lattice.features(first[truth >= 0], stop[truth >= 0]), return_counts=True)
-    features = SortedKeys(seen[counts >= MIN_FEATURE_COUNT])
-    tagger = SegmentTagger(tuple(kinds.tolist()), features, np.zeros((len(features) + 1, len(kinds))))
-
-    text = lattice.text_of[first]
-    origin = lattice.tokens.bounds[text]
-    steps = np.split(np.arange(len(first)), np.flatnonzero(np.diff(text // EXAMPLES_PER_STEP)) + 1)
-    steps = [(part, features.find(lattice.features(first[part], stop[part]))) for part in steps]
+    kinds, seen = tuple(sorted({entity.kind for of_text in entities for entity in of_text})), Counter()
+    if not kinds:
+        raise ValueError("There is no entity to learn from.")
+    for lattice, first, stop, truth in _minibatches(texts, entities, kinds):
+        seen.update(lattice.features(first[truth >= 0], stop[truth >= 0]).ravel().tolist())
+    features = SortedKeys(np.array([key for key, count in seen.items() if count >= MIN_FEATURE_COUNT], np.uint64))
+    tagger = SegmentTagger(kinds, features, np.zeros((len(features) + 1, len(kinds))))
+
     optimiser = Adagrad(tagger.weights[:-1], rate=0.7, damping=0.3)
-    for part, rows in steps * EPOCHS:
-        places = text[part] % EXAMPLES_PER_STEP, first[part] - origin[part], stop[part] - origin[part]
-        error = segment_marginals(*places, tagger.scores(rows)) - (truth[part, None] == np.arange(len(kinds)))
-        gradient, (segment, kind) = np.zeros_like(tagger.weights), np.nonzero(abs(error) > 1e-5)
-        np.add.at(gradient, (rows[:, segment], kind), error[segment, kind])
-        optimiser.step((gradient + WEIGHT_DECAY * tagger.weights)[:-1])
+    for _ in range(EPOCHS):
+        for lattice, first, stop, truth in _minibatches(texts, entities, kinds):
+            rows, text = features.find(lattice.features(first, stop)), lattice.text_of[first]
+            origin = lattice.tokens.bounds[text]
+            error = segment_marginals(text, first - origin, stop - origin, tagger.scores(rows))
+            error -= truth[:, None] == np.arange(len(kinds))
+            gradient, (segment, kind) = np.zeros_like(tagger.weights), np.nonzero(abs(error) > 1e-5)
+            np.add.at(gradient, (rows[:, segment], kind), error[segment, kind])
+            optimiser.step((gradient + WEIGHT_DECAY * tagger.weights)[:-1])
     return tagger
