@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forgepulse.llm.arrays import bounds_of, combine, from_lists, mix, owners, to_lists
-from forgepulse.llm.text import Columns, TextBlock, map_batches, window_hashes
+from forgepulse.llm.joins import BloomFilter
+from forgepulse.llm.text import Columns, TextBlock, map_batches, text_blocks, window_hashes
 
 SIGNATURE_PLACES, PLACE_BYTES = 128, 4
 
@@ -22,7 +23,7 @@ SIGNATURE_PLACES, PLACE_BYTES = 128, 4
 MATRIX_CELLS = 1 << 21
 
 
-def shingle_sets(width: int, block: TextBlock) -> Columns:
+def _shingle_sets(width: int, block: TextBlock) -> Columns:
     """Each text's ``shingles`` as sorted 64-bit hashes, their number and a ``digest`` of the set."""
     words = block.words()
     hashes = block.hashes(words)
@@ -44,12 +45,25 @@ def shingle_sets(width: int, block: TextBlock) -> Columns:
     }
 
 
+def shingles_of(texts: DataFrame, wanted: BloomFilter, width: int) -> DataFrame:
+    """The ``id``, ``size``, ``digest`` and ``shingles`` of those texts whose id passes a filter."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            chosen, done = batch.take(wanted.passing(batch["id"].to_numpy())), 0
+            for block in text_blocks(chosen["text"]):
+                yield {"id": chosen["id"][done : done + len(block)], **_shingle_sets(width, block)}
+                done += len(block)
+
+    return map_batches(texts, "id long, size long, digest binary, shingles array<long>", describe)
+
+
 def signatures(width: int, block: TextBlock) -> Columns:
-    """Also each set's MinHash ``signature``: the first byte of every place, then the second, up to four.
+    """Each text's set and its MinHash ``signature``: the first byte of every place, then the second, up to four.
 
     So a signature can be cut short to a coarser one. Its first bytes alone are the set's sketch.
     """
-    described = shingle_sets(width, block)
+    described = _shingle_sets(width, block)
     shingles, bounds = from_lists(described["shingles"])
     shingles, filled = shingles.to_numpy().view(np.uint64), np.flatnonzero(np.diff(bounds))
     least = np.zeros((len(block), SIGNATURE_PLACES), np.uint64)

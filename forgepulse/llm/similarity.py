@@ -14,7 +14,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -23,16 +22,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from forgepulse.llm.joins import may_be_among, once_per_salt, salted, salted_join, used_salts
-from forgepulse.llm.shingles import (
-    PLACE_BYTES,
-    SIGNATURE_PLACES,
-    screen_tiles,
-    shingle_sets,
-    signatures,
-    verify_tiles,
-)
-from forgepulse.llm.text import Columns, TextBlock, with_text_columns
+from forgepulse.llm.joins import build_filter, may_be_among, once_per_salt, salted, salted_join, used_salts
+from forgepulse.llm.shingles import PLACE_BYTES, SIGNATURE_PLACES, screen_tiles, shingles_of, signatures, verify_tiles
+from forgepulse.llm.text import with_text_columns
 from forgepulse.operators.graph import connected_components
 from forgepulse.session import cut_lineage, release, temporary_steps
 
@@ -91,10 +83,8 @@ class JoinSettings:
         return next(runs for runs in count(1) if self.recall_after(runs) >= self.recall)
 
 
-def _described(docs: DataFrame, detail: str, describe: Callable[[TextBlock], Columns]) -> DataFrame:
-    """Each row's ``id``, and the size, digest and one ``detail`` of its set."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
-    return with_text_columns(texts, f"size long, digest binary, {detail}", describe).drop("text")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS id", "string(text) AS text").where("id IS NOT NULL")
 
 
 def _one_per_id(described: DataFrame) -> DataFrame:
@@ -203,9 +193,8 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> Da
     candidates = cut_lineage(screen_tiles(_tiles(in_leaves), settings.min_agreement))
     release(*levels)
 
-    involved = docs.where(may_be_among("doc_id", candidates.select("id")))
-    describe = partial(shingle_sets, settings.shingle_words)
-    full_sets = _one_per_id(_described(involved, "shingles array<long>", describe)).select("id", "shingles")
+    involved = build_filter(candidates.select("id"))
+    full_sets = _one_per_id(shingles_of(_texts(docs), involved, settings.shingle_words)).select("id", "shingles")
     links = cut_lineage(verify_tiles(candidates.join(full_sets, "id"), settings.threshold))
     release(candidates)
 
@@ -228,7 +217,9 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     are ignored. ``docs`` is read twice.
     """
     describe = partial(signatures, settings.shingle_words)
-    signed = cut_lineage(_described(docs, "signature binary", describe))
+    signed = cut_lineage(
+        with_text_columns(_texts(docs), "size long, digest binary, signature binary", describe).drop("text")
+    )
     digests = _one_per_id(signed.drop("signature"))
     roots = F.sequence(F.lit(1).cast("long"), F.lit(settings.runs)).alias("open")
     distinct = cut_lineage(
