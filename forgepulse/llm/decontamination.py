@@ -6,7 +6,8 @@ Joining the seeds of both sides therefore finds every overlap, and each hit is t
 its diagonal, the alignment of document and item that it implies.
 
 A Bloom filter of the benchmark's seeds is applied in the scan, so that only documents with a hit
-are ever stored or shuffled.
+are ever stored or shuffled. A diagonal meets only the stretches of its document that it crosses, so
+a document that holds a whole benchmark is verified in linear time, and by many tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from forgepulse.llm.joins import BloomFilter, build_filter, may_be_among, salted
 from forgepulse.llm.text import Columns, TextBlock, window_hashes, with_text_columns
 from forgepulse.session import cut_lineage, temporary_steps
 
+STRETCH_TOKENS = 512
+
 _SEEDED = "seeds array<struct<seed: long, place: int>>, tokens array<long>, starts array<int>, ends array<int>"
 
 
@@ -95,6 +98,33 @@ def _keyed(texts: DataFrame, id_column: str, key: str) -> DataFrame:
     return texts.select(identity.alias(key), "text")
 
 
+def _stretches(suspects: DataFrame) -> DataFrame:
+    """Cut each document's tokens and their offsets into stretches, which begin at the place ``origin``."""
+    origins = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(STRETCH_TOKENS))
+    parts = (F.slice(name, F.col("origin") + 1, STRETCH_TOKENS).alias(name) for name in ("tokens", "starts", "ends"))
+    return suspects.withColumn("origin", F.explode(origins)).select("doc", "origin", *parts)
+
+
+def _equal_tokens(diagonals: DataFrame, items: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For each diagonal: its ``item_tokens``, and in order the place and offsets of the ``equal`` ones."""
+    lowest = F.greatest("shift", F.lit(0))
+    origins = F.sequence(lowest - lowest % STRETCH_TOKENS, F.expr("shift + size(tokens) - 1"), F.lit(STRETCH_TOKENS))
+    crossings = (
+        salted_join(diagonals, items.select("item", "tokens"), "item", "doc")
+        .withColumn("origin", F.explode(origins))
+        .withColumns({"skipped": F.expr("greatest(shift - origin, 0)"), "item_tokens": F.size("tokens")})
+        .withColumn("wanted", F.expr(f"slice(tokens, origin + skipped - shift + 1, {STRETCH_TOKENS} - skipped)"))
+        .drop("tokens")
+    )
+    equal = """array_compact(transform(wanted, (token, i) -> CASE WHEN token = get(tokens, skipped + i)
+        THEN struct(origin + skipped + i AS place, starts[skipped + i] AS start, ends[skipped + i] AS end) END))"""
+    return (
+        crossings.join(_stretches(suspects), ["doc", "origin"])
+        .groupBy("doc", "item", "shift", "item_tokens")
+        .agg(F.sort_array(F.flatten(F.collect_set(F.expr(equal)))).alias("equal"))
+    )
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """One row for each alignment of a document with a benchmark item (``item_id``, ``text``) that overlaps.
 
@@ -113,25 +143,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
         .selectExpr("doc", "item", "place - item_place AS shift")
         .distinct()
     )
-    aligned = salted_join(diagonals, items.selectExpr("item", "tokens AS wanted"), "item", "doc").join(
-        suspects.drop("seeds"), "doc"
-    )
 
-    needed = F.least(F.size("wanted"), F.lit(rule.min_matches))
+    needed = F.least("item_tokens", F.lit(rule.min_matches))
     reach = needed + F.when(needed == rule.min_matches, rule.max_substitutions).otherwise(0)
-    equal = "transform(wanted, (token, i) -> CASE WHEN token = get(tokens, shift + i) THEN shift + i END)"
-    openings = F.filter("equal", lambda place, i: F.get("equal", i + needed - 1) - place < reach)
-    closings = F.filter("equal", lambda place, i: place - F.get("equal", i - needed + 1) < reach)
+    openings = F.filter("equal", lambda token, i: F.get("equal", i + needed - 1).place - token.place < reach)
+    closings = F.filter("equal", lambda token, i: token.place - F.get("equal", i - needed + 1).place < reach)
     return (
-        aligned.withColumn("equal", F.array_compact(F.expr(equal)))
+        _equal_tokens(diagonals, items, suspects)
         .withColumns({"opening": F.array_min(openings), "closing": F.array_max(closings)})
-        .withColumn("matched", F.expr("size(filter(equal, place -> place BETWEEN opening AND closing))"))
+        .withColumn("matched", F.expr("size(filter(equal, token -> token BETWEEN opening AND closing))"))
         .selectExpr(
             "doc.id AS doc_id",
             "item.id AS item_id",
             """inline(CASE WHEN opening IS NOT NULL THEN array(struct(
-                 starts[opening] AS start, ends[closing] AS end, matched AS matched_tokens,
-                 closing - opening + 1 - matched AS substitutions, size(wanted) AS item_tokens)) END)""",
+                 opening.start AS start, closing.end AS end, matched AS matched_tokens,
+                 closing.place - opening.place + 1 - matched AS substitutions, item_tokens)) END)""",
         )
         .distinct()
     )

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -48,6 +49,20 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert tuples(found) == [(0, 7, len(before), len(before + leaked), 16, 2, 30)]
 
 
+def test_every_item_is_located_in_a_document_that_holds_the_whole_benchmark(spark):
+    items = [prose(31, f"item {n}") for n in range(3_000)]
+    starts = accumulate((len(item) + 1 for item in items), initial=0)
+    found = find_overlaps(documents(spark, ["\n".join(items)]), benchmark(spark, enumerate(items)))
+    assert tuples(found) == [(0, n, at, at + len(item), 31, 0, 31) for (n, item), at in zip(enumerate(items), starts)]
+
+
+def test_an_item_of_many_stretches_is_one_overlap_even_if_it_overhangs_the_document(spark):
+    item = words(2_000, "long item")
+    before, part = f"{prose(700, 1)} ", " ".join([*item[600:1_000], *["replaced"] * 600, *item[1_600:1_900]])
+    found = find_overlaps(documents(spark, [part, before + part]), benchmark(spark, [(1, " ".join(item))]))
+    assert tuples(found) == [(n, 1, at, at + len(part), 700, 600, 2_000) for n, at in enumerate((0, len(before)))]
+
+
 def test_a_short_item_must_occur_whole_and_a_very_short_one_never_counts(spark):
     short, tiny = words(8, "short"), words(6, "tiny")
     texts = [" ".join(["so", *short]), " ".join([*short[:-1], "other"]), " ".join(tiny)]
