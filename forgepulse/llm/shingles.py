@@ -23,7 +23,7 @@ SIGNATURE_PLACES, PLACE_BYTES = 128, 4
 MATRIX_CELLS = 1 << 21
 
 
-def _shingle_sets(width: int, block: TextBlock) -> Columns:
+def shingle_sets(width: int, block: TextBlock) -> Columns:
     """Each text's ``shingles`` as sorted 64-bit hashes, their number and a ``digest`` of the set."""
     words = block.words()
     hashes = block.hashes(words)
@@ -52,7 +52,7 @@ def shingles_of(texts: DataFrame, wanted: BloomFilter, width: int) -> DataFrame:
         for batch in batches:
             chosen, done = batch.take(wanted.passing(batch["id"].to_numpy())), 0
             for block in text_blocks(chosen["text"]):
-                yield {"id": chosen["id"][done : done + len(block)], **_shingle_sets(width, block)}
+                yield {"id": chosen["id"][done : done + len(block)], **shingle_sets(width, block)}
                 done += len(block)
 
     return map_batches(texts, "id long, size long, digest binary, shingles array<long>", describe)
@@ -63,7 +63,7 @@ def signatures(width: int, block: TextBlock) -> Columns:
 
     So a signature can be cut short to a coarser one. Its first bytes alone are the set's sketch.
     """
-    described = _shingle_sets(width, block)
+    described = shingle_sets(width, block)
     shingles, bounds = from_lists(described["shingles"])
     shingles, filled = shingles.to_numpy().view(np.uint64), np.flatnonzero(np.diff(bounds))
     least = np.zeros((len(block), SIGNATURE_PLACES), np.uint64)

@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forgepulse.llm.joins import build_filter, may_be_among, once_per_salt, salted, salted_join, used_salts
-from forgepulse.llm.shingles import PLACE_BYTES, SIGNATURE_PLACES, screen_tiles, shingles_of, signatures, verify_tiles
+from forgepulse.llm.shingles import (
+    PLACE_BYTES,
+    SIGNATURE_PLACES,
+    screen_tiles,
+    shingle_sets,
+    shingles_of,
+    signatures,
+    verify_tiles,
+)
 from forgepulse.llm.text import with_text_columns
 from forgepulse.operators.graph import connected_components
 from forgepulse.session import cut_lineage, release, temporary_steps
@@ -241,16 +249,18 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the document with the least id of each class of ``jaccard_join``, with all its columns.
 
-    Of rows that repeat an id, the one whose text sorts last stays. Rows without an id stay. Documents
-    that have no duplicate pass by the join, so their texts are not shuffled.
+    Of rows that repeat an id, one with the set that was compared stays. Rows without an id stay.
+    Documents that have no duplicate pass by the join, so their texts are not shuffled.
     """
     with temporary_steps():
         contested = cut_lineage(jaccard_join(docs, settings).where("doc_id != class_id OR n_rows > 1"), keep=True)
     in_doubt = may_be_among("doc_id", contested.select("doc_id"))
-    winners = (
+    variants = (
         docs.where(in_doubt)
         .join(contested.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
-        .groupBy("doc_id")
-        .agg(F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row"))
+        .groupBy("doc_id", "text")
+        .agg(F.first(F.struct("*")).alias("row"))
     )
+    described = with_text_columns(variants, "size long, digest binary", partial(shingle_sets, settings.shingle_words))
+    winners = described.groupBy("doc_id").agg(F.max_by("row", F.struct("size", "digest", "text")).alias("row"))
     return docs.where(~in_doubt).unionByName(winners.select("row.*"))

@@ -88,6 +88,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == [(None, same), (-5, same), (4, other), (6, None), (7, None), (8, "b")]
 
 
+def test_a_repeated_id_does_not_carry_a_copy_through(spark):
+    copied, own = f"z {prose(30, 1)}", f"a {prose(60, 2)}"
+    docs = frame(spark, [(1, copied), (2, copied), (2, own), (2, None)], "doc_id long, text string")
+    assert tuples(drop_near_duplicates(docs)) == [(1, copied), (2, own)]
+
+
 @pytest.mark.parametrize("texts", [[], ["alone"]])
 def test_a_table_without_any_pair(spark, texts):
     assert drop_near_duplicates(documents(spark, texts)).count() == len(texts)
