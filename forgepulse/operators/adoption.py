@@ -132,8 +132,8 @@ def agent_overlap(staged: DataFrame) -> DataFrame:
     )
 
 
-def health_by_ai_use(repo_health: DataFrame, staged: DataFrame) -> DataFrame:
-    """Repository-days per month and status, apart for days with and without AI events."""
+def flag_ai_days(repo_health: DataFrame, staged: DataFrame) -> DataFrame:
+    """Add ``is_ai_agent`` to a stored health mart: whether the repository had an AI event that day."""
     ai_days = (
         ai_only(staged)
         .select(
@@ -143,19 +143,20 @@ def health_by_ai_use(repo_health: DataFrame, staged: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return (
-        repo_health.join(ai_days, ["snapshot_date", "repo_full_name"], "left")
-        .groupBy(
-            month_start(F.col("snapshot_date")).alias("event_month"),
-            F.col("is_ai_agent").isNotNull().alias("ai_touched"),
-            "health_status",
-        )
-        .agg(
-            F.count("*").alias("repo_days"),
-            F.count("overall_health_score").alias("scored_days"),
-            F.sum("total_events").alias("total_events"),
-            F.avg("overall_health_score").alias("avg_health_score"),
-        )
+    return repo_health.join(ai_days, ["snapshot_date", "repo_full_name"], "left").fillna({"is_ai_agent": False})
+
+
+def health_by_ai_use(repo_health: DataFrame) -> DataFrame:
+    """Repository-days per month and status, apart for those with and without the flag ``is_ai_agent``."""
+    return repo_health.groupBy(
+        month_start(F.col("snapshot_date")).alias("event_month"),
+        F.col("is_ai_agent").alias("ai_touched"),
+        "health_status",
+    ).agg(
+        F.count("*").alias("repo_days"),
+        F.count("overall_health_score").alias("scored_days"),
+        F.sum("total_events").alias("total_events"),
+        F.avg("overall_health_score").alias("avg_health_score"),
     )
 
 

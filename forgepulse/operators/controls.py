@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.names import owner_segment
@@ -31,14 +33,29 @@ def last_n_days(frame: DataFrame, column: str, as_of: date, days: int) -> DataFr
     return within_dates(frame, column, as_of - timedelta(days=days), None)
 
 
-def apply_filters(frame: DataFrame, **choices: Choice) -> DataFrame:
-    """Keep the rows that pass every control that is set, as in ``event_type=["PushEvent"]``."""
+def _passes(choices: Mapping[str, Choice]) -> Column:
+    passes = F.lit(True)
     for column, values in choices.items():
         if isinstance(values, str):
             raise TypeError(f"The control on {column} takes a list of values, not one text.")
         if values is not None:
-            frame = frame.where(F.col(column).isin(list(values)))
-    return frame
+            passes &= F.col(column).isin(list(values))
+    return passes
+
+
+def apply_filters(frame: DataFrame, **choices: Choice) -> DataFrame:
+    """Keep the rows that pass every control that is set, as in ``event_type=["PushEvent"]``."""
+    return frame.where(_passes(choices))
+
+
+def apply_settings(mart: DataFrame, settings: Mapping[str, Mapping[str, Choice]], keys: Collection[str]) -> DataFrame:
+    """Each row once for every named ``setting`` of the controls that it passes, from one scan.
+
+    The controls on the mart's ``keys`` also form a filter of their own, which can precede its aggregation.
+    """
+    on_keys = [_passes({key: choices.get(key) for key in keys}) for choices in settings.values()]
+    names = F.array(*(F.when(_passes(choices), name) for name, choices in settings.items()))
+    return mart.where(reduce(or_, on_keys, F.lit(False))).withColumn("setting", F.explode(F.array_compact(names)))
 
 
 def lookup_events(

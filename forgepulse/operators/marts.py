@@ -6,6 +6,8 @@ reaches each shuffle as a few rows per task. No mart reads the payload.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,7 +137,11 @@ def daily_stats(cleaned: DataFrame) -> DataFrame:
     return attach_daily_totals(_daily_levels(cleaned))
 
 
-def repo_type_activity(cleaned: DataFrame) -> DataFrame:
+def _any_of(flags: Sequence[str]) -> list[Column]:
+    return [F.bool_or(flag).alias(flag) for flag in flags]
+
+
+def repo_type_activity(cleaned: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """Events and distinct contributors per date, repository and event type.
 
     A repository is the first two segments of its name; names without a slash are left out.
@@ -151,6 +157,7 @@ def repo_type_activity(cleaned: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("daily_events"),
             F.count_distinct("actor_login").alias("daily_contributors"),
+            *_any_of(flags),
         )
     )
 
@@ -165,7 +172,7 @@ def _sample_deviation(count: Column) -> Column:
     return F.sqrt(F.try_divide(F.greatest(n * squares - linear * linear, F.lit(0.0)), n * (n - 1)))
 
 
-def repo_day_activity(type_activity: DataFrame) -> DataFrame:
+def repo_day_activity(type_activity: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """Fold :func:`repo_type_activity` into one row per date and repository.
 
     Mean, volatility and peak run across the event types present on that one day, and an account
@@ -180,6 +187,7 @@ def repo_day_activity(type_activity: DataFrame) -> DataFrame:
         (F.sum(events) / F.count("*")).alias("avg_daily_events"),
         _sample_deviation(events).alias("event_volatility"),
         F.max(events).alias("peak_daily_events"),
+        *_any_of(flags),
     )
 
 
@@ -199,15 +207,18 @@ def score_health(day_activity: DataFrame) -> DataFrame:
     )
 
 
-def repo_health(cleaned: DataFrame) -> DataFrame:
-    """The repository health mart. Here ``repo_name`` is the short name, without the owner."""
+def repo_health(cleaned: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """The repository health mart. Here ``repo_name`` is the short name, without the owner.
+
+    The events' boolean columns named in ``flags`` are added, true where any event of the row has them.
+    """
     full_name = F.col("repo_full_name")
     return (
-        score_health(repo_day_activity(repo_type_activity(cleaned)))
+        score_health(repo_day_activity(repo_type_activity(cleaned, flags), flags))
         .withColumns(
             {"repo_owner": names.owner_segment(full_name), "repo_name": names.name_segment(full_name)}
         )
-        .select(schemas.column_names(schemas.REPO_HEALTH))
+        .select(*schemas.column_names(schemas.REPO_HEALTH), *flags)
     )
 
 

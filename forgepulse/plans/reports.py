@@ -146,7 +146,7 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "owner_adoption": _owner_adoption,
     "ai_adoption_cohorts": _ai_adoption_cohorts,
     "agent_overlap": lambda p: adoption.agent_overlap(p.staged),
-    "health_by_ai_use": lambda p: adoption.health_by_ai_use(p.repo_health, p.staged),
+    "health_by_ai_use": lambda p: adoption.health_by_ai_use(adoption.flag_ai_days(p.repo_health, p.staged)),
     "health_status_transitions": lambda p: adoption.health_status_transitions(p.repo_health),
     "pull_request_outcomes": partial(_of_pull_requests, payloads.pull_request_outcomes),
     "pull_request_reviews": partial(_of_pull_requests, payloads.pull_request_reviews),

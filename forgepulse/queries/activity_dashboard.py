@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,11 +145,7 @@ def filter_repo_health(
     mart = marts.repo_health(Snapshot(spark, data_dir).cleaned())
     period = controls.within_dates(mart, "snapshot_date", first, last)
     shown = ("snapshot_date", "repo_full_name", "total_events", "overall_health_score", "health_status")
-    views = [
-        controls.apply_filters(period, **choices).select(F.lit(name).alias("setting"), *shown)
-        for name, choices in settings.items()
-    ]
-    return reduce(DataFrame.unionByName, views)
+    return controls.apply_settings(period, settings, keys=("repo_owner", "repo_full_name")).select("setting", *shown)
 
 
 FILTER_REPO_HEALTH_SQL = f"""

@@ -79,7 +79,7 @@ FROM agents a JOIN agents b ON a.actor_type < b.actor_type WHERE shared_repos >
 def health_by_ai_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of repositories on days with and without AI agent activity."""
     staged = Snapshot(spark, data_dir).staged()
-    return adoption.health_by_ai_use(marts.repo_health(staged), staged)
+    return adoption.health_by_ai_use(marts.repo_health(staged, flags=["is_ai_agent"]))
 
 
 HEALTH_BY_AI_USE_SQL = f"""

@@ -2,6 +2,9 @@
 
 import pytest
 
+from forgepulse.operators import adoption, marts
+from forgepulse.queries.inputs import Snapshot
+from forgepulse.queries.insights import HEALTH_BY_AI_USE_SQL
 from forgepulse.queries.listing import all_queries, equivalent_sql
 from tests.comparing import assert_same_rows, run_sql
 
@@ -13,6 +16,12 @@ def test_query_matches_its_sql(spark, snapshot, query):
     assert_same_rows(query(spark, snapshot).toArrow(), run_sql(equivalent_sql(query), snapshot))
 
 
+def test_ai_days_can_also_be_flagged_on_a_finished_health_mart(spark, snapshot):
+    staged = Snapshot(spark, snapshot).staged()
+    report = adoption.health_by_ai_use(adoption.flag_ai_days(marts.repo_health(staged), staged))
+    assert_same_rows(report.toArrow(), run_sql(HEALTH_BY_AI_USE_SQL, snapshot))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -49,11 +49,17 @@ def test_each_mart_scans_the_events_once(spark, messy_snapshot, plan_of, mart):
     assert plan_of(models.define_models(snapshot.events(), snapshot.rules())[mart]).count("ReadSchema") == 1
 
 
-@pytest.mark.parametrize("name", ["ai_scorecards", "blend_ai_with_totals", "daily_trend"])
+@pytest.mark.parametrize("name", ["ai_scorecards", "blend_ai_with_totals", "daily_trend", "health_by_ai_use"])
 def test_reports_that_compare_two_levels_scan_the_events_once(spark, messy_snapshot, plan_of, name):
     assert plan_of(REPORTS[name](spark, messy_snapshot)).count("ReadSchema") == 1
 
 
+def test_saved_settings_share_one_scan_and_choose_repositories_before_any_shuffle(spark, messy_snapshot, plan_of):
+    plan = plan_of(activity_dashboard.filter_repo_health(spark, messy_snapshot))
+    assert plan.count("ReadSchema") == 1
+    assert re.search(r"\(2\) Filter\n.*\nCondition : .*kelmworks.*Tovrin/WebKnit", plan)
+
+
 def test_all_assertions_of_a_model_share_one_scan(spark, messy_snapshot, plan_of):
     snapshot = Snapshot(spark, messy_snapshot)
     checked = run_checks(models.define_models(snapshot.events(), snapshot.rules()), models.MODEL_CHECKS)
