@@ -7,11 +7,12 @@ import string
 from collections.abc import Iterable, Iterator
 from functools import cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.pii_examples import make_examples, passes_luhn
-from forgepulse.llm.segments import Entity, SegmentTagger, anchored_texts, train_tagger
+from forgepulse.llm.segments import Entity, SegmentTagger, train_tagger
 from forgepulse.llm.text import Columns, TextBlock, with_text_columns
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -62,14 +63,13 @@ def default_tagger() -> SegmentTagger:
 
 
 def _spans(block: TextBlock, tagger: SegmentTagger) -> list[list[tuple[str, int, int, bool]]]:
-    """Each text's spans by start. Every pattern needs a digit or an @, so it needs an anchor too."""
-    spans: list[list[tuple[str, int, int, bool]]] = [[] for _ in block.texts]
-    rows = anchored_texts(block).tolist()
-    if texts := [block.texts[row] for row in rows]:
-        matched = [match_patterns(text) for text in texts]
-        for row, exact, learned in zip(rows, matched, tagger.tag(texts, matched), strict=True):
-            found = [*((*entity, True) for entity in exact), *((*entity, False) for entity in learned)]
-            spans[row] = sorted(found, key=lambda span: span[1])
+    """Each text's spans by start. The tagger reads every text; no pattern can match without a digit or an @."""
+    telling = (block.points >= ord("0")) & (block.points <= ord("9")) | (block.points == ord("@"))
+    may_match = np.logical_or.reduceat(telling, block.bounds[:-1])
+    spans, matched = [], [match_patterns(text) if may else [] for text, may in zip(block.texts, may_match)]
+    for exact, learned in zip(matched, tagger.tag(block.texts, matched), strict=True):
+        found = [*((*entity, True) for entity in exact), *((*entity, False) for entity in learned)]
+        spans.append(sorted(found, key=lambda span: span[1]))
     return spans
 
 

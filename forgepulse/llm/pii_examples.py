@@ -20,6 +20,11 @@ FORMATS = {
         "{word}[at]{word}[dot]{tld}",
         "{word} (at) {word} (dot) {tld}",
         "{word}(at){word}(dot){tld}",
+        "{word} [at] {word}.{tld}",
+        "{word}[at]{word}.{tld}",
+        "{word} (at) {word}.{tld}",
+        "{word}(at){word}.{tld}",
+        "{word}.{word} [at] {word}.{tld}",
         "{word} @ {word}.{tld}",
         "{word}.{word} @ {word}.{tld}",
     ),
@@ -51,15 +56,19 @@ FORMATS = {
         "IBAN «{country}##{capitals}##############»",
     ),
     "secret": (
-        '{key} = "«{secret}»"',
-        "{key} = '«{secret}»'",
-        "{key}: «{secret}»",
-        "{key}=«{secret}»",
+        '{key} = "«{value}»"',
+        "{key} = '«{value}»'",
+        "{key} = «{value}»",
+        "{key}: «{value}»",
+        "{key}=«{value}»",
         "AKIA{code}",
         "ghp_{secret}",
     ),
     "address": ("{number} {Word} {street}", "{number} {Word} {Word} {street}"),
-    "name": ("{title}. {Word} {Word}", "{title} {Word} {Word}", "{title}. {Word}"),
+    "name": (
+        *("{title}. {Word} {Word}", "{title} {Word} {Word}", "{title}. {Word}", "{title}. {given} {Word}"),
+        *("{given} {Word}", "{given} {Word}-{Word}", "{named} «{given} {Word}»", "{named} «{Word} {Word}»"),
+    ),
     "birthdate": ("{born} «19##-0#-1#»", "{born} «1#/0#/19##»", "{born} «2#.0#.19##»"),
 }
 
@@ -75,6 +84,9 @@ HARMLESS = (
     *("commit {secret}", "{secret}", '{word} = "{secret}"', "{key} = {number}", "@{word}", "{number} @ {number}"),
     *("dot", "the dot {word}", "at the dot", "{number} ms", "{number} ms. {Word}", "dr {word}", "dr. {Word}"),
     *("prof{word}", "Prof{word} {Word}", "Prof{word}. {Word}", "akia{word}", "{capitals}{code}"),
+    *("{phrase}", '{word} = "{phrase}"', "{word}: {word}", "{word}={word}", "the {key} {word}", "{word}.{tld}"),
+    *("{word} {word} {word} {word} {tld}", "{word} at {word} {word} {tld}", "{word}{signs} {street}"),
+    *("{word} {street}", "{Word} {Common} {Word}", "{Common} {Common} {Word} {Common}"),
 )
 
 CHOICES = {
@@ -84,6 +96,12 @@ CHOICES = {
     "key": ("token", "secret", "password", "api_key", "apikey", "key"),
     "street": ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard"),
     "title": ("Mr", "Mrs", "Ms", "Dr", "Prof"),
+    "named": ("my name is", "My name is", "Name:", "Dear", "signed by", "written by", "Author:", "Regards,"),
+    "given": (
+        *("James", "John", "Robert", "Michael", "David", "Thomas", "Mary", "Sarah", "Jane", "Emma", "Anna", "Laura"),
+        *("Hans", "Peter", "Julia", "Jean", "Pierre", "Marie", "Sophie", "José", "Juan", "Carlos", "Maria", "Ana"),
+    ),
+    "signs": ("***", "$$$", "%%%", "&&&", " |", " -", ";", ")"),
     "dated": ("on", "out on", "due on", "since", "Date:"),
     "born": ("born", "born on", "DOB", "DOB:", "date of birth:"),
 }
@@ -104,6 +122,8 @@ def _field(name: str, random: Random) -> str:
             return "".join(random.choices(string.ascii_lowercase, k=random.randint(3, 10)))
         case "Word":
             return _field("word", random).capitalize()
+        case "Common":
+            return random.choice(COMMON_WORDS).capitalize()
         case "capitals":
             return "".join(random.choices(string.ascii_uppercase, k=4))
         case "code":
@@ -116,7 +136,13 @@ def _field(name: str, random: Random) -> str:
             return f"{random.getrandbits(16):04x}"
         case "secret":
             alphabet = random.choice(["0123456789abcdef", string.ascii_letters + string.digits])
-            return "".join(random.choices(alphabet, k=random.choice([19, 23, 31, 39, 63]))) + "#"
+            return "".join(random.choices(alphabet, k=random.choice([20, 24, 32, 40, 64])))
+        case "letters":
+            return "".join(random.choices(string.ascii_letters, k=random.randint(8, 40)))
+        case "phrase":
+            return "".join(_field("word", random) for _ in range(random.randint(1, 5)))
+        case "value":
+            return _field(random.choice(["secret", "secret", "letters", "phrase"]), random)
     return random.choice(CHOICES[name])
 
 
@@ -136,7 +162,8 @@ def _prose(random: Random) -> str:
         for _ in range(random.randint(0, 4))
     )
     cased = (word.capitalize() if random.random() < 0.12 else word for word in words)
-    return "".join(word + random.choices([" ", ", ", ". "], [8, 1, 1])[0] for word in cased)
+    gaps = [" ", ", ", ". ", _field("signs", random) + " "]
+    return "".join(word + random.choices(gaps, [8, 1, 1, 0.5])[0] for word in cased)
 
 
 def make_examples(count: int, seed: int = 0) -> tuple[list[str], list[list[Entity]]]:

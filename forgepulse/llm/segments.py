@@ -5,8 +5,8 @@ entities of up to ``MAX_TOKENS``, which score the weights of their features for
 describe a segment as a whole, such as its shape, its count of digits and their checksum. Dynamic
 programming chooses boundaries and kinds together: the best labelling to tag, the sum over all to learn.
 
-An entity lies within a line and holds an *anchor*: a digit, an @ or a word whose first four letters
-are among the ``ANCHOR_OPENINGS``. So plain prose has no candidates and costs next to nothing.
+Every segment within a line is a candidate. Tagging skips only those that an upper bound on their
+score keeps out of the best labelling, so it gives the same result as scoring them all.
 """
 
 from __future__ import annotations
@@ -19,16 +19,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from forgepulse.llm.arrays import RangeHasher, SortedKeys, bounds_of, combine, owners, ranges
+from forgepulse.llm.arrays import GOLDEN, RangeHasher, SortedKeys, bounds_of, combine, mix, owners, ranges
 from forgepulse.llm.text import DIGIT, LOWER, NEWLINE, OTHER, UPPER, Spans, TextBlock
 from forgepulse.llm.training import Adagrad
 
 MAX_TOKENS = 16
 
-# A spelled-out dot, titles, and the prefix of a common kind of cloud access key.
-ANCHOR_OPENINGS = "dot mr mrs ms dr prof akia"
+START_FEATURES, END_FEATURES, SPAN_FEATURES = 14, 5, 7
 
 STARTS_PER_SLAB = 4_096
+ROUNDING_MARGIN = 1e-9
 
 EPOCHS, EXAMPLES_PER_STEP, MIN_FEATURE_COUNT, WEIGHT_DECAY = 2, 32, 3, 0.003
 
@@ -48,23 +48,15 @@ def _tokens(block: TextBlock, classes: np.ndarray) -> Spans:
     return block.spans(np.flatnonzero(opens), np.flatnonzero(closes) + 1)
 
 
-def _openings(hasher: RangeHasher, tokens: Spans) -> np.ndarray:
-    return hasher(tokens.start, np.minimum(tokens.start + 4, tokens.end))
-
-
-def _anchors(block: TextBlock, classes: np.ndarray, tokens: Spans, openings: np.ndarray) -> np.ndarray:
-    listed = TextBlock([ANCHOR_OPENINGS])
-    is_anchor = np.logical_or.reduce([openings == known for known in _openings(listed.hasher(), listed.tokens())])
-    telling = np.flatnonzero((classes == DIGIT) | (block.points == ord("@")))
-    is_anchor[np.searchsorted(tokens.start, telling, "right") - 1] = True
-    return np.flatnonzero(is_anchor)
-
-
-def anchored_texts(block: TextBlock) -> np.ndarray:
-    """The numbers of the texts that have any candidate."""
-    classes = block.classes()
-    tokens = _tokens(block, classes)
-    return np.unique(owners(tokens.bounds)[_anchors(block, classes, tokens, _openings(block.hasher(), tokens))])
+def _hashed(features: Sequence[Sequence[np.ndarray]], first_feature: int) -> np.ndarray:
+    """A row of hashes for each feature, from its parts. Multiplying spreads the top bits, which lookups use."""
+    seeds = mix(first_feature + np.arange(len(features)))
+    hashes = np.repeat(seeds[:, None], len(features[0][0]), axis=1)
+    for row, parts in zip(hashes, features, strict=True):
+        for part in parts:
+            row ^= part.astype(np.uint64, copy=False)
+            row *= np.uint64(GOLDEN)
+    return hashes
 
 
 class Lattice:
@@ -75,8 +67,11 @@ class Lattice:
         classes = block.classes()
         self.tokens = tokens = _tokens(block, classes)
         self.text_of, hasher = owners(tokens.bounds), block.hasher()
-        self._words, self._openings = hasher(tokens.start, tokens.end), _openings(hasher, tokens)
-        self._line = np.searchsorted(np.flatnonzero(block.points == NEWLINE), tokens.start)
+        self._words = mix(hasher(tokens.start, tokens.end))
+        self._openings = hasher(tokens.start, np.minimum(tokens.start + 4, tokens.end))
+        lines = np.append(0, np.searchsorted(tokens.start, np.flatnonzero(block.points == NEWLINE)))
+        self._column = np.arange(len(tokens)) - np.repeat(lines[:-1], np.diff(lines))
+        self._room = Spans(tokens.start, tokens.end, lines).room()
         self._describe_tokens(classes)
         self._sum_digits()
 
@@ -84,21 +79,21 @@ class Lattice:
             return np.append(marked, len(tokens))[np.searchsorted(marked, np.arange(len(tokens)))]
 
         first, stop = self.locate(fixed)
-        line_end = np.searchsorted(self._line, self._line, "right")
-        limit = np.minimum(next_of(np.unique(ranges(first, stop - first))), line_end)
-        self._first_stop = next_of(_anchors(block, classes, tokens, self._openings)) + 1
-        self._stops = np.minimum(limit, np.arange(len(tokens)) + MAX_TOKENS) + 1 - self._first_stop
-        self.starts = np.flatnonzero(self._stops > 0)
+        free = next_of(np.unique(ranges(first, stop - first))) - np.arange(len(tokens))
+        self.longest = np.minimum(free, self._room).clip(max=MAX_TOKENS)
+        self.starts = np.flatnonzero(self.longest)
 
     def _describe_tokens(self, classes: np.ndarray) -> None:
         """Three ever finer shapes of each token. A sign is its own shape, and all note a space before."""
         start, end = self.tokens.start, self.tokens.end
-        totals = (bounds_of(classes == kind) for kind in (DIGIT, LOWER, UPPER))
+        totals = [bounds_of(classes == kind) for kind in (DIGIT, LOWER, UPPER)]
         digits, lower, upper = (total[end] > total[start] for total in totals)
+        inner_capital = totals[2][end] > totals[2][start + 1]
         sign = np.where(classes[start] == OTHER, self.block.points[start], 0)
         size = np.where(lower | upper, np.searchsorted([2, 5, 15, 27], end - start), np.minimum(end - start, 20))
         rough = combine(sign, digits, lower | upper, upper & ~digits)
-        self._shapes = (combine(sign), rough, combine(rough, size * digits, lower & digits))
+        fine = combine(rough, np.where(digits, size, end - start > 15), np.where(digits, lower, inner_capital))
+        self._shapes = (combine(sign), rough, fine)
         self._spaced = start != np.append(-1, end[:-1])
         self._hashers = [RangeHasher(combine(shape, self._spaced)) for shape in self._shapes]
 
@@ -119,24 +114,58 @@ class Lattice:
 
     def candidates(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and stop token of every candidate that begins at one of ``starts``."""
-        return np.repeat(starts, self._stops[starts]), ranges(self._first_stop[starts], self._stops[starts])
+        return np.repeat(starts, self.longest[starts]), ranges(starts + 1, self.longest[starts])
 
-    def features(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """Hashes by feature and segment."""
-        last, start, end = stop - 1, self.tokens.start[first], self.tokens.end[stop - 1]
+    def _nearby(self, values: np.ndarray, token: np.ndarray, distance: int) -> np.ndarray:
+        """The value so many tokens further on, or 0 outside the line."""
+        inside = self._column.take(token) >= -distance if distance < 0 else self._room.take(token) > distance
+        return values.take(token + distance, mode="clip") * inside
 
-        def nearby(values: np.ndarray, place: np.ndarray) -> np.ndarray:
-            inside = place.clip(0, len(values) - 1)
-            return values[inside] * ((inside == place) & (self._line[inside] == self._line[first]))
+    def start_features(self, first: np.ndarray) -> np.ndarray:
+        """Hashes by feature and token, of what all segments that begin there have in common."""
+        word = {distance: self._nearby(self._words, first, distance) for distance in (-3, -2, -1, 1, 2, 3)}
+        shape = self._shapes[2][first]
+        features = (
+            [self._openings[first]],
+            [self._words[first], shape],
+            [shape],
+            [self._nearby(self._shapes[1], first, -1) * ~self._spaced[first]],
+            *([word[distance]] for distance in (-3, -2, -1, 1, 2)),
+            [word[-1], word[-2]],
+            [word[-2], word[-3]],
+            [word[-1], shape],
+            [word[1], word[3]],
+            [np.zeros_like(first)],
+        )
+        return _hashed(features, 0)
 
+    def end_features(self, last: np.ndarray) -> np.ndarray:
+        """Hashes by feature and token, of what all segments that end there have in common."""
+        after, beyond = (self._nearby(self._shapes[1], last, distance) for distance in (1, 2))
+        attached = after * ~self._nearby(self._spaced, last, 1)
+        features = (
+            [self._words[last]],
+            [self._nearby(self._words, last, -1)],
+            [self._shapes[2][last]],
+            [attached, beyond * ~self._nearby(self._spaced, last, 2) * (attached != 0)],
+            [self._shapes[1][last], after],
+        )
+        return _hashed(features, START_FEATURES)
+
+    def leads(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A hash of the shapes of each segment's first two tokens, or of its only one."""
+        second, rough = np.minimum(first + 1, len(self.tokens) - 1), self._shapes[1]
+        return np.where(stop > first + 1, combine(rough[first], rough[second], self._spaced[second]), rough[first])
+
+    def span_features(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Hashes by feature and segment, of what depends on both ends. Each belongs to one of the ``leads``."""
+        start, end, lead = self.tokens.start[first], self.tokens.end[stop - 1], self.leads(first, stop)
         low, high = self._digits_before[start], self._digits_before[end]
         passes_luhn = (self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0
         checksum = (high - low >= 13) * (1 + passes_luhn)
         outline, rough, fine = (
             combine(shape[first], hasher(first + 1, stop)) for shape, hasher in zip(self._shapes, self._hashers)
         )
-        words, shape, touching = self._words, self._shapes[1], self._shapes[1] * ~self._spaced
-        attached_after = nearby(touching, stop)
         features = (
             [outline],
             [rough],
@@ -144,20 +173,13 @@ class Lattice:
             [fine, checksum],
             [np.minimum(high - low, 24), checksum],
             [np.minimum((end - start) // 4, 16)],
-            [self._openings[first]],
             [self._openings[first], np.minimum(end - start, 64)],
-            [words[last]],
-            [self._shapes[2][first]],
-            [self._shapes[2][last]],
-            [words[self._first_stop[first] - 1]],
-            [nearby(shape, first - 1) * ~self._spaced[first]],
-            [attached_after, nearby(touching, stop + 1) * (attached_after != 0)],
-            [shape[last], nearby(shape, stop)],
-            *([nearby(words, first - distance)] for distance in (1, 2, 3)),
-            [nearby(words, first - 1), nearby(words, first - 2)],
-            [np.zeros_like(first)],
         )
-        return np.stack([combine(*parts, seed=number) for number, parts in enumerate(features)])
+        return _hashed([[lead, *parts] for parts in features], START_FEATURES + END_FEATURES)
+
+    def features(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """All hashes by feature and segment."""
+        return np.vstack([self.start_features(first), self.end_features(stop - 1), self.span_features(first, stop)])
 
 
 def best_segments(first: Sequence[int], stop: Sequence[int], scores: Sequence[float]) -> list[int]:
@@ -196,22 +218,71 @@ def segment_marginals(text: np.ndarray, first: np.ndarray, stop: np.ndarray, sco
 
 @dataclass(frozen=True)
 class SegmentTagger:
-    """The kinds, the known features, and a weight for each pair of them. A last row of 0 is for the rest."""
+    """The kinds, the known features, and a weight for each pair of them.
+
+    The last rows of ``weights`` are for unknown values, one for each feature.
+    ``span_rows`` lists the known span features: the number of the lead, of the feature and of its row.
+    """
 
     kinds: tuple[str, ...]
     features: SortedKeys
     weights: np.ndarray
+    leads: SortedKeys
+    span_rows: np.ndarray
+
+    def rows(self, hashes: np.ndarray, first_feature: int = 0) -> np.ndarray:
+        """The rows in ``weights`` of hashes by feature and segment."""
+        rows = self.features.find(hashes)
+        return np.where(rows < 0, len(self.features) + first_feature + np.arange(len(rows))[:, None], rows)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """The score by segment and kind, from the segments' rows in ``weights``."""
-        return sum(self.weights.take(feature, axis=0) for feature in rows)
+        total = self.weights.take(rows[0], axis=0)
+        for feature in rows[1:]:
+            total += self.weights.take(feature, axis=0)
+        return total
+
+    def _ceilings(self) -> np.ndarray:
+        """By lead and kind, the most that the span features can add. The last row is for unknown leads."""
+        lead, feature, row = self.span_rows
+        highest = np.tile(self.weights[-SPAN_FEATURES:], (len(self.leads) + 1, 1, 1))
+        np.maximum.at(highest, (lead, feature), self.weights[row])
+        return highest.sum(1)
+
+    def _contenders(self, lattice: Lattice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slab by slab: the first token, stop token and scores of all candidates that could score above 0."""
+        ceilings = self._ceilings() + ROUNDING_MARGIN
+        for origin in range(0, len(lattice.tokens), STARTS_PER_SLAB):
+            reach = np.arange(origin, min(origin + STARTS_PER_SLAB + MAX_TOKENS, len(lattice.tokens)))
+            starts = reach[:STARTS_PER_SLAB]
+            at_start = self.scores(self.rows(lattice.start_features(starts)))
+            at_end = self.scores(self.rows(lattice.end_features(reach), START_FEATURES))
+            # What its end must score for a segment of one token, and for a longer one, to have a chance.
+            alone, longer = (
+                -at_start - ceilings[self.leads.find(lattice.leads(starts, starts + size))] for size in (1, 2)
+            )
+            best_end = at_end.copy()
+            for doubling in range((MAX_TOKENS - 1).bit_length()):
+                step = 1 << doubling
+                best_end[:-step] = np.maximum(best_end[:-step], best_end[step:])
+            place, kind = np.divmod(np.flatnonzero(best_end[: len(starts)] > longer), len(self.kinds))
+            counts = (lattice.longest[starts[place]] - 1).clip(0)
+            last, place, kind = ranges(place + 1, counts), place.repeat(counts), kind.repeat(counts)
+            hopeful = np.zeros((len(starts), MAX_TOKENS), bool)
+            enough = at_end[last, kind] > longer[place, kind]
+            hopeful[place[enough], (last - place)[enough]] = True
+            single = np.flatnonzero(at_end[: len(starts)] > alone) // len(self.kinds)
+            hopeful[single, 0] = lattice.longest[starts[single]] > 0
+
+            place, extra = np.divmod(np.flatnonzero(hopeful), MAX_TOKENS)
+            first, stop = origin + place, origin + place + extra + 1
+            within = self.scores(self.rows(lattice.span_features(first, stop), START_FEATURES + END_FEATURES))
+            yield first, stop, at_start[place] + at_end[place + extra] + within
 
     def tag(self, texts: Sequence[str], fixed: Sequence[Iterable[Entity]] = ()) -> list[list[Entity]]:
         """For each text, the entities that the best labelling has besides its ``fixed`` ones."""
         lattice, promising = Lattice(texts, fixed), []
-        for slab in range(0, len(lattice.starts), STARTS_PER_SLAB):
-            first, stop = lattice.candidates(lattice.starts[slab : slab + STARTS_PER_SLAB])
-            scores = self.scores(self.features.find(lattice.features(first, stop)))
+        for first, stop, scores in self._contenders(lattice):
             # Leaving tokens outside scores 0, so the best labelling holds no segment that scores less.
             gains = scores.max(1) > 0
             columns = (stop, first, scores.max(1), scores.argmax(1))
@@ -242,24 +313,32 @@ def _minibatches(
 def train_tagger(texts: Sequence[str], entities: Sequence[Sequence[Entity]]) -> SegmentTagger:
     """Maximise the conditional likelihood of the entities of short texts, given in random order.
 
-    Entities that are no candidates, for want of an anchor or for their length, are ignored.
+    An entity that crosses a line or has more than ``MAX_TOKENS`` is no segment, and is ignored.
     """
     kinds, seen = tuple(sorted({entity.kind for of_text in entities for entity in of_text})), Counter()
     if not kinds:
         raise ValueError("There is no entity to learn from.")
+    spans = []
     for lattice, first, stop, truth in _minibatches(texts, entities, kinds):
-        seen.update(lattice.features(first[truth >= 0], stop[truth >= 0]).ravel().tolist())
+        first, stop = first[truth >= 0], stop[truth >= 0]
+        seen.update(lattice.features(first, stop).ravel().tolist())
+        spans.append(np.vstack([lattice.leads(first, stop), lattice.span_features(first, stop)]))
     features = SortedKeys(np.array([key for key, count in seen.items() if count >= MIN_FEATURE_COUNT], np.uint64))
-    tagger = SegmentTagger(kinds, features, np.zeros((len(features) + 1, len(kinds))))
-
-    optimiser = Adagrad(tagger.weights[:-1], rate=0.7, damping=0.3)
+    spans = np.hstack(spans)
+    leads, rows = SortedKeys(np.unique(spans[0])), features.find(spans[1:])
+    feature, entity = np.nonzero(rows >= 0)
+    span_rows = np.unique([leads.find(spans[0])[entity], feature, rows[feature, entity]], axis=1)
+    weights = np.zeros((len(features) + START_FEATURES + END_FEATURES + SPAN_FEATURES, len(kinds)))
+    tagger = SegmentTagger(kinds, features, weights, leads, span_rows)
+
+    optimiser = Adagrad(tagger.weights, rate=0.7, damping=0.3)
     for _ in range(EPOCHS):
         for lattice, first, stop, truth in _minibatches(texts, entities, kinds):
-            rows, text = features.find(lattice.features(first, stop)), lattice.text_of[first]
+            rows, text = tagger.rows(lattice.features(first, stop)), lattice.text_of[first]
             origin = lattice.tokens.bounds[text]
             error = segment_marginals(text, first - origin, stop - origin, tagger.scores(rows))
             error -= truth[:, None] == np.arange(len(kinds))
             gradient, (segment, kind) = np.zeros_like(tagger.weights), np.nonzero(abs(error) > 1e-5)
             np.add.at(gradient, (rows[:, segment], kind), error[segment, kind])
-            optimiser.step((gradient + WEIGHT_DECAY * tagger.weights)[:-1])
+            optimiser.step(gradient + WEIGHT_DECAY * tagger.weights)
     return tagger
