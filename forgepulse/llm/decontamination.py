@@ -12,7 +12,8 @@ a document that holds a whole benchmark is verified in linear time, and by many
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,13 +21,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import bounds_of, to_lists, to_record_lists
+from forgepulse.llm.arrays import bounds_of, reduce_lists, to_lists, to_record_lists
 from forgepulse.llm.joins import BloomFilter, build_filter, may_be_among, salted_join
-from forgepulse.llm.text import Columns, TextBlock, window_hashes, with_text_columns
+from forgepulse.llm.text import DIGIT, Columns, Spans, TextBlock, window_hashes, with_text_columns
 from forgepulse.session import cut_lineage, temporary_steps
 
+log = logging.getLogger(__name__)
+
 STRETCH_TOKENS = 512
 
+# Kana and Chinese characters are written without spaces. Each pair is a range of code points, the end exclusive.
+_UNSPACED = ((0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, 0x40000))
+
 _SEEDED = "seeds array<struct<seed: long, place: int>>, tokens array<long>, starts array<int>, ends array<int>"
 
 
@@ -38,8 +44,9 @@ def _ones(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``min_matches`` equal tokens in line, with at most ``max_substitutions`` among them.
 
-    Tokens are runs of letters and digits, regardless of case. An item that is shorter than that must
-    occur whole and unchanged, and one with fewer than ``min_item_tokens`` is too common to tell.
+    Tokens are runs of letters and digits, regardless of case, and single Chinese or Japanese characters.
+    An item with fewer than ``min_matches`` must occur whole and unchanged. One that has neither
+    ``min_item_tokens`` nor ``min_item_characters`` in its tokens is too common to tell.
     Masks that could miss an overlap are refused.
     """
 
@@ -47,6 +54,7 @@ class OverlapRule:
     max_substitutions: int = 3
     min_item_tokens: int = 7
     masks: tuple[str, ...] = ("1110111", "111010000011")
+    min_item_characters: int = 35
 
     def __post_init__(self) -> None:
         if not all(mask[0] == mask[-1] == "1" for mask in self.masks):
@@ -62,22 +70,43 @@ class OverlapRule:
             yield {0, *later}
 
 
-def _seeded(texts: DataFrame, rule: OverlapRule, wanted: BloomFilter | None = None) -> DataFrame:
-    """The texts that have (wanted) seeds, stored as those seeds, their tokens and the tokens' offsets."""
+def _tokens(block: TextBlock) -> Spans:
+    """Runs of letters and digits, but single characters where a script marks no word boundaries."""
+    inside = block.classes() >= DIGIT
+    alone = inside & np.logical_or.reduce([(block.points >= low) & (block.points < high) for low, high in _UNSPACED])
+    inside &= ~alone
+    opens, closes = inside & ~np.roll(inside, 1) | alone, inside & ~np.roll(inside, -1) | alone
+    return block.spans(np.flatnonzero(opens), np.flatnonzero(closes) + 1)
+
+
+def _seeded(
+    texts: DataFrame, rule: OverlapRule, short_lengths: Sequence[int], wanted: BloomFilter | None = None
+) -> DataFrame:
+    """Replace each item, or each document if seeds are ``wanted``, by its seeds and, if any, its tokens and offsets.
+
+    An item too short for the masks has one seed of all its tokens, as do a document's runs of ``short_lengths``.
+    """
 
     def seed(block: TextBlock) -> Columns:
-        tokens = block.tokens()
+        tokens = _tokens(block)
+        lengths = np.diff(tokens.bounds)
         hashes, room = block.hashes(tokens), tokens.room()
         places, seeds = [], []
-        for number, mask in enumerate(rule.masks):
+        for number, mask in [*enumerate(rule.masks), *((len(rule.masks), "1" * length) for length in short_lengths)]:
             every_seed = window_hashes(hashes, _ones(mask), seed=number)
-            found = np.arange(len(tokens)) if wanted is None else wanted.passing(every_seed)
+            if wanted is not None:
+                found = wanted.passing(every_seed)
+            elif number < len(rule.masks):
+                found = np.arange(len(tokens))
+            else:
+                telling = reduce_lists(tokens.end - tokens.start, tokens.bounds) >= rule.min_item_characters
+                found = tokens.bounds[:-1][telling & (lengths == len(mask))]
             places.append(found[room[found] >= len(mask)])
             seeds.append(every_seed[places[-1]].view(np.int64))
         order = np.argsort(np.concatenate(places))
         places, seeds = np.concatenate(places)[order], np.concatenate(seeds)[order]
 
-        seed_bounds, lengths = np.searchsorted(places, tokens.bounds), np.diff(tokens.bounds)
+        seed_bounds = np.searchsorted(places, tokens.bounds)
         places -= np.repeat(tokens.bounds[:-1], np.diff(seed_bounds))
         has_seed = np.diff(seed_bounds) > 0
         kept, kept_bounds = np.repeat(has_seed, lengths), bounds_of(lengths * has_seed)
@@ -89,7 +118,7 @@ def _seeded(texts: DataFrame, rule: OverlapRule, wanted: BloomFilter | None = No
             "ends": to_lists(ends[kept], kept_bounds),
         }
 
-    return cut_lineage(with_text_columns(texts, _SEEDED, seed).where("size(seeds) > 0").drop("text"))
+    return with_text_columns(texts, _SEEDED, seed).drop("text")
 
 
 def _keyed(texts: DataFrame, id_column: str, key: str) -> DataFrame:
@@ -133,10 +162,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 
     Null and empty texts overlap nothing, and long ones are searched in full. Null ids are reported as
     null, repeated rows once. An empty table on either side gives no rows. Other columns are ignored.
+    The number of items that are too short to search for is logged as a warning.
     """
-    items = _seeded(_keyed(benchmark, "item_id", "item").distinct(), rule)
+    items = cut_lineage(_seeded(_keyed(benchmark, "item_id", "item").distinct(), rule, range(1, rule.min_item_tokens)))
+    short = dict(items.where(F.size("tokens") < rule.min_item_tokens).groupBy(F.size("tokens")).count().collect())
+    if skipped := short.pop(0, 0):
+        log.warning("Benchmark items that are empty or too short to search for: %d", skipped)
     item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
-    suspects = _seeded(_keyed(docs, "doc_id", "doc"), rule, build_filter(item_seeds.select("seed")))
+    seeded = _seeded(_keyed(docs, "doc_id", "doc"), rule, sorted(short), build_filter(item_seeds.select("seed")))
+    suspects = cut_lineage(seeded.where("size(seeds) > 0"))
 
     diagonals = cut_lineage(
         salted_join(suspects.select("doc", F.inline("seeds")), item_seeds, "seed", "doc")

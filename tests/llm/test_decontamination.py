@@ -70,6 +70,21 @@ def test_a_short_item_must_occur_whole_and_a_very_short_one_never_counts(spark):
     assert tuples(find_overlaps(documents(spark, texts), items), "doc_id", "item_id") == [(0, 1)]
 
 
+def test_few_long_words_are_matched_whole_and_skipped_items_are_counted(spark, caplog):
+    item = "Define pneumonoultramicroscopicsilicovolcanoconiosis briefly"
+    docs = documents(spark, [f"So: {item.upper()}!", item.replace("briefly", "now"), "yes or no"])
+    found = find_overlaps(docs, benchmark(spark, [(1, item), (2, "yes or no"), (3, None)]))
+    assert tuples(found) == [(0, 1, 4, 4 + len(item), 3, 0, 3)]
+    assert "too short to search for: 2" in caplog.text
+
+
+def test_questions_without_spaces_are_found_within_running_text(spark):
+    chinese, japanese = "世界上海拔最高的山峰位于哪两个国家之间", "日本で一番長い川は何ですか"
+    texts = [f"老师问{chinese}呢", f"では{japanese}と聞いた", chinese.replace("峰", "脉"), "世界上的国家很多"]
+    found = find_overlaps(documents(spark, texts), benchmark(spark, [(1, chinese), (2, japanese)]))
+    assert tuples(found, "doc_id", "item_id", "start", "substitutions") == [(0, 1, 3, 0), (1, 2, 2, 0), (2, 1, 0, 1)]
+
+
 def test_neighbouring_documents_do_not_add_up_to_an_overlap(spark):
     halves = [" ".join(ITEM.split()[:10]), " ".join(ITEM.split()[10:20])]
     assert find_overlaps(documents(spark, halves).coalesce(1), benchmark(spark, [(1, ITEM)])).isEmpty()
