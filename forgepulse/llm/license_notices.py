@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 
-def _gnu(title: str, version: str) -> tuple[str, ...]:
+def _gnu(code: str, title: str, version: str) -> tuple[str, ...]:
     return (
+        f"SPDX-License-Identifier: {code}-{float(version)}",
+        f"GNU {code} v{version}",
+        f"GNU {code} version {version}",
+        f"under the {code}v{version}",
+        f"GNU {title} Public License v{version}",
         f"GNU {title} Public License, version {version}",
         f"under the terms of the GNU {title} Public License as published by the Free Software Foundation, "
         f"either version {version} of the License, or (at your option) any later version",
@@ -28,33 +33,51 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "under the MIT License",
         "SPDX-License-Identifier: MIT",
+        "opensource.org/licenses/MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
     "Apache-2.0": (
         "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache License v2",
+        "Apache 2.0 License",
         "SPDX-License-Identifier: Apache-2.0",
         "apache.org/licenses/LICENSE-2.0",
     ),
     "LicenseRef-BSD": (_BSD_CONDITIONS,),
-    "BSD-2-Clause": ("BSD 2-Clause",),
+    "BSD-2-Clause": (
+        "BSD 2-Clause",
+        "2-Clause BSD",
+        "Simplified BSD License",
+        # The full text differs from its longer siblings only in that the disclaimer follows the second clause.
+        "with the distribution. THIS SOFTWARE IS PROVIDED",
+    ),
     "BSD-3-Clause": (
         "BSD 3-Clause",
+        "3-Clause BSD",
+        "New BSD License",
         "nor the names of its contributors may be used to endorse or promote products derived from this "
         "software without specific prior written permission",
     ),
     "ISC": (
         "under the ISC License",
+        "SPDX-License-Identifier: ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
         "in all copies",
     ),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
-    "GPL-2.0": _gnu("General", "2"),
-    "GPL-3.0": _gnu("General", "3"),
-    "LGPL-2.1": _gnu("Lesser General", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General", "3"),
-    "AGPL-3.0": _gnu("Affero General", "3"),
+    "MPL-2.0": (
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+        "Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
+    "GPL-2.0": _gnu("GPL", "General", "2"),
+    "GPL-3.0": _gnu("GPL", "General", "3"),
+    "LGPL-2.1": _gnu("LGPL", "Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("LGPL", "Lesser General", "3"),
+    "AGPL-3.0": _gnu("AGPL", "Affero General", "3"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
@@ -62,6 +85,9 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ("CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"),
-    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Unlicense": (
+        "SPDX-License-Identifier: Unlicense",
+        "This is free and unencumbered software released into the public domain",
+    ),
     "LicenseRef-AllRightsReserved": ("All rights reserved",),
 }

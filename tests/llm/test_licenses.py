@@ -42,6 +42,31 @@ def test_each_notice_is_told_from_those_of_its_siblings(spark):
     assert in_order(found, "licenses") == [[name] for name, _ in TEMPLATES]
 
 
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+
+
+def test_short_forms_and_untitled_texts_get_their_license(spark):
+    expected = {
+        "Apache License 2.0": ["Apache-2.0"],
+        "GNU General Public License v3.0": ["GPL-3.0"],
+        "GNU Lesser General Public License v3.0": ["LGPL-3.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        BSD_TEXT.format(""): ["BSD-2-Clause", "LicenseRef-BSD"],
+        BSD_TEXT.format(THIRD_CLAUSE): ["BSD-3-Clause", "LicenseRef-BSD"],
+        **{f"SPDX-License-Identifier: {name}": [name] for name in NOTICES if not name.startswith("LicenseRef")},
+    }
+    assert in_order(scan(documents(spark, expected)), "licenses") == list(expected.values())
+
+
 def test_the_bands_reach_the_accepted_miss_rate():
     for rows in (1, 2):
         missed_by_one = 1 - licenses.LEAST_SIMILARITY**rows
