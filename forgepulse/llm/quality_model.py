@@ -2,27 +2,36 @@
 
 Random indexing (Kanerva et al., 2000) gives every word a sparse random *index* vector, derived from
 its hash, and describes a word by the sum of its neighbours' index vectors. Sums merge, so one
-aggregation over the whole corpus learns them. Words share a fixed number of rows by hash. That blurs
-rare words, so a word's vector adds the row of its *shape*: its capitals, digits, length and ending.
+aggregation over the whole corpus learns them. Every frequent word has a row of its own, so the table
+follows the vocabulary. Rare and unseen words share rows by hash. That blurs them, so a word's vector
+adds the row of its *shape*: its capitals, digits, length and ending.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import combine, from_lists, reduce_lists, to_lists
+from forgepulse.llm.arrays import SortedKeys, combine, from_lists, reduce_lists, to_lists
 from forgepulse.llm.text import OTHER, Columns, Spans, TextBlock, summarize_texts, with_text_columns
 from forgepulse.llm.training import Adagrad, labelled_sample, sigmoid, soft_targets
+from forgepulse.session import cut_lineage, temporary_steps
 
-# The table of vectors has this size whatever the corpus: 3.3 MB.
-WORD_ROWS, SHAPE_ROWS, DIMENSIONS = 1 << 14, 1 << 10, 48
+# The table holds the rows that rare words share, then those of the shapes, then one for each frequent word.
+RARE_ROWS, SHAPE_ROWS, DIMENSIONS = 1 << 14, 1 << 10, 48
+SHARED_ROWS = RARE_ROWS + SHAPE_ROWS
 FEATURES = DIMENSIONS + 3
 
+# A frequent word occurs at least this often, and makes up at least this share of all words.
+MIN_WORD_COUNT, MIN_WORD_SHARE = 5, 1e-6
+BLOCKS_PER_COUNT = 64
+
 TRAINING_DOCUMENTS_PER_CLASS = 10_000
 HIDDEN_UNITS, STEPS, BATCH_ROWS, WEIGHT_DECAY = 48, 1_500, 128, 1e-4
 
@@ -31,23 +40,50 @@ CALIBRATION_EVERY = 5
 TEMPERATURES = np.geomspace(0.25, 8, 61)
 
 
-def _table_rows(block: TextBlock) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class WordVectors:
+    """The hashes of the frequent words, and the table of vectors by dimension and row."""
+
+    vocabulary: SortedKeys
+    table: np.ndarray
+
+
+def _count_words(blocks: Iterator[TextBlock]) -> Iterator[Columns]:
+    """How often each word's hash occurs, a few blocks at a time."""
+    while hashes := [block.hashes(block.words()) for block in islice(blocks, BLOCKS_PER_COUNT)]:
+        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        yield {"word": words.view(np.int64), "uses": counts}
+
+
+def frequent_words(docs: DataFrame, min_count: int, min_share: float) -> SortedKeys:
+    """The hashes of all words that reach both the count and the share, numbered in ascending order."""
+    partial_counts = summarize_texts(docs, "word long, uses long", _count_words)
+    with temporary_steps():
+        counts = cut_lineage(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+        total = counts.agg(F.sum("uses")).first()[0] or 0
+        words = counts.where(F.col("uses") >= max(min_count, min_share * total)).select("word").toArrow()
+    return SortedKeys(np.sort(words["word"].to_numpy().view(np.uint64)))
+
+
+def _table_rows(vocabulary: SortedKeys, block: TextBlock) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
     """The words of a block, their hashes, and their own rows and their shapes' rows in the table."""
     words, classes = block.words(), block.classes()
     hashes, last = block.hashes(words), words.end - 1
     ending = np.where(classes[last] == OTHER, block.points[last], classes[last])
     second = np.minimum(words.start + 1, last)
     shapes = combine(classes[words.start], classes[second], ending, np.minimum((last - words.start) // 4, 4))
-    own_rows, shape_rows = hashes & (WORD_ROWS - 1), WORD_ROWS + (shapes & (SHAPE_ROWS - 1))
-    return words, hashes, own_rows.view(np.int64), shape_rows.view(np.int64)
+    rare_rows, shape_rows = hashes & (RARE_ROWS - 1), RARE_ROWS + (shapes & (SHAPE_ROWS - 1))
+    numbers = vocabulary.find(hashes)
+    own_rows = np.where(numbers < 0, rare_rows.view(np.int64), SHARED_ROWS + numbers)
+    return words, hashes, own_rows, shape_rows.view(np.int64)
 
 
-def _sum_contexts(blocks: Iterator[TextBlock]) -> Iterator[Columns]:
+def _sum_contexts(vocabulary: SortedKeys, blocks: Iterator[TextBlock]) -> Iterator[Columns]:
     """For each row of the table that a partition uses, its ``neighbours`` and their summed index vectors."""
-    sums = np.zeros((WORD_ROWS + SHAPE_ROWS) * DIMENSIONS, np.int64)
-    neighbours = np.zeros(WORD_ROWS + SHAPE_ROWS, np.int64)
+    sums = np.zeros((SHARED_ROWS + len(vocabulary)) * DIMENSIONS, np.int64)
+    neighbours = np.zeros(SHARED_ROWS + len(vocabulary), np.int64)
     for block in blocks:
-        words, hashes, *row_kinds = _table_rows(block)
+        words, hashes, *row_kinds = _table_rows(vocabulary, block)
         later = np.flatnonzero(words.follows())
         # An index vector has one +1 and one -1, in other places for a left than for a right neighbour.
         places = (hashes.view(np.uint16) % DIMENSIONS).reshape(-1, 4).T
@@ -63,25 +99,29 @@ def _sum_contexts(blocks: Iterator[TextBlock]) -> Iterator[Columns]:
     yield {"row": used, "neighbours": neighbours[used], **totals}
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """Unit context vectors from all texts, by dimension and row. Rows that no word uses are zero."""
+def learn_word_vectors(
+    docs: DataFrame, min_count: int = MIN_WORD_COUNT, min_share: float = MIN_WORD_SHARE
+) -> WordVectors:
+    """Unit context vectors from all texts. Rows that no word uses are zero."""
+    vocabulary = frequent_words(docs, min_count, min_share)
     counts = ["neighbours", *(f"d{dimension}" for dimension in range(DIMENSIONS))]
     schema = ", ".join(f"{name} long" for name in ["row", *counts])
-    totals = summarize_texts(docs, schema, _sum_contexts).groupBy("row").sum(*counts).toArrow()
-    table = np.zeros((len(counts), WORD_ROWS + SHAPE_ROWS))
+    totals = summarize_texts(docs, schema, partial(_sum_contexts, vocabulary)).groupBy("row").sum(*counts).toArrow()
+    table = np.zeros((len(counts), SHARED_ROWS + len(vocabulary)))
     table[:, totals["row"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
     neighbours, sums = table[0], table[1:]
     # Take away what as many average neighbours would add, or common words would dominate every vector.
     sums -= np.outer(sums.sum(1), neighbours / max(neighbours.sum(), 1))
-    return (sums / np.maximum(np.linalg.norm(sums, axis=0), 1e-9)).astype(np.float32)
+    sums /= np.maximum(np.linalg.norm(sums, axis=0), 1e-9)
+    return WordVectors(vocabulary, sums.astype(np.float32))
 
 
-def pool(vectors: np.ndarray, block: TextBlock) -> np.ndarray:
+def pool(vectors: WordVectors, block: TextBlock) -> np.ndarray:
     """Each text's mean word vector, its norm, the mean step from word to word, and the log length."""
-    words, _, own_rows, shape_rows = _table_rows(block)
+    words, _, own_rows, shape_rows = _table_rows(vectors.vocabulary, block)
     lengths, follows = np.diff(words.bounds), words.follows()
     means, steps = np.empty((len(block), DIMENSIONS)), np.zeros(len(words), np.float32)
-    for dimension, values in enumerate(vectors):
+    for dimension, values in enumerate(vectors.table):
         coordinates = values.take(own_rows) + values.take(shape_rows)
         means[:, dimension] = reduce_lists(coordinates, words.bounds)
         steps[1:] += np.diff(coordinates) ** 2
@@ -144,7 +184,7 @@ def fit_temperature(log_odds: np.ndarray, labels: np.ndarray, weights: np.ndarra
 class QualityModel:
     """All that a score depends on, besides the text."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     network: Network
     temperature: float
 
@@ -154,14 +194,19 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, documents_per_class: int = TRAINING_DOCUMENTS_PER_CLASS
+    docs: DataFrame,
+    labels: DataFrame,
+    documents_per_class: int = TRAINING_DOCUMENTS_PER_CLASS,
+    min_word_count: int = MIN_WORD_COUNT,
+    min_word_share: float = MIN_WORD_SHARE,
 ) -> QualityModel:
     """Learn word vectors from all ``docs``, and the network from ``labels`` (``doc_id``, ``quality``).
 
     The network sees at most ``documents_per_class`` good and as many bad documents, weighted to their
     true shares. Only their pooled features are collected. Without labels, every score is 0.5.
+    A word that reaches ``min_word_count`` and ``min_word_share`` has its own vector; with 1 and 0, all do.
     """
-    vectors = learn_word_vectors(docs)
+    vectors = learn_word_vectors(docs, min_word_count, min_word_share)
 
     def describe(block: TextBlock) -> Columns:
         return {"features": to_lists(pool(vectors, block).ravel(), FEATURES * np.arange(len(block) + 1))}

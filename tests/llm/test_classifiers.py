@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.llm import quality_model, queries, toxicity
+from forgepulse.llm.text import TextBlock
 from forgepulse.llm.training import labelled_sample, sigmoid
 from tests.building import records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, prose, with_clashing_columns, words
@@ -55,6 +56,13 @@ def test_the_sample_is_bounded_and_weighted_to_the_true_shares(spark):
     assert tuples(sample, "label", "weight") == [(0, 4)] * 5 + [(1, 1)] * 3
 
 
+def test_frequent_words_keep_their_own_vectors_in_a_large_vocabulary(spark):
+    rng, vocabulary = random.Random(4), [f"w{number:05}" for number in range(20_000)]
+    texts = [" ".join(rng.sample(vocabulary, len(vocabulary))) for _ in range(6)]
+    vectors = quality_model.learn_word_vectors(documents(spark, texts))
+    assert len(np.unique(quality_model.pool(vectors, TextBlock(vocabulary)), axis=0)) == len(vocabulary)
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(0)
     log_odds = rng.normal(0, 2, 20_000)
