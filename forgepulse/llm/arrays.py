@@ -105,8 +105,8 @@ class SortedKeys:
         self._numbers = np.append(order if numbers is None else numbers[order], -1).astype(np.int32)
         bits = len(keys).bit_length() + 3
         self._shift = np.uint64(64 - bits)
-        prefixes = np.arange(1 << bits, dtype=np.uint64) << self._shift
-        self._directory = np.searchsorted(self._keys, prefixes).astype(np.int32)
+        prefixes = (self._keys >> self._shift).view(np.int64)
+        self._directory = np.repeat(np.arange(len(prefixes), dtype=np.int32), np.diff(prefixes, prepend=-1))
 
     def __len__(self) -> int:
         return len(self._keys) - 1

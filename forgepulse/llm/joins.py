@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.arrays import combine
+from forgepulse.llm.text import collect_arrays
 
 # Every task gets a copy of a Bloom filter, so it never exceeds MAX_FILTER_BITS (32 MB). With too many
 # keys for that, it lets more rows through to the exact join behind it; it never holds back a match.
@@ -55,9 +56,10 @@ def build_filter(keys: DataFrame) -> BloomFilter:
                 word, bit = _probe(batch.column(0).to_numpy(), number, size)
                 yield pa.record_batch([word, bit.view(np.int64)], ["word", "bit"])
 
-    used = keys.mapInArrow(set_bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit")).toArrow()
+    used = keys.mapInArrow(set_bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit"))
+    places, values = collect_arrays(used)
     words = np.zeros(size, np.int64)
-    words[used.column(0).to_numpy()] = used.column(1).to_numpy()
+    words[places] = values
     return BloomFilter(words.view(np.uint64))
 
 

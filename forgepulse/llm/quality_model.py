@@ -15,11 +15,21 @@ from functools import partial
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import SortedKeys, combine, from_lists, reduce_lists, to_lists
-from forgepulse.llm.text import OTHER, Columns, Spans, TextBlock, summarize_texts, with_text_columns
+from forgepulse.llm.arrays import SortedKeys, combine, reduce_lists, to_lists
+from forgepulse.llm.text import (
+    OTHER,
+    Columns,
+    Spans,
+    TextBlock,
+    collect_arrays,
+    map_batches,
+    summarize_texts,
+    with_text_columns,
+)
 from forgepulse.llm.training import Adagrad, labelled_sample, sigmoid, soft_targets
 from forgepulse.session import cut_lineage, temporary_steps
 
@@ -61,8 +71,8 @@ def frequent_words(docs: DataFrame, min_count: int, min_share: float) -> SortedK
     with temporary_steps():
         counts = cut_lineage(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
         total = counts.agg(F.sum("uses")).first()[0] or 0
-        words = counts.where(F.col("uses") >= max(min_count, min_share * total)).select("word").toArrow()
-    return SortedKeys(np.sort(words["word"].to_numpy().view(np.uint64)))
+        (words,) = collect_arrays(counts.where(F.col("uses") >= max(min_count, min_share * total)).select("word"))
+    return SortedKeys(np.sort(words.view(np.uint64)))
 
 
 def _table_rows(vocabulary: SortedKeys, block: TextBlock) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
@@ -99,21 +109,36 @@ def _sum_contexts(vocabulary: SortedKeys, blocks: Iterator[TextBlock]) -> Iterat
     yield {"row": used, "neighbours": neighbours[used], **totals}
 
 
+def _unit_vectors(overall: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each ``row`` of summed contexts with its finished ``vector``. ``overall`` is the sum of all rows."""
+    for batch in batches:
+        rows, neighbours, *sums = (column.to_numpy() for column in batch.columns)
+        # Take away what as many average neighbours would add, or common words would dominate every vector.
+        vectors = np.array(sums, float) - np.outer(overall[1:], neighbours / max(overall[0], 1))
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=0), 1e-9)
+        bounds = DIMENSIONS * np.arange(len(rows) + 1)
+        yield {"row": rows, "vector": to_lists(vectors.T.astype(np.float32).ravel(), bounds)}
+
+
 def learn_word_vectors(
     docs: DataFrame, min_count: int = MIN_WORD_COUNT, min_share: float = MIN_WORD_SHARE
 ) -> WordVectors:
-    """Unit context vectors from all texts. Rows that no word uses are zero."""
+    """Unit context vectors from all texts. Rows that no word uses are zero.
+
+    The executors centre and scale the sums, so only the finished table is collected.
+    """
     vocabulary = frequent_words(docs, min_count, min_share)
     counts = ["neighbours", *(f"d{dimension}" for dimension in range(DIMENSIONS))]
     schema = ", ".join(f"{name} long" for name in ["row", *counts])
-    totals = summarize_texts(docs, schema, partial(_sum_contexts, vocabulary)).groupBy("row").sum(*counts).toArrow()
-    table = np.zeros((len(counts), SHARED_ROWS + len(vocabulary)))
-    table[:, totals["row"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
-    neighbours, sums = table[0], table[1:]
-    # Take away what as many average neighbours would add, or common words would dominate every vector.
-    sums -= np.outer(sums.sum(1), neighbours / max(neighbours.sum(), 1))
-    sums /= np.maximum(np.linalg.norm(sums, axis=0), 1e-9)
-    return WordVectors(vocabulary, sums.astype(np.float32))
+    partial_sums = summarize_texts(docs, schema, partial(_sum_contexts, vocabulary))
+    table = np.zeros((DIMENSIONS, SHARED_ROWS + len(vocabulary)), np.float32)
+    with temporary_steps():
+        sums = cut_lineage(partial_sums.groupBy("row").sum(*counts).toDF("row", *counts))
+        overall = np.array([total or 0 for total in sums.groupBy().sum(*counts).first()], float)
+        finished = map_batches(sums, "row long, vector array<float>", partial(_unit_vectors, overall))
+        for batch in finished.toArrow().to_batches():
+            table[:, batch["row"].to_numpy()] = batch["vector"].flatten().to_numpy().reshape(-1, DIMENSIONS).T
+    return WordVectors(vocabulary, table)
 
 
 def pool(vectors: WordVectors, block: TextBlock) -> np.ndarray:
@@ -212,10 +237,11 @@ def train_quality_model(
         return {"features": to_lists(pool(vectors, block).ravel(), FEATURES * np.arange(len(block) + 1))}
 
     sample = labelled_sample(docs, labels, "quality", documents_per_class)
-    rows = with_text_columns(sample, "features array<double>", describe).drop("text").toArrow().sort_by("draw")
-    features = from_lists(rows["features"].combine_chunks())[0].to_numpy().reshape(-1, FEATURES)
-    classes, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
-    unseen = np.arange(1, len(rows) + 1) % CALIBRATION_EVERY == 0
+    rows = with_text_columns(sample, "features array<double>", describe)
+    draws, classes, weights, features = collect_arrays(rows.select("draw", "label", "weight", "features"))
+    order = np.argsort(draws, kind="stable")
+    classes, weights, features = classes[order], weights[order], features.reshape(-1, FEATURES)[order]
+    unseen = np.arange(1, len(order) + 1) % CALIBRATION_EVERY == 0
     network = fit_network(features[~unseen], classes[~unseen], weights[~unseen])
     temperature = fit_temperature(network.layers(features[unseen])[-1], classes[unseen], weights[unseen])
     return QualityModel(vectors, network, temperature)

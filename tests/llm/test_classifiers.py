@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers. The insults are made up for the tests."""
 
 import random
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -63,6 +64,19 @@ def test_frequent_words_keep_their_own_vectors_in_a_large_vocabulary(spark):
     assert len(np.unique(quality_model.pool(vectors, TextBlock(vocabulary)), axis=0)) == len(vocabulary)
 
 
+def test_learning_word_vectors_takes_little_more_memory_than_their_table(spark):
+    docs = documents(spark, [" ".join(f"w{number}" for number in range(60_000))])
+    tracemalloc.start()
+    try:
+        vectors = quality_model.learn_word_vectors(docs, min_count=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(vectors.vocabulary) == 60_000
+    assert np.allclose(np.linalg.norm(vectors.table[:, quality_model.SHARED_ROWS :], axis=0), 1)
+    assert peak < 4 * vectors.table.nbytes
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(0)
     log_odds = rng.normal(0, 2, 20_000)

@@ -1,10 +1,11 @@
+import mmap
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from forgepulse.session import cut_lineage, release, run_together, scratch_folder
+from forgepulse.session import cut_lineage, release, return_freed_memory, run_together, scratch_folder
 
 
 class ClusterContext:
@@ -43,6 +44,28 @@ def test_rows_after_a_cut_come_from_the_shared_folder(spark):
     assert stored.inputFiles() and all(shared in path for path in stored.inputFiles())
 
 
+def test_a_cut_returns_the_native_memory_that_the_jvm_has_freed(spark, monkeypatch):
+    jvm, block_bytes, returned = spark.sparkContext._jvm, 96 << 10, []
+    native, usage = jvm.org.apache.spark.unsafe.Platform, Path(f"/proc/{jvm.ProcessHandle.current().pid()}/statm")
+    blocks = sorted(native.allocateMemory(block_bytes) for _ in range(1_024))
+    for block in blocks:
+        native.setMemory(block, 1, block_bytes)
+    in_use = set(blocks[::-16])
+
+    def free_and_measure(session):
+        for block in set(blocks) - in_use:
+            native.freeMemory(block)
+        pages = int(usage.read_text().split()[1])
+        return_freed_memory(session)
+        returned.append((pages - int(usage.read_text().split()[1])) * mmap.PAGESIZE)
+
+    monkeypatch.setattr("forgepulse.session.return_freed_memory", free_and_measure)
+    assert cut_lineage(spark.range(3)).count() == 3
+    for block in in_use:
+        native.freeMemory(block)
+    assert sum(returned) > len(blocks) * block_bytes / 2
+
+
 def test_only_a_step_that_was_cut_here_can_be_released(spark, tmp_path):
     step = cut_lineage(spark.range(3))
     folder = Path(urlparse(step.inputFiles()[0]).path).parent
