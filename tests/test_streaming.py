@@ -16,7 +16,7 @@ from forgepulse.plans import tables
 from forgepulse.queries import streams
 from forgepulse.session import scratch_folder
 from forgepulse.sources.warehouse import TableSpec
-from forgepulse.streaming import ai_activity, batches, ingest, sessions
+from forgepulse.streaming import ai_activity, batches, ingest, jobs, sessions
 from forgepulse.streaming.jobs import event_stream, line_stream
 from tests.building import at, day, event, events_frame, line, tuples, write_files, write_parquet
 from tests.comparing import assert_same_rows, run_sql
@@ -87,6 +87,34 @@ def test_dedupe_survives_disorder_and_a_replay(spark, warehouse, tmp_path, messy
     assert_one_input_row_per_key(table.select(*schemas.EVENT_KEY, "actor_login", "payload"), messy_snapshot)
 
 
+def test_a_batch_writes_a_file_per_date_however_many_partitions_the_state_has(spark, warehouse, tmp_path):
+    events = [event(n, when=f"2024-01-0{1 + n % 3}") for n in range(300)]
+    write_parquet(tmp_path / "feed" / "first.parquet", events, schemas.EVENTS)
+    job = ingest.dedupe_events(warehouse, event_stream(spark, str(tmp_path / "feed")))
+    job.catch_up(str(tmp_path / "progress"))
+    assert [pq.read_metadata(path).num_rows for path in tmp_path.glob("warehouse/**/*.parquet")] == [100] * 3
+
+
+def test_seen_keys_stay_off_the_heap_and_the_session_keeps_its_settings(spark, warehouse, tmp_path):
+    write_parquet(tmp_path / "feed" / "first.parquet", [event(1)], schemas.EVENTS)
+    settings = spark.conf.getAll
+    ingest.dedupe_events(warehouse, event_stream(spark, str(tmp_path / "feed"))).catch_up(str(tmp_path / "progress"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
+def test_a_backlog_is_cut_into_batches_that_fill_every_partition_of_the_state(spark, tmp_path, monkeypatch):
+    session, partitions, sizes = spark.newSession(), 3 * spark.sparkContext.defaultParallelism, []
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    for number in range(2 * partitions):
+        write_parquet(tmp_path / "feed" / f"{number}.parquet", [event(1)], schemas.EVENTS)
+    monkeypatch.setattr(jobs, "BATCH_BYTES_PER_TASK", (tmp_path / "feed" / "0.parquet").stat().st_size)
+    writer = event_stream(session, str(tmp_path / "feed")).writeStream.trigger(availableNow=True)
+    counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    counting.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sizes == [partitions] * 2
+
+
 def test_each_line_is_stored_or_quarantined_exactly_once(spark, warehouse, tmp_path):
     # The damaged lines are made up for the test.
     landing, checkpoint = tmp_path / "landing", str(tmp_path / "progress")
